@@ -11,6 +11,9 @@ from swipesift.schema import FLAGS, IDS, OFTEN_MISSING
 # Profiles compare features at this many decimals, so rounding noise does not break up ties.
 PROFILE_DECIMALS = 6
 
+# The column in which a count of one key's values within another key reaches the formulas.
+NESTED_COUNT = "nested_count"
+
 TIMELINE_FEATURES = (
     "last_time",
     "first_time",
@@ -91,7 +94,7 @@ def _nested_feature(spec: FeatureSpec) -> Feature:
     name = f"{inner}_in_{outer}_count"
     if spec.nested_count == "rows":
         return _statistic(name, outer, "n_rows")
-    return Feature(name, "nested_count")
+    return Feature(name, NESTED_COUNT)
 
 
 def _block_features(spec: FeatureSpec, keys: Sequence[str]) -> list[Feature]:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from swipesift.features.catalogue import STANDARD, Feature, FeatureSpec, catalogue
+from swipesift.features.catalogue import NESTED_COUNT, STANDARD, Feature, FeatureSpec, catalogue
 from swipesift.functions.clock import with_time
 from swipesift.operators.group_stats import (
     StatsLookup,
@@ -19,7 +19,6 @@ from swipesift.operators.group_stats import (
 )
 from swipesift.operators.lookup import Lookup, attach
 from swipesift.operators.timeline import TIMELINE_COLUMNS, timeline_lookup
-from swipesift.sources.scratch import materialize
 from swipesift.sources.splits import spread
 
 
@@ -31,31 +30,35 @@ def _stats_per_key(features: Sequence[Feature]) -> dict[str, list[str]]:
     return {key: sorted(stats) for key, stats in wanted.items()}
 
 
+def _nested_lookup(rows: DataFrame, spec: FeatureSpec) -> Lookup:
+    outer, inner = spec.nested_keys
+    chosen = f"n_{spec.nested_count} AS {NESTED_COUNT}"
+    return Lookup.compute(nested_counts(rows, outer, inner).selectExpr(outer, chosen), outer)
+
+
 def _with_ingredients(rows: DataFrame, features: Sequence[Feature], spec: FeatureSpec) -> DataFrame:
-    """Add the timeline figures and group statistics that these features' formulas read."""
+    """Add the timeline figures and group statistics that these features' formulas read.
+
+    Every aggregate is taken from the narrow input rows, never from rows that were already widened.
+    """
     wanted = _stats_per_key(features)
     needed = {stat for stats in wanted.values() for stat in stats}
     pace_measures = spread_measures("loctm_span", "span")
-    prepared = spread(rows) if wanted else rows
-
-    if needed & pace_measures.keys() or any(f.name in TIMELINE_COLUMNS for f in features):
-        timeline = timeline_lookup(with_time(rows), spec.entity, spec.chronological_gaps)
-        prepared = attach(with_time(prepared), timeline)
-        if wanted:
-            prepared = materialize(prepared)
-
-    if wanted:
-        known = count_measures(spec.nullable, spec.flags) | spread_measures(spec.amount)
-        measures = {name: sql for name, sql in (known | pace_measures).items() if name in needed}
-        stats = StatsLookup.compute(group_stats(prepared, list(wanted), measures))
-        prepared = stats.attach_to(prepared, wanted)
-
-    if any(feature.sql == "nested_count" for feature in features):
-        outer, inner = spec.nested_keys
-        counts = nested_counts(rows, outer, inner)
-        counts = counts.selectExpr(outer, f"n_{spec.nested_count} AS nested_count")
-        prepared = attach(prepared, Lookup.compute(counts, outer))
-    return prepared
+    needs_pace = not needed.isdisjoint(pace_measures)
+
+    timed, timelines, nested = with_time(rows), [], []
+    if needs_pace or any(feature.name in TIMELINE_COLUMNS for feature in features):
+        timelines = [timeline_lookup(timed, spec.entity, spec.chronological_gaps)]
+    if any(feature.sql == NESTED_COUNT for feature in features):
+        nested = [_nested_lookup(rows, spec)]
+    if not wanted:
+        return attach(timed, *timelines, *nested)
+
+    timed = spread(timed)
+    known = count_measures(spec.nullable, spec.flags) | spread_measures(spec.amount) | pace_measures
+    measures = {name: measure for name, measure in known.items() if name in needed}
+    stats = group_stats(attach(timed, *timelines) if needs_pace else timed, list(wanted), measures)
+    return StatsLookup.compute(stats).attach_to(timed, wanted, *timelines, *nested)
 
 
 def derive_features(

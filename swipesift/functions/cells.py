@@ -4,9 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
-from swipesift.functions.numbers import truncate
-from swipesift.schema import CODES
-
 # Quotes inside a quoted cell are doubled, and spaces belong to the cell.
 CSV_DIALECT = {
     "escape": '"',
@@ -36,9 +33,7 @@ def parse_decimal(text: Column) -> Column:
 
 
 def parse_cell(text: Column, field: StructField) -> Column:
-    """A cell as the value of a column. Codes become integers, and an empty cell is null."""
-    if field.name in CODES:
-        return truncate(parse_decimal(text))
+    """A cell as the value of a column; an empty cell is null."""
     if field.dataType == DoubleType():
         return parse_decimal(text)
     if field.dataType == LongType():
@@ -47,7 +42,11 @@ def parse_cell(text: Column, field: StructField) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """All cells of a line, unquoted. Unlike ``from_csv`` it tells an empty cell from no cell."""
+    """All cells of a line, unquoted.
+
+    Unlike ``from_csv`` this tells an empty cell from no cell, and a damaged line, such as one
+    that holds U+FFFF, cannot spill into the next.
+    """
 
     def unquote(cell: Column) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))

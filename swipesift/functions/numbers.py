@@ -3,30 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LONG_LIMIT = float(2**63)
+_LONG_LIMIT = 2**63
 # From here on a double has no fraction left to round.
 _WHOLE_NUMBERS_ONLY = 2**52
 
 
-def truncate(value: Column) -> Column:
-    """The integer part of a number or of numeric text; null if it does not fit 64 bits."""
-    number = value.try_cast("double")
-    return F.when((number >= -_LONG_LIMIT) & (number < _LONG_LIMIT), number.cast("long"))
+def truncated(column: str) -> Column:
+    """The integer part of a column of numbers or numeric text; null if it does not fit 64 bits."""
+    number = f"try_cast(`{column}` AS DOUBLE)"
+    return F.expr(f"IF({number} < {_LONG_LIMIT}D, try_cast({number} AS BIGINT), NULL)")
 
 
-def rounded(column: str, decimals: int) -> Column:
-    """The column rounded half away from zero, with no sign on zero.
+def rounded_sql(column: str, decimals: int) -> str:
+    """SQL for the column rounded half away from zero, with no sign on zero.
 
-    ``F.round`` passes every double through decimal text; this stays in floating point, which
-    matters when hundreds of columns are rounded.
+    Spark's ``round`` passes every double through decimal text; this stays in floating point,
+    which matters when hundreds of columns are rounded.
     """
-    scaled = f"(`{column}` * 1e{decimals})"
-    return F.expr(
-        f"""CASE WHEN abs({scaled}) >= {_WHOLE_NUMBERS_ONLY}D THEN `{column}`
-                 WHEN abs({scaled} - rint({scaled})) = 0.5D
-                     THEN ({scaled} + signum({scaled}) / 2) / 1e{decimals}
-                 ELSE rint({scaled}) / 1e{decimals} + 0D END"""
-    )
+    size = f"abs(`{column}`) * 1e{decimals}"
+    nearest = f"signum(`{column}`) * floor({size} + 0.5D) / 1e{decimals} + 0D"
+    return f"IF({size} < {_WHOLE_NUMBERS_ONLY}D, {nearest}, `{column}`)"
 
 
 def zscore(value: Column, mean: Column, std: Column) -> Column:

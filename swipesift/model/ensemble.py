@@ -11,7 +11,7 @@ from swipesift.sources import files
 
 
 def vote(members: Sequence[Member], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns with each ``vote_<k>``, the mean ``probability`` and the majority ``pred``.
+    """The ``keep`` columns, each ``vote_<k>``, the mean ``probability`` and the majority ``pred``.
 
     Members vote with their hard decisions, so one very sure member cannot outvote two others.
     """

@@ -80,12 +80,14 @@ def judge_votes_by_day(log: DataFrame, transactions: DataFrame) -> DataFrame:
         .join(tally_votes(log.dropna(subset="score")), "txkey")
         .groupBy("locdt")
         .agg(*confusion(F.col("pred") == 1, F.col("n_fraud"), F.col("n_legit")))
-        .selectExpr("locdt", "tp + fp + fn + tn AS n_rows", "tp + fp AS n_flagged", *CONFUSION, "f1")
+        .selectExpr(
+            "locdt", "tp + fp + fn + tn AS n_rows", "tp + fp AS n_flagged", *CONFUSION, "f1"
+        )
     )
 
 
 def _operating_points(log: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per member and distinct score, the confusion counts if that score and all above are flagged."""
+    """Per member and distinct score, the confusion counts of flagging from that score upwards."""
     per_score = (
         _judged_scores(log, transactions)
         .groupBy("model_name", "score")
@@ -99,10 +101,11 @@ def _operating_points(log: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def best_thresholds(log: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each member's threshold with the greatest F1 among all its scores; ties go to the greatest."""
+    """Each member's score that gives the best F1 as a threshold; ties go to the greatest."""
     quality = f1(*map(F.col, CONFUSION[:3])).alias("f1")
     point = F.struct(quality, F.col("score").alias("threshold"), *CONFUSION)
-    best = _operating_points(log, transactions).groupBy("model_name").agg(F.max(point).alias("best"))
+    points = _operating_points(log, transactions)
+    best = points.groupBy("model_name").agg(F.max(point).alias("best"))
     return best.select("model_name", *(f"best.{name}" for name in ("threshold", *CONFUSION, "f1")))
 
 

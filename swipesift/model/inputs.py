@@ -69,19 +69,13 @@ class InputLayout:
         Category 0 stands for null and unseen values. A tree can tell only ``max_categories``
         apart, so the entries of a longer dictionary share them.
         """
-        cells, attributes = [], {"numeric": [], "nominal": []}
-        for place, name in enumerate(self.names):
-            attribute, value = {"idx": place, "name": name}, f"inputs[{place}]"
-            if name in self.n_categories:
-                n_known = max(1, min(self.n_categories[name], max_categories - 1))
-                cells.append(f"WHEN {place} THEN coalesce({value} % {n_known} + 1, 0)")
-                attributes["nominal"].append({**attribute, "num_vals": n_known + 1})
-            else:
-                attributes["numeric"].append(attribute)
         bounded = f"greatest(least(x, {_LARGEST_INPUT}), -{_LARGEST_INPUT})"
-        number = f"IF(x IS NULL OR isnan(x), {_MISSING_INPUT}, {bounded})"
-        filled = f"CASE place {' '.join(cells)} ELSE {number} END" if cells else number
+        filled, nominal = f"IF(x IS NULL OR isnan(x), {_MISSING_INPUT}, {bounded})", []
+        for name, n_entries in self.n_categories.items():
+            place, n_known = self.names.index(name), max(1, min(n_entries, max_categories - 1))
+            filled = f"IF(place = {place}, coalesce(x % {n_known} + 1, 0), {filled})"
+            nominal.append({"idx": place, "num_vals": n_known + 1})
         vector = array_to_vector(F.expr(f"transform(inputs, (x, place) -> {filled})"))
-        kinds = {kind: listed for kind, listed in attributes.items() if listed}
-        metadata = {"ml_attr": {"attrs": kinds, "num_attrs": len(self.names)}}
+        attributes = {"nominal": nominal} if nominal else {}
+        metadata = {"ml_attr": {"num_attrs": len(self.names), "attrs": attributes}}
         return self.with_inputs(rows).select("*", vector.alias("features", metadata=metadata))

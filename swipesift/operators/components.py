@@ -51,7 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     final = passes.pop()
     for merges in reversed(passes):
         followed = attach(merges.table, _renamed(final, "into", "onward"), spread_by=["node"])
-        final = Lookup.compute(followed.selectExpr("node", "coalesce(onward, into) AS into"), "node")
+        ends = followed.selectExpr("node", "coalesce(onward, into) AS into")
+        final = Lookup.compute(ends, "node")
     return final.table.toDF("node", "component")
 
 

@@ -1,19 +1,13 @@
 """What is in delivered CSV lines: each file's column types, and the cells that get lost."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.functions.cells import (
-    is_blank,
-    parse_cell,
-    parse_decimal,
-    parse_integer,
-    split_cells,
-)
+from swipesift.functions.cells import is_blank, parse_decimal, parse_integer, split_cells
 from swipesift.functions.numbers import or_zero
 from swipesift.operators.lookup import Lookup, attach
 from swipesift.schema import DELIVERED
-from swipesift.sources.deliveries import FILE
+from swipesift.sources.deliveries import FILE, with_values
 from swipesift.sources.splits import spread
 
 CELL_STATES = ("absent", "empty", "bad", "good")
@@ -61,28 +55,24 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cell_state(place: int) -> Column:
-    field, text = DELIVERED[place], F.get("cells", place)
-    state = (
-        F.when(text.isNull(), "absent")
-        .when(text == "", "empty")
-        .when(parse_cell(text, field).isNull(), "bad")
-        .otherwise("good")
-    )
-    return F.when(F.col("split") != "test", state) if field.name == "label" else state
-
-
 def grade_cells(lines: DataFrame) -> DataFrame:
-    """Each data line with the ``states`` of its declared cells; null for a cell not expected."""
+    """Each data line with the ``states`` of its declared cells; a test line has no label cell."""
     _, data = _headers_and_data(lines)
-    return data.withColumn("states", F.array(*map(_cell_state, range(len(DELIVERED))))).drop("cells")
+    states = ", ".join(
+        f"""CASE WHEN size(cells) <= {place} THEN 'absent' WHEN cells[{place}] = '' THEN 'empty'
+                 WHEN {name} IS NULL THEN 'bad' ELSE 'good' END"""
+        for place, name in enumerate(DELIVERED.names)
+    )
+    n_expected = f"IF(split = 'test', {len(DELIVERED) - 1}, {len(DELIVERED)})"
+    return with_values(data).selectExpr(
+        *lines.columns, f"slice(array({states}), 1, {n_expected}) AS states"
+    )
 
 
 def count_states(graded: DataFrame) -> DataFrame:
     """Per split and column, how many cells are in each of the ``CELL_STATES``."""
     return (
         graded.select("split", F.posexplode("states").alias("place", "state"))
-        .dropna(subset="state")
         .groupBy("split", F.get(F.lit(DELIVERED.names), "place").alias("column_name"))
         .agg(
             F.count("*").alias("n_lines"),
@@ -94,7 +84,9 @@ def count_states(graded: DataFrame) -> DataFrame:
 def offending_lines(graded: DataFrame) -> DataFrame:
     """The lines with a bad or absent cell, with the names of those ``columns``."""
     names = F.zip_with(
-        "states", F.lit(DELIVERED.names), lambda state, name: F.when(state.isin("bad", "absent"), name)
+        "states",
+        F.lit(DELIVERED.names),
+        lambda state, name: F.when(state.isin("bad", "absent"), name),
     )
     named = graded.withColumn("columns", F.array_compact(names)).drop("states")
     return named.where(F.size("columns") > 0)

@@ -5,13 +5,14 @@ smaller than the cells it describes, and a dominant value is a single row of it.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.functions.numbers import or_zero, rounded
+from swipesift.functions.numbers import or_zero
 from swipesift.operators.ordering import running_sums
-from swipesift.operators.reshape import name_columns, stack_values, union_all
+from swipesift.operators.reshape import doubles_sql, name_columns, stack_values, union_all
 from swipesift.sources.tables import small_table
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -80,11 +81,11 @@ def _quantile(fraction: float) -> Column:
 
 
 def quantiles(
-    df: DataFrame, columns: Sequence[str], fractions: Mapping[str, float] = QUANTILES
+    counts: DataFrame, columns: Sequence[str], fractions: Mapping[str, float] = QUANTILES
 ) -> DataFrame:
-    """Exact quantiles, interpolated between neighbours; no task ever holds a whole column."""
-    counts = value_counts(df, columns).where(F.isnotnull("value")).drop("n_fraud", "n_legit")
-    placed = running_sums(counts, ["column_no"], ["value"], ["n_rows"])
+    """Exact, interpolated quantiles from ``value_counts``; no task ever holds a whole column."""
+    values = counts.where(F.isnotnull("value")).select("column_no", "value", "n_rows")
+    placed = running_sums(values, ["column_no"], ["value"], ["n_rows"])
     found = placed.groupBy("column_no").agg(
         F.sum("n_rows").alias("n_values"),
         *(_quantile(fraction).alias(name) for name, fraction in fractions.items()),
@@ -127,17 +128,10 @@ def overview(df: DataFrame, views: Mapping[str, Sequence[str]], decimals: int) -
     Views are padded to one width so that a single aggregate finds the distinct rows of all.
     """
     slots = [f"cell_{i}" for i in range(max(map(len, views.values())))]
-    doubles = {name for name, kind in df.dtypes if kind == "double"}
 
     def padded(view_no: int, columns: Sequence[str]) -> DataFrame:
-        cells = [f"`{name}`" for name in columns] + ["0"] * (len(slots) - len(columns))
-        exact = df.select(*columns).withColumns(
-            {name: rounded(name, decimals) for name in columns if name in doubles}
-        )
-        return exact.selectExpr(
-            f"{view_no} AS view_no",
-            *(f"CAST({cell} AS DOUBLE) AS {slot}" for cell, slot in zip(cells, slots, strict=True)),
-        )
+        cells = zip_longest(doubles_sql(df, columns, decimals), slots, fillvalue="0D")
+        return df.selectExpr(f"{view_no} AS view_no", *(f"{sql} AS {slot}" for sql, slot in cells))
 
     stacked = union_all(padded(view_no, columns) for view_no, columns in enumerate(views.values()))
     n_nulls = " + ".join(f"CAST({slot} IS NULL AS INT)" for slot in slots)

@@ -10,7 +10,7 @@ from swipesift.functions import moments
 from swipesift.functions.numbers import or_zero
 from swipesift.operators.lookup import Lookup, attach, total_bytes
 from swipesift.operators.reshape import stack_keys
-from swipesift.schema import FLAGS, OFTEN_MISSING, ROW_ID
+from swipesift.schema import FLAGS, OFTEN_MISSING
 from swipesift.sources.scratch import materialize
 
 GROUP = ("key_name", "key_value")
@@ -99,18 +99,17 @@ class StatsLookup:
         return cls.measure(materialize(stats.sortWithinPartitions("key_name")), per)
 
     def attach_to(
-        self,
-        rows: DataFrame,
-        wanted: Mapping[str, Sequence[str]],
-        spread_by: Sequence[str] = ROW_ID,
+        self, rows: DataFrame, wanted: Mapping[str, Sequence[str]], *others: Lookup
     ) -> DataFrame:
         """Add ``<key>_<statistic>`` for the statistics wanted of each key; null if it is unseen.
 
         A key's statistics cross the joins packed into one array per type. The rows then stay
-        narrow enough for all joins to run in one piece of generated code.
+        narrow enough for all joins to run in one piece of generated code. ``others`` are attached
+        in the same go, so that two large lookups on one key share their shuffle.
         """
         key_types, stat_types = dict(rows.dtypes), dict(self.table.dtypes)
-        lookups, unpacked = [], []
+        lookups = list(others)
+        unpacked = [name for other in others for name in other.table.drop(*other.on).columns]
         for key, stats in wanted.items():
             packed = []
             for kind in sorted({stat_types[stat] for stat in stats}):
@@ -121,5 +120,5 @@ class StatsLookup:
                 f"try_cast(key_value AS {key_types[key]}) AS {key}", *self.per, *packed
             )
             lookups.append(Lookup(table, (key, *self.per), self.bytes_per_key.get(key, 0)))
-        joined = attach(rows, *lookups, spread_by=spread_by)
+        joined = attach(rows, *lookups)
         return joined.selectExpr(*(f"`{name}`" for name in rows.columns), *unpacked)

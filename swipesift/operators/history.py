@@ -61,7 +61,7 @@ def _per_second(timed: DataFrame, keys: Sequence[str], **measures) -> DataFrame:
 
 
 def past_features(timed: DataFrame, keys: Sequence[str], amount: str = "conam") -> DataFrame:
-    """Per key, the count and mean amount of strictly earlier rows, and the row's z-score by them."""
+    """Per key, the count and mean amount of strictly earlier rows, and a z-score by them."""
     seconds = _per_second(timed, keys, amounts=moments.summarise(amount))
     pasts = summarise_past(seconds, GROUP, ["t"]).select(
         *GROUP,

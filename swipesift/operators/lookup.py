@@ -63,9 +63,10 @@ class Lookup:
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null and the left side's key columns are kept."""
-    renamed = {key: f"_right_{key}" for key in on}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    for key in on:
+        right = right.withColumnRenamed(key, f"_right_{key}")
+    matches = " AND ".join(f"`{key}` <=> `_right_{key}`" for key in on)
+    return left.join(right, F.expr(matches), how).drop(*(f"_right_{key}" for key in on))
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str], slice_rows: int) -> DataFrame:

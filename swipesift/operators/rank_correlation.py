@@ -73,7 +73,7 @@ def label_agreement(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlate_with_label(
     df: DataFrame, columns: Sequence[str], decimals: int | None = None
 ) -> DataFrame:
-    """Each ``feature``'s rho and tau-b over the rows where it has a value and the label is 0 or 1."""
+    """Each ``feature``'s rho and tau-b over the rows with a value and with label 0 or 1."""
     return label_agreement(value_counts(df, columns, decimals), columns)
 
 

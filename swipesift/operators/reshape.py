@@ -5,14 +5,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from swipesift.functions.numbers import rounded
+from swipesift.functions.numbers import rounded_sql
 from swipesift.schema import require_columns
 from swipesift.sources.tables import small_table
 
-# Scans of at most this many columns stay within Spark's limits for generated code.
-_COLUMNS_PER_SCAN = 48
+# The code generated for a wider scan grows too long for the JVM to compile, and runs far slower.
+_COLUMNS_PER_SCAN = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,6 +40,20 @@ def select_by_regex(df: DataFrame, pattern: str, keep: Sequence[str] = ("label",
     return select_columns(df, [*matching, *keep])
 
 
+def doubles_sql(df: DataFrame, columns: Iterable[str], decimals: int | None) -> list[str]:
+    """SQL for each numeric column as a double; ``decimals`` rounds those that can have any."""
+    fractional = {name for name, kind in df.dtypes if kind == "double" and decimals is not None}
+    return [
+        rounded_sql(name, decimals) if name in fractional else f"CAST(`{name}` AS DOUBLE)"
+        for name in columns
+    ]
+
+
+def select_doubles(df: DataFrame, columns: Sequence[str], decimals: int | None) -> DataFrame:
+    cells = zip(doubles_sql(df, columns, decimals), columns, strict=True)
+    return df.selectExpr(*(f"{sql} AS `{name}`" for sql, name in cells))
+
+
 def stack_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each row once per key column, adding ``key_name`` and ``key_value`` (as text)."""
     pairs = ", ".join(f"'{key}', CAST(`{key}` AS STRING)" for key in keys)
@@ -54,16 +67,14 @@ def stack_values(
 
     A wide table is scanned in several narrow strips, so it should be a stored, columnar one.
     """
+    value = "value" if decimals is None else f"{rounded_sql('value', decimals)} AS value"
     strips = []
     for start in range(0, len(columns), _COLUMNS_PER_SCAN):
         strip = columns[start : start + _COLUMNS_PER_SCAN]
-        cells = ", ".join(f"CAST(`{name}` AS DOUBLE)" for name in strip)
+        cells = ", ".join(doubles_sql(df, strip, None))
         stacked = df.selectExpr(*keep, f"posexplode(array({cells})) AS (column_no, value)")
-        strips.append(stacked.selectExpr(*keep, f"column_no + {start} AS column_no", "value"))
-    cells = union_all(strips)
-    if decimals is None:
-        return cells
-    return cells.withColumn("value", rounded("value", decimals))
+        strips.append(stacked.selectExpr(*keep, f"column_no + {start} AS column_no", value))
+    return union_all(strips)
 
 
 def name_columns(figures: DataFrame, columns: Sequence[str], name: str = "feature") -> DataFrame:

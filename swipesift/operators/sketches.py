@@ -1,92 +1,102 @@
 """Estimates with a known error, for tables on which the exact figures cost too much.
 
-Every row is read, but only summaries of a fixed size are shuffled.
+Every row is read, but only summaries of a bounded size are shuffled.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.functions.numbers import rounded
-from swipesift.functions.pair_moments import as_matrix
 from swipesift.operators.distribution import QUANTILES
 from swipesift.operators.group_stats import GROUP
-from swipesift.operators.rank_correlation import label_agreement
-from swipesift.operators.reshape import name_columns, select_columns, stack_keys, stack_values
+from swipesift.operators.rank_correlation import correlate_with_label, label_agreement
+from swipesift.operators.reshape import name_columns, stack_keys, stack_values
 from swipesift.schema import has_label
+from swipesift.sources.scratch import materialize
 from swipesift.sources.tables import small_table
 
+_DOUBLE_BITS = 53
 # 2**15 registers give a standard error of 0.6%.
 _HLL_REGISTER_BITS = 15
 
 
-def _sketch_quantiles(cells: DataFrame, fractions: Sequence[float], rank_error: float) -> DataFrame:
-    listed = ", ".join(f"{fraction}D" for fraction in fractions)
-    return cells.groupBy("column_no").agg(
-        F.count("value").alias("n_values"),
-        F.expr(f"percentile_approx(value, array({listed}), {round(1 / rank_error)}) AS estimates"),
-    )
-
-
 def approx_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     fractions: Mapping[str, float] = QUANTILES,
-    rank_error: float = 0.00025,
+    rank_error: float = 0.0005,
     decimals: int | None = None,
 ) -> DataFrame:
     """Values of each column whose rank is within ``rank_error`` of the wanted fractions."""
-    cells = stack_values(df, columns, decimals=decimals)
-    found = _sketch_quantiles(cells, list(fractions.values()), rank_error).select(
-        "column_no",
-        "n_values",
-        *(F.get("estimates", i).alias(name) for i, name in enumerate(fractions)),
+    sketch = F.percentile_approx("value", list(fractions.values()), round(1 / rank_error))
+    found = (
+        stack_values(df, columns, decimals=decimals)
+        .groupBy("column_no")
+        .agg(
+            F.count("value").alias("n_values"),
+            *(F.get(sketch, i).alias(name) for i, name in enumerate(fractions)),
+        )
     )
     return name_columns(found, columns).fillna(0, ["n_values"])
 
 
+def _leading_bits(value: Column, bits: int) -> Column:
+    """The value rounded to so many significant bits (Veltkamp's splitting); order is kept."""
+    stretched = value * float(2 ** (_DOUBLE_BITS - bits) + 1)
+    return F.nanvl(stretched - (stretched - value), value)
+
+
+def _too_coarse(bins: DataFrame, tolerance: float) -> list[int]:
+    """The columns whose rho could be off by more than the tolerance, whatever is inside a bin.
+
+    Only in a ``mixed`` bin are different values taken for a tie. Ordering them could decide no
+    more than its pairs of a fraud and another row, and add no more than its own spread of ranks.
+    """
+    totals = (
+        bins.selectExpr("*", "CAST(n_fraud + n_legit AS DOUBLE) AS n")
+        .groupBy("column_no")
+        .agg(
+            F.expr("sum(IF(mixed, n_fraud * (n - n_fraud), 0)) AS open_pairs"),
+            F.expr("sum(IF(mixed, n * n * n - n, 0)) / 12 AS open_spread"),
+            F.expr("(pow(sum(n), 3) - sum(pow(n, 3))) / 12 AS rank_spread"),
+            F.expr("sum(n_fraud) / sum(n) * sum(n_legit) AS label_spread"),
+        )
+    )
+    worst_error = F.expr(
+        "try_divide(open_pairs, 2 * sqrt(rank_spread * label_spread))"
+        " + try_divide(open_spread, 2 * rank_spread)"
+    )
+    doubtful = (F.col("open_spread") > 0) & F.coalesce(worst_error > tolerance, F.lit(True))
+    return [row.column_no for row in totals.where(doubtful).select("column_no").collect()]
+
+
 def approx_label_correlation(
-    df: DataFrame, columns: Sequence[str], decimals: int, n_bins: int = 1000
+    df: DataFrame, columns: Sequence[str], decimals: int, tolerance: float = 0.002, bits: int = 13
 ) -> DataFrame:
-    """Like ``correlate_with_label``, with rho off by no more than about ``1 / n_bins``.
+    """Like ``correlate_with_label``, with rho off by no more than ``tolerance``.
 
-    Values between two neighbouring quantiles count as one tie. Each quantile keeps a bin to
-    itself, so a frequent value stays exact, and only a constant column ends up with one bin.
+    Values that agree in their leading ``bits`` count as one tie, so the values to be ordered stop
+    growing with the table. A column for which that is too coarse is ranked exactly instead.
     """
-    labelled = df.where(has_label())
-    cells = stack_values(labelled, columns, decimals=decimals)
-    fractions = [i / n_bins for i in range(n_bins + 1)]
-    sketches = _sketch_quantiles(cells, fractions, 0.25 / n_bins).where("n_values > 0").collect()
-    # At most n_bins + 1 edges per column.
-    edges = {row.column_no: np.unique(row.estimates) for row in sketches}
-
-    def count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = {no: np.zeros((2 * len(cuts) + 1, 2), np.int64) for no, cuts in edges.items()}
-        for batch in batches:
-            labels, matrix = batch.column("label").to_numpy(), as_matrix(batch, columns)
-            for column_no, cuts in edges.items():
-                filled = ~np.isnan(matrix[:, column_no])
-                values = matrix[filled, column_no]
-                place = np.searchsorted(cuts, values)
-                bins = 2 * place + (cuts.take(place, mode="clip") == values)
-                np.add.at(tallies[column_no].reshape(-1), 2 * bins + labels[filled], 1)
-        for column_no, tally in tallies.items():
-            bins = np.flatnonzero(tally.any(axis=1))
-            counted = [np.full(len(bins), column_no, np.int32), bins, *tally[bins].T]
-            yield pa.RecordBatch.from_arrays(counted, ["column_no", "value", "n_legit", "n_fraud"])
-
-    used = select_columns(labelled, [*columns, "label"])
-    counts = (
-        used.withColumns({n: rounded(n, decimals) for n, kind in used.dtypes if kind == "double"})
-        .mapInArrow(count_bins, "column_no int, value long, n_legit long, n_fraud long")
-        .groupBy("column_no", "value")
-        .agg(F.sum("n_legit").alias("n_legit"), F.sum("n_fraud").alias("n_fraud"))
+    cells = stack_values(df.where(has_label()), columns, ["label"], decimals)
+    bins = materialize(
+        cells.groupBy("column_no", _leading_bits(F.col("value"), bits).alias("bin"))
+        .agg(
+            F.sum("label").alias("n_fraud"),
+            F.sum(1 - F.col("label")).alias("n_legit"),
+            (F.min("value") < F.max("value")).alias("mixed"),
+        )
+        .where(F.isnotnull("mixed"))
+        .withColumnRenamed("bin", "value")
     )
-    return label_agreement(counts, columns).drop("tau_b")
+    scores = label_agreement(bins, columns)
+    exact = [columns[column_no] for column_no in _too_coarse(bins, tolerance)]
+    if exact:
+        scores = scores.where(~F.col("feature").isin(exact))
+        scores = scores.unionByName(correlate_with_label(df, exact, decimals))
+    return scores.drop("tau_b")
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str], splits: Sequence[str]) -> DataFrame:

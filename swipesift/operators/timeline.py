@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipesift.functions.numbers import or_zero, zscore
+from swipesift.functions.numbers import zscore
 from swipesift.operators.group_stats import spread_measures
 from swipesift.operators.lookup import Lookup, attach
 from swipesift.operators.ordering import (
@@ -34,18 +34,19 @@ TIMELINE_COLUMNS = {
     "loctm_span": "loctm_span",
 }
 
-# The columns of a stretch, and their values for a single row.
+# Each column of a stretch: its value for a single row, and for several stretches that are joined.
+# ``bridge`` is the gap from the previous stretch's tail to this one's head.
 STRETCH_COLUMNS = {
-    "n_rows": "1L",
-    "first_seq": "seq",
-    "last_seq": "seq",
-    "first_time": "t",
-    "last_time": "t",
-    "head_t": "t",
-    "tail_t": "t",
-    "tail_gap": "CAST(NULL AS BIGINT)",
-    "gap_sum": "0L",
-    "n_gaps": "0L",
+    "n_rows": ("1L", "sum(n_rows)"),
+    "first_seq": ("seq", "min(first_seq)"),
+    "last_seq": ("seq", "max(last_seq)"),
+    "first_time": ("t", "min(first_time)"),
+    "last_time": ("t", "max(last_time)"),
+    "head_t": ("t", "min_by(head_t, place)"),
+    "tail_t": ("t", "max_by(tail_t, place)"),
+    "tail_gap": ("CAST(NULL AS BIGINT)", "max_by(IF(n_rows = 1, bridge, tail_gap), place)"),
+    "gap_sum": ("0L", "sum(gap_sum + coalesce(bridge, 0))"),
+    "n_gaps": ("0L", "sum(n_gaps) + count(bridge)"),
 }
 
 
@@ -63,24 +64,13 @@ def join_stretches(stretches: DataFrame, by: Sequence[str], order: SortKeys) ->
             "place": F.row_number().over(in_order),
         }
     )
-    final_gap = F.when(F.col("n_rows") == 1, F.col("bridge")).otherwise(F.col("tail_gap"))
-    return linked.groupBy(*by).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.min("first_seq").alias("first_seq"),
-        F.max("last_seq").alias("last_seq"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.min_by("head_t", "place").alias("head_t"),
-        F.max_by("tail_t", "place").alias("tail_t"),
-        F.max_by(final_gap, "place").alias("tail_gap"),
-        F.sum(F.col("gap_sum") + or_zero("bridge")).alias("gap_sum"),
-        (F.sum("n_gaps") + F.count("bridge")).alias("n_gaps"),
-    )
+    joined = (F.expr(f"{sql} AS {name}") for name, (_, sql) in STRETCH_COLUMNS.items())
+    return linked.groupBy(*by).agg(*joined)
 
 
 def _stretch_of_ranges(ranged: DataFrame, entity: str, order: SortKeys) -> DataFrame:
     single_rows = range_per_task(ranged).selectExpr(
-        "*", *(f"{sql} AS {name}" for name, sql in STRETCH_COLUMNS.items())
+        "*", *(f"{sql} AS {name}" for name, (sql, _) in STRETCH_COLUMNS.items())
     )
     pieces = join_stretches(single_rows, [RANGE, entity], order)
     return join_stretches(pieces, [entity], [RANGE])

@@ -81,7 +81,8 @@ class Run:
 
     def predictions(self, pruned: Stage, model: Stage, requests_path: str) -> Stage:
         def build(folder: str) -> dict[str, int]:
-            return score_requests(self.spark, pruned.table, requests_path, model.folder, folder).counts
+            scored = score_requests(self.spark, pruned.table, requests_path, model.folder, folder)
+            return scored.counts
 
         made_from = {"model": model.folder, "requests": fingerprint(self.spark, [requests_path])}
         return run_stage(self.spark, self.work_dir, "predictions", made_from, build)

@@ -5,15 +5,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipesift.features.catalogue import STANDARD, FeatureSpec
+from swipesift.features.catalogue import PROFILE_DECIMALS, STANDARD, FeatureSpec, family_members
 from swipesift.features.derive import feature_table
-from swipesift.features.families import family_report
+from swipesift.features.families import family_correlations, family_report, family_sizes
 from swipesift.features.frozen import freeze_stats, with_frozen_features
 from swipesift.features.pruning import prune_features_static
 from swipesift.features.screening import WEAK_CORRELATION, score_features, select_by_correlation
+from swipesift.operators.distribution import describe, histograms, quantiles, value_counts
 from swipesift.operators.group_stats import StatsLookup, mergeable_stats, readable_stats
+from swipesift.operators.missingness import missing_by_block
 from swipesift.schema import SPLITS
 from swipesift.sources.csv_files import write_csv
+from swipesift.sources.scratch import materialize
 from swipesift.sources.splits import load_splits, split_filter, spread
 from swipesift.sources.tables import read_table, write_table
 
@@ -46,6 +49,25 @@ def report_families(
     return write_table(report.repartition("family"), out_dir, "family_reports", ["family"])
 
 
+def profile_features(
+    spark: SparkSession, features_path: str, out_dir: str, spec: FeatureSpec = STANDARD
+) -> dict[str, DataFrame]:
+    """Store the rest of the family members' profile on the train split, one table per section."""
+    train = read_train(spark, features_path)
+    members = family_members(train.columns, spec)
+    counts = materialize(value_counts(train, members, PROFILE_DECIMALS))
+    sections = {
+        "overview": family_sizes(train, spec),
+        "moments": describe(counts, members),
+        "quantiles": quantiles(counts, members),
+        "histograms": histograms(train, members, decimals=PROFILE_DECIMALS),
+        "missing_by_block": missing_by_block(train, members),
+        "pearson": family_correlations(train, "pearson", spec),
+        "spearman": family_correlations(train, "spearman", spec),
+    }
+    return {name: write_table(section, out_dir, name) for name, section in sections.items()}
+
+
 def screen_features(
     spark: SparkSession,
     features_path: str,
@@ -81,11 +103,14 @@ def export_splits(table: DataFrame, out_dir: str, splits: Sequence[str] = SPLITS
     """
     paths = {}
     for split in splits:
-        paths[split] = write_csv(split_filter(table, split).orderBy("seq").drop("seq"), out_dir, split)
+        in_order = split_filter(table, split).orderBy("seq")
+        paths[split] = write_csv(in_order.drop("seq"), out_dir, split)
     return paths
 
 
-def store_group_stats(rows: DataFrame, out_dir: str, keys: Sequence[str] = STANDARD.keys) -> DataFrame:
+def store_group_stats(
+    rows: DataFrame, out_dir: str, keys: Sequence[str] = STANDARD.keys
+) -> DataFrame:
     """Store table ``group_stats``, divided by key name, for looking up any key value's figures."""
     stats = readable_stats(mergeable_stats(spread(rows), keys))
     return write_table(stats, out_dir, "group_stats", ["key_name"])

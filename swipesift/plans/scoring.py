@@ -59,7 +59,7 @@ def requested_rows(table: DataFrame, requests: DataFrame) -> DataFrame:
 def check_requests(rows: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
     """Count keys by how they match, and store the missing and repeated ones as ``problem_keys``."""
     statuses = materialize(key_statuses(rows, requests))
-    write_table(statuses.where(F.col("status").isin("missing", "repeated")), out_dir, "problem_keys")
+    write_table(statuses.where("status IN ('missing', 'repeated')"), out_dir, "problem_keys")
     return coverage(statuses)
 
 

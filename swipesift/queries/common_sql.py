@@ -15,7 +15,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def mean_sql(value: str, over: str = "") -> str:
-    return f"if(min({value}) {over} < max({value}) {over}, avg({value}) {over}, min({value}) {over})"
+    least = f"min({value}) {over}"
+    return f"if({least} < max({value}) {over}, avg({value}) {over}, {least})"
 
 
 def std_sql(value: str, over: str = "") -> str:
@@ -84,7 +85,8 @@ _PER_KEY = f"""
     {mean_sql("conam", _BY_KEY)} AS {{0}}_conam_mean,
     {std_sql("conam", _BY_KEY)} AS {{0}}_conam_std,
     (conam - {{0}}_conam_mean) / nullif({{0}}_conam_std, 0) AS {{0}}_conam_dev,
-    {", ".join(f"count(*) FILTER ({c} IS NULL) {_BY_KEY} AS {c}_in_{{0}}_NAs" for c in OFTEN_MISSING)},
+    {", ".join(f"sum(({c} IS NULL)::INT) {_BY_KEY}::BIGINT AS {c}_in_{{0}}_NAs"
+               for c in OFTEN_MISSING)},
     {", ".join(f"coalesce(sum({f}) {_BY_KEY}, 0)::BIGINT AS {f}_in_{{0}}_1" for f in FLAGS)}"""
 
 WITH_FEATURES = f"""{WITH_TIMELINE}, features AS (
@@ -103,20 +105,21 @@ WITH_FEATURES = f"""{WITH_TIMELINE}, features AS (
 
 _PROFILED = [*feature_names(), "conam", "flam1", "label"]
 
-# One row per train row and profiled column, and the features of each family.
+# One row per train row and profiled column, and the features of each family. An empty split
+# leaves one row of nulls, so rows are counted by ``seq``.
 WITH_TRAIN_CELLS = f"""{WITH_FEATURES}, all_cells AS MATERIALIZED (
     SELECT *, round(exact_value, 6) + 0 AS value
     FROM (
         SELECT seq, label,
             unnest([{each("'{0}'", _PROFILED)}]) AS feature,
             unnest([{each("{0}::DOUBLE", _PROFILED)}]) AS exact_value
-        FROM features WHERE split = 'train'
+        FROM (SELECT 'train' AS split) LEFT JOIN features USING (split)
     )
 ), cells AS (
     SELECT * FROM all_cells WHERE feature != 'label'
 ), members AS (
     SELECT feature, unnest([
-        {each("CASE WHEN ends_with(feature, '{0}') THEN '{0}' END", ("count", "mean", "std", "dev"))},
+        {each("CASE WHEN feature LIKE '%{0}' THEN '{0}' END", ("count", "mean", "std", "dev"))},
         {each("CASE WHEN feature LIKE '{0}%NAs' THEN '{0}_NAs' END", OFTEN_MISSING)},
         {each("CASE WHEN feature LIKE '{0}%1' THEN '{0}_sum' END", FLAGS)},
         CASE WHEN contains(feature, 'span') THEN 'time_span' END

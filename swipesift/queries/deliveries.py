@@ -21,7 +21,7 @@ def _integer_sql(text: str) -> str:
 def _decimal_sql(text: str) -> str:
     number = f"TRY_CAST(trim({text}, ' ') AS DOUBLE)"
     shape = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{shape}') AND isfinite({number}), {number}, NULL)"
 
 
 def _value_sql(text: str, field: StructField) -> str:

@@ -149,8 +149,9 @@ AMOUNT_ZSCORES_SQL = _matching_sql("^conam$|_conam_dev$")
 def cities_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, the rows with a city, and the different cities of each row's country."""
     rows = read_splits(spark, data_dir)
-    counts = nested_counts(rows, "stocn", "scity").toDF("stocn", "n_rows", "n_city_rows", "n_cities")
-    return attach(rows.select(*ROW_ID, "stocn"), Lookup.compute(counts, "stocn"))
+    counts = Lookup.compute(nested_counts(rows, "stocn", "scity"), "stocn")
+    counted = attach(rows.select(*ROW_ID, "stocn"), counts)
+    return counted.withColumnsRenamed({"n_non_null": "n_city_rows", "n_distinct": "n_cities"})
 
 
 CITIES_PER_COUNTRY_SQL = f"""{WITH_POOLED}

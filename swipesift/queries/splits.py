@@ -93,7 +93,7 @@ FROM (SELECT unnest({list(SPLITS)}) AS split) LEFT JOIN pooled USING (split) GRO
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows with a missing value, an impossible clock, a bad flag or label, or a repeated key."""
+    """The rows with a missing value, a bad clock, flag or label, or a repeated key."""
     return validate_splits(spark, split_paths(data_dir), scratch_folder(spark, "validation"))
 
 
@@ -126,7 +126,8 @@ ENCODE_CATEGORIES_SQL = f"{WITH_POOLED} SELECT split, seq, {each(_INDEX, CATEGOR
 
 def tail_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labelled train and valid rows are fitted, and which form the holdout at their end."""
-    return mark_sides(read_splits(spark, data_dir, TRAINING_SPLITS).select(*ROW_ID, "txkey", "label"))
+    rows = read_splits(spark, data_dir, TRAINING_SPLITS)
+    return mark_sides(rows.select(*ROW_ID, "txkey", "label"))
 
 
 TAIL_HOLDOUT_SPLIT_SQL = f"""{WITH_POOLED}

@@ -14,7 +14,7 @@ _TRAILING_WINDOWS = {"hour": HOUR, "day": DAY}
 
 
 def cardholder_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's place between its cardholder's first and last purchase, and the gaps by arrival."""
+    """Each row's place on its cardholder's timeline, with the gaps taken in input order."""
     return place_on_timeline(with_time(read_splits(spark, data_dir)).select(*ROW_ID, "chid", "t"))
 
 
@@ -54,7 +54,7 @@ FROM timed WINDOW holder AS (PARTITION BY chid) QUALIFY abs(zscore) > 3"""
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and amount statistics per id from earlier transactions only, so none sees the future."""
+    """Counts and amount statistics per id from earlier rows only, so that none sees the future."""
     return past_features(with_time(read_splits(spark, data_dir)), IDS)
 
 

@@ -17,6 +17,7 @@ def local_session(
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
         .getOrCreate()
     )

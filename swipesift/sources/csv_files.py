@@ -26,7 +26,7 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
 
 
-def as_text(schema: StructType) -> StructType:
+def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 
 
@@ -69,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, declared: StructType | None = None)
     if not known.keys() >= set(found.names):
         found = csv_reader(spark).csv(path, inferSchema=True).schema
     fields = [known.get(field.name, field) for field in found]
-    cells = csv_reader(spark).schema(as_text(found)).csv(path, enforceSchema=False)
+    cells = csv_reader(spark).schema(_as_text(found)).csv(path, enforceSchema=False)
     typed = cells.select(
         *(parse_cell(F.col(f"`{field.name}`"), field).alias(field.name) for field in fields),
         *map(F.expr, BLOCK_SQL),

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipesift.functions.numbers import truncate
+from swipesift.functions.numbers import truncated
 from swipesift.operators.reshape import union_all
 from swipesift.schema import (
     CODES,
@@ -14,6 +14,7 @@ from swipesift.schema import (
     ROW_ID,
     SPLITS,
     check_split,
+    require_columns,
     split_schema,
 )
 from swipesift.session import shuffle_partitions
@@ -27,14 +28,14 @@ def split_paths(data_dir: str, splits: Sequence[str] = SPLITS) -> dict[str, str]
 
 def cast_code_columns(df: DataFrame, columns: Iterable[str] = CODES) -> DataFrame:
     """Turn codes that were delivered as decimals into the integers they stand for."""
-    return df.withColumns({name: truncate(F.col(name)) for name in columns})
+    return df.withColumns({name: truncated(name) for name in columns})
 
 
 def tag_split(df: DataFrame, split: str) -> DataFrame:
     """Put the split's name in front of every row."""
     if split not in SPLITS:
         raise ValueError(f"unknown split {split!r}; expected one of {', '.join(SPLITS)}")
-    return df.drop("split").select(F.lit(split).alias("split"), "*")
+    return df.selectExpr(f"'{split}' AS split", "*")
 
 
 def align_labels(df: DataFrame, labelled: bool) -> DataFrame:

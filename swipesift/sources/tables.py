@@ -37,9 +37,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def read_with_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read exactly the schema's columns, in its order, however the table is partitioned."""
     stored = spark.read.schema(schema).parquet(path)
-    if stored.columns == schema.names:
-        return stored
-    return stored.selectExpr(*(f"`{name}`" for name in schema.names))
+    return stored if stored.columns == schema.names else stored.to(schema.toNullable())
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

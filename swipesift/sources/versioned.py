@@ -61,7 +61,7 @@ class VersionedTable:
         )
 
     def upsert(self, rows: DataFrame, change: str) -> None:
-        """Insert the rows or replace those with their keys, unless ``change`` was applied before."""
+        """Insert the rows, or replace those with their keys, unless ``change`` is known already."""
         if self.has_applied(change):
             return
         if self.exists and rows.schema.simpleString() != self._schema.simpleString():

@@ -63,4 +63,5 @@ def track_merchant_hours(spark: SparkSession, feed: Feed, out_dir: str) -> Runni
     )
     hourly = _keep_current(hours, ["mchno", "hour_start"], feed, out_dir)
     untimed = feed.writer(rows.where(F.isnull("t")).drop("t"), f"{out_dir}/untimed_checkpoint")
-    return RunningJob((*hourly.streams, untimed.start(f"{out_dir}/untimed", "parquet")), hourly.read)
+    aside = untimed.start(f"{out_dir}/untimed", "parquet")
+    return RunningJob((*hourly.streams, aside), hourly.read)

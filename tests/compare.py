@@ -1,5 +1,7 @@
 """Holding a DataFrame against SQL, or against another DataFrame, whatever the row order."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -19,11 +21,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding noise cannot reorder different rows."""
-    exact = [f.name for f in table.schema if not pa.types.is_floating(f.type) and not f.type.num_fields]
-    keys = {name: table[name] for name in exact}
-    keys |= {
-        f.name: pc.round(table[f.name], 5) for f in table.schema if pa.types.is_floating(f.type)
-    }
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    doubles = [field.name for field in flat if pa.types.is_floating(field.type)]
+    keys = {field.name: table[field.name] for field in flat if field.name not in doubles}
+    keys |= {name: pc.round(table[name], 5) for name in doubles}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
@@ -48,9 +49,12 @@ def assert_same_rows(
             found, wanted = (side.to_numpy(zero_copy_only=False) for side in (found, wanted))
             np.testing.assert_allclose(found, wanted, rtol=tolerance, atol=tolerance, err_msg=name)
         else:
-            differences = (
-                (row, a, b)
-                for row, (a, b) in enumerate(zip(found.to_pylist(), wanted.to_pylist(), strict=True))
-                if a != b
-            )
+            cells = enumerate(zip(found.to_pylist(), wanted.to_pylist(), strict=True))
+            differences = ((row, a, b) for row, (a, b) in cells if a != b)
             assert found.equals(wanted), f"{name}: row, actual, expected = {next(differences)}"
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
