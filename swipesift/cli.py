@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from swipesift.features.catalogue import FeatureSpec
 from swipesift.features.screening import WEAK_CORRELATION
 from swipesift.model.boosting import Boosting
-from swipesift.model.holdout import HOLDOUT_ROWS
 from swipesift.plans import features, ingest, scoring, training
 from swipesift.plans.end_to_end import Run
 from swipesift.schema import SPLITS
@@ -58,7 +57,7 @@ def _add_training(parser: argparse.ArgumentParser) -> None:
     for setting in fields(Boosting):
         option = "--" + setting.name.replace("_", "-")
         parser.add_argument(option, type=setting.type, default=setting.default)
-    parser.add_argument("--holdout-rows", type=int, default=HOLDOUT_ROWS)
+    parser.add_argument("--holdout-rows", type=int, help="by default a fifth, up to 100,000")
     parser.add_argument("--n-members", type=int, default=1)
 
 
@@ -130,7 +129,7 @@ def _score(spark: SparkSession, args: Args) -> None:
 
 def _run(spark: SparkSession, args: Args) -> None:
     """Go from splits to submission, skipping the stages that are up to date."""
-    Run(
+    outcome = Run(
         spark,
         _inputs(args),
         args.out,
@@ -140,6 +139,7 @@ def _run(spark: SparkSession, args: Args) -> None:
         args.holdout_rows,
         args.n_members,
     ).to_submission(args.requests, args.single_file)
+    log.info("the submission is in %s", outcome.csv_path)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -28,8 +28,8 @@ def vote(members: Sequence[Member], rows: DataFrame, keep: Sequence[str]) -> Dat
 
 
 def versions(spark: SparkSession, model_dir: str) -> list[int]:
-    names = files.list_names(spark, f"{model_dir}/versions")
-    return [int(name.removesuffix(".json")) for name in names if name[0].isdigit()]
+    names = files.list_names(spark, f"{model_dir}/versions", "[0-9]*.json")
+    return [int(name.removesuffix(".json")) for name in names]
 
 
 def _version_path(model_dir: str, version: int) -> str:

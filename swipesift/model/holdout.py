@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from swipesift.operators.ordering import number_rows
 from swipesift.schema import ROW_ID, SPLITS, TRAINING_SPLITS, has_label, input_order
 
-HOLDOUT_ROWS = 100_000
-# A small table gives up no more than one row in five.
+# Unless a size is given, the holdout is one row in five, up to this many.
+_USUAL_HOLDOUT_ROWS = 100_000
 _ONE_IN = 5
 
 
@@ -18,15 +18,17 @@ def training_rows(table: DataFrame) -> DataFrame:
     return table.where(F.col("split").isin(*TRAINING_SPLITS) & has_label())
 
 
-def _n_fitted(n_rows: int, holdout_rows: int) -> int:
+def _n_fitted(n_rows: int, holdout_rows: int | None) -> int:
+    if holdout_rows is None:
+        holdout_rows = min(_USUAL_HOLDOUT_ROWS, n_rows // _ONE_IN)
     if holdout_rows < 0:
         raise ValueError("the holdout cannot have a negative size")
-    if n_rows == 0:
-        raise ValueError("no labelled train or valid row is left to fit")
-    return n_rows - min(holdout_rows, n_rows // _ONE_IN)
+    if holdout_rows >= n_rows:
+        raise ValueError(f"no row is left to fit: {n_rows} are labelled, {holdout_rows} held out")
+    return n_rows - holdout_rows
 
 
-def mark_sides(table: DataFrame, holdout_rows: int = HOLDOUT_ROWS) -> DataFrame:
+def mark_sides(table: DataFrame, holdout_rows: int | None = None) -> DataFrame:
     """The training rows with their ``row_no`` in input order and their ``side``: fit or holdout."""
     numbered, n_rows = number_rows(training_rows(table), input_order())
     fitted = F.col("row_no") <= _n_fitted(n_rows, holdout_rows)
@@ -59,7 +61,7 @@ class Holdout:
         return self.fitted.where(~_from_row(self.places, start) | _from_row(self.places, end))
 
 
-def tail_holdout(table: DataFrame, holdout_rows: int = HOLDOUT_ROWS) -> Holdout:
+def tail_holdout(table: DataFrame, holdout_rows: int | None = None) -> Holdout:
     rows = training_rows(table)
     places, n_rows = number_rows(rows.select(*ROW_ID), input_order())
     n_fitted = _n_fitted(n_rows, holdout_rows)

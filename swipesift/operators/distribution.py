@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from swipesift.functions.numbers import or_zero
 from swipesift.operators.ordering import running_sums
-from swipesift.operators.reshape import doubles_sql, name_columns, stack_values, union_all
+from swipesift.operators.reshape import (
+    doubles_sql,
+    name_columns,
+    stack_values,
+    union_all,
+    value_strips,
+)
 from swipesift.sources.tables import small_table
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -22,11 +28,15 @@ def value_counts(
     df: DataFrame, columns: Sequence[str], decimals: int | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per ``column_no`` and ``value``, null included: ``n_rows``, ``n_fraud`` and ``n_legit``."""
-    cells = stack_values(df, columns, [*by, "label"], decimals)
-    return cells.groupBy(*by, "column_no", "value").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("label") == 1).alias("n_fraud"),
-        F.count_if(F.col("label") == 0).alias("n_legit"),
+    tallies = [
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(label = 1) AS n_fraud"),
+        F.expr("count_if(label = 0) AS n_legit"),
+    ]
+    # Counting strip by strip keeps the scan and the count in one loop of generated code.
+    return union_all(
+        strip.groupBy(*by, "column_no", "value").agg(*tallies)
+        for strip in value_strips(df, columns, [*by, "label"], decimals)
     )
 
 

@@ -1,7 +1,7 @@
 """Choosing columns, and turning many columns into rows so that one aggregate serves them all."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -60,21 +60,25 @@ def stack_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.selectExpr("*", f"stack({len(keys)}, {pairs}) AS (key_name, key_value)")
 
 
-def stack_values(
+def value_strips(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), decimals: int | None = None
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """One row per numeric cell: the ``keep`` columns, ``column_no`` and ``value`` (a double).
 
-    A wide table is scanned in several narrow strips, so it should be a stored, columnar one.
+    Each strip scans a few of the columns, so a wide table should be a stored, columnar one.
     """
     value = "value" if decimals is None else f"{rounded_sql('value', decimals)} AS value"
-    strips = []
     for start in range(0, len(columns), _COLUMNS_PER_SCAN):
-        strip = columns[start : start + _COLUMNS_PER_SCAN]
-        cells = ", ".join(doubles_sql(df, strip, None))
+        cells = ", ".join(doubles_sql(df, columns[start : start + _COLUMNS_PER_SCAN], None))
         stacked = df.selectExpr(*keep, f"posexplode(array({cells})) AS (column_no, value)")
-        strips.append(stacked.selectExpr(*keep, f"column_no + {start} AS column_no", value))
-    return union_all(strips)
+        yield stacked.selectExpr(*keep, f"column_no + {start} AS column_no", value)
+
+
+def stack_values(
+    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), decimals: int | None = None
+) -> DataFrame:
+    """All ``value_strips`` as one table."""
+    return union_all(value_strips(df, columns, keep, decimals))
 
 
 def name_columns(figures: DataFrame, columns: Sequence[str], name: str = "feature") -> DataFrame:

@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from swipesift.features.catalogue import STANDARD, FeatureSpec
 from swipesift.features.screening import WEAK_CORRELATION
 from swipesift.model.boosting import STANDARD_BOOSTING, Boosting
 from swipesift.model.evaluation import judge
-from swipesift.model.holdout import HOLDOUT_ROWS
 from swipesift.plans.features import build_features, prune_by_list, prune_by_scores, screen_features
 from swipesift.plans.scoring import score_requests
 from swipesift.plans.stages import Stage, run_stage
@@ -20,6 +19,15 @@ from swipesift.sources.splits import check_inputs, rows_per_split
 from swipesift.sources.tables import read_table
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """What a finished run predicted, where its submission is, and its stages by name."""
+
+    predictions: DataFrame
+    csv_path: str
+    stages: dict[str, Stage]
+
+
 @dataclass(frozen=True)
 class Run:
     """The stages of one run. Each reads what the one before it stored below ``work_dir``.
@@ -33,7 +41,7 @@ class Run:
     spec: FeatureSpec = STANDARD
     threshold: float = WEAK_CORRELATION
     boosting: Boosting = STANDARD_BOOSTING
-    holdout_rows: int = HOLDOUT_ROWS
+    holdout_rows: int | None = None
     n_members: int = 1
 
     def features(self) -> Stage:
@@ -87,8 +95,8 @@ class Run:
         made_from = {"model": model.folder, "requests": fingerprint(self.spark, [requests_path])}
         return run_stage(self.spark, self.work_dir, "predictions", made_from, build)
 
-    def to_submission(self, requests_path: str, single_file: bool = False) -> dict[str, Stage]:
-        """Bring every stage up to date and write ``submission.csv`` into the work folder."""
+    def to_submission(self, requests_path: str, single_file: bool = False) -> Outcome:
+        """Bring every stage up to date and write the ``submission`` into the work folder."""
         check_inputs(self.spark, self.inputs)
         read_requests(self.spark, requests_path)
 
@@ -97,5 +105,6 @@ class Run:
         pruned = self.pruned(features, scores)
         model = self.model(pruned)
         predictions = self.predictions(pruned, model, requests_path)
-        write_submission(read_table(self.spark, predictions.table), self.work_dir, single_file)
-        return {stage.name: stage for stage in (features, scores, pruned, model, predictions)}
+        predicted = read_table(self.spark, predictions.table)
+        stages = {stage.name: stage for stage in (features, scores, pruned, model, predictions)}
+        return Outcome(predicted, write_submission(predicted, self.work_dir, single_file), stages)

@@ -37,7 +37,7 @@ def build_features(
 
     ``limit`` takes only each split's first rows, for a trial run.
     """
-    features = feature_table(load_splits(spark, inputs, limit), spec)
+    features = feature_table(load_splits(spark, inputs, limit=limit), spec)
     return write_table(features, out_dir, "features", ["split"])
 
 
@@ -97,14 +97,13 @@ def prune_by_list(
 
 
 def export_splits(table: DataFrame, out_dir: str, splits: Sequence[str] = SPLITS) -> dict[str, str]:
-    """Store each split as ``<split>.csv`` for other tools, and return the paths.
+    """Store each split as a new ``<split>.csv`` for other tools, and return the paths.
 
     The order of the lines takes the place of ``seq``, and the test split has no label.
     """
-    paths = {}
-    for split in splits:
-        in_order = split_filter(table, split).orderBy("seq")
-        paths[split] = write_csv(in_order.drop("seq"), out_dir, split)
+    paths = {split: f"{out_dir}/{split}.csv" for split in splits}
+    for split, path in paths.items():
+        write_csv(split_filter(table, split).orderBy("seq").drop("seq"), path)
     return paths
 
 

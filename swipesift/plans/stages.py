@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from swipesift.sources import files
+from swipesift.sources.scratch import short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,8 @@ def run_stage(
             return Stage(name, folder, counts, reused=True)
 
     folder = f"{attempts}/{files.unique_name()}"
-    counts = build(folder)
+    with short_lived_scratch(spark):
+        counts = build(folder)
     record = {"stage": name, "made_from": json.loads(recipe), "counts": counts}
     files.write_record(spark, f"{folder}/{_RECORD}", record)
     log.info("stage %s finished in %s: %s", name, folder, counts)

@@ -22,6 +22,7 @@ from swipesift.operators.lookup import Lookup, attach
 from swipesift.operators.timeline import place_on_timeline
 from swipesift.operators.verdicts import VERDICT_TYPE, unknown_releases, with_verdicts
 from swipesift.schema import DELIVERED, ROW_ID
+from swipesift.sources.scratch import materialize
 from swipesift.sources.splits import as_split, spread
 from swipesift.sources.versioned import VersionedTable
 
@@ -140,7 +141,7 @@ class TimelineStore:
         if self._table.exists:
             touched = Lookup.compute(rows.select("chid").distinct(), "chid")
             older = self._table.read().select(*affected.columns)
-            affected = affected.unionByName(attach(older, touched, how="left_semi"))
+            affected = materialize(affected.unionByName(attach(older, touched, how="left_semi")))
         placed = place_on_timeline(affected).withColumn("changed_by", F.lit(delivery))
         self._table.upsert(placed, delivery)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from swipesift.model.boosting import STANDARD_BOOSTING, Boosting, Member
 from swipesift.model.ensemble import load_ensemble, publish, versions, vote
 from swipesift.model.evaluation import judge
-from swipesift.model.holdout import HOLDOUT_ROWS, tail_holdout
+from swipesift.model.holdout import tail_holdout
 from swipesift.plans.stages import run_stage
 from swipesift.schema import ROW_ID
 from swipesift.sources.files import fingerprint
@@ -51,7 +51,7 @@ class Trainer:
     """
 
     def __init__(
-        self, spark: SparkSession, table_path: str, model_dir: str, holdout_rows: int = HOLDOUT_ROWS
+        self, spark: SparkSession, table_path: str, model_dir: str, holdout_rows: int | None = None
     ):
         self.spark, self.model_dir = spark, model_dir
         self.table = read_table(spark, table_path)
@@ -104,7 +104,7 @@ def train_model(
     table_path: str,
     model_dir: str,
     settings: Boosting = STANDARD_BOOSTING,
-    holdout_rows: int = HOLDOUT_ROWS,
+    holdout_rows: int | None = None,
     n_members: int = 1,
 ) -> DataFrame:
     """Fit, save and publish the fraud model, and return its predictions for the holdout.

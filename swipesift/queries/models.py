@@ -81,8 +81,8 @@ def score_requested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_splits_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submission of a whole run, in which its own screening decides what is pruned."""
     run = Run(spark, split_paths(data_dir), scratch_folder(spark, "run"))
-    stages = run.to_submission(table_path(data_dir, "requested_keys"))
-    return read_table(spark, stages["predictions"].table).select("txkey", "pred")
+    outcome = run.to_submission(table_path(data_dir, "requested_keys"))
+    return outcome.predictions.select("txkey", "pred")
 
 
 def holdout_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:

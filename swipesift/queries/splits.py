@@ -45,7 +45,7 @@ QUALIFY row_number() OVER (PARTITION BY split ORDER BY seq) <= 100"""
 def splits_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splits as they load again after being exported as CSV; ``seq`` then counts the lines."""
     exported = export_splits(read_splits(spark, data_dir), scratch_folder(spark, "export"))
-    return load_splits(spark, exported)
+    return load_splits(spark, exported, multi_line=True)
 
 
 SPLITS_THROUGH_CSV_SQL = f"""

@@ -5,22 +5,25 @@ from pyspark.sql import SparkSession
 BROADCAST_SETTING = "spark.swipesift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# On one machine the tables are small and the jobs short, so fixed costs per job matter most.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def local_session(
     cores: int | str = "*", memory: str = "8g", settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session for one machine. On a cluster, pass the jobs your own session instead."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("swipesift")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-        .getOrCreate()
-    )
+    chosen = _LOCAL_SETTINGS | {"spark.driver.memory": memory} | (settings or {})
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("swipesift")
+    return builder.config(map=chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

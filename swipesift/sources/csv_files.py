@@ -12,6 +12,7 @@ from swipesift.operators.lookup import Lookup, attach
 from swipesift.operators.ordering import rows_before
 from swipesift.schema import require_columns
 from swipesift.sources.scratch import materialize
+from swipesift.sources.tables import next_snapshot
 
 # Where in which file a scanned row was found.
 BLOCK = ("_file", "_block")
@@ -57,19 +58,22 @@ def number_in_file_order(
     )
 
 
-def read_csv(spark: SparkSession, path: str, declared: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, declared: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of alike files, with ``seq`` as each row's place in it.
 
     Columns are named by the header, in any order. A ``declared`` column gets its declared type,
     and a cell that does not fit becomes null while its row stays. Other columns are inferred,
-    which takes a scan of its own.
+    which takes a scan of its own. ``multi_line`` allows line breaks in quoted cells, at the price
+    that each file is read by one task.
     """
     known = {field.name: field for field in declared or ()}
     found = csv_reader(spark).csv(path).schema
     if not known.keys() >= set(found.names):
-        found = csv_reader(spark).csv(path, inferSchema=True).schema
+        found = csv_reader(spark).csv(path, inferSchema=True, multiLine=multi_line).schema
     fields = [known.get(field.name, field) for field in found]
-    cells = csv_reader(spark).schema(_as_text(found)).csv(path, enforceSchema=False)
+    cells = csv_reader(spark).csv(path, _as_text(found), enforceSchema=False, multiLine=multi_line)
     typed = cells.select(
         *(parse_cell(F.col(f"`{field.name}`"), field).alias(field.name) for field in fields),
         *map(F.expr, BLOCK_SQL),
@@ -85,19 +89,21 @@ def read_requests(spark: SparkSession, path: str, key: str = "txkey") -> DataFra
     return requests.select(key)
 
 
-def write_csv(df: DataFrame, folder: str, name: str, single_file: bool = False) -> str:
-    """Store the rows as ``<name>.csv`` in ``folder``, replacing an earlier one; return its path.
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write the rows to a new folder of parts, each with the header.
 
-    The result is a folder of parts, each with the header. ``single_file`` makes it one part, and
-    so is only for results that one task can write.
+    ``single_file`` makes it one part, and so is only for results that one task can write.
     """
-    path = f"{folder}/{name}.csv"
     rows = df.repartition(1) if single_file else df
-    rows.write.mode("overwrite").options(header=True, **CSV_DIALECT).csv(path)
-    return path
+    rows.write.options(header=True, **CSV_DIALECT).csv(path)
 
 
 def write_submission(predictions: DataFrame, folder: str, single_file: bool = False) -> str:
-    """Store ``submission.csv`` with the header ``txkey,pred`` and integer predictions."""
+    """Write ``txkey,pred`` with integer predictions, and return where.
+
+    As with tables, each run adds a snapshot to ``submission`` that replaces the earlier ones.
+    """
+    path = next_snapshot(predictions.sparkSession, f"{folder}/submission") + ".csv"
     decided = predictions.select("txkey", F.col("pred").cast("long")).where(F.isnotnull("pred"))
-    return write_csv(decided, folder, "submission", single_file)
+    write_csv(decided, path, single_file)
+    return path

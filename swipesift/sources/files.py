@@ -1,6 +1,7 @@
 """Small records and listings on whichever file system holds the tables."""
 
 import json
+import posixpath
 import uuid
 from collections.abc import Sequence
 from typing import Any
@@ -9,8 +10,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for the path, and the path in its terms."""
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,37 +26,52 @@ def unique_name() -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of the file system to the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).depth()
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files below the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist yet."""
-    system, location = _resolve(spark, folder)
+def list_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
+    """The sorted names in a folder that match the glob; none if the folder does not exist yet."""
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    matching = system.listStatus(location, _hadoop(spark, "GlobFilter")(glob))
+    return sorted(entry.getPath().getName() for entry in matching)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its final name, which must be free, in one step."""
+    system, location = resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    if not system.rename(_hadoop(spark, "Path")(draft), location):
+        raise OSError(f"could not publish {path}")
+
+
+def draft_beside(path: str) -> str:
+    """An unused name next to the path that Spark's readers ignore."""
+    return f"{posixpath.dirname(path)}/.draft-{unique_name()}"
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.setTimes(location, epoch_millis, -1)
 
 
 def read_record(spark: SparkSession, path: str) -> Any:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -60,17 +81,14 @@ def read_record(spark: SparkSession, path: str) -> Any:
 
 def write_record(spark: SparkSession, path: str, record: Any) -> None:
     """Store a new JSON record so that a reader sees all of it or nothing."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    _, draft = _resolve(spark, f"{location.getParent().toString()}/.draft-{unique_name()}")
-    stream = system.create(draft, False)
+    draft = draft_beside(path)
+    system, location = resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(record, indent=1).encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not publish {path}")
+    publish(spark, draft, path)
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:

@@ -1,13 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipesift.sources.files import unique_name
+from swipesift.sources.files import resolve, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which is also made the checkpoint folder.
@@ -38,9 +43,28 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "rows")
     df.write.parquet(path)
+    if (copies := _short_lived_copies.get()) is not None:
+        copies.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the copies that ``materialize`` has made inside it.
+
+    For work whose results are stored elsewhere by then, such as one batch of an endless stream.
+    """
+    copies: list[str] = []
+    outer = _short_lived_copies.set(copies)
+    try:
+        yield
+    finally:
+        _short_lived_copies.reset(outer)
+        for copy in copies:
+            system, location = resolve(spark, copy)
+            system.delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and go on from a copy with the same partitions and row order."""
     shared_folder(df.sparkSession)

@@ -1,6 +1,7 @@
 """Loading the delivered splits and pooling them into one table."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,11 @@ from swipesift.schema import (
     require_columns,
     split_schema,
 )
-from swipesift.session import shuffle_partitions
+from swipesift.sources import files
 from swipesift.sources.csv_files import csv_reader, is_csv, read_csv
+from swipesift.sources.tables import read_table
+
+_SCAN_BLOCK_BYTES = 128 * 1024 * 1024
 
 
 def split_paths(data_dir: str, splits: Sequence[str] = SPLITS) -> dict[str, str]:
@@ -61,20 +65,20 @@ def check_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
             expected = [name for name in split_schema(split).names if name != "seq"]
             require_columns(csv_reader(spark).csv(path), expected, f"split {split}")
         else:
-            check_split(spark.read.parquet(path), split)
+            check_split(read_table(spark, path), split)
 
 
-def load_split(spark: SparkSession, path: str, split: str, limit: int | None = None) -> DataFrame:
-    """Load and check one split, from CSV or Parquet. Further columns pass through."""
-    delivered = read_csv(spark, path, DELIVERED) if is_csv(path) else spark.read.parquet(path)
-    return head_limit(as_split(delivered, split), limit)
+def load_split(
+    spark: SparkSession, path: str, split: str, limit: int | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Load and check one split, from Parquet or by ``read_csv``. Other columns pass through."""
+    rows = read_csv(spark, path, DELIVERED, multi_line) if is_csv(path) else read_table(spark, path)
+    return head_limit(as_split(rows, split), limit)
 
 
-def load_splits(
-    spark: SparkSession, paths: Mapping[str, str], limit: int | None = None
-) -> DataFrame:
-    """Load, check and pool the splits at the given locations, keeping repeated rows."""
-    return union_all(load_split(spark, path, split, limit) for split, path in paths.items())
+def load_splits(spark: SparkSession, paths: Mapping[str, str], **options) -> DataFrame:
+    """``load_split`` for each named location, pooled with all repeated rows."""
+    return union_all(load_split(spark, path, split, **options) for split, path in paths.items())
 
 
 def read_splits(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
@@ -100,11 +104,16 @@ def rows_per_split(df: DataFrame) -> dict[str, int]:
 
 
 def spread(df: DataFrame, by: Sequence[str] = ROW_ID) -> DataFrame:
-    """Share out rows that come from fewer files than there are cores, ahead of heavy row work.
+    """Share out the rows of a few small files among the cores, ahead of heavy work on each row.
 
-    A table of many files is parallel as it is and is not shuffled.
+    A table of many or of large files is read in parallel as it is, and is not shuffled.
     """
     spark = df.sparkSession
-    if len(df.inputFiles()) >= spark.sparkContext.defaultParallelism:
+    cores = spark.sparkContext.defaultParallelism
+    # The list stays in the JVM, because a large table has too many files to fetch their names.
+    sources = df._jdf.inputFiles()
+    if len(sources) >= cores:
+        return df
+    if sum(files.size(spark, unquote(uri)) for uri in sources) > cores * _SCAN_BLOCK_BYTES:
         return df
-    return df.repartition(shuffle_partitions(spark), *by)
+    return df.repartitionByRange(cores, *by)

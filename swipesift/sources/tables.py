@@ -1,5 +1,11 @@
-"""Parquet tables that jobs hand to each other, each stored with its schema."""
+"""Parquet tables that jobs hand to each other.
 
+A table is a folder of numbered snapshots, and its content is the latest finished one. A rerun
+therefore replaces the table in one step, doubles no row, and leaves the old content readable if
+it fails. Older snapshots are never removed here; that is for the folder's owner to decide.
+"""
+
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,29 +15,45 @@ from pyspark.sql.types import StructType
 
 from swipesift.sources import files
 
+_SNAPSHOT = "snapshot-{:06d}"
+# Written last, so it also marks a snapshot as finished.
 _SCHEMA_FILE = "_schema.json"
 
 
+def _snapshots(spark: SparkSession, path: str) -> list[str]:
+    return files.list_names(spark, path, "snapshot-[0-9]*")
+
+
+def next_snapshot(spark: SparkSession, path: str) -> str:
+    """The unused location at which the next content of ``path`` is to be written."""
+    taken = (int(re.search(r"\d+", name)[0]) for name in _snapshots(spark, path))
+    return f"{path}/{_SNAPSHOT.format(max(taken, default=0) + 1)}"
+
+
 def write_table(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store the rows as table ``name`` in ``folder`` and return the stored copy.
+    """Make the rows the content of table ``name`` in ``folder``, and return the stored copy.
 
-    A rerun replaces that one table and leaves the rest of the folder alone. The schema is stored
-    too, because a partitioned table forgets its column order, and an empty one everything.
+    The schema is stored too: a partitioned table forgets its column order, an empty one all of it.
     """
-    spark, path = df.sparkSession, f"{folder}/{name}"
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    files.write_record(spark, f"{path}/{_SCHEMA_FILE}", df.schema.jsonValue())
-    return read_with_schema(spark, path, df.schema)
+    spark = df.sparkSession
+    snapshot = next_snapshot(spark, f"{folder}/{name}")
+    df.write.partitionBy(*partition_by).parquet(snapshot)
+    files.write_record(spark, f"{snapshot}/{_SCHEMA_FILE}", df.schema.jsonValue())
+    return read_with_schema(spark, snapshot, df.schema)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, with its stored schema if ``write_table`` made it."""
-    schema_path = f"{path}/{_SCHEMA_FILE}"
-    if not files.exists(spark, schema_path):
+    """The content of a table that ``write_table`` made, or of any plain Parquet table."""
+    snapshots = [f"{path}/{name}" for name in _snapshots(spark, path)]
+    if not snapshots:
         return spark.read.parquet(path)
-    return read_with_schema(spark, path, StructType.fromJson(files.read_record(spark, schema_path)))
+    for snapshot in reversed(snapshots):
+        if files.exists(spark, f"{snapshot}/{_SCHEMA_FILE}"):
+            schema = StructType.fromJson(files.read_record(spark, f"{snapshot}/{_SCHEMA_FILE}"))
+            return read_with_schema(spark, snapshot, schema)
+    raise FileNotFoundError(f"{path} has no finished snapshot")
 
 
 def read_with_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -24,7 +24,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_parts: int = 8):
         self._spark, self._root, self._keys, self._max_parts = spark, root, list(keys), max_parts
-        log = [name for name in files.list_names(spark, f"{root}/_log") if name[0].isdigit()]
+        log = files.list_names(spark, f"{root}/_log", "[0-9]*")
         self._changes = {name.split("-", 1)[1] for name in log}
         self._parts: list[str] = []
         self._schema: StructType | None = None

@@ -21,23 +21,17 @@ from swipesift.streaming.feeds import Feed, RunningJob
 
 def _keep_current(groups: DataFrame, keys: Sequence[str], feed: Feed, folder: str) -> RunningJob:
     """Upsert the groups that each batch changes into a stored table."""
-    spark = groups.sparkSession
-    table = VersionedTable(spark, f"{folder}/table", keys)
-    stream = (
-        feed.writer(groups, f"{folder}/checkpoint")
-        .outputMode("update")
-        .foreachBatch(lambda changed, batch_no: _store(table, changed, batch_no))
-        .start()
-    )
-    return RunningJob((stream,), lambda: table.read(groups.schema))
+    table = VersionedTable(groups.sparkSession, f"{folder}/table", keys)
 
+    def store(changed: DataFrame, batch_no: int) -> None:
+        if table.has_applied(f"batch {batch_no}"):
+            # The table has this batch already, but Spark's state gets it only if it is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, f"batch {batch_no}")
 
-def _store(table: VersionedTable, changed: DataFrame, batch_no: int) -> None:
-    if table.has_applied(f"batch {batch_no}"):
-        # The table has this batch already, but Spark's state gets it only if it is computed.
-        changed.write.format("noop").mode("append").save()
-    else:
-        table.upsert(changed, f"batch {batch_no}")
+    stream = feed.for_each_batch(groups, folder, store, output_mode="update")
+    return RunningJob((stream,), lambda: table.read(groups.schema))
 
 
 def track_group_stats(

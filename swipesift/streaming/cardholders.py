@@ -48,8 +48,7 @@ def track_timelines(spark: SparkSession, feed: Feed, out_dir: str) -> RunningJob
         return timeline_figures(stretches.read(StructType.fromDDL(_STRETCH)), "chid")
 
     rows = with_time(feed.rows(spark, UNLABELLED_ROWS)).select("seq", "chid", "t")
-    stream = feed.writer(rows, f"{out_dir}/checkpoint").foreachBatch(extend).start()
-    return RunningJob((stream,), read)
+    return RunningJob((feed.for_each_batch(rows, out_dir, extend),), read)
 
 
 def _judged_by(rows: DataFrame, history: Column) -> DataFrame:
@@ -96,5 +95,5 @@ def alert_on_amounts(
         histories.upsert(paired.withColumn("amounts", extended).drop("stored"), f"batch {batch_no}")
 
     rows = feed.rows(spark, UNLABELLED_ROWS).select("seq", "txkey", "chid", "conam")
-    writer = feed.writer(rows.dropna(subset="conam"), f"{out_dir}/checkpoint")
-    return RunningJob((writer.foreachBatch(inspect).start(),), alerts.read)
+    stream = feed.for_each_batch(rows.dropna(subset="conam"), out_dir, inspect)
+    return RunningJob((stream,), alerts.read)

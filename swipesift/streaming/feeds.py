@@ -11,10 +11,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from swipesift.sources import files
+from swipesift.sources.scratch import short_lived_scratch
 from swipesift.sources.tables import read_with_schema
 
-_BATCH = "batch_no"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -40,6 +39,22 @@ class Feed:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**pace)
 
+    def for_each_batch(
+        self,
+        stream: DataFrame,
+        out_dir: str,
+        handle: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Start the stream, with its progress in ``out_dir``. No batch leaves scratch behind."""
+
+        def run(batch: DataFrame, batch_no: int) -> None:
+            with short_lived_scratch(batch.sparkSession):
+                handle(batch, batch_no)
+
+        writer = self.writer(stream, f"{out_dir}/checkpoint").outputMode(output_mode)
+        return writer.foreachBatch(run).start()
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -51,8 +66,9 @@ class RunningJob:
     def result(self) -> DataFrame:
         """Wait for the streams to end and read their table. If one fails, all are stopped."""
         try:
-            for stream in self.streams:
-                stream.awaitTermination()
+            running = self.streams
+            while running:
+                running = [stream for stream in running if not stream.awaitTermination(1)]
         finally:
             for stream in self.streams:
                 stream.stop()
@@ -71,7 +87,7 @@ def replay(rows: DataFrame, order: str, folder: str, n_batches: int = 3) -> Feed
     n_files = n_batches * spark.sparkContext.defaultParallelism
     rows.repartitionByRange(n_files, order).sortWithinPartitions(order).write.parquet(folder)
     # A file stream takes the oldest files first, while tasks finish in any order.
-    parts = [name for name in files.list_names(spark, folder) if name.startswith("part-")]
+    parts = files.list_names(spark, folder, "part-*")
     start = int(time.time()) - len(parts)
     for place, name in enumerate(sorted(parts, key=lambda part: int(part.split("-")[1]))):
         files.set_modified(spark, f"{folder}/{name}", 1000 * (start + place))
@@ -81,15 +97,18 @@ def replay(rows: DataFrame, order: str, folder: str, n_batches: int = 3) -> Feed
 class BatchTable:
     """A Parquet table that grows by one partition per batch.
 
-    A batch that is run again after a stop replaces its own partition, so no row is doubled.
+    A partition appears whole or not at all, and a batch that has one is not written again.
     """
 
     def __init__(self, spark: SparkSession, path: str, ddl: str):
         self._spark, self._path, self._schema = spark, path, StructType.fromDDL(ddl)
 
     def put(self, rows: DataFrame, batch_no: int, *partition_by: str) -> None:
-        writer = rows.select(*self._schema.names).write.mode("overwrite")
-        writer.partitionBy(*partition_by).parquet(f"{self._path}/{_BATCH}={batch_no}")
+        partition = f"{self._path}/batch_no={batch_no}"
+        if not files.exists(self._spark, partition):
+            draft = files.draft_beside(partition)
+            rows.select(*self._schema.names).write.partitionBy(*partition_by).parquet(draft)
+            files.publish(self._spark, draft, partition)
 
     def read(self) -> DataFrame:
         if not files.exists(self._spark, self._path):

@@ -23,5 +23,4 @@ def ingest_files(spark: SparkSession, delivery: Feed, out_dir: str) -> RunningJo
         table.put(parse_files(lines, delivery.folder), batch_no, "split")
 
     lines = scan_lines(delivery.reader(spark).text(delivery.folder))
-    stream = delivery.writer(lines, f"{out_dir}/checkpoint").foreachBatch(load).start()
-    return RunningJob((stream,), table.read)
+    return RunningJob((delivery.for_each_batch(lines, out_dir, load),), table.read)

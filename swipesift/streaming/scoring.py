@@ -40,5 +40,5 @@ def score_arrivals(spark: SparkSession, feed: Feed, model_dir: str, out_dir: str
         predictions.put(vote(members, rows, ["seq", "txkey"]), batch_no)
 
     rows = cast_code_columns(feed.rows(spark, UNLABELLED_ROWS))
-    writer = feed.writer(rows.withColumn("split", F.lit("stream")), f"{out_dir}/checkpoint")
-    return RunningJob((writer.foreachBatch(score).start(),), predictions.read)
+    stream = feed.for_each_batch(rows.withColumn("split", F.lit("stream")), out_dir, score)
+    return RunningJob((stream,), predictions.read)

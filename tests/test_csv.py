@@ -3,14 +3,18 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from swipesift.plans.features import export_splits
 from swipesift.plans.ingest import audit_lines, ingest_delivery
 from swipesift.schema import DELIVERED, SchemaError
 from swipesift.sources.csv_files import read_csv, read_requests, write_submission
 from swipesift.sources.deliveries import lay_out
 from swipesift.sources.splits import check_inputs, load_split
 from swipesift.sources.tables import read_table, small_table
+from tests.compare import assert_same_rows
 from tests.conftest import session_settings
+from tests.made_up import transactions
 
 HEADER = ",".join(DELIVERED.names)
 LINES = "line_id long, split string, file_name string, line_text string"
@@ -54,11 +58,12 @@ def test_plain_files_load_in_order_and_a_rerun_replaces_them(spark, small_blocks
     write(delivery / "train" / name, *blank_block, HEADER, *(f"t,{i}" for i in range(1, 901)))
     write(delivery / "test" / name, HEADER, "u,1" + "," * 22 + "1")
     for _ in range(2):
-        rows = ingest_delivery(spark, str(delivery), str(tmp_path)).collect()
+        ingest_delivery(spark, str(delivery), str(tmp_path))
+    rows = read_table(spark, f"{tmp_path}/transactions").collect()
     assert len(rows) == 901
     assert {(row.split, row.file_name) for row in rows} == {("train", name), ("test", name)}
     assert all(row.row_no == row.locdt and row.label is None for row in rows)
-    assert (tmp_path / "transactions" / "split=test").is_dir()
+    assert (tmp_path / "transactions" / "snapshot-000002" / "split=test").is_dir()
 
 
 def test_a_large_file_is_laid_out_in_parts_that_each_have_the_header(spark, many_ranges, tmp_path):
@@ -84,17 +89,28 @@ def test_offending_lines_are_kept_with_their_columns(spark, tmp_path):
 
 
 def test_submission_has_a_header_and_integers_and_is_replaced(spark, tmp_path):
-    neighbour = write(tmp_path / "notes.txt", "stays")
     for predictions in ([("old", 1.0)], [("a ", 1.0), ("b", 0.0), ("undecided", None)]):
         rows = small_table(spark, predictions, "txkey string, pred double")
         path = write_submission(rows, str(tmp_path), single_file=True)
     (part,) = Path(path).glob("part-*")
     header, *lines = part.read_text().splitlines()
     assert (header, sorted(lines)) == ("txkey,pred", ["a ,1", "b,0"])
-    assert Path(neighbour).exists()
+    assert Path(path) == max((tmp_path / "submission").iterdir())
     assert sorted(read_requests(spark, path).collect()) == [("a ",), ("b",)]
 
 
+def test_an_export_keeps_line_breaks_and_never_overwrites_a_file(spark, tmp_path):
+    rows = transactions(spark, [{"mchno": 'two\nlines, "quoted"'}, {"mchno": "plain"}])
+    paths = export_splits(rows, str(tmp_path), ["train"])
+    loaded = load_split(spark, paths["train"], "train", multi_line=True)
+    assert_same_rows(loaded.drop("seq"), rows.drop("seq"))
+
+    original = Path(write(tmp_path / "valid.csv", HEADER))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        export_splits(rows, str(tmp_path), ["valid"])
+    assert original.read_text().strip() == HEADER
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path, tiny_dir):
     with pytest.raises(SchemaError, match="lacks the columns label"):
         check_inputs(spark, {"valid": write(tmp_path / "v.csv", HEADER.removesuffix(",label"))})

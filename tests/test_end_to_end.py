@@ -9,7 +9,7 @@ import pytest
 
 from swipesift.cli import main
 from swipesift.model.boosting import Boosting
-from swipesift.plans.end_to_end import Run
+from swipesift.plans.end_to_end import Outcome, Run
 from swipesift.plans.features import export_splits
 from swipesift.plans.training import train_model
 from swipesift.queries import models, workspace
@@ -28,7 +28,7 @@ def requested_keys(data_dir: str) -> Counter:
 
 
 def submitted(folder: Path) -> list[tuple[str, str]]:
-    paths = folder.glob("submission.csv/part-*")
+    paths = max(folder.glob("submission/*.csv")).glob("part-*")
     parts = (csv.DictReader(path.read_text().splitlines()) for path in paths)
     return sorted((line["txkey"], line["pred"]) for part in parts for line in part)
 
@@ -37,13 +37,14 @@ def test_a_run_resumes_and_redoes_only_what_changed(spark, tiny_dir, tmp_path):
     run = Run(spark, split_paths(tiny_dir), str(tmp_path), boosting=QUICK)
     requests = f"{tiny_dir}/requested_keys.parquet"
 
-    def redone(stages: dict) -> list[str]:
-        return [name for name, stage in stages.items() if not stage.reused]
+    def redone(outcome: Outcome) -> list[str]:
+        return [name for name, stage in outcome.stages.items() if not stage.reused]
 
-    with stopping_at_record("pruned/_schema.json"):
+    with stopping_at_record("pruned/snapshot-000001/_schema.json"):
         run.to_submission(requests)
-    stages = run.to_submission(requests)
-    assert redone(stages) == ["pruned", "model", "predictions"]
+    outcome = run.to_submission(requests)
+    stages = outcome.stages
+    assert redone(outcome) == ["pruned", "model", "predictions"]
     assert stages["pruned"].counts == stages["features"].counts
     n_kept = stages["scores"].counts["tier_0"]
     assert len(read_table(spark, stages["pruned"].table).columns) == 26 + 6 + n_kept

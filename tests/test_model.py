@@ -76,9 +76,11 @@ def test_the_holdout_is_the_tail_and_reaches_back_into_train(shared_trainer):
         assert keys(holdout.without_fold(fold, 3)) == others
 
 
-def test_training_without_labelled_rows_fails(shared_trainer):
+def test_a_holdout_that_leaves_nothing_to_fit_is_an_error(shared_trainer):
     with pytest.raises(ValueError, match="left to fit"):
         tail_holdout(shared_trainer.table.where("split = 'test'"))
+    with pytest.raises(ValueError, match="left to fit"):
+        tail_holdout(shared_trainer.table, holdout_rows=1000)
 
 
 def test_the_rule_is_learned_with_its_nulls_and_categories(shared_trainer, member):

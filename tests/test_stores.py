@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,12 @@ from swipesift.plans.stages import run_stage
 from swipesift.plans.stores import GroupStatsStore, LabelStore, TimelineStore, TransactionStore
 from swipesift.schema import SchemaError
 from swipesift.sources import files
-from swipesift.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from swipesift.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    shared_folder,
+    short_lived_scratch,
+)
 from swipesift.sources.tables import read_table, small_table, write_table
 from swipesift.sources.versioned import VersionedTable
 from tests.conftest import Stopped, stopping_at_record
@@ -115,6 +121,26 @@ def test_a_table_keeps_its_columns_when_partitioned_or_empty(spark, tmp_path):
         assert (back.dtypes, back.collect()) == (rows.dtypes, stored.collect())
 
 
+def test_a_rewrite_replaces_a_table_only_once_it_is_finished(spark, tmp_path):
+    write_table(spark.range(1), str(tmp_path), "ids")
+    with stopping_at_record("_schema.json"):
+        write_table(spark.range(2), str(tmp_path), "ids")
+    assert read_table(spark, f"{tmp_path}/ids").count() == 1
+    write_table(spark.range(3), str(tmp_path), "ids")
+    assert read_table(spark, f"{tmp_path}/ids").count() == 3
+
+
+def test_only_the_copies_made_inside_a_block_are_removed_after_it(spark):
+    def first_file() -> Path:
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = first_file()
+    with short_lived_scratch(spark):
+        inside = first_file()
+        assert inside.exists()
+    assert before.exists() and first_file().exists() and not inside.exists()
+
+
 def cluster_session(settings: dict[str, str]) -> Mock:
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     return Mock(sparkContext=context, conf=settings)
