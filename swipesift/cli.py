@@ -13,6 +13,7 @@ from swipesift.model.boosting import Boosting
 from swipesift.plans import features, ingest, scoring, training
 from swipesift.plans.end_to_end import Run
 from swipesift.schema import SPLITS
+from swipesift.session import job_session
 from swipesift.sources.splits import rows_per_split
 from swipesift.sources.tables import read_table
 
@@ -74,8 +75,10 @@ def _settings(kind: type, args: Args):
 
 
 def _ingest(spark: SparkSession, args: Args) -> None:
-    """Load raw CSV files into one typed table."""
-    log.info("rows: %s", rows_per_split(ingest.ingest_delivery(spark, args.delivery, args.out)))
+    """Load raw CSV files into one typed table, and into one table per split."""
+    transactions = ingest.ingest_delivery(spark, args.delivery, args.out)
+    log.info("rows: %s", rows_per_split(transactions))
+    log.info("splits: %s", ingest.store_splits(transactions, args.out))
 
 
 def _validate(spark: SparkSession, args: Args) -> None:
@@ -177,4 +180,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("swipesift").setLevel(logging.INFO)
-    args.job(SparkSession.builder.appName("swipesift").getOrCreate(), args)
+    args.job(job_session(), args)

@@ -77,11 +77,11 @@ class Member:
         n_rows = rows.count()
         if n_rows == 0:
             raise ValueError("no row is left to fit")
-        layout = InputLayout.fit(rows, folder, inputs)
+        layout = InputLayout.fit(rows, folder, inputs, min(settings.max_bins, n_rows))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         # A fixed arrangement of the rows makes the fit repeatable, also after losing an executor.
         arranged = rows.repartition(max(cores, n_rows // _TRAINING_ROWS_PER_TASK), *ROW_ID)
-        vectors = layout.with_vector(arranged.sortWithinPartitions(*ROW_ID), settings.max_bins)
+        vectors = layout.with_vector(arranged.sortWithinPartitions(*ROW_ID))
         learner = GBTClassifier(
             lossType="logistic",
             maxIter=settings.n_rounds,
@@ -112,15 +112,12 @@ class Member:
         settings = Boosting(**record.pop("settings"))
         return cls(folder, InputLayout.load(spark, folder), trees, settings, **record)
 
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        return self.layout.with_vector(rows, self.settings.max_bins)
-
     def measured_on(self, holdout: DataFrame, n_holdout: int) -> "Member":
         """The member with the holdout's log loss after every round, which does not affect it."""
         if n_holdout == 0:
             return self
         # MLlib's logistic loss is twice the log loss.
-        doubled = self.trees.evaluateEachIteration(self.with_vector(holdout))
+        doubled = self.trees.evaluateEachIteration(self.layout.with_vector(holdout))
         return replace(self, n_holdout=n_holdout, holdout_loss=[loss / 2 for loss in doubled])
 
     def up_to_best_round(self) -> "Member":
@@ -139,7 +136,7 @@ class Member:
             trees.rawPredictionCol: "",
             trees.predictionCol: "",
         }
-        scored = trees.transform(self.with_vector(rows), only_probability)
+        scored = trees.transform(self.layout.with_vector(rows), only_probability)
         fraud = vector_to_array(F.col("_classes"))[1]
         return scored.withColumn(output, fraud).drop("inputs", "features", "_classes")
 

@@ -29,41 +29,47 @@ def input_names(table: DataFrame) -> list[str]:
 class InputLayout:
     """The input columns in order, and a dictionary for each that holds text, such as ``stscd``."""
 
-    names: tuple[str, ...]
-    n_categories: Mapping[str, int]
+    names: Sequence[str]
+    n_entries: Mapping[str, int]
+    max_categories: int
     dictionaries: StatsLookup | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, folder: str, names: Sequence[str] | None = None) -> "InputLayout":
+    def fit(
+        cls,
+        rows: DataFrame,
+        folder: str,
+        names: Sequence[str] | None = None,
+        max_categories: int = 64,
+    ) -> "InputLayout":
         """Learn the dictionaries from the rows and save the layout in a new folder."""
-        spark, names = rows.sparkSession, tuple(names or input_names(rows))
+        names = names or input_names(rows)
         require_columns(rows, names)
         texts = [name for name, kind in rows.dtypes if kind == "string" and name in names]
-        n_categories, dictionaries = dict.fromkeys(texts, 0), None
+        n_entries = dict.fromkeys(texts, 0)
         if texts:
             stored = write_table(build_dictionaries(rows, texts), folder, "dictionaries")
-            n_categories |= dict(stored.groupBy("key_name").count().collect())
-            dictionaries = StatsLookup.measure(stored)
-        record = {"names": names, "n_categories": n_categories}
-        files.write_record(spark, f"{folder}/inputs.json", record)
-        return cls(names, n_categories, dictionaries)
+            n_entries |= dict(stored.groupBy("key_name").count().collect())
+        record = {"names": names, "n_entries": n_entries, "max_categories": max_categories}
+        files.write_record(rows.sparkSession, f"{folder}/inputs.json", record)
+        return cls.load(rows.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "InputLayout":
         record, dictionaries = files.read_record(spark, f"{folder}/inputs.json"), None
-        if record["n_categories"]:
+        if record["n_entries"]:
             dictionaries = StatsLookup.measure(read_table(spark, f"{folder}/dictionaries"))
-        return cls(tuple(record["names"]), record["n_categories"], dictionaries)
+        return cls(**record, dictionaries=dictionaries)
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add the array ``inputs``. Null stays null, and an unseen category becomes null."""
         require_columns(rows, self.names, "the model's input")
-        indexes = {name: f"{name}_index" for name in self.n_categories}
+        indexes = {name: f"{name}_index" for name in self.n_entries}
         encoded = encode(rows, self.dictionaries, list(indexes)) if indexes else rows
         cells = ", ".join(f"CAST(`{indexes.get(name, name)}` AS DOUBLE)" for name in self.names)
         return encoded.withColumn("inputs", F.expr(f"array({cells})")).drop(*indexes.values())
 
-    def with_vector(self, rows: DataFrame, max_categories: int) -> DataFrame:
+    def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``inputs``, and ``features``: the same as an MLlib vector that has no gaps.
 
         Category 0 stands for null and unseen values. A tree can tell only ``max_categories``
@@ -71,10 +77,11 @@ class InputLayout:
         """
         bounded = f"greatest(least(x, {_LARGEST_INPUT}), -{_LARGEST_INPUT})"
         filled, nominal = f"IF(x IS NULL OR isnan(x), {_MISSING_INPUT}, {bounded})", []
-        for name, n_entries in self.n_categories.items():
-            place, n_known = self.names.index(name), max(1, min(n_entries, max_categories - 1))
-            filled = f"IF(place = {place}, coalesce(x % {n_known} + 1, 0), {filled})"
-            nominal.append({"idx": place, "num_vals": n_known + 1})
+        for name, n_entries in self.n_entries.items():
+            place, n_known = self.names.index(name), min(n_entries, self.max_categories - 1)
+            if n_known > 0:
+                filled = f"IF(place = {place}, coalesce(x % {n_known} + 1, 0), {filled})"
+                nominal.append({"idx": place, "num_vals": n_known + 1})
         vector = array_to_vector(F.expr(f"transform(inputs, (x, place) -> {filled})"))
         attributes = {"nominal": nominal} if nominal else {}
         metadata = {"ml_attr": {"num_attrs": len(self.names), "attrs": attributes}}

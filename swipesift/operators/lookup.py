@@ -87,7 +87,8 @@ def _salt(df: DataFrame, hot: DataFrame, on: Sequence[str], salt: Column) -> Dat
 def _attach_salted(
     rows: DataFrame, lookups: Sequence[Lookup], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    slice_rows = rows.count() // (_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
+    n_tasks, limit = shuffle_partitions(rows.sparkSession), broadcast_limit(rows.sparkSession)
+    slice_rows = rows.count() // (_SLICES_PER_TASK * n_tasks) + 1
     # Salts come from the row's identity, so a retried task sends each row the same way again.
     own_slice = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
@@ -98,6 +99,9 @@ def _attach_salted(
         # Lookups on the same key share the salt, and with it one shuffle of the rows.
         for lookup in (lookup for lookup in lookups if lookup.on == on):
             copies = _salt(lookup.table, hot, on, every_slice)
+            if lookup.n_bytes <= n_tasks * limit:
+                # Each task can hold its share in memory, which spares sorting the rows.
+                copies = copies.hint("shuffle_hash")
             joined = join_null_safe(joined, copies, [*on, "_salt"], how)
         joined = joined.drop("_salt")
     return joined

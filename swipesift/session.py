@@ -1,5 +1,7 @@
 """Starting a session, and the settings from which the jobs size their work."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 BROADCAST_SETTING = "spark.swipesift.broadcastBytes"
@@ -26,6 +28,13 @@ def local_session(
     return builder.config(map=chosen).getOrCreate()
 
 
+def job_session() -> SparkSession:
+    """The session that ``spark-submit`` has configured, or else one for this machine."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName("swipesift").getOrCreate()
+    return local_session()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from swipesift.plans.features import export_splits
-from swipesift.plans.ingest import audit_lines, ingest_delivery
+from swipesift.plans.ingest import audit_lines, ingest_delivery, store_splits
 from swipesift.schema import DELIVERED, SchemaError
 from swipesift.sources.csv_files import read_csv, read_requests, write_submission
 from swipesift.sources.deliveries import lay_out
-from swipesift.sources.splits import check_inputs, load_split
+from swipesift.sources.splits import check_inputs, load_split, load_splits
 from swipesift.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.conftest import session_settings
@@ -66,6 +66,16 @@ def test_plain_files_load_in_order_and_a_rerun_replaces_them(spark, small_blocks
     assert (tmp_path / "transactions" / "snapshot-000002" / "split=test").is_dir()
 
 
+def test_ingested_files_become_splits_in_the_order_of_their_names(spark, tmp_path):
+    write(tmp_path / "delivery" / "train" / "2.csv", HEADER, "c")
+    write(tmp_path / "delivery" / "train" / "1.csv", HEADER, "a", "b")
+    write(tmp_path / "delivery" / "test" / "2.csv", HEADER, "d")
+    ingested = ingest_delivery(spark, f"{tmp_path}/delivery", str(tmp_path))
+    rows = load_splits(spark, store_splits(ingested, str(tmp_path)))
+    expected = [("test", 1, "d"), ("train", 1, "a"), ("train", 2, "b"), ("train", 3, "c")]
+    assert sorted(rows.select("split", "seq", "txkey").collect()) == expected
+
+
 def test_a_large_file_is_laid_out_in_parts_that_each_have_the_header(spark, many_ranges, tmp_path):
     texts = ["", HEADER, *(f"t{i}" for i in range(200))]
     lines = small_table(spark, ((i, "train", "a.csv", text) for i, text in enumerate(texts)), LINES)

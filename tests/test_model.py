@@ -124,11 +124,18 @@ def test_odd_rows_are_scored_but_a_missing_input_is_an_error(spark, member):
 
 def test_a_dictionary_longer_than_the_bins_still_fits(spark, tmp_path):
     rows = spark.range(200).selectExpr("'train' AS split", "id AS seq", "string(id) AS stscd")
-    vectors = InputLayout.fit(rows, str(tmp_path)).with_vector(rows, max_categories=8).collect()
+    vectors = InputLayout.fit(rows, str(tmp_path), max_categories=8).with_vector(rows).collect()
     assert {row.features[0] for row in vectors} == set(range(1, 8))
     assert {row.inputs[0] for row in vectors} == set(range(200))
 
 
+def test_a_single_row_is_enough_to_fit(spark, tmp_path):
+    row = small_table(spark, [("train", 0, "a", "x", None, None, None, 0)], COLUMNS)
+    lone = Member.fit(row, str(tmp_path), replace(QUICK, n_rounds=2))
+    assert lone.score(row).first().probability < 0.5
+    assert {share for _, share in lone.importances()} == {0}
+
+
 def test_importance_goes_to_the_inputs_of_the_rule(member):
     ranked = member.importances()
     assert {name for name, _ in ranked[:2]} == {"amount", "stscd"}
@@ -179,7 +186,7 @@ def test_useful_inputs_beat_noise(trainer):
 def test_elimination_stops_at_the_inputs_of_the_rule(spark, trainer):
     steps = eliminate_inputs(trainer, settings=QUICK).collect()
     assert [(step.n_inputs, step.chosen) for step in steps] == [(4, False), (2, True), (1, False)]
-    assert load_ensemble(spark, trainer.model_dir)[0].layout.names == ("stscd", "amount")
+    assert load_ensemble(spark, trainer.model_dir)[0].layout.names == ["stscd", "amount"]
 
 
 def test_retraining_adds_a_version_and_scores_the_undecided_rows(spark, table_path, tmp_path):
