@@ -68,8 +68,12 @@ def derive_features(
 
     As in the whole table, ``loctm`` becomes the seconds since the cardholder's first purchase.
     """
+    derived = catalogue(spec)
+    reserved = [name for name in rows.columns if name == "t" or name in derived]
+    if reserved:
+        raise ValueError(f"input columns have the names of derived ones: {', '.join(reserved)}")
     known = {name: Feature(name, f"`{name}`") for name in rows.columns}
-    known |= {"loctm": Feature("loctm", TIMELINE_COLUMNS["loctm"]), **catalogue(spec)}
+    known |= {"loctm": Feature("loctm", TIMELINE_COLUMNS["loctm"]), **derived}
     unknown = [name for name in columns if name not in known]
     if unknown:
         raise ValueError(f"neither input columns nor features: {', '.join(unknown)}")

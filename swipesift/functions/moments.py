@@ -34,6 +34,12 @@ def summarise(value: Column | str) -> Column:
     return _summary(n, F.avg(value), F.var_pop(value) * n, F.min(value), F.max(value))
 
 
+def repeated(summary: Column, times: Column) -> Column:
+    """The summary of the same amounts if each occurs so many times."""
+    n, m2 = summary["n"] * times, summary["m2"] * times
+    return _summary(n, summary["mean"], m2, summary["lo"], summary["hi"])
+
+
 def merge(a: Column, b: Column) -> Column:
     """The summary of two disjoint sets of amounts (Chan, Golub and LeVeque, 1979)."""
     n_a, n_b = or_zero(a["n"]), or_zero(b["n"])

@@ -1,8 +1,8 @@
 """Sigma clipping: a group's mean and deviation after its outliers are removed again and again.
 
-Groups with a bounded number of different amounts, which is nearly all of them, finish in one
-pass inside a task. Larger groups stay spread over the cluster and take one job per pass. Both
-ways give the same figures.
+The rows are read once, into *prices*: each group's different amounts with their number of copies.
+Groups with a bounded number of prices, which is nearly all of them, finish inside a task. Larger
+ones stay spread over the cluster and take one job per pass. Both ways give the same figures.
 """
 
 from collections.abc import Iterator
@@ -10,13 +10,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipesift.functions import moments
 from swipesift.operators.lookup import Lookup, attach
 from swipesift.operators.reshape import union_all
-from swipesift.schema import ROW_ID
 from swipesift.sources.scratch import materialize
 
 _FIGURES = "n_amounts long, n_kept long, n_rounds int, mean double, std double"
@@ -60,18 +59,35 @@ def _clip_in_tasks(prices: DataFrame, key: str, sigmas: float) -> DataFrame:
     return prices.groupBy(key).agg(listed).mapInArrow(clip, f"{key} {key_type}, {_FIGURES}")
 
 
-def _clip_across_tasks(amounts: DataFrame, key: str, sigmas: float) -> Iterator[DataFrame]:
+def _summarise_prices(prices: DataFrame, *by: str) -> DataFrame:
+    """Per group, the summary ``kept`` of its amounts, each counted as often as it has ``copies``.
+
+    Spark's variance takes no weights, so amounts with equally many copies are summarised first.
+    """
+    part = moments.repeated(moments.summarise("amount"), F.col("copies")).alias("part")
+    heaviest = F.max_by("part.mean", "part.n").over(Window.partitionBy(*by))
+    sums = moments.sums_around(F.col("part"), F.col("pivot"))
+    return (
+        prices.groupBy(*by, "copies")
+        .agg(part)
+        .withColumn("pivot", heaviest)
+        .groupBy(*by, "pivot")
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .select(*by, moments.from_sums(F.col("pivot")).alias("kept"))
+    )
+
+
+def _clip_across_tasks(prices: DataFrame, key: str, sigmas: float) -> Iterator[DataFrame]:
     """Yield, pass by pass, the groups that had nothing left to remove.
 
     What remains of a group is always an interval, so only its ends ``lo`` and ``hi`` are kept.
     """
     kept, mean, std = F.col("kept"), F.col("kept.mean"), moments.std(F.col("kept"))
-    summary = moments.summarise("amount").alias("kept")
     lo = F.greatest(kept["lo"], mean - sigmas * std).alias("lo")
     hi = F.least(kept["hi"], mean + sigmas * std).alias("hi")
     settled = (lo == kept["lo"]) & (hi == kept["hi"])
 
-    groups = materialize(amounts.groupBy(key).agg(summary).withColumn("n_amounts", kept["n"]))
+    groups = materialize(_summarise_prices(prices, key).withColumn("n_amounts", kept["n"]))
     for n_rounds in count():
         yield groups.where(settled).select(
             key,
@@ -84,8 +100,9 @@ def _clip_across_tasks(amounts: DataFrame, key: str, sigmas: float) -> Iterator[
         intervals = Lookup.measure(groups.where(~settled).select(key, "n_amounts", lo, hi), key)
         if intervals.is_empty:
             return
-        remaining = attach(amounts, intervals, how="inner").where("amount BETWEEN lo AND hi")
-        groups = materialize(remaining.groupBy(key, "n_amounts").agg(summary))
+        bounded = attach(prices, intervals, how="inner", spread_by=["amount"])
+        remaining = bounded.where("amount BETWEEN lo AND hi")
+        groups = materialize(_summarise_prices(remaining, key, "n_amounts"))
 
 
 def clipped_stats(
@@ -101,7 +118,7 @@ def clipped_stats(
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation can empty a group")
-    amounts = rows.select(*ROW_ID, key, F.col(amount).alias("amount")).dropna(subset="amount")
+    amounts = rows.select(key, F.col(amount).alias("amount")).dropna(subset="amount")
     prices = materialize(amounts.groupBy(key, "amount").agg(F.count("*").alias("copies")))
     sizes = prices.groupBy(key).count()
     large = Lookup.compute(sizes.where(F.col("count") > max_prices_per_task).select(key), key)
@@ -109,6 +126,6 @@ def clipped_stats(
     small_prices = attach(prices, large, how="left_anti", spread_by=["amount"])
     figures = [_clip_in_tasks(small_prices, key, sigmas)]
     if not large.is_empty:
-        large_amounts = materialize(attach(amounts, large, how="left_semi"))
-        figures += _clip_across_tasks(large_amounts, key, sigmas)
+        large_prices = attach(prices, large, how="left_semi", spread_by=["amount"])
+        figures += _clip_across_tasks(materialize(large_prices), key, sigmas)
     return union_all(figures).withColumnsRenamed({"mean": f"{amount}_mean", "std": f"{amount}_std"})

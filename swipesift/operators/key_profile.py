@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from swipesift.operators.group_stats import group_stats
 from swipesift.schema import has_label
+from swipesift.sources.scratch import materialize
 from swipesift.sources.splits import rows_per_split
 from swipesift.sources.tables import small_table
 
 
 def top_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
     """Each column's ``k`` most frequent non-null values, ties by text, with their shares."""
-    filled = df.agg(*(F.count(name) for name in columns)).first()
-    totals = small_table(
-        df.sparkSession, zip(columns, filled, strict=True), "key_name string, n_filled long"
-    )
-    counts = group_stats(df, columns, {"n_rows": F.count("*")}).where(F.isnotnull("key_value"))
+    measures = {"n_rows": F.count("*")}
+    counts = materialize(group_stats(df, columns, measures).where(F.isnotnull("key_value")))
+    # One row per column, whatever the size of the table.
+    totals = counts.groupBy("key_name").agg(F.sum("n_rows").alias("n_filled"))
     # Spark applies a limit on the rank before the shuffle too: each task sends k rows per column.
     by_frequency = Window.partitionBy("key_name").orderBy(F.desc("n_rows"), "key_value")
     leaders = counts.withColumn("rank_no", F.row_number().over(by_frequency)).where(

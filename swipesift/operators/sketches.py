@@ -129,20 +129,25 @@ def frequent_values(df: DataFrame, keys: Sequence[str], min_share: float = 0.01)
     value. Only the candidates are then counted, so the reported rows are exact.
     """
     found = df.select([F.col(key).cast("string") for key in keys]).freqItems(keys, min_share / 2)
-    totals = df.agg(*(F.count(key) for key in keys)).first()
     candidates = small_table(
         df.sparkSession,
         (
-            (key, value, n_values)
-            for key, values, n_values in zip(keys, found.first(), totals, strict=True)
+            (key, value, value)
+            for key, values in zip(keys, found.first(), strict=True)
             for value in values
         ),
-        "key_name string, key_value string, n_values long",
+        "key_name string, key_value string, candidate string",
     )
-    return (
+    # All other values are counted together, as the null candidate.
+    counts = (
         stack_keys(df, keys)
-        .join(F.broadcast(candidates), list(GROUP))
-        .groupBy(*GROUP, "n_values")
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") / F.col("n_values") >= min_share)
+        .join(F.broadcast(candidates), list(GROUP), "left")
+        .groupBy("key_name", "candidate")
+        .agg(F.count("key_value").alias("n_rows"))
     )
+    return counts.selectExpr(
+        "key_name",
+        "candidate AS key_value",
+        "sum(n_rows) OVER (PARTITION BY key_name) AS n_values",
+        "n_rows",
+    ).where(F.isnotnull("key_value") & (F.try_divide("n_rows", "n_values") >= min_share))

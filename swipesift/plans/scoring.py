@@ -13,7 +13,7 @@ from swipesift.operators.requests import coverage, key_semi_join, key_statuses
 from swipesift.operators.verdicts import with_verdicts
 from swipesift.plans.stages import run_stage
 from swipesift.plans.training import load_or_train
-from swipesift.schema import LABEL_RELEASES, ROW_ID, SCORING_SPLITS, has_label
+from swipesift.schema import LABEL_RELEASES, ROW_ID, SCORING_SPLITS, has_label, require_columns
 from swipesift.sources.csv_files import read_requests, write_submission
 from swipesift.sources.files import fingerprint
 from swipesift.sources.scratch import materialize
@@ -107,7 +107,8 @@ def retrain_and_score(
 
     The model is published as a new version. The counts tell the ``fitted`` rows and ``frauds``.
     """
-    releases = spark.read.schema(LABEL_RELEASES).parquet(releases_path)
+    releases = read_table(spark, releases_path)
+    require_columns(releases, LABEL_RELEASES.names, "the table of releases")
     rows = with_verdicts(read_table(spark, table_path), releases)
     rows = rows.withColumn("label", F.coalesce("verdict.label", "label")).drop("verdict")
 

@@ -12,7 +12,7 @@ from swipesift.operators.lookup import Lookup, attach
 from swipesift.operators.ordering import rows_before
 from swipesift.schema import require_columns
 from swipesift.sources.scratch import materialize
-from swipesift.sources.tables import next_snapshot
+from swipesift.sources.tables import next_snapshot, read_table
 
 # Where in which file a scanned row was found.
 BLOCK = ("_file", "_block")
@@ -84,7 +84,7 @@ def read_csv(
 
 def read_requests(spark: SparkSession, path: str, key: str = "txkey") -> DataFrame:
     """The requested keys from a CSV or Parquet table; its other columns are ignored."""
-    requests = csv_reader(spark).csv(path) if is_csv(path) else spark.read.parquet(path)
+    requests = csv_reader(spark).csv(path) if is_csv(path) else read_table(spark, path)
     require_columns(requests, [key], "the table of requests")
     return requests.select(key)
 

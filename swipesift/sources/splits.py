@@ -5,6 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from swipesift.functions.numbers import truncated
 from swipesift.operators.reshape import union_all
@@ -69,10 +70,15 @@ def check_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
 
 
 def load_split(
-    spark: SparkSession, path: str, split: str, limit: int | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    split: str,
+    limit: int | None = None,
+    declared: StructType = DELIVERED,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load and check one split, from Parquet or by ``read_csv``. Other columns pass through."""
-    rows = read_csv(spark, path, DELIVERED, multi_line) if is_csv(path) else read_table(spark, path)
+    rows = read_csv(spark, path, declared, multi_line) if is_csv(path) else read_table(spark, path)
     return head_limit(as_split(rows, split), limit)
 
 

@@ -72,7 +72,7 @@ def test_the_command_line_leads_from_csv_splits_to_a_submission(spark, tiny_dir,
     main(["prune", f"--table={tmp_path}/features", out])
     main(["train", pruned, saved, "--n-rounds=2", "--max-depth=2", "--n-members=2"])
     main(["score", pruned, saved, f"--requests={tiny_dir}/requested_keys.parquet", out])
-    assert len(list(tmp_path.glob("family_reports/family=*"))) == 18
+    assert len(list(tmp_path.glob("family_reports/snapshot-000001/family=*"))) == 18
     assert Counter(key for key, _ in submitted(tmp_path)) == requested_keys(tiny_dir)
     assert {pred for _, pred in submitted(tmp_path)} <= {"0", "1"}
 

@@ -118,6 +118,11 @@ def test_unknown_names_are_errors(rows):
         drop_named_columns(rows, ["chid", "chid_cuont"])
 
 
+def test_an_input_column_is_never_silently_replaced(rows):
+    with pytest.raises(ValueError, match="pay_diff"):
+        feature_table(rows.withColumn("pay_diff", F.lit(1)))
+
+
 def test_patterns_match_whole_names_with_their_case(table):
     assert select_by_regex(table, "mcc_is.*").columns == ["mcc_is_NAs", "label"]
     assert select_by_regex(table, "mcc_is_nas|count").columns == ["label"]

@@ -27,6 +27,7 @@ def test_clipping_repeats_until_nothing_is_removed(spark, max_prices):
     groups = {
         "heavy tail": [rng.lognormvariate(3, 1) for _ in range(150)],
         "both sides": [-1e6, 1e7, *(rng.gauss(0, 1) for _ in range(40))],
+        "price list": [round(rng.lognormvariate(2, 1)) for _ in range(300)],
         "one price": [0.1] * 30,
         "one price and an outlier": [19.9] * 30 + [500.0],
         "single": [3.0],
