@@ -14,7 +14,8 @@ from swipesift.sources import files
 from swipesift.sources.scratch import checkpoint
 
 # Each level of each tree shuffles one histogram per task, so training wants few, large tasks.
-_TRAINING_ROWS_PER_TASK = 500_000
+_LEAST_ROWS_PER_TASK = 5_000
+_MOST_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,10 @@ class Member:
             raise ValueError("no row is left to fit")
         layout = InputLayout.fit(rows, folder, inputs, min(settings.max_bins, n_rows))
         cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(2, min(cores, n_rows // _LEAST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
         # A fixed arrangement of the rows makes the fit repeatable, also after losing an executor.
-        arranged = rows.repartition(max(cores, n_rows // _TRAINING_ROWS_PER_TASK), *ROW_ID)
-        vectors = layout.with_vector(arranged.sortWithinPartitions(*ROW_ID))
+        arranged = rows.repartition(n_tasks, *ROW_ID).sortWithinPartitions(*ROW_ID)
+        vectors = layout.with_vector(arranged)
         learner = GBTClassifier(
             lossType="logistic",
             maxIter=settings.n_rounds,

@@ -18,6 +18,8 @@ from swipesift.sources.scratch import materialize
 
 # A salted slice holds at most a quarter of the rows of an average task.
 _SLICES_PER_TASK = 4
+# Enough to know the size of a hot key within a few percent.
+_PROBES_PER_SLICE = 1000
 _WORD_BYTES = 8
 
 
@@ -73,9 +75,13 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], slice_rows: int) -> DataFrame:
     """The keys that need more than one slice, with their number of ``_slices``.
 
     Each holds more than a fixed share of the rows, so their number depends on the session's
-    shuffle partitions and not on the data.
+    shuffle partitions and not on the data. Sizes are estimated, which spares shuffling every key.
+    They only decide where a row is joined; every row is joined either way.
     """
-    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    probes_per_slice = min(slice_rows, _PROBES_PER_SLICE)
+    probes = rows.select(*on).sample(probes_per_slice / slice_rows, seed=0)
+    sizes = probes.groupBy(*on).agg(F.ceil(F.count("*") / probes_per_slice).alias("_slices"))
+    # Stored, so that both sides of the join and any retried task see the same list.
     return F.broadcast(materialize(sizes.where(F.col("_slices") > 1)))
 
 

@@ -14,6 +14,7 @@ from swipesift.features.screening import WEAK_CORRELATION, score_features, selec
 from swipesift.operators.distribution import describe, histograms, quantiles, value_counts
 from swipesift.operators.group_stats import StatsLookup, mergeable_stats, readable_stats
 from swipesift.operators.missingness import missing_by_block
+from swipesift.operators.rank_correlation import label_agreement
 from swipesift.schema import SPLITS
 from swipesift.sources.csv_files import write_csv
 from swipesift.sources.scratch import materialize
@@ -62,6 +63,7 @@ def profile_features(
         "quantiles": quantiles(counts, members),
         "histograms": histograms(train, members, decimals=PROFILE_DECIMALS),
         "missing_by_block": missing_by_block(train, members),
+        "label_correlation": label_agreement(counts, members),
         "pearson": family_correlations(train, "pearson", spec),
         "spearman": family_correlations(train, "spearman", spec),
     }

@@ -12,7 +12,7 @@ _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -27,7 +27,8 @@ class Feed:
     interval: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream.option("recursiveFileLookup", True)
+        # By default a stream ignores a late file whose time is a week behind the newest one's.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch is None:
             return reader
         return reader.option("maxFilesPerTrigger", self.files_per_batch)

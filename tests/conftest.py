@@ -1,13 +1,12 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from swipesift.session import BROADCAST_SETTING, local_session
-from swipesift.sources import files
 from tests.made_up import write_awkward_tables
+from tests.support import session_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -38,40 +37,6 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-class Stopped(Exception):
-    """Stands in for a process that dies."""
-
-
-@contextmanager
-def stopping_at_record(path_ending: str) -> Iterator[None]:
-    """Expect the block to stop just before it would publish the record with such a path."""
-    write_record = files.write_record
-
-    def write_or_stop(spark: SparkSession, path: str, record: object) -> None:
-        if path.endswith(path_ending):
-            raise Stopped
-        write_record(spark, path, record)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files, "write_record", write_or_stop)
-        yield
-
-
 @pytest.fixture
 def many_ranges(spark) -> Iterator[None]:
     """Keep small shuffles apart, so that even a few rows of one group span several ranges."""

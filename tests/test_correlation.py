@@ -13,14 +13,15 @@ from swipesift.operators.correlation_matrix import pearson_matrix, spearman_matr
 from swipesift.operators.distribution import QUANTILES
 from swipesift.operators.rank_correlation import correlate_with_label
 from swipesift.operators.sketches import approx_distinct, approx_label_correlation, approx_quantiles
+from swipesift.plans.features import profile_features
 from swipesift.queries import screening
 from swipesift.queries.groups import approx_distinct_counts
 from swipesift.session import BROADCAST_SETTING
 from swipesift.sources.scratch import materialize
 from swipesift.sources.splits import read_splits
-from swipesift.sources.tables import small_table
+from swipesift.sources.tables import read_table, small_table, write_table
 from tests.compare import assert_same_rows
-from tests.conftest import session_settings
+from tests.support import session_settings
 
 pytestmark = pytest.mark.usefixtures("many_ranges")
 
@@ -139,6 +140,23 @@ def test_few_distinct_values_are_counted_exactly_even_empty_text(spark, awkward_
         assert (row.n_values, row.n_distinct) == (cells.count(), cells.nunique())
 
 
+def test_the_full_profile_stores_every_section_for_the_family_members(spark, table, tmp_path):
+    members = {"signal": "chid_conam_dev", "gappy": "cano_conam_dev"}
+    write_table(table.withColumnsRenamed(members), str(tmp_path), "features")
+    sections = profile_features(spark, f"{tmp_path}/features", str(tmp_path))
+    sizes = {name: read_table(spark, f"{tmp_path}/{name}").count() for name in sections}
+    assert sizes == {
+        "overview": 1,
+        "moments": 2,
+        "quantiles": 2,
+        "histograms": 100,
+        "missing_by_block": 200,
+        "label_correlation": 2,
+        "pearson": 3,
+        "spearman": 3,
+    }
+
+
 def test_tiers_go_by_size_and_include_their_upper_bound(spark):
     expected = {None: 1, 0.0: 1, -0.005: 2, 0.01: 2, 0.02: 3, 0.0201: 0, -0.3: 0}
     graded = assign_tiers(small_table(spark, zip(expected), "spearman double")).collect()

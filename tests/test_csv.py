@@ -13,8 +13,8 @@ from swipesift.sources.deliveries import lay_out
 from swipesift.sources.splits import check_inputs, load_split, load_splits
 from swipesift.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
-from tests.conftest import session_settings
 from tests.made_up import transactions
+from tests.support import session_settings
 
 HEADER = ",".join(DELIVERED.names)
 LINES = "line_id long, split string, file_name string, line_text string"

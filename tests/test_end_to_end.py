@@ -18,7 +18,7 @@ from swipesift.schema import SchemaError
 from swipesift.sources.splits import read_splits, split_paths
 from swipesift.sources.tables import read_table
 from tests.compare import run_sql
-from tests.conftest import stopping_at_record
+from tests.support import stopping_at_record
 
 QUICK = Boosting(n_rounds=5, max_depth=4, min_leaf_rows=5, input_share=1.0)
 

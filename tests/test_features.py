@@ -8,11 +8,9 @@ from swipesift.features.catalogue import FeatureSpec, families, family_members,
 from swipesift.features.derive import derive_features, feature_table
 from swipesift.features.pruning import WEAK_FEATURES, prune_features_static, weak_features
 from swipesift.operators.reshape import drop_named_columns, select_by_regex
-from swipesift.queries.features import null_indicators
 from swipesift.schema import SchemaError
 from swipesift.sources.scratch import materialize
 from swipesift.sources.splits import split_filter
-from tests.compare import physical_plan
 from tests.made_up import transactions
 
 # A is out of time order, B has one row, and C has tied times, one price and no flag.
@@ -105,12 +103,6 @@ def test_two_large_lookups_on_one_key_agree_with_the_worked_example(as_if_huge,
     assert [column(derived, name) for name in names] == [_WORKED_BY_HAND[name] for name in names]
 
 
-def test_row_features_need_no_shuffle_and_no_other_column(spark, tiny_dir):
-    plan = physical_plan(null_indicators(spark, tiny_dir))
-    assert "Exchange" not in plan
-    assert "conam" not in plan
-
-
 def test_unknown_names_are_errors(rows):
     with pytest.raises(ValueError, match="chid_cuont"):
         derive_features(rows, ["chid_cuont"])

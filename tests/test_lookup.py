@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from swipesift.operators.lookup import Lookup, attach
 from swipesift.session import BROADCAST_SETTING
 from tests.compare import assert_same_rows, physical_plan
-from tests.conftest import session_settings
+from tests.support import session_settings
 
-N_ROWS = 6000
+N_ROWS = 90_000
 
 
 @pytest.fixture

@@ -18,7 +18,7 @@ from swipesift.plans.scoring import retrain_and_score
 from swipesift.plans.training import Recipe, Trainer
 from swipesift.schema import SchemaError
 from swipesift.sources.tables import small_table, write_table
-from tests.conftest import stopping_at_record
+from tests.support import stopping_at_record
 
 QUICK = Boosting(n_rounds=4, max_depth=3, min_leaf_rows=5, input_share=1.0)
 COLUMNS = (

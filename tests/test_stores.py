@@ -19,8 +19,8 @@ from swipesift.sources.scratch import (
 )
 from swipesift.sources.tables import read_table, small_table, write_table
 from swipesift.sources.versioned import VersionedTable
-from tests.conftest import Stopped, stopping_at_record
 from tests.made_up import delivered, transactions
+from tests.support import Stopped, stopping_at_record
 
 RELEASES = "release_id long, txkey string, label long, release_day long"
 

@@ -1,5 +1,6 @@
 """Streams that are stopped at awkward moments end with the same tables as unbroken ones."""
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -24,7 +25,7 @@ from swipesift.streaming.ingest import ingest_files
 from swipesift.streaming.labels import join_verdicts
 from swipesift.streaming.scoring import SERVING_KEYS, prepare_serving, score_arrivals
 from tests.compare import assert_same_rows, run_sql
-from tests.conftest import Stopped
+from tests.support import Stopped
 
 
 def stop_after_second_write(start, sink: type, method: str) -> None:
@@ -79,6 +80,8 @@ def test_each_csv_file_is_loaded_once(spark, awkward_dir, tmp_path):
 def test_late_rows_correct_their_hour_and_untimed_ones_are_set_aside(spark, awkward_dir, tmp_path):
     for half in (1, 0):
         feed = land(awkward_dir, "txn_train", "seq", half, tmp_path / "feed")
+        # The half that comes last was written years before the other.
+        os.utime(tmp_path / "feed" / f"{half}.parquet", (0, 1e9 + half * 1e8))
         hours = track_merchant_hours(spark, feed, str(tmp_path)).result().toArrow()
     assert_same_rows(hours, run_sql(streams.STREAM_HOURLY_MERCHANT_STATS_SQL, awkward_dir))
     n_untimed = spark.read.parquet(f"{tmp_path}/untimed").count()
