@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with the folder's tables as views."""
-    with duckdb.connect() as connection:
+    """Run DuckDB SQL with the folder's tables as views. It must fit in memory; nothing spills."""
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(sql))
