@@ -4,7 +4,7 @@ Every delivery has a name, and a store applies each name once. A stop in the mid
 previous state readable, and sending the delivery again finishes the work.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from swipesift.operators.group_stats import (
     readable_stats,
 )
 from swipesift.operators.lookup import Lookup, attach
+from swipesift.operators.reshape import union_all
 from swipesift.operators.timeline import place_on_timeline
 from swipesift.operators.verdicts import VERDICT_TYPE, unknown_releases, with_verdicts
 from swipesift.schema import DELIVERED, ROW_ID
@@ -27,11 +28,15 @@ from swipesift.sources.splits import as_split, spread
 from swipesift.sources.versioned import VersionedTable
 
 
-def _status(delivery: str, if_changed: str) -> Column:
-    """What the delivery did to a row, by the columns ``added_by`` and ``changed_by``."""
+def _pending(table: VersionedTable, deliveries: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: rows for name, rows in deliveries.items() if not table.has_applied(name)}
+
+
+def _status(table: VersionedTable, if_changed: str) -> Column:
+    """What the latest refresh did to a row, by the versions ``added_in`` and ``changed_in``."""
     return (
-        F.when(F.col("added_by") == delivery, "inserted")
-        .when(F.col("changed_by") == delivery, if_changed)
+        F.when(F.col("added_in") == table.version, "inserted")
+        .when(F.col("changed_in") == table.version, if_changed)
         .otherwise("untouched")
         .alias("status")
     )
@@ -113,19 +118,21 @@ class GroupStatsStore:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = STANDARD.keys):
         self._table, self._keys = VersionedTable(spark, root, GROUP), keys
 
-    def refresh(self, rows: DataFrame, delivery: str) -> None:
-        if self._table.has_applied(delivery):
+    def refresh(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Add, in one step, those of the named deliveries that the store does not have yet."""
+        pending = _pending(self._table, deliveries)
+        if not pending:
             return
-        stamps = dict.fromkeys(("added_by", "changed_by"), F.lit(delivery))
-        new = mergeable_stats(spread(rows), self._keys).withColumns(stamps)
+        stamps = dict.fromkeys(("added_in", "changed_in"), F.lit(self._table.version + 1))
+        new = mergeable_stats(spread(union_all(pending.values())), self._keys).withColumns(stamps)
         extended = add_stored_stats(self._table.with_stored(new)).withColumn(
-            "added_by", F.coalesce("stored.added_by", "added_by")
+            "added_in", F.coalesce("stored.added_in", "added_in")
         )
-        self._table.upsert(extended.drop("stored"), delivery)
+        self._table.upsert(extended.drop("stored"), *pending)
 
-    def read(self, delivery: str) -> DataFrame:
-        """All groups, with the ``status`` that the latest delivery, named here, gave them."""
-        return readable_stats(self._table.read(), _status(delivery, "updated"))
+    def read(self) -> DataFrame:
+        """All groups, with the ``status`` that the latest refresh gave them."""
+        return readable_stats(self._table.read(), _status(self._table, "updated"))
 
 
 class TimelineStore:
@@ -134,18 +141,21 @@ class TimelineStore:
     def __init__(self, spark: SparkSession, root: str):
         self._table = VersionedTable(spark, root, ROW_ID)
 
-    def refresh(self, rows: DataFrame, delivery: str) -> None:
-        if self._table.has_applied(delivery):
+    def refresh(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Add, in one step, those of the named deliveries that the store does not have yet."""
+        pending = _pending(self._table, deliveries)
+        if not pending:
             return
-        affected = with_time(rows).select(*ROW_ID, "chid", "t", F.lit(delivery).alias("added_by"))
+        version = F.lit(self._table.version + 1)
+        rows = with_time(union_all(pending.values()))
+        affected = rows.select(*ROW_ID, "chid", "t", version.alias("added_in"))
         if self._table.exists:
             touched = Lookup.compute(rows.select("chid").distinct(), "chid")
             older = self._table.read().select(*affected.columns)
             affected = materialize(affected.unionByName(attach(older, touched, how="left_semi")))
-        placed = place_on_timeline(affected).withColumn("changed_by", F.lit(delivery))
-        self._table.upsert(placed, delivery)
+        self._table.upsert(place_on_timeline(affected).withColumn("changed_in", version), *pending)
 
-    def read(self, delivery: str) -> DataFrame:
-        """All rows, with the ``status`` that the latest delivery, named here, gave them."""
-        stored = self._table.read().select("*", _status(delivery, "refreshed"))
-        return stored.drop("added_by", "changed_by")
+    def read(self) -> DataFrame:
+        """All rows, with the ``status`` that the latest refresh gave them."""
+        stored = self._table.read().select("*", _status(self._table, "refreshed"))
+        return stored.drop("added_in", "changed_in")

@@ -51,9 +51,9 @@ FROM pooled LEFT JOIN verdicts USING (txkey)"""
 def _refresh_with_test(
     store: GroupStatsStore | TimelineStore, spark: SparkSession, data_dir: str
 ) -> DataFrame:
-    store.refresh(read_splits(spark, data_dir, LABELLED_SPLITS), "labelled splits")
-    store.refresh(read_splits(spark, data_dir, ["test"]), "test")
-    return store.read("test")
+    for arrived in (LABELLED_SPLITS, ["test"]):
+        store.refresh({split: read_splits(spark, data_dir, [split]) for split in arrived})
+    return store.read()
 
 
 def refresh_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:

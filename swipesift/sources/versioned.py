@@ -1,12 +1,12 @@
 """A keyed Parquet table that is changed in atomic steps, each applied at most once.
 
 A change writes its rows to a new folder and then publishes a small record that lists the folders
-of the new version. Nothing is overwritten, so a stop at any moment leaves the previous version
-readable. A table has one writer at a time.
+of the new version and is named after the change. Nothing is overwritten, so a stop at any moment
+leaves the previous version readable. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_parts: int = 8):
         self._spark, self._root, self._keys, self._max_parts = spark, root, list(keys), max_parts
         log = files.list_names(spark, f"{root}/_log", "[0-9]*")
-        self._changes = {name.split("-", 1)[1] for name in log}
+        self.version = len(log)
+        self._changes = {unquote(change) for name in log for change in name.split("+")[1:]}
         self._parts: list[str] = []
         self._schema: StructType | None = None
         if log:
@@ -37,7 +38,7 @@ class VersionedTable:
         return bool(self._parts)
 
     def has_applied(self, change: str) -> bool:
-        return quote(change, safe="") in self._changes
+        return change in self._changes
 
     def read(self, if_absent: StructType | None = None) -> DataFrame:
         """The latest version that this object has seen, or no rows of schema ``if_absent``."""
@@ -60,22 +61,19 @@ class VersionedTable:
             rows, matching.select(*self._keys, values.alias("stored")), self._keys, "left"
         )
 
-    def upsert(self, rows: DataFrame, change: str) -> None:
-        """Insert the rows, or replace those with their keys, unless ``change`` is known already."""
-        if self.has_applied(change):
+    def upsert(self, rows: DataFrame, *changes: str) -> None:
+        """Insert the rows, or replace those with their keys, unless the ``changes`` are known."""
+        if all(map(self.has_applied, changes)):
             return
         if self.exists and rows.schema.simpleString() != self._schema.simpleString():
-            raise SchemaError(f"{self._root} holds other columns than change {change!r}")
+            raise SchemaError(f"{self._root} holds other columns than {', '.join(changes)}")
         self._schema = rows.schema
         parts = self._compacted([*self._parts, self._write(rows)])
-        name = quote(change, safe="")
-        files.write_record(
-            self._spark,
-            f"{self._root}/_log/{len(self._changes):010d}-{name}",
-            {"parts": parts, "schema": self._schema.jsonValue()},
-        )
-        self._parts = parts
-        self._changes.add(name)
+        name = "+".join([f"{self.version + 1:010d}", *(quote(one, safe="") for one in changes)])
+        record = {"parts": parts, "schema": self._schema.jsonValue()}
+        files.write_record(self._spark, f"{self._root}/_log/{name}", record)
+        self._parts, self.version = parts, self.version + 1
+        self._changes.update(changes)
 
     def _write(self, rows: DataFrame) -> str:
         part = f"rows-{files.unique_name()}"

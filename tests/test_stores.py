@@ -1,5 +1,6 @@
 """Stored state: replays change nothing, and a stop leaves the last finished state."""
 
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -66,22 +67,22 @@ def test_a_stopped_merge_is_invisible_and_a_replayed_one_changes_nothing(spark,
 
 @pytest.mark.parametrize("kind", [GroupStatsStore, TimelineStore])
 def test_refreshes_survive_a_stop_and_a_replay(spark, tmp_path, kind):
-    old = transactions(spark, [{"locdt": 3, "loctm": 0, "conam": 1.0}, {"chid": "quiet"}])
-    new = transactions(spark, [{"locdt": 1, "loctm": 0, "conam": 3.0}], "test")
-
-    def state() -> set:
-        return set(kind(spark, str(tmp_path)).read("new").collect())
-
-    kind(spark, str(tmp_path)).refresh(old, "old")
-    before = state()
-    with stopping_at_record("-new"):
-        kind(spark, str(tmp_path)).refresh(new, "new")
-    assert state() == before
-
-    kind(spark, str(tmp_path)).refresh(new, "new")
-    after = state()
-    kind(spark, str(tmp_path)).refresh(new, "new")
-    assert before != after == state()
+    train = transactions(spark, [{"locdt": 3, "loctm": 0, "conam": 1.0}])
+    valid = transactions(spark, [{"chid": "quiet"}], "valid")
+    test = transactions(spark, [{"locdt": 1, "loctm": 0, "conam": 3.0}], "test")
+
+    def refresh(**deliveries) -> Counter:
+        kind(spark, str(tmp_path)).refresh(deliveries)
+        return Counter(kind(spark, str(tmp_path)).read().collect())
+
+    before = refresh(train=train, valid=valid)
+    with stopping_at_record("+test"):
+        refresh(test=test)
+    assert refresh(valid=valid) == before
+
+    after = refresh(train=train, test=test)
+    assert {row.status for row in after} > {"untouched"}
+    assert refresh(test=test) == refresh(train=train) == after != before
 
 
 def test_a_late_but_older_verdict_changes_no_label(spark, tmp_path):
