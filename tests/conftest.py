@@ -13,7 +13,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = local_session(memory="6g")
+    session = local_session(cores=8, memory="6g")
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

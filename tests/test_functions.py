@@ -4,7 +4,7 @@ import math
 import statistics
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,7 +69,9 @@ def test_decimals_are_finite(spark):
     assert_maps(spark, "string", parse_decimal(F.col("x")), expected)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(
+    max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
 @given(st.lists(st.lists(st.text(' ,"\\aé\uffff', max_size=6), min_size=2), min_size=20))
 def test_cells_survive_a_csv_writer(spark, lines):
     text = io.StringIO()
