@@ -24,9 +24,12 @@ def table(spark) -> DataFrame:
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_join_is_a_null_safe_join(as_if_huge, rows, table, how):
-    plain = rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key)
-    assert_same_rows(attach(rows, Lookup.compute(table, "key"), how=how), plain)
+@pytest.mark.parametrize(("limit", "strategy"), [(0, "SortMergeJoin"), (2000, "ShuffledHashJoin")])
+def test_salted_join_is_a_null_safe_join(spark, as_if_huge, rows, table, how, limit, strategy):
+    with session_settings(spark, {BROADCAST_SETTING: limit}):
+        salted = attach(rows, Lookup.compute(table, "key"), how=how)
+    assert strategy in physical_plan(salted)
+    assert_same_rows(salted, rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key))
 
 
 def test_hot_keys_are_spread_over_the_tasks(as_if_huge, rows, table):
