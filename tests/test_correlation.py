@@ -16,6 +16,8 @@ from swipesift.operators.sketches import approx_distinct, approx_label_correlati
 from swipesift.plans.features import profile_features
 from swipesift.queries import screening
 from swipesift.queries.groups import approx_distinct_counts
+from swipesift.queries.profiles import approx_feature_quantiles
+from swipesift.queries.workspace import train_features
 from swipesift.session import BROADCAST_SETTING
 from swipesift.sources.scratch import materialize
 from swipesift.sources.splits import read_splits
@@ -53,6 +55,11 @@ def table(spark, frame) -> DataFrame:
     return materialize(rows.withColumn("label", rows.label.cast("long")).repartition(5))
 
 
+@pytest.fixture(scope="module")
+def awkward_features(spark, awkward_dir) -> pd.DataFrame:
+    return train_features(spark, awkward_dir).toArrow().to_pandas().round(6)
+
+
 def tau_b_by_counting(x: np.ndarray, y: np.ndarray) -> float:
     dx, dy = np.sign(x[:, None] - x), np.sign(y[:, None] - y)
     scale = np.sqrt(np.abs(dx).sum() * np.abs(dy).sum())
@@ -127,6 +134,19 @@ def test_estimated_quantiles_are_close_in_rank(spark):
         assert abs(shuffled[name] - fraction * n) <= 0.001 * n
 
 
+def test_estimated_feature_quantiles_are_values_of_their_rank(spark, awkward_dir, awkward_features):
+    estimates = approx_feature_quantiles(spark, awkward_dir).collect()
+    assert len(estimates) == 278
+    for row in estimates:
+        values = awkward_features[row.feature].dropna().to_numpy()
+        assert row.n_values == len(values)
+        for name, fraction in QUANTILES.items():
+            below, up_to = (values < row[name] - 2e-6).sum(), (values <= row[name] + 2e-6).sum()
+            assert below < up_to
+            assert below <= (fraction + 0.001) * len(values) + 1
+            assert up_to >= (fraction - 0.001) * len(values) - 1
+
+
 def test_distinct_counts_share_values_between_splits(spark):
     rows = spark.range(90_000).selectExpr("IF(id < 50000, 'a', 'b') AS split", "id % 60000 AS key")
     found = dict(approx_distinct(rows, ["key"], "abc").select("split", "n_distinct").collect())
@@ -185,3 +205,12 @@ def test_only_a_selected_feature_can_cover_another(spark):
         ("b", 3, False, "a"),
         ("c", 4, True, None),
     ]
+
+
+def test_each_feature_is_covered_by_its_strongest_near_copy(spark, awkward_dir, awkward_features):
+    decided = screening.select_nonredundant_features(spark, awkward_dir).collect()
+    alike = awkward_features[[row.feature for row in decided]].corr().abs() > 0.95
+    assert {row.selected for row in decided} == {True, False}
+    for place, row in enumerate(decided):
+        stronger = (other.feature for other in decided[:place] if other.selected)
+        assert row.covered_by == next((f for f in stronger if alike.loc[f, row.feature]), None)

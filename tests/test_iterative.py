@@ -2,11 +2,14 @@
 
 import random
 import statistics
+from collections import defaultdict
 
 import pytest
 
 from swipesift.operators.clipping import clipped_stats
 from swipesift.operators.components import linked_groups
+from swipesift.queries.groups import clipped_amount_stats
+from swipesift.sources.splits import read_splits
 from tests.made_up import transactions
 
 
@@ -43,6 +46,16 @@ def test_clipping_repeats_until_nothing_is_removed(spark, max_prices):
         assert (figures[-1] == 0) == (expected[-1] == 0)
 
 
+def test_every_merchant_of_the_awkward_rows_is_clipped_as_by_a_loop(spark, awkward_dir):
+    amounts = defaultdict(list)
+    for row in read_splits(spark, awkward_dir).dropna(subset="conam").collect():
+        amounts[row.mchno].append(row.conam)
+    found = clipped_amount_stats(spark, awkward_dir).collect()
+    assert len(found) == len(amounts)
+    for merchant, *figures in found:
+        assert figures == pytest.approx(clip_by_looping(amounts[merchant]))
+
+
 def test_a_long_chain_and_a_hub_are_each_one_group(spark):
     holders = random.Random(6).sample(range(1000), 60)
     chain = [(f"h{holders[i + step]:03}", f"link{i}") for i in range(59) for step in (0, 1)]
