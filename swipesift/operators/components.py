@@ -16,10 +16,6 @@ from swipesift.operators.lookup import Lookup, attach
 from swipesift.sources.scratch import materialize
 
 
-def _renamed(merges: Lookup, node: str, into: str) -> Lookup:
-    return Lookup(merges.table.toDF(node, into), (node,), merges.n_bytes)
-
-
 def _contractions(edges: DataFrame) -> Iterator[Lookup]:
     """Yield one table of ``node`` and ``into`` per pass, until no edge is left."""
     for pass_no in count():
@@ -33,7 +29,7 @@ def _contractions(edges: DataFrame) -> Iterator[Lookup]:
         if merges.is_empty:
             return
         yield merges
-        ends = _renamed(merges, "a", "new_a"), _renamed(merges, "b", "new_b")
+        ends = merges.renamed(node="a", into="new_a"), merges.renamed(node="b", into="new_b")
         edges = materialize(
             attach(edges, *ends, spread_by=["a", "b"])
             .where("new_a != new_b")
@@ -50,7 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Following the merges from the last pass backwards keeps the looked-up side the smaller one.
     final = passes.pop()
     for merges in reversed(passes):
-        followed = attach(merges.table, _renamed(final, "into", "onward"), spread_by=["node"])
+        onward = final.renamed(node="into", into="onward")
+        followed = attach(merges.table, onward, spread_by=["node"])
         ends = followed.selectExpr("node", "coalesce(onward, into) AS into")
         final = Lookup.compute(ends, "node")
     return final.table.toDF("node", "component")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from swipesift.schema import ROW_ID
 from swipesift.session import broadcast_limit, shuffle_partitions
@@ -24,7 +24,7 @@ _WORD_BYTES = 8
 
 
 def _bytes_sql(value: str, kind: DataType) -> str:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         content = f"coalesce(octet_length({value}), 0)"
     elif isinstance(kind, StructType):
         content = " + ".join(_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in kind)
@@ -62,6 +62,11 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.n_bytes == 0
 
+    def renamed(self, **new_names: str) -> "Lookup":
+        on = tuple(new_names.get(name, name) for name in self.on)
+        names = (new_names.get(name, name) for name in self.table.columns)
+        return Lookup(self.table.toDF(*names), on, self.n_bytes)
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null and the left side's key columns are kept."""
@@ -90,11 +95,17 @@ def _salt(df: DataFrame, hot: DataFrame, on: Sequence[str], salt: Column) -> Dat
     return sliced.withColumn("_salt", salt).drop("_slices")
 
 
+def _shuffle_side(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Where each task can hold its share of a lookup in memory, the rows need no sorting."""
+    spark = table.sparkSession
+    fits = n_bytes <= shuffle_partitions(spark) * broadcast_limit(spark)
+    return table.hint("shuffle_hash") if fits else table
+
+
 def _attach_salted(
     rows: DataFrame, lookups: Sequence[Lookup], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    n_tasks, limit = shuffle_partitions(rows.sparkSession), broadcast_limit(rows.sparkSession)
-    slice_rows = rows.count() // (_SLICES_PER_TASK * n_tasks) + 1
+    slice_rows = rows.count() // (_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
     # Salts come from the row's identity, so a retried task sends each row the same way again.
     own_slice = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
@@ -104,15 +115,23 @@ def _attach_salted(
         joined = _salt(joined, hot, on, own_slice)
         # Lookups on the same key share the salt, and with it one shuffle of the rows.
         for lookup in (lookup for lookup in lookups if lookup.on == on):
-            copies = _salt(lookup.table, hot, on, every_slice)
-            if lookup.n_bytes <= n_tasks * limit:
-                # Each task can hold its share in memory, which spares sorting the rows.
-                copies = copies.hint("shuffle_hash")
+            copies = _shuffle_side(_salt(lookup.table, hot, on, every_slice), lookup.n_bytes)
             joined = join_null_safe(joined, copies, [*on, "_salt"], how)
         joined = joined.drop("_salt")
     return joined
 
 
+def attach_unsalted(rows: DataFrame, lookup: Lookup, how: str = "left") -> DataFrame:
+    """``attach`` for a key that identifies a row, which spares the search for hot keys.
+
+    Only repeats of one row can crowd a task then. No salt tells those apart; Spark's adaptive
+    skew join splits them.
+    """
+    if lookup.n_bytes <= broadcast_limit(rows.sparkSession):
+        return join_null_safe(rows, F.broadcast(lookup.table), lookup.on, how)
+    return join_null_safe(rows, _shuffle_side(lookup.table, lookup.n_bytes), lookup.on, how)
+
+
 def attach(
     rows: DataFrame, *lookups: Lookup, how: str = "left", spread_by: Sequence[str] = ROW_ID
 ) -> DataFrame:

@@ -1,15 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipesift.session import session_settings
 from swipesift.sources.files import resolve, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once rows are stored, the shuffle files that led to them only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _short_lived_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
 
@@ -38,26 +41,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{unique_name()}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows once and go on from a Parquet copy, which later scans can prune."""
+def _store(df: DataFrame, copies: list[str] | None) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "rows")
-    df.write.parquet(path)
-    if (copies := _short_lived_copies.get()) is not None:
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        df.write.parquet(path, compression="zstd")
+    if copies is not None:
         copies.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute the rows once and go on from a Parquet copy, which later scans can prune."""
+    return _store(df, _short_lived_copies.get())
+
+
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+def short_lived_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, when the block ends, the copies that ``materialize`` has made inside it.
 
     For work whose results are stored elsewhere by then, such as one batch of an endless stream.
+    The block is given a ``materialize`` of its own for results that are to outlive it.
     """
     copies: list[str] = []
+    outer_copies = _short_lived_copies.get()
     outer = _short_lived_copies.set(copies)
     try:
-        yield
+        yield lambda result: _store(result, outer_copies)
     finally:
         _short_lived_copies.reset(outer)
         for copy in copies:

@@ -4,9 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from swipesift.session import BROADCAST_SETTING, local_session
+from swipesift.session import BROADCAST_SETTING, local_session, session_settings
 from tests.made_up import write_awkward_tables
-from tests.support import session_settings
 
 pytest.register_assert_rewrite("tests.compare")
 

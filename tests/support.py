@@ -1,4 +1,4 @@
-"""Changing session settings for a while, and stopping a job midway."""
+"""Stopping a job midway."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,21 +9,6 @@ from pyspark.sql import SparkSession
 from swipesift.sources import files
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands in for a process that dies."""
 

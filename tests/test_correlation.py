@@ -18,12 +18,11 @@ from swipesift.queries import screening
 from swipesift.queries.groups import approx_distinct_counts
 from swipesift.queries.profiles import approx_feature_quantiles
 from swipesift.queries.workspace import train_features
-from swipesift.session import BROADCAST_SETTING
+from swipesift.session import BROADCAST_SETTING, session_settings
 from swipesift.sources.scratch import materialize
 from swipesift.sources.splits import read_splits
 from swipesift.sources.tables import read_table, small_table, write_table
 from tests.compare import assert_same_rows
-from tests.support import session_settings
 
 pytestmark = pytest.mark.usefixtures("many_ranges")
 

@@ -8,13 +8,13 @@ from pyspark.errors import AnalysisException
 from swipesift.plans.features import export_splits
 from swipesift.plans.ingest import audit_lines, ingest_delivery, store_splits
 from swipesift.schema import DELIVERED, SchemaError
+from swipesift.session import session_settings
 from swipesift.sources.csv_files import read_csv, read_requests, write_submission
 from swipesift.sources.deliveries import lay_out
 from swipesift.sources.splits import check_inputs, load_split, load_splits
 from swipesift.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.made_up import transactions
-from tests.support import session_settings
 
 HEADER = ",".join(DELIVERED.names)
 LINES = "line_id long, split string, file_name string, line_text string"

@@ -3,9 +3,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipesift.operators.lookup import Lookup, attach
-from swipesift.session import BROADCAST_SETTING
+from swipesift.session import BROADCAST_SETTING, session_settings
 from tests.compare import assert_same_rows, physical_plan
-from tests.support import session_settings
 
 N_ROWS = 90_000
 
