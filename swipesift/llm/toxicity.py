@@ -29,6 +29,9 @@ from swipesift.sources.scratch import materialize, short_lived_scratch
 
 # Every character starts five n-grams, so texts are taken in smaller slices than elsewhere.
 _SLICE_BYTES = 512 * 1024
+# Chance gives about one n-gram in a billion this much evidence. Below it, the pace falls steeply.
+_CONVINCING_EVIDENCE = 20
+_PACE_STEEPNESS = 4
 
 
 @dataclass(frozen=True)
@@ -41,11 +44,11 @@ class Training:
     """
 
     max_rows_per_class: int = 10_000
-    max_grams: int = 50_000
-    max_occurrences: int = 2_000_000
+    max_grams: int = 20_000
+    max_occurrences: int = 1_000_000
     n_dimensions: int = 16
-    n_steps: int = 150
-    learning_rate: float = 0.5
+    n_steps: int = 300
+    learning_rate: float = 2.0
     seed: int = 0
 
 
@@ -102,8 +105,8 @@ def _telling_grams(sample: DataFrame, training: Training) -> tuple[GramVocabular
     best = leaning.orderBy(F.desc("evidence"), "gram").limit(training.max_grams).toArrow()
     fitting = np.cumsum(best["n_texts"].to_numpy()) <= training.max_occurrences
     chosen = best.filter(fitting).sort_by("gram")
-    evidence = chosen["evidence"].to_numpy()
-    return GramVocabulary(chosen["gram"].to_numpy()), (evidence / evidence.max(initial=1e-9)) ** 3
+    paces = np.minimum(chosen["evidence"].to_numpy(), _CONVINCING_EVIDENCE) ** _PACE_STEEPNESS
+    return GramVocabulary(chosen["gram"].to_numpy()), paces / paces.max(initial=1e-9)
 
 
 def _collect_bags(sample: DataFrame, vocabulary: GramVocabulary) -> tuple[Bags, np.ndarray]:
