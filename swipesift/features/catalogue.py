@@ -78,7 +78,8 @@ def _statistic(name: str, key: str, stat: str) -> Feature:
 
 
 def _deviation(name: str, value: str, key: str, mean: str, scale: str) -> Feature:
-    return Feature(name, f"try_divide({value} - {key}_{mean}, {key}_{scale})", key, (mean, scale))
+    half_distance = f"{value} * 0.5D - {key}_{mean} * 0.5D"
+    return Feature(name, f"try_divide({half_distance}, {key}_{scale}) * 2", key, (mean, scale))
 
 
 def _pace_features(spec: FeatureSpec) -> Iterator[Feature]:

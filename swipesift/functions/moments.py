@@ -1,23 +1,42 @@
 """A summary of some amounts from which mean and deviation follow, and which can be merged.
 
-A summary is a struct of the count ``n``, the ``mean``, the sum ``m2`` of squared distances from
-the mean, and the extremes ``lo`` and ``hi``. Distances, unlike raw squares, keep their precision
-for large and close amounts. The extremes tell exactly when all amounts are equal, where rounding
-noise would otherwise pass for a deviation. A null struct counts as a summary of nothing.
+A summary is a struct of the count ``n``, the ``mean``, the ``spread`` (the root of the mean squared
+distance from the mean), and the extremes ``lo`` and ``hi``. Distances, unlike raw squares, keep
+their precision for large and close amounts. The extremes tell exactly when all amounts are equal,
+where rounding noise would otherwise pass for a deviation. A null struct is a summary of nothing.
+
+The square of a huge amount does not fit a double. Every sum is therefore also taken in a larger
+unit, a power of two that costs no precision, and the extremes decide which of the two is read.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from swipesift.functions.numbers import or_zero
 
+_HUGE_AMOUNT = 1e140
+_UNITS = {"plain": 1.0, "huge": 2.0**540}
+
+
+def _in_safe_unit(lo: Column, hi: Column, figure: Callable[[str], Column]) -> Column:
+    """``figure`` gives a value in the named unit; this is its value in the amounts' own."""
+    is_huge = (hi > _HUGE_AMOUNT) | (lo < -_HUGE_AMOUNT)
+    return F.when(is_huge, figure("huge") * _UNITS["huge"]).otherwise(figure("plain"))
+
 
-def _summary(n: Column, mean: Column, m2: Column, lo: Column, hi: Column) -> Column:
+def _without_overflow(aggregate: Callable[[Column], Column], name: str) -> Column:
+    values = {"plain": F.col(name), "huge": F.col(name) * (1 / _UNITS["huge"])}
+    return _in_safe_unit(F.min(name), F.max(name), lambda unit: aggregate(values[unit]))
+
+
+def _summary(n: Column, mean: Column, spread: Column, lo: Column, hi: Column) -> Column:
     varies = lo < hi
     return F.struct(
         n.alias("n"),
         F.when(varies, mean).otherwise(lo).alias("mean"),
-        F.when(varies, m2).otherwise(0.0).alias("m2"),
+        F.when(varies, spread).otherwise(0.0).alias("spread"),
         lo.alias("lo"),
         hi.alias("hi"),
     )
@@ -28,27 +47,27 @@ def of_value(value: Column) -> Column:
     return _summary(value.isNotNull().cast("long"), value, F.lit(0.0), value, value)
 
 
-def summarise(value: Column | str) -> Column:
+def summarise(name: str) -> Column:
     """Aggregate: the summary of a group's non-null amounts."""
-    n = F.count(value)
-    return _summary(n, F.avg(value), F.var_pop(value) * n, F.min(value), F.max(value))
+    mean, spread = (_without_overflow(figure, name) for figure in (F.avg, F.stddev_pop))
+    return _summary(F.count(name), mean, spread, F.min(name), F.max(name))
 
 
 def repeated(summary: Column, times: Column) -> Column:
     """The summary of the same amounts if each occurs so many times."""
-    n, m2 = summary["n"] * times, summary["m2"] * times
-    return _summary(n, summary["mean"], m2, summary["lo"], summary["hi"])
+    return summary.withField("n", summary["n"] * times)
 
 
 def merge(a: Column, b: Column) -> Column:
     """The summary of two disjoint sets of amounts (Chan, Golub and LeVeque, 1979)."""
     n_a, n_b = or_zero(a["n"]), or_zero(b["n"])
-    share_b = F.try_divide(n_b, n_a + n_b)
-    step = or_zero(b["mean"] - a["mean"])
+    share_a, share_b = F.try_divide(n_a, n_a + n_b), F.try_divide(n_b, n_a + n_b)
+    half_step = or_zero(b["mean"] / 2 - a["mean"] / 2)
+    within = F.hypot(or_zero(a["spread"]) * F.sqrt(share_a), or_zero(b["spread"]) * F.sqrt(share_b))
     return _summary(
         n_a + n_b,
-        F.coalesce(a["mean"], b["mean"]) + step * share_b,
-        or_zero(a["m2"]) + or_zero(b["m2"]) + step * step * n_a * share_b,
+        2 * (F.coalesce(a["mean"], b["mean"]) / 2 + half_step * share_b),
+        F.hypot(within, half_step * F.sqrt(4 * share_a * share_b)),
         F.least(a["lo"], b["lo"]),
         F.greatest(a["hi"], b["hi"]),
     )
@@ -60,33 +79,41 @@ def sums_around(part: Column, pivot: Column) -> dict[str, Column]:
     ``pivot`` must be alike in all merged rows and should be one of their means: sums taken around
     a point inside the data do not cancel.
     """
-    offset = part["mean"] - pivot
-    return {
-        "_n": F.sum(part["n"]),
-        "_linear": F.sum(part["n"] * offset),
-        "_squares": F.sum(part["m2"] + part["n"] * offset * offset),
-        "_lo": F.min(part["lo"]),
-        "_hi": F.max(part["hi"]),
-    }
+    sums = {"_n": F.sum(part["n"]), "_lo": F.min(part["lo"]), "_hi": F.max(part["hi"])}
+    for unit, size in _UNITS.items():
+        offset, spread = part["mean"] / size - pivot / size, part["spread"] / size
+        sums[f"_linear_{unit}"] = F.sum(part["n"] * offset)
+        sums[f"_squares_{unit}"] = F.sum(part["n"] * (spread * spread + offset * offset))
+    return sums
 
 
 def from_sums(pivot: Column) -> Column:
     """The one summary that the columns of ``sums_around`` amount to."""
-    drift = F.try_divide("_linear", "_n")
-    m2 = F.greatest(F.col("_squares") - F.col("_linear") * drift, F.lit(0.0))
-    return _summary(or_zero("_n"), pivot + drift, m2, F.col("_lo"), F.col("_hi"))
+
+    def drift(unit: str) -> Column:
+        return F.try_divide(f"_linear_{unit}", "_n")
+
+    def spread(unit: str) -> Column:
+        variance = F.try_divide(f"_squares_{unit}", "_n") - drift(unit) * drift(unit)
+        return F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+    lo, hi = F.col("_lo"), F.col("_hi")
+    mean = _in_safe_unit(lo, hi, lambda unit: pivot / _UNITS[unit] + drift(unit))
+    return _summary(or_zero("_n"), mean, _in_safe_unit(lo, hi, spread), lo, hi)
 
 
 def std(summary: Column) -> Column:
     """The sample deviation: null for fewer than two amounts, exactly 0 if all are equal."""
-    return F.when(summary["n"] > 1, F.sqrt(summary["m2"] / (summary["n"] - 1)))
+    n = summary["n"]
+    return F.when(n > 1, summary["spread"] * F.sqrt(n / (n - 1)))
 
 
-def mean_of(value: Column | str) -> Column:
+def mean_of(name: str) -> Column:
     """Aggregate: the mean, which for equal amounts is exactly that amount."""
-    return F.when(F.min(value) < F.max(value), F.avg(value)).otherwise(F.min(value))
+    return F.when(F.min(name) < F.max(name), _without_overflow(F.avg, name)).otherwise(F.min(name))
 
 
-def std_of(value: Column | str) -> Column:
+def std_of(name: str) -> Column:
     """Aggregate: the sample deviation, with the same edge cases as ``std``."""
-    return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
+    deviation = _without_overflow(F.stddev_samp, name)
+    return F.when(F.min(name) < F.max(name), deviation).when(F.count(name) > 1, 0.0)

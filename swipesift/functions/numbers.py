@@ -27,7 +27,8 @@ def rounded_sql(column: str, decimals: int) -> str:
 
 def zscore(value: Column, mean: Column, std: Column) -> Column:
     """How many deviations a value lies from the mean; null if the deviation is 0 or unknown."""
-    return F.try_divide(value - mean, std)
+    # The difference of two halves fits a double even where that of the wholes does not.
+    return F.try_divide(value * 0.5 - mean * 0.5, std) * 2
 
 
 def or_zero(value: Column | str) -> Column:

@@ -2,15 +2,15 @@
 
 The rows are read once, into *prices*: each group's different amounts with their number of copies.
 Groups with a bounded number of prices, which is nearly all of them, finish inside a task. Larger
-ones stay spread over the cluster and take one job per pass. Both ways give the same figures.
+ones stay spread over the cluster and take one job per pass. Both ways keep the same interval.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipesift.functions import moments
@@ -19,6 +19,16 @@ from swipesift.operators.reshape import union_all
 from swipesift.sources.scratch import materialize
 
 _FIGURES = "n_amounts long, n_kept long, n_rounds int, mean double, std double"
+# An amount is beyond a limit only by more than rounding could put it there.
+_ABSOLUTE_ALLOWANCE, _RELATIVE_ALLOWANCE = 1e-9, 1e-13
+
+
+def _limits[T: (np.ndarray, Column)](
+    mean: T, std: T, sigmas: float, size: Callable[[T], T]
+) -> tuple[T, T]:
+    """The least and the greatest amount that a pass keeps; ``size`` is the absolute value."""
+    reach = sigmas * std + _ABSOLUTE_ALLOWANCE + _RELATIVE_ALLOWANCE * (size(mean) + std)
+    return mean - reach, mean + reach
 
 
 def _clip_groups(
@@ -27,17 +37,21 @@ def _clip_groups(
     """``_FIGURES`` for groups 0, 1, ..., given as runs of their sorted different amounts."""
     n_amounts = np.bincount(group, copies).astype(np.int64)
     n_kept, n_rounds = n_amounts.copy(), np.zeros(len(n_amounts), np.int32)
-    mean, std = np.zeros(len(n_amounts)), np.zeros(len(n_amounts))
+    mean, std, unit = np.zeros((3, len(n_amounts)))
     while len(group):
         active, starts = np.unique(group, return_index=True)
         n_kept[active] = np.add.reduceat(copies, starts)
         # Sums are taken from the least amount, so that equal amounts have an exact mean.
-        mean[active] = amount[starts]
-        mean[active] += np.add.reduceat(copies * (amount - mean[group]), starts) / n_kept[active]
-        distance = amount - mean[group]
-        squares = np.add.reduceat(copies * distance * distance, starts)
-        std[active] = np.sqrt(squares / np.maximum(n_kept[active] - 1, 1))
-        outlier = np.abs(distance) > sigmas * std[group]
+        # Each group is measured in a power of two near its own size, so that no square overflows.
+        unit[active] = np.ldexp(0.5, np.frexp(np.maximum.reduceat(np.abs(amount), starts))[1])
+        scaled = amount / unit[group]
+        mean[active] = scaled[starts]
+        mean[active] += np.add.reduceat(copies * (scaled - mean[group]), starts) / n_kept[active]
+        squares = np.add.reduceat(copies * np.square(scaled - mean[group]), starts)
+        mean[active] *= unit[active]
+        std[active] = unit[active] * np.sqrt(squares / np.maximum(n_kept[active] - 1, 1))
+        lo, hi = _limits(mean, std, sigmas, np.abs)
+        outlier = (amount < lo[group]) | (amount > hi[group])
         clipped = np.bincount(group[outlier], minlength=len(n_amounts)) > 0
         n_rounds += clipped
         goes_on = clipped[group] & ~outlier
@@ -83,8 +97,8 @@ def _clip_across_tasks(prices: DataFrame, key: str, sigmas: float) -> Iterator[D
     What remains of a group is always an interval, so only its ends ``lo`` and ``hi`` are kept.
     """
     kept, mean, std = F.col("kept"), F.col("kept.mean"), moments.std(F.col("kept"))
-    lo = F.greatest(kept["lo"], mean - sigmas * std).alias("lo")
-    hi = F.least(kept["hi"], mean + sigmas * std).alias("hi")
+    least, greatest = _limits(mean, std, sigmas, F.abs)
+    lo, hi = F.greatest(kept["lo"], least).alias("lo"), F.least(kept["hi"], greatest).alias("hi")
     settled = (lo == kept["lo"]) & (hi == kept["hi"])
 
     groups = materialize(_summarise_prices(prices, key).withColumn("n_amounts", kept["n"]))

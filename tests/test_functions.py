@@ -82,7 +82,13 @@ def test_cells_survive_a_csv_writer(spark, lines):
 
 @pytest.mark.parametrize(
     ("first", "second"),
-    [([1e9 + 0.1, 1e9 + 0.2], [1e9 + 0.4]), ([None], [1.0, 4.0]), ([2.0, None], [-7.0, 1e6])],
+    [
+        ([1e9 + 0.1, 1e9 + 0.2], [1e9 + 0.4]),
+        ([None], [1.0, 4.0]),
+        ([2.0, None], [-7.0, 1e6]),
+        ([1e200, 1.0], [2.0]),
+        ([1e308, 1.1e308], [-1e308]),
+    ],
 )
 def test_merged_summaries_describe_all_amounts(spark, first, second):
     rows = [(x, None) for x in first] + [(None, x) for x in second]

@@ -17,7 +17,7 @@ def clip_by_looping(amounts: list[float]) -> tuple:
     kept, n_rounds = amounts, 0
     while len(kept) > 1:
         mean, std = statistics.mean(kept), statistics.stdev(kept)
-        inside = [amount for amount in kept if abs(amount - mean) <= 3 * std]
+        inside = [amount for amount in kept if abs(amount - mean) <= 3 * std + 1e-9]
         if len(inside) == len(kept):
             return len(amounts), len(kept), n_rounds, mean, std
         kept, n_rounds = inside, n_rounds + 1
@@ -34,6 +34,7 @@ def test_clipping_repeats_until_nothing_is_removed(spark, max_prices):
         "one price": [0.1] * 30,
         "one price and an outlier": [19.9] * 30 + [500.0],
         "single": [3.0],
+        "huge": [1e200, *(rng.gauss(5, 1) for _ in range(30))],
         None: [1e9 + rng.randrange(8) / 4 for _ in range(25)],
     }
     cells = [{"mchno": name, "conam": x} for name in groups for x in [*groups[name], None]]
@@ -46,6 +47,19 @@ def test_clipping_repeats_until_nothing_is_removed(spark, max_prices):
         assert (figures[-1] == 0) == (expected[-1] == 0)
 
 
+@pytest.mark.parametrize("max_prices", [1000, 0], ids=["in tasks", "across tasks"])
+def test_amounts_exactly_three_deviations_out_stay(spark, max_prices):
+    rng = random.Random(7)
+    in_cents = [(70124, 173), *((rng.randrange(10**7), rng.randrange(1, 999)) for _ in range(200))]
+    cells = [
+        {"mchno": f"m{no}", "conam": (usual + side * step) / 100}
+        for no, (usual, step) in enumerate(in_cents)
+        for side in [0] * 17 + [-1, 1]
+    ]
+    found = clipped_stats(transactions(spark, cells), "mchno", max_prices_per_task=max_prices)
+    assert found.select("n_kept", "n_rounds").collect() == [(19, 0)] * len(in_cents)
+
+
 def test_every_merchant_of_the_awkward_rows_is_clipped_as_by_a_loop(spark, awkward_dir):
     amounts = defaultdict(list)
     for row in read_splits(spark, awkward_dir).dropna(subset="conam").collect():
