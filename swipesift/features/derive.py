@@ -18,7 +18,13 @@ from swipesift.operators.group_stats import (
     spread_measures,
 )
 from swipesift.operators.lookup import Lookup, attach
-from swipesift.operators.timeline import TIMELINE_COLUMNS, timeline_lookup
+from swipesift.operators.timeline import (
+    GAP_COLUMNS,
+    TIMELINE_COLUMNS,
+    period_lookup,
+    timeline_lookup,
+)
+from swipesift.sources.scratch import materialize
 from swipesift.sources.splits import spread
 
 
@@ -47,18 +53,23 @@ def _with_ingredients(rows: DataFrame, features: Sequence[Feature], spec: Featur
     needs_pace = not needed.isdisjoint(pace_measures)
 
     timed, timelines, nested = with_time(rows), [], []
-    if needs_pace or any(feature.name in TIMELINE_COLUMNS for feature in features):
+    if needs_pace or any(feature.name in GAP_COLUMNS for feature in features):
         timelines = [timeline_lookup(timed, spec.entity, spec.chronological_gaps)]
+    elif any(feature.name in TIMELINE_COLUMNS for feature in features):
+        timelines = [period_lookup(timed, spec.entity)]
     if any(feature.sql == NESTED_COUNT for feature in features):
         nested = [_nested_lookup(rows, spec)]
     if not wanted:
         return attach(timed, *timelines, *nested)
 
     timed = spread(timed)
+    if needs_pace:
+        # The statistics and the result both read the timeline, which is joined once for the two.
+        timed, timelines = materialize(attach(timed, *timelines)), []
     known = count_measures(spec.nullable, spec.flags) | spread_measures(spec.amount) | pace_measures
-    measures = {name: measure for name, measure in known.items() if name in needed}
-    stats = group_stats(attach(timed, *timelines) if needs_pace else timed, list(wanted), measures)
-    return StatsLookup.compute(stats).attach_to(timed, wanted, *timelines, *nested)
+    measures = {name: measure for name, measure in known.items() if name in {"n_rows", *needed}}
+    stats = StatsLookup.compute(group_stats(timed, list(wanted), measures))
+    return stats.attach_to(timed, wanted, *timelines, *nested, counts_them=True)
 
 
 def derive_features(

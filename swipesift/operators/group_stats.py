@@ -99,13 +99,18 @@ class StatsLookup:
         return cls.measure(materialize(stats.sortWithinPartitions("key_name")), per)
 
     def attach_to(
-        self, rows: DataFrame, wanted: Mapping[str, Sequence[str]], *others: Lookup
+        self,
+        rows: DataFrame,
+        wanted: Mapping[str, Sequence[str]],
+        *others: Lookup,
+        counts_them: bool = False,
     ) -> DataFrame:
         """Add ``<key>_<statistic>`` for the statistics wanted of each key; null if it is unseen.
 
         A key's statistics cross the joins packed into one array per type. The rows then stay
         narrow enough for all joins to run in one piece of generated code. ``others`` are attached
         in the same go, so that two large lookups on one key share their shuffle.
+        ``counts_them`` says that the table's ``n_rows`` are those of these very rows.
         """
         key_types, stat_types = dict(rows.dtypes), dict(self.table.dtypes)
         lookups = list(others)
@@ -116,9 +121,10 @@ class StatsLookup:
                 alike = [stat for stat in stats if stat_types[stat] == kind]
                 packed.append(f"array({', '.join(alike)}) AS _{key}_{kind}")
                 unpacked += [f"_{key}_{kind}[{i}] AS {key}_{stat}" for i, stat in enumerate(alike)]
-            table = self.table.where(f"key_name = '{key}'").selectExpr(
-                f"try_cast(key_value AS {key_types[key]}) AS {key}", *self.per, *packed
-            )
-            lookups.append(Lookup(table, (key, *self.per), self.bytes_per_key.get(key, 0)))
+            of_key = self.table.where(f"key_name = '{key}'")
+            on = f"try_cast(key_value AS {key_types[key]}) AS {key}", *self.per
+            table, n_bytes = of_key.selectExpr(*on, *packed), self.bytes_per_key.get(key, 0)
+            key_rows = of_key.selectExpr(*on, "n_rows") if counts_them else None
+            lookups.append(Lookup(table, (key, *self.per), n_bytes, key_rows))
         joined = attach(rows, *lookups)
         return joined.selectExpr(*(f"`{name}`" for name in rows.columns), *unpacked)

@@ -10,7 +10,7 @@ from swipesift.functions.clock import period_start
 from swipesift.functions.numbers import or_zero, zscore
 from swipesift.operators.group_stats import GROUP, StatsLookup, group_stats
 from swipesift.operators.lookup import join_null_safe
-from swipesift.operators.ordering import RANGE, SortKeys, cut_ranges, range_per_task, rows_before
+from swipesift.operators.ordering import RANGE, SortKeys, rows_before, shuffle_into_ranges
 from swipesift.schema import ROW_ID
 from swipesift.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def summarise_past(parts: DataFrame, by: Sequence[str], order: SortKeys) -> Data
     """Add ``past`` and ``past_rows``: the ``amounts`` and ``n_rows`` of a group's earlier parts."""
     piece = [RANGE, *by]
     is_last = F.lead(F.lit(False), 1, True).over(Window.partitionBy(*piece).orderBy(*order))
-    ranged = range_per_task(cut_ranges(parts, by, order)).withColumn("_is_last", is_last)
+    ranged = shuffle_into_ranges(parts, by, order).withColumn("_is_last", is_last)
     within = materialize(_with_past(ranged, piece, order))
 
     pieces = within.where("_is_last").select(
@@ -62,7 +62,7 @@ def _per_second(timed: DataFrame, keys: Sequence[str], **measures) -> DataFrame:
 
 def past_features(timed: DataFrame, keys: Sequence[str], amount: str = "conam") -> DataFrame:
     """Per key, the count and mean amount of strictly earlier rows, and a z-score by them."""
-    seconds = _per_second(timed, keys, amounts=moments.summarise(amount))
+    seconds = materialize(_per_second(timed, keys, amounts=moments.summarise(amount)))
     pasts = summarise_past(seconds, GROUP, ["t"]).select(
         *GROUP,
         "t",

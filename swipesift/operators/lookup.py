@@ -44,11 +44,16 @@ def total_bytes(table: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table that is unique in the columns ``on`` and takes ``n_bytes`` in memory."""
+    """A stored table that is unique in the columns ``on`` and takes ``n_bytes`` in memory.
+
+    If it was made from the rows that it is attached to, ``key_rows`` can give each key's
+    ``n_rows``. The rows then need not be searched for hot keys.
+    """
 
     table: DataFrame
     on: tuple[str, ...]
     n_bytes: int
+    key_rows: DataFrame | None = None
 
     @classmethod
     def measure(cls, stored: DataFrame, *on: str) -> "Lookup":
@@ -76,16 +81,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right, F.expr(matches), how).drop(*(f"_right_{key}" for key in on))
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], slice_rows: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: Sequence[str], key_rows: DataFrame | None) -> DataFrame:
     """The keys that need more than one slice, with their number of ``_slices``.
 
     Each holds more than a fixed share of the rows, so their number depends on the session's
-    shuffle partitions and not on the data. Sizes are estimated, which spares shuffling every key.
-    They only decide where a row is joined; every row is joined either way.
+    shuffle partitions and not on the data. Unknown sizes are estimated, which spares shuffling
+    every key. They only decide where a row is joined; every row is joined either way.
     """
-    probes_per_slice = min(slice_rows, _PROBES_PER_SLICE)
-    probes = rows.select(*on).sample(probes_per_slice / slice_rows, seed=0)
-    sizes = probes.groupBy(*on).agg(F.ceil(F.count("*") / probes_per_slice).alias("_slices"))
+    n_rows = rows.count() if key_rows is None else key_rows.agg(F.sum("n_rows")).first()[0]
+    slice_rows = n_rows // (_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
+    if key_rows is None:
+        share = min(1.0, _PROBES_PER_SLICE / slice_rows)
+        probes = rows.select(*on).sample(share, seed=0)
+        key_rows = probes.groupBy(*on).agg((F.count("*") / share).alias("n_rows"))
+    sizes = key_rows.select(*on, F.ceil(F.col("n_rows") / slice_rows).alias("_slices"))
     # Stored, so that both sides of the join and any retried task see the same list.
     return F.broadcast(materialize(sizes.where(F.col("_slices") > 1)))
 
@@ -105,16 +114,16 @@ def _shuffle_side(table: DataFrame, n_bytes: int) -> DataFrame:
 def _attach_salted(
     rows: DataFrame, lookups: Sequence[Lookup], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    slice_rows = rows.count() // (_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
     # Salts come from the row's identity, so a retried task sends each row the same way again.
     own_slice = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
     joined = rows
     for on in dict.fromkeys(lookup.on for lookup in lookups):
-        hot = _hot_keys(rows, on, slice_rows)
+        alike = [lookup for lookup in lookups if lookup.on == on]
+        hot = _hot_keys(rows, on, alike[0].key_rows)
         joined = _salt(joined, hot, on, own_slice)
         # Lookups on the same key share the salt, and with it one shuffle of the rows.
-        for lookup in (lookup for lookup in lookups if lookup.on == on):
+        for lookup in alike:
             copies = _shuffle_side(_salt(lookup.table, hot, on, every_slice), lookup.n_bytes)
             joined = join_null_safe(joined, copies, [*on, "_salt"], how)
         joined = joined.drop("_salt")

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from swipesift.functions.numbers import or_zero
 from swipesift.session import shuffle_partitions
@@ -17,6 +18,8 @@ from swipesift.sources.scratch import materialize
 from swipesift.sources.tables import small_table
 
 RANGE = "_range"
+_SAMPLES_PER_RANGE = 100
+_LEAST_RANGE_ROWS = 2_000
 
 SortKeys = Sequence[Column | str]
 
@@ -34,6 +37,40 @@ def stored_ranges(df: DataFrame, by: Sequence[str], order: SortKeys) -> DataFram
     return materialize(cut_ranges(df, by, order))
 
 
+def _cuts(keys: DataFrame) -> list[str]:
+    """Sort keys, as JSON, that divide the rows evenly. They only decide where work is done."""
+    spark, n_rows = keys.sparkSession, keys.count()
+    n_ranges = shuffle_partitions(spark)
+    # Small ranges are merged where the session does the same with the partitions of a shuffle.
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
+        n_ranges = min(n_ranges, n_rows // _LEAST_RANGE_ROWS)
+    if min(n_ranges, n_rows) < 2:
+        return []
+    sample = keys.sample(min(1.0, _SAMPLES_PER_RANGE * n_ranges / n_rows), seed=0)
+    in_order = F.sort_array(F.collect_list("key"))
+    (found,) = sample.agg(F.transform(in_order, lambda key: F.to_json(key))).first()
+    return [found[len(found) * cut // n_ranges] for cut in range(1, n_ranges)]
+
+
+def shuffle_into_ranges(df: DataFrame, by: Sequence[str], order: SortKeys) -> DataFrame:
+    """Number the ranges in ``RANGE`` and give each a task of its own, in one shuffle.
+
+    The cuts are fixed beforehand, which reads ``df`` twice more, so it should be a scan. All of
+    ``order`` must be ascending.
+    """
+    fields = (F.col(part) if isinstance(part, str) else part for part in (*by, *order))
+    key = F.struct(*(field.alias(f"part_{no}") for no, field in enumerate(fields)))
+    keys = df.select(key.alias("key"))
+    cuts = _cuts(keys)
+    listed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    steps = [1 << power for power in reversed(range(max(len(cuts), 1).bit_length()))]
+    return range_per_task(df.withColumn(RANGE, F.aggregate(F.lit(steps), F.lit(0), bisect)))
+
+
 def range_per_task(ranged: DataFrame) -> DataFrame:
     """Give each range a task of its own; hashing would put several into one."""
     return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), F.col(RANGE))

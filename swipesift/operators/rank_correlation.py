@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from swipesift.functions.numbers import correlation, or_zero, pearson_of
 from swipesift.operators.distribution import value_counts
-from swipesift.operators.ordering import RANGE, cut_ranges, range_per_task, rows_before
+from swipesift.operators.ordering import RANGE, rows_before, shuffle_into_ranges
 from swipesift.operators.reshape import name_columns, stack_values
 from swipesift.schema import has_label
+from swipesift.sources.scratch import materialize
 from swipesift.sources.tables import small_table
 
 
@@ -47,10 +48,10 @@ def _join_runs(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
 def rank_agreement(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_values``, ``spearman`` and ``tau_b`` per group; null where a side is constant.
 
-    ``counts`` has one row per group and ``value``, with its ``n_fraud`` and ``n_legit``.
+    The stored ``counts`` have one row per group and ``value``, with ``n_fraud`` and ``n_legit``.
     """
     values = counts.where(F.isnotnull("value")).select(*by, "value", "n_fraud", "n_legit")
-    ties = range_per_task(cut_ranges(values, by, ["value"])).withColumns(
+    ties = shuffle_into_ranges(values, by, ["value"]).withColumns(
         dict.fromkeys(("lead", "untied", "rank_spread"), F.lit(0.0))
     )
     totals = _join_runs(_join_runs(ties, [RANGE, *by], "value"), by, RANGE)
@@ -66,7 +67,7 @@ def rank_agreement(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def label_agreement(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``rank_agreement`` of each ``feature``, from the ``value_counts`` of these columns."""
+    """``rank_agreement`` of each ``feature``, from the stored ``value_counts`` of these columns."""
     return name_columns(rank_agreement(counts, ["column_no"]), columns).fillna(0, ["n_values"])
 
 
@@ -74,14 +75,14 @@ def correlate_with_label(
     df: DataFrame, columns: Sequence[str], decimals: int | None = None
 ) -> DataFrame:
     """Each ``feature``'s rho and tau-b over the rows with a value and with label 0 or 1."""
-    return label_agreement(value_counts(df, columns, decimals), columns)
+    return label_agreement(materialize(value_counts(df, columns, decimals)), columns)
 
 
 def correlate_per_split(df: DataFrame, columns: Sequence[str], splits: Sequence[str]) -> DataFrame:
     """Pearson's and Spearman's correlation of each column with the label, split by split."""
     group = ["split", "column_no"]
     labelled = df.where(has_label())
-    ranked = rank_agreement(value_counts(labelled, columns, by=["split"]), group)
+    ranked = rank_agreement(materialize(value_counts(labelled, columns, by=["split"])), group)
     linear = (
         stack_values(labelled, columns, ["split", "label"])
         .where(F.isnotnull("value"))

@@ -6,22 +6,17 @@ cardholder as well as the batches of a stream.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from swipesift.functions.numbers import zscore
+from swipesift.functions.numbers import or_zero, ratio_or_zero, zscore
 from swipesift.operators.group_stats import spread_measures
-from swipesift.operators.lookup import Lookup, attach
-from swipesift.operators.ordering import (
-    RANGE,
-    SortKeys,
-    accumulate,
-    cut_ranges,
-    range_per_task,
-    stored_ranges,
-)
+from swipesift.operators.lookup import Lookup, attach, join_null_safe
+from swipesift.operators.ordering import RANGE, SortKeys, rows_before, shuffle_into_ranges
 from swipesift.schema import ROW_ID, input_order
+from swipesift.sources.scratch import materialize
 
 # What a row learns from its time ``t`` and its cardholder's ``timeline_figures``.
 TIMELINE_COLUMNS = {
@@ -33,6 +28,8 @@ TIMELINE_COLUMNS = {
     "prev_loctm": "prev_loctm",
     "loctm_span": "loctm_span",
 }
+# Only these depend on the order of the rows.
+GAP_COLUMNS = ("prev_loctm", "loctm_span")
 
 # Each column of a stretch: its value for a single row, and for several stretches that are joined.
 # ``bridge`` is the gap from the previous stretch's tail to this one's head.
@@ -68,19 +65,15 @@ def join_stretches(stretches: DataFrame, by: Sequence[str], order: SortKeys) ->
     return linked.groupBy(*by).agg(*joined)
 
 
-def _stretch_of_ranges(ranged: DataFrame, entity: str, order: SortKeys) -> DataFrame:
-    single_rows = range_per_task(ranged).selectExpr(
+def stretch_per_entity(timed: DataFrame, entity: str, order: SortKeys) -> DataFrame:
+    """One stretch for all rows of each entity. A gap next to a row without ``t`` is unknown."""
+    single_rows = shuffle_into_ranges(timed, [entity], order).selectExpr(
         "*", *(f"{sql} AS {name}" for name, (sql, _) in STRETCH_COLUMNS.items())
     )
     pieces = join_stretches(single_rows, [RANGE, entity], order)
     return join_stretches(pieces, [entity], [RANGE])
 
 
-def stretch_per_entity(timed: DataFrame, entity: str, order: SortKeys) -> DataFrame:
-    """One stretch for all rows of each entity. A gap next to a row without ``t`` is unknown."""
-    return _stretch_of_ranges(cut_ranges(timed, [entity], order), entity, order)
-
-
 def timeline_figures(stretches: DataFrame, entity: str) -> DataFrame:
     """The active period, the last gap ``prev_loctm`` and the mean gap ``loctm_span``."""
     return stretches.selectExpr(
@@ -94,11 +87,25 @@ def timeline_figures(stretches: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def _counted_lookup(figures: DataFrame, entity: str) -> Lookup:
+    stored = Lookup.compute(figures, entity)
+    return replace(stored, table=stored.table.drop("n_rows"), key_rows=stored.table)
+
+
+def period_lookup(timed: DataFrame, entity: str = "chid") -> Lookup:
+    """Every entity's timeline figures but the ``GAP_COLUMNS``, for which no row has to move."""
+    periods = timed.groupBy(entity).agg(
+        F.count("*").alias("n_rows"), F.min("t").alias("first_time"), F.max("t").alias("last_time")
+    )
+    length = F.col("last_time") - F.col("first_time")
+    return _counted_lookup(periods.withColumn("rel_last_time", length), entity)
+
+
 def timeline_lookup(timed: DataFrame, entity: str = "chid", chronological: bool = False) -> Lookup:
     """Every entity's timeline figures, with gaps in input order unless ``chronological``."""
     order = chronological_order() if chronological else input_order()
     stretches = stretch_per_entity(timed.select(*ROW_ID, entity, "t"), entity, order)
-    return Lookup.compute(timeline_figures(stretches, entity).drop("n_rows"), entity)
+    return _counted_lookup(timeline_figures(stretches, entity), entity)
 
 
 def place_on_timeline(timed: DataFrame, entity: str = "chid") -> DataFrame:
@@ -112,14 +119,39 @@ def place_on_timeline(timed: DataFrame, entity: str = "chid") -> DataFrame:
 def gaps_in_time_order(timed: DataFrame, entity: str = "chid") -> DataFrame:
     """Each row's ``gap`` to the entity's previous purchase, with its last and mean gap."""
     rows, order = timed.select(*ROW_ID, entity, "t"), chronological_order()
+    piece, everything = [RANGE, entity], (Window.unboundedPreceding, Window.unboundedFollowing)
+    in_piece = Window.partitionBy(*piece).orderBy(*order)
+    whole_piece = in_piece.rowsBetween(*everything)
+
+    def pace(first: str, last: str, n_times: Column, gap: Column, frame: WindowSpec) -> Column:
+        figures = {"first": F.min(first), "last": F.max(last), "n": n_times, "gap": F.last(gap)}
+        return F.struct(*(figure.over(frame).alias(name) for name, figure in figures.items()))
+
     # Rows without a time sort first, so they never stand between two purchases.
-    ranged = stored_ranges(rows, [entity], order)
-    pace = timeline_figures(_stretch_of_ranges(ranged, entity, order), entity).selectExpr(
-        entity, "prev_loctm AS last_gap", "loctm_span AS mean_gap"
+    within = materialize(
+        shuffle_into_ranges(rows, [entity], order)
+        .withColumn("gap", F.col("t") - F.lag("t").over(in_piece))
+        .withColumn("opens", F.row_number().over(in_piece) == 1)
+        .withColumn("own", pace("t", "t", F.count("t"), F.col("gap"), whole_piece))
+    )
+    earlier_pieces = rows_before([entity], [RANGE])
+    all_pieces = earlier_pieces.rowsBetween(*everything)
+    last_gap = F.coalesce("own.gap", F.col("own.last") - F.col("t_before"))
+    # Only an entity that crosses a cut needs its other pieces: at most two rows per range.
+    crossing = (
+        within.where("opens")
+        .withColumn("t_before", F.max("own.last").over(earlier_pieces))
+        .withColumn("whole", pace("own.first", "own.last", F.sum("own.n"), last_gap, all_pieces))
+        .withColumn("n_pieces", F.count("*").over(all_pieces))
+        .where("n_pieces > 1")
+        .select(*piece, "t_before", "whole")
     )
-    paced = attach(ranged, Lookup.compute(pace, entity))
-    return accumulate(paced, [entity], order, ["t"], F.max).selectExpr(
-        *rows.columns, "t - coalesce(t_before, t) AS gap", "last_gap", "mean_gap"
+    figures = F.coalesce("whole", "own")
+    return join_null_safe(within, F.broadcast(crossing), piece, "left").select(
+        *rows.columns,
+        F.coalesce("gap", F.col("t") - F.coalesce("t_before", "t")).alias("gap"),
+        or_zero(figures["gap"]).alias("last_gap"),
+        ratio_or_zero(figures["last"] - figures["first"], figures["n"] - 1).alias("mean_gap"),
     )
 
 

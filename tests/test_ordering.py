@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from swipesift.functions import moments
 from swipesift.functions.clock import with_time
 from swipesift.operators.history import summarise_past, trailing_features
-from swipesift.operators.ordering import RANGE, cut_ranges, number_rows, running_sums
+from swipesift.operators.ordering import (
+    RANGE,
+    cut_ranges,
+    number_rows,
+    running_sums,
+    shuffle_into_ranges,
+)
 from swipesift.sources.tables import small_table
 from tests.made_up import transactions
 
@@ -24,10 +30,13 @@ def entries() -> list[tuple]:
     ]
 
 
-def test_a_hot_group_is_cut_into_pieces(spark, entries):
+@pytest.mark.parametrize("cut", [cut_ranges, shuffle_into_ranges])
+def test_a_hot_group_is_cut_into_consecutive_pieces(spark, entries, cut):
     df = small_table(spark, entries, "g string, position long, weight long")
-    pieces = cut_ranges(df, ["g"], ["position"]).groupBy(RANGE, "g").count().collect()
-    assert max(piece["count"] for piece in pieces) <= len(entries) / 6
+    rows = cut(df, ["g"], ["position"]).collect()
+    ranges = [row[RANGE] for row in sorted(rows, key=lambda row: (row.g or "", row.position))]
+    assert ranges == sorted(ranges)
+    assert max(map(ranges.count, set(ranges))) <= len(entries) / 6
 
 
 def test_running_sums_continue_across_ranges(spark, entries):

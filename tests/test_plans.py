@@ -2,13 +2,14 @@
 
 import re
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from swipesift.features.derive import derive_features
 from swipesift.functions.clock import with_time
 from swipesift.model.holdout import tail_holdout
 from swipesift.operators.group_stats import mergeable_stats
-from swipesift.operators.timeline import stretch_per_entity
+from swipesift.operators.timeline import gaps_in_time_order, stretch_per_entity
 from swipesift.queries.features import null_indicators
 from swipesift.queries.groups import top_category_values
 from swipesift.schema import IDS, input_order
@@ -16,6 +17,8 @@ from swipesift.sources.splits import read_splits, spread
 from swipesift.sources.tables import write_table
 from tests.compare import physical_plan
 
+BY_RANGE = "shufflepartitionidpassthrough"
+
 
 def shuffles(df: DataFrame) -> list[str]:
     """The kind of each shuffle in the plan, from the scans upwards."""
@@ -34,8 +37,39 @@ def test_all_keys_share_one_shuffle(spark, tiny_dir):
 
 def test_only_summaries_are_shuffled_by_cardholder(spark, tiny_dir):
     stretches = stretch_per_entity(with_time(read_splits(spark, tiny_dir)), "chid", input_order())
-    kinds = shuffles(stretches)
-    assert (len(kinds), kinds[0], kinds[-1]) == (3, "rangepartitioning", "hashpartitioning")
+    assert shuffles(stretches) == [BY_RANGE, "hashpartitioning"]
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[DataFrame]:
+    """The intermediate results that are stored while the test runs."""
+    stored, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *args, **options) -> None:
+        stored.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return stored
+
+
+def test_gaps_in_time_order_shuffle_the_rows_once(spark, as_if_huge, tiny_dir, stored_plans):
+    gaps = gaps_in_time_order(with_time(read_splits(spark, tiny_dir)))
+    assert [shuffles(stored) for stored in stored_plans] == [[BY_RANGE]]
+    assert shuffles(gaps) == ["hashpartitioning"]
+    assert "EqualTo(opens,true)" in physical_plan(gaps)
+
+
+def test_the_first_time_alone_moves_no_row(spark, tiny_dir, stored_plans):
+    derived = derive_features(read_splits(spark, tiny_dir), ["first_time"])
+    assert [shuffles(plan) for plan in (*stored_plans, derived)] == [["hashpartitioning"], []]
+
+
+def test_the_timeline_is_joined_once_without_probing(spark, as_if_huge, tiny_dir, stored_plans):
+    derived = derive_features(read_splits(spark, tiny_dir), ["prev_loctm", "cano_span_dev"])
+    plans = "".join(map(physical_plan, (*stored_plans, derived)))
+    assert len(re.findall(r"Left keys .*chid.*_salt", plans)) == 1
+    assert "Sample" not in plans
 
 
 def test_large_lookups_on_one_key_shuffle_the_rows_once(spark, as_if_huge, tiny_dir):
