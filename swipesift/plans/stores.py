@@ -18,7 +18,6 @@ from swipesift.operators.group_stats import (
     mergeable_stats,
     readable_stats,
 )
-from swipesift.operators.lookup import Lookup, attach
 from swipesift.operators.reshape import union_all
 from swipesift.operators.timeline import place_on_timeline
 from swipesift.operators.verdicts import VERDICT_TYPE, unknown_releases, with_verdicts
@@ -76,7 +75,7 @@ class LabelStore:
     """A copy of the splits whose labels follow the verdicts that are released later."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._rows = VersionedTable(spark, f"{root}/rows", ROW_ID)
+        self._rows = VersionedTable(spark, f"{root}/rows", ROW_ID, found_by=["txkey"])
         self._unknown = VersionedTable(spark, f"{root}/unknown_releases", ["release_id"])
 
     def add_rows(self, rows: DataFrame, delivery: str) -> None:
@@ -88,7 +87,7 @@ class LabelStore:
         change = f"releases {delivery}"
         if self._rows.has_applied(change):
             return
-        rows = self._rows.read()
+        rows = materialize(self._rows.matching(materialize(releases.select("txkey").distinct())))
         self._unknown.upsert(unknown_releases(rows, releases), change)
         relabelled = (
             with_verdicts(rows, releases, "released")
@@ -139,7 +138,7 @@ class TimelineStore:
     """Every row's timeline features; a delivery rewrites only the cardholders that it touches."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = VersionedTable(spark, root, ROW_ID)
+        self._table = VersionedTable(spark, root, ROW_ID, found_by=["chid"])
 
     def refresh(self, deliveries: Mapping[str, DataFrame]) -> None:
         """Add, in one step, those of the named deliveries that the store does not have yet."""
@@ -150,9 +149,8 @@ class TimelineStore:
         rows = with_time(union_all(pending.values()))
         affected = rows.select(*ROW_ID, "chid", "t", version.alias("added_in"))
         if self._table.exists:
-            touched = Lookup.compute(rows.select("chid").distinct(), "chid")
-            older = self._table.read().select(*affected.columns)
-            affected = materialize(affected.unionByName(attach(older, touched, how="left_semi")))
+            older = self._table.matching(materialize(rows.select("chid").distinct()))
+            affected = materialize(affected.unionByName(older.select(*affected.columns)))
         self._table.upsert(place_on_timeline(affected).withColumn("changed_in", version), *pending)
 
     def read(self) -> DataFrame:

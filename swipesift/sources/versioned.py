@@ -1,62 +1,121 @@
 """A keyed Parquet table that is changed in atomic steps, each applied at most once.
 
-A change writes its rows to a new folder and then publishes a small record that lists the folders
-of the new version and is named after the change. Nothing is overwritten, so a stop at any moment
-leaves the previous version readable. A table has one writer at a time.
+A change writes its rows to a new folder, a *part*, and then publishes a small record that lists the
+parts of the new version. Nothing is overwritten, so a stop at any moment leaves the previous
+version readable. A table has one writer at a time.
+
+A part is divided into one hash bucket per shuffle partition, so a lookup reads only the buckets of
+the keys that it asks for.
 """
 
+import hashlib
+from bisect import bisect_left
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipesift.operators.lookup import join_null_safe
+from swipesift.operators.lookup import Lookup, attach, join_null_safe
 from swipesift.operators.reshape import union_all
 from swipesift.schema import SchemaError
+from swipesift.session import shuffle_partitions
 from swipesift.sources import files
 from swipesift.sources.scratch import materialize
 
+BUCKET = "key_bucket"
+
+
+class _Part(NamedTuple):
+    name: str
+    n_buckets: int
+
 
 class VersionedTable:
-    """Rows that are unique in ``keys``, where null is a key value like any other."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_parts: int = 8):
-        self._spark, self._root, self._keys, self._max_parts = spark, root, list(keys), max_parts
-        log = files.list_names(spark, f"{root}/_log", "[0-9]*")
-        self.version = len(log)
-        self._changes = {unquote(change) for name in log for change in name.split("+")[1:]}
-        self._parts: list[str] = []
+    """Rows that are unique in ``keys``, where null is a key value like any other.
+
+    They are looked up by ``found_by``, the keys unless it is given. A key's row must never change
+    in those columns.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        found_by: Sequence[str] | None = None,
+        max_parts: int = 8,
+    ):
+        self._spark, self._root, self._max_parts = spark, root, max_parts
+        self._keys, self._found_by = list(keys), list(found_by or keys)
+        self.version = self._latest_version()
+        self._parts: list[_Part] = []
+        self._latest_changes: list[str] = []
         self._schema: StructType | None = None
-        if log:
-            latest = files.read_record(spark, f"{root}/_log/{log[-1]}")
-            self._parts, self._schema = latest["parts"], StructType.fromJson(latest["schema"])
+        if self.version:
+            latest = files.read_record(spark, self._record_path(self.version))
+            self._parts = [_Part(*part) for part in latest["parts"]]
+            self._latest_changes = latest["changes"]
+            self._schema = StructType.fromJson(latest["schema"])
+
+    def _record_path(self, version: int) -> str:
+        return f"{self._root}/_log/{version:010d}"
+
+    def _receipt_path(self, change: str) -> str:
+        return f"{self._root}/_applied/{hashlib.sha256(change.encode()).hexdigest()}"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last is found without listing those of a long stream."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self._spark, self._record_path(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_unused)
 
     @property
     def exists(self) -> bool:
         return bool(self._parts)
 
     def has_applied(self, change: str) -> bool:
-        return change in self._changes
+        """The latest record names its own changes, and all earlier ones have a receipt."""
+        receipt = self._receipt_path(change)
+        return change in self._latest_changes or files.exists(self._spark, receipt)
 
     def read(self, if_absent: StructType | None = None) -> DataFrame:
         """The latest version that this object has seen, or no rows of schema ``if_absent``."""
         if self.exists:
-            return self._newest_rows(self._parts)
+            return self._merged(self._parts)
         if if_absent is None:
             raise FileNotFoundError(f"no table has been stored in {self._root}")
         return self._spark.createDataFrame([], if_absent)
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree in ``found_by`` with one of the stored, distinct ``wanted``.
+
+        Every part is narrowed down before the parts are merged.
+        """
+        if not self.exists:
+            return self.read()
+        sizes = list({part.n_buckets for part in self._parts})
+        reached = wanted.agg(*(F.collect_set(self._bucket(size)) for size in sizes)).first()
+        buckets = dict(zip(sizes, reached, strict=True))
+        scanned = self._stacked([self._scan(part, buckets[part.n_buckets]) for part in self._parts])
+        lookup = Lookup.measure(wanted.select(*self._found_by), *self._found_by)
+        narrowed = attach(scanned, lookup, how="left_semi", spread_by=self._keys)
+        return self._newest(narrowed, len(self._parts))
+
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add a struct ``stored``: what the table holds under each row's key, or null.
 
-        ``rows`` must be unique in the keys. They narrow the table down before it is shuffled.
+        ``rows`` must be unique in the keys, and those be what the table is ``found_by``.
         """
         rows = materialize(rows)
-        table = self.read() if self.exists else rows.limit(0)
-        matching = join_null_safe(table, rows.select(*self._keys), self._keys, "left_semi")
-        values = F.struct(*(name for name in table.columns if name not in self._keys))
+        matching = self.matching(rows) if self.exists else rows.limit(0)
+        values = F.struct(*(name for name in matching.columns if name not in self._keys))
         return join_null_safe(
             rows, matching.select(*self._keys, values.alias("stored")), self._keys, "left"
         )
@@ -69,36 +128,52 @@ class VersionedTable:
             raise SchemaError(f"{self._root} holds other columns than {', '.join(changes)}")
         self._schema = rows.schema
         parts = self._compacted([*self._parts, self._write(rows)])
-        name = "+".join([f"{self.version + 1:010d}", *(quote(one, safe="") for one in changes)])
-        record = {"parts": parts, "schema": self._schema.jsonValue()}
-        files.write_record(self._spark, f"{self._root}/_log/{name}", record)
-        self._parts, self.version = parts, self.version + 1
-        self._changes.update(changes)
-
-    def _write(self, rows: DataFrame) -> str:
-        part = f"rows-{files.unique_name()}"
-        rows.write.parquet(f"{self._root}/{part}")
+        for change in self._latest_changes:
+            if not files.exists(self._spark, self._receipt_path(change)):
+                files.write_record(self._spark, self._receipt_path(change), change)
+        record = {"parts": parts, "changes": changes, "schema": self._schema.jsonValue()}
+        files.write_record(self._spark, self._record_path(self.version + 1), record)
+        self._parts, self._latest_changes, self.version = parts, list(changes), self.version + 1
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._found_by), F.lit(n_buckets)).cast("int")
+
+    def _write(self, rows: DataFrame) -> _Part:
+        part = _Part(f"rows-{files.unique_name()}", shuffle_partitions(self._spark))
+        # Unlike a repartition, a rebalance shares the bucket of a hot key among several tasks.
+        bucketed = rows.withColumn(BUCKET, self._bucket(part.n_buckets)).hint("rebalance", BUCKET)
+        bucketed.write.partitionBy(BUCKET).parquet(f"{self._root}/{part.name}")
         return part
 
-    def _newest_rows(self, parts: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema)
-        oldest, *later = (reader.parquet(f"{self._root}/{part}") for part in parts)
+    def _scan(self, part: _Part, buckets: Sequence[int] | None = None) -> DataFrame:
+        schema = StructType([*self._schema]).add(BUCKET, "integer")
+        rows = self._spark.read.schema(schema).parquet(f"{self._root}/{part.name}")
+        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
+
+    @staticmethod
+    def _stacked(scans: Sequence[DataFrame]) -> DataFrame:
+        return union_all(rows.withColumn("_age", F.lit(-no)) for no, rows in enumerate(scans))
+
+    def _newest(self, stacked: DataFrame, n_parts: int) -> DataFrame:
+        if n_parts > 1:
+            rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy("_age"))
+            stacked = stacked.withColumn("_age", rank).where("_age = 1")
+        return stacked.drop("_age")
+
+    def _merged(self, parts: Sequence[_Part]) -> DataFrame:
+        oldest, *later = map(self._scan, parts)
         if not later:
             return oldest
-        changes = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(later))
-        newest = changes
-        if len(later) > 1:
-            rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy("_age"))
-            newest = changes.withColumn("_age", rank).where("_age = 1")
+        changes = self._stacked(later)
         unchanged = join_null_safe(oldest, changes.select(*self._keys), self._keys, "left_anti")
-        return unchanged.unionByName(newest.drop("_age"))
+        return unchanged.unionByName(self._newest(changes, len(later)))
 
-    def _compacted(self, parts: list[str]) -> list[str]:
+    def _compacted(self, parts: list[_Part]) -> list[_Part]:
         """Merge the newest parts once there are too many, sparing a much larger older one."""
         if len(parts) <= self._max_parts:
             return parts
-        sizes = [files.size(self._spark, f"{self._root}/{part}") for part in parts]
+        sizes = [files.size(self._spark, f"{self._root}/{part.name}") for part in parts]
         start = len(parts) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
-        return [*parts[:start], self._write(self._newest_rows(parts[start:]))]
+        return [*parts[:start], self._write(self._merged(parts[start:]))]

@@ -1,8 +1,7 @@
 """Statistics that stay current while transactions arrive, in whatever order.
 
 These are Spark's own streaming aggregates. Each task sums up its rows before the shuffle, so a
-hot key is no burden. No watermark is set, because no row is too late; give large states the
-RocksDB state store.
+hot key is no burden. No watermark is set, because no row is too late, so the state is kept on disk.
 """
 
 from collections.abc import Sequence

@@ -3,6 +3,7 @@
 import math
 import time
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from swipesift.session import session_settings
 from swipesift.sources import files
 from swipesift.sources.scratch import short_lived_scratch
 from swipesift.sources.tables import read_with_schema
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+_ROCKSDB = {
+    _STATE_STORE_SETTING: f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started in this block keep their state in RocksDB, unless a store is configured."""
+    return session_settings(spark, {} if spark.conf.get(_STATE_STORE_SETTING, None) else _ROCKSDB)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -54,7 +68,8 @@ class Feed:
                 handle(batch, batch_no)
 
         writer = self.writer(stream, f"{out_dir}/checkpoint").outputMode(output_mode)
-        return writer.foreachBatch(run).start()
+        with state_on_disk(stream.sparkSession):
+            return writer.foreachBatch(run).start()
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,23 @@
 """Pairing transactions with their fraud verdicts while both keep arriving."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.schema import LABEL_RELEASES, UNLABELLED_ROWS, has_label
-from swipesift.streaming.feeds import Feed, RunningJob
+from swipesift.session import shuffle_partitions
+from swipesift.sources import files
+from swipesift.streaming.feeds import Feed, RunningJob, state_on_disk
+
+
+def _hot_keys(spark: SparkSession, transactions: Feed) -> dict[str, int]:
+    """Each key that by itself would fill a task, among the rows that have landed, and how many."""
+    reader = spark.read.schema("txkey string")
+    landed = reader.parquet(transactions.folder, recursiveFileLookup=True)
+    task_rows = landed.count() // shuffle_partitions(spark) + 1
+    sizes = landed.dropna().groupBy("txkey").agg(F.ceil(F.count("*") / task_rows).alias("n_tasks"))
+    return dict(sizes.where("n_tasks > 1").collect())
 
 
 def join_verdicts(
@@ -13,22 +26,29 @@ def join_verdicts(
     releases: Feed,
     out_dir: str,
     max_delay_days: int = 30,
-    n_salts: int = 8,
+    slices: Mapping[str, int] | None = None,
 ) -> RunningJob:
     """Append to table ``pairs`` each transaction with each verdict that came soon enough after it.
 
-    Either side may arrive first and no row is too late, so both stay in the join's state. A
-    stream cannot know its hot keys beforehand: the copies of every transaction are spread over
-    ``n_salts`` slices, and the much narrower verdicts go to all of them. ``n_salts`` must not
-    change between restarts.
+    Either side may arrive first and no row is too late, so both stay in the join's state, on disk.
+    The copies of a hot transaction are spread over several slices, and only its verdicts go to all
+    of them. Hot are the keys found so at the first start, and those to which ``slices`` then gives
+    a number. The state depends on that choice, so it is saved and holds for every restart.
     """
+    choice = f"{out_dir}/slices.json"
+    if not files.exists(spark, choice):
+        files.write_record(spark, choice, _hot_keys(spark, transactions) | dict(slices or {}))
+    chosen = files.read_record(spark, choice)
+    listed = F.create_map(*(F.lit(item) for entry in chosen.items() for item in entry))
+    n_slices = F.coalesce(F.try_element_at(listed.cast("map<string, int>"), "txkey"), F.lit(1))
+
     purchases = transactions.rows(spark, UNLABELLED_ROWS).select(
-        "seq", "txkey", "conam", "locdt", F.pmod(F.hash("seq"), F.lit(n_salts)).alias("salt")
+        "seq", "txkey", "conam", "locdt", F.pmod(F.hash("seq"), n_slices).alias("salt")
     )
     verdicts = (
         releases.rows(spark, LABEL_RELEASES)
         .where(has_label() & F.isnotnull("release_day"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     )
     pairs = (
         purchases.where(F.isnotnull("locdt"))
@@ -38,5 +58,6 @@ def join_verdicts(
         .select("seq", "release_id", "txkey", "conam", "label", "delay_days")
     )
     path = f"{out_dir}/pairs"
-    stream = transactions.writer(pairs, f"{out_dir}/checkpoint").start(path, "parquet")
+    with state_on_disk(spark):
+        stream = transactions.writer(pairs, f"{out_dir}/checkpoint").start(path, "parquet")
     return RunningJob((stream,), lambda: spark.read.schema(pairs.schema).parquet(path))

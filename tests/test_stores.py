@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,12 +37,34 @@ def test_upserts_replace_by_key_through_compactions(spark, tmp_path):
     reopened = VersionedTable(spark, str(tmp_path), ["key"])
     rows = reopened.read().collect()
     assert (len(rows), dict(rows)) == (len(expected), expected)
-    assert len({Path(name).parent for name in reopened.read().inputFiles()}) <= 3
+    assert len({Path(name).parents[1] for name in reopened.read().inputFiles()}) <= 3
     assert reopened.has_applied("step/0") and not reopened.has_applied("step/6")
     with pytest.raises(SchemaError):
         reopened.upsert(small_table(spark, [("k", "v")], "key string, value string"), "retyped")
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(500).withColumn("value", F.lit("old")), "first")
+    table.upsert(spark.range(0, 500, 2).withColumn("value", F.lit("new")), "second")
+    stored = [Path(urlparse(name).path) for name in table.read().inputFiles()]
+    (needed,) = {path.parent.name for path in stored if 42 in pq.read_table(path)["id"].to_pylist()}
+    others = [path for path in stored if path.parent.name != needed]
+    for path in others:
+        path.write_text("damaged on purpose")
+    assert len(others) == 14
+    assert table.with_stored(spark.range(42, 43)).collect() == [(42, ("new",))]
+
+
+def test_a_month_of_deliveries_is_one_step(spark, tmp_path):
+    day = transactions(spark, [{"conam": 1.0}])
+    month = {f"deliveries/2024/03/{n:02d}/all-card-transactions": day for n in range(1, 31)}
+    for deliveries in (month, {"april": day}, month):
+        GroupStatsStore(spark, str(tmp_path), ["chid"]).refresh(deliveries)
+    assert VersionedTable(spark, str(tmp_path), ["key_name"]).version == 2
+    assert GroupStatsStore(spark, str(tmp_path)).read().first().n_rows == 31
+
+
 def test_a_stopped_merge_is_invisible_and_a_replayed_one_changes_nothing(spark, tmp_path):
     corrected = [{"txkey": "a", "conam": 1.0, "label": 1}, {"txkey": "a", "conam": 2.0}]
     first = delivered(spark, corrected)
@@ -54,7 +77,7 @@ def test_a_stopped_merge_is_invisible_and_a_replayed_one_changes_nothing(spark,
         return sorted(store().read().select("txkey", "conam", "label", "n_versions").collect())
 
     store().merge(first, "train", "monday")
-    with stopping_at_record("tuesday"):
+    with stopping_at_record("_log/0000000002"):
         store().merge(second, "test", "tuesday")
     assert state() == [("a", 2.0, 1, 2)]
 
@@ -76,7 +99,7 @@ def test_refreshes_survive_a_stop_and_a_replay(spark, tmp_path, kind):
         return Counter(kind(spark, str(tmp_path)).read().collect())
 
     before = refresh(train=train, valid=valid)
-    with stopping_at_record("+test"):
+    with stopping_at_record("_log/0000000002"):
         refresh(test=test)
     assert refresh(valid=valid) == before
 

@@ -1,5 +1,6 @@
 """Streams that are stopped at awkward moments end with the same tables as unbroken ones."""
 
+import json
 import os
 from functools import partial
 from pathlib import Path
@@ -94,6 +95,8 @@ def test_verdicts_pair_up_whichever_side_comes_first(spark, awkward_dir, tmp_pat
         verdicts = land(awkward_dir, "label_releases", "release_id", half, tmp_path / "verdicts")
         pairs = join_verdicts(spark, purchases, verdicts, str(tmp_path)).result()
     assert_same_rows(pairs, run_sql(streams.STREAM_LABEL_JOIN_SQL, awkward_dir))
+    assert list(json.loads((tmp_path / "slices.json").read_text())) == ["hot"]
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_batches_out_of_order_fail_an_order_dependent_job(spark, awkward_dir, tmp_path):
