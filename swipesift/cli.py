@@ -6,16 +6,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from swipesift.features.catalogue import FeatureSpec
 from swipesift.features.screening import WEAK_CORRELATION
 from swipesift.model.boosting import Boosting
-from swipesift.plans import features, ingest, scoring, training
+from swipesift.plans import features, ingest, report, scoring, training
 from swipesift.plans.end_to_end import Run
 from swipesift.schema import SPLITS
 from swipesift.session import job_session
+from swipesift.sources.feature_tables import export_splits, read_features
 from swipesift.sources.splits import rows_per_split
-from swipesift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ Args = argparse.Namespace
 
 _LOCATIONS = {
     "delivery": "folder of raw CSV files, with one folder per split",
-    "table": "a stored feature table, whole or pruned",
+    "table": "a feature table, whole or pruned: Parquet, a folder of <split>.csv, or one CSV",
     "requests": "CSV or Parquet table with the requested keys in column txkey",
     "models": "folder of the saved models",
     "out": "folder in which the job stores its results",
@@ -38,6 +39,7 @@ def _add_splits(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_spec(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--extra-types", help="of further CSV columns, as 'age long, shop string'")
     parser.add_argument("--chronological-gaps", action="store_true", help="gaps by purchase time")
     parser.add_argument("--true-span-std", action="store_true", help="a real deviation of the pace")
     parser.add_argument(
@@ -60,6 +62,13 @@ def _add_training(parser: argparse.ArgumentParser) -> None:
         parser.add_argument(option, type=setting.type, default=setting.default)
     parser.add_argument("--holdout-rows", type=int, help="by default a fifth, up to 100,000")
     parser.add_argument("--n-members", type=int, default=1)
+    parser.add_argument(
+        "--up-to-best-round", action="store_true", help="use the trees up to the least holdout loss"
+    )
+
+
+def _add_csv(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--csv", action="store_true", help="store the table as one CSV per split")
 
 
 def _add_single_file(parser: argparse.ArgumentParser) -> None:
@@ -70,6 +79,14 @@ def _inputs(args: Args) -> dict[str, str]:
     return {split: getattr(args, split) for split in SPLITS if getattr(args, split)}
 
 
+def _extra_types(args: Args) -> StructType | None:
+    return StructType.fromDDL(args.extra_types) if args.extra_types else None
+
+
+def _training(args: Args) -> tuple[Boosting, int | None, int, bool]:
+    return _settings(Boosting, args), args.holdout_rows, args.n_members, args.up_to_best_round
+
+
 def _settings(kind: type, args: Args):
     return kind(**{f.name: getattr(args, f.name) for f in fields(kind) if f.name in args})
 
@@ -89,7 +106,9 @@ def _validate(spark: SparkSession, args: Args) -> None:
 def _features(spark: SparkSession, args: Args) -> None:
     """Derive all features for all splits."""
     spec = _settings(FeatureSpec, args)
-    table = features.build_features(spark, _inputs(args), args.out, spec, args.limit)
+    table = features.build_features(
+        spark, _inputs(args), args.out, spec, args.limit, _extra_types(args), args.csv
+    )
     log.info("%d columns, rows: %s", len(table.columns), rows_per_split(table))
 
 
@@ -97,30 +116,28 @@ def _report(spark: SparkSession, args: Args) -> None:
     """Profile the feature families on the train split."""
     features.report_families(spark, args.table, args.out)
     if args.full:
-        features.profile_features(spark, args.table, args.out)
+        report.publish_report(spark, args.table, args.out)
 
 
 def _screen(spark: SparkSession, args: Args) -> None:
     """Score the features against the label and drop the weak ones."""
     features.screen_features(spark, args.table, args.out, args.threshold)
-    features.prune_by_scores(spark, args.table, f"{args.out}/scores", args.out)
+    features.prune_by_scores(spark, args.table, f"{args.out}/scores", args.out, args.csv)
 
 
 def _prune(spark: SparkSession, args: Args) -> None:
     """Drop the features on the fixed list."""
-    features.prune_by_list(spark, args.table, args.out)
+    features.prune_by_list(spark, args.table, args.out, as_csv=args.csv)
 
 
 def _export(spark: SparkSession, args: Args) -> None:
     """Write a stored table as one CSV per split."""
-    features.export_splits(read_table(spark, args.table), args.out)
+    export_splits(read_features(spark, args.table), args.out)
 
 
 def _train(spark: SparkSession, args: Args) -> None:
     """Train and publish a model, and report its holdout F1."""
-    training.train_model(
-        spark, args.table, args.models, _settings(Boosting, args), args.holdout_rows, args.n_members
-    )
+    training.train_model(spark, args.table, args.models, *_training(args))
 
 
 def _score(spark: SparkSession, args: Args) -> None:
@@ -138,9 +155,8 @@ def _run(spark: SparkSession, args: Args) -> None:
         args.out,
         _settings(FeatureSpec, args),
         args.threshold,
-        _settings(Boosting, args),
-        args.holdout_rows,
-        args.n_members,
+        *_training(args),
+        _extra_types(args),
     ).to_submission(args.requests, args.single_file)
     log.info("the submission is in %s", outcome.csv_path)
 
@@ -160,14 +176,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(_ingest, ["delivery", "out"])
     add(_validate, ["out"], _add_splits)
-    add(_features, ["out"], _add_splits, _add_spec).add_argument(
+    add(_features, ["out"], _add_splits, _add_spec, _add_csv).add_argument(
         "--limit", type=int, help="take only each split's first rows, for a trial"
     )
     add(_report, ["table", "out"]).add_argument(
         "--full", action="store_true", help="add distributions and correlation matrices"
     )
-    add(_screen, ["table", "out"], _add_threshold)
-    add(_prune, ["table", "out"])
+    add(_screen, ["table", "out"], _add_threshold, _add_csv)
+    add(_prune, ["table", "out"], _add_csv)
     add(_export, ["table", "out"])
     add(_train, ["table", "models"], _add_training)
     add(_score, ["table", "requests", "models", "out"], _add_single_file)

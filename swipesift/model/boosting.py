@@ -1,13 +1,17 @@
 """One ensemble member: MLlib's gradient-boosted trees with the layout of their inputs."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipesift.functions.metrics import surprise
 from swipesift.model.inputs import InputLayout
 from swipesift.schema import ROW_ID
 from swipesift.sources import files
@@ -22,16 +26,20 @@ _MOST_ROWS_PER_TASK = 500_000
 class Boosting:
     """Settings of the trees. The loss is logistic and training never stops early.
 
-    MLlib puts no penalty on leaf values, so deep trees are held in check by ``min_leaf_rows`` and
-    by offering each split only ``input_share`` of the inputs, drawn by ``seed``.
+    MLlib puts no penalty on leaf values, so deep trees are held in check by ``min_leaf_rows``. An
+    ``input_share`` below 1 offers each split only some of the inputs, drawn by ``seed``.
+
+    A fit depends on how its rows are divided, so that follows from these settings and never from
+    the machine: into ``n_tasks``, or fewer for a small table and more for a very large one.
     """
 
     n_rounds: int = 200
     learning_rate: float = 0.3
     max_depth: int = 12
-    max_bins: int = 64
+    max_bins: int = 256
     min_leaf_rows: int = 20
-    input_share: float = 0.3
+    input_share: float = 1.0
+    n_tasks: int = 8
     seed: int = 0
 
 
@@ -54,6 +62,36 @@ def _first_trees(model: GBTClassificationModel, n_trees: int) -> GBTClassificati
     )
 
 
+def _only_outputs(model: GBTClassificationModel, **wanted: str) -> dict:
+    columns = dict.fromkeys(("probabilityCol", "rawPredictionCol", "predictionCol"), "") | wanted
+    return {model.getParam(param): name for param, name in columns.items()}
+
+
+@dataclass(frozen=True)
+class TrainingMatrix:
+    """Labelled rows as stored vectors, for any number of fits with the same bins and tasks."""
+
+    layout: InputLayout
+    vectors: DataFrame
+    n_rows: int
+
+    @classmethod
+    def prepare(
+        cls, rows: DataFrame, settings: Boosting, inputs: Sequence[str] | None = None
+    ) -> "TrainingMatrix":
+        """Encode rows that all have label 0 or 1."""
+        n_rows = rows.count()
+        if n_rows == 0:
+            raise ValueError("no row is left to fit")
+        layout = InputLayout.fit(rows, inputs, min(settings.max_bins, n_rows))
+        usual_tasks = min(settings.n_tasks, n_rows // _LEAST_ROWS_PER_TASK)
+        n_tasks = max(2, usual_tasks, n_rows // _MOST_ROWS_PER_TASK)
+        # A fixed arrangement of the rows makes the fit repeatable, also after losing an executor.
+        encoded = layout.with_vector(rows).select(*ROW_ID, "features", "label")
+        arranged = encoded.repartition(n_tasks, *ROW_ID).sortWithinPartitions(*ROW_ID)
+        return cls(layout, checkpoint(arranged.select("features", "label")), n_rows)
+
+
 @dataclass(frozen=True)
 class Member:
     """A fitted model that lives in ``folder`` and predicts with its first ``rounds_used`` trees."""
@@ -75,15 +113,10 @@ class Member:
         inputs: Sequence[str] | None = None,
     ) -> "Member":
         """Fit on rows that all have label 0 or 1. The member is complete once it is saved."""
-        n_rows = rows.count()
-        if n_rows == 0:
-            raise ValueError("no row is left to fit")
-        layout = InputLayout.fit(rows, folder, inputs, min(settings.max_bins, n_rows))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(2, min(cores, n_rows // _LEAST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
-        # A fixed arrangement of the rows makes the fit repeatable, also after losing an executor.
-        arranged = rows.repartition(n_tasks, *ROW_ID).sortWithinPartitions(*ROW_ID)
-        vectors = layout.with_vector(arranged)
+        return cls.fit_matrix(TrainingMatrix.prepare(rows, settings, inputs), folder, settings)
+
+    @classmethod
+    def fit_matrix(cls, matrix: TrainingMatrix, folder: str, settings: Boosting) -> "Member":
         learner = GBTClassifier(
             lossType="logistic",
             maxIter=settings.n_rounds,
@@ -94,10 +127,10 @@ class Member:
             featureSubsetStrategy=str(float(settings.input_share)),
             seed=settings.seed,
         )
-        trees = learner.fit(checkpoint(vectors.select("features", "label")))
-        return cls(folder, layout, trees, settings, settings.n_rounds)
+        return cls(folder, matrix.layout, learner.fit(matrix.vectors), settings, settings.n_rounds)
 
     def save(self, spark: SparkSession) -> None:
+        self.layout.save(spark, self.folder)
         self.trees.save(f"{self.folder}/trees")
         record = {
             "settings": asdict(self.settings),
@@ -114,13 +147,38 @@ class Member:
         settings = Boosting(**record.pop("settings"))
         return cls(folder, InputLayout.load(spark, folder), trees, settings, **record)
 
+    def with_leaves(self, rows: DataFrame) -> DataFrame:
+        """Add ``inputs``, and the ``leaves`` that a row reaches, each counted from the left."""
+        only_leaves = _only_outputs(self.trees, leafCol="_leaves")
+        routed = self.trees.transform(self.layout.with_vector(rows), only_leaves)
+        leaves = vector_to_array(F.col("_leaves")).cast("array<long>")
+        return routed.withColumn("leaves", leaves).drop("features", "_leaves")
+
+    def _leaf_log_odds(self) -> list[np.ndarray]:
+        """What each leaf of each tree adds to the log-odds, which are twice MLlib's margin."""
+        trees = re.split(r"\n +Tree \d+ ", self.trees.toDebugString)[1:]
+        return [
+            2 * weight * np.array(re.findall(r"Predict: (\S+)", tree), float)
+            for tree, weight in zip(trees, self.trees.treeWeights, strict=True)
+        ]
+
     def measured_on(self, holdout: DataFrame, n_holdout: int) -> "Member":
         """The member with the holdout's log loss after every round, which does not affect it."""
         if n_holdout == 0:
             return self
-        # MLlib's logistic loss is twice the log loss.
-        doubled = self.trees.evaluateEachIteration(self.layout.with_vector(holdout))
-        return replace(self, n_holdout=n_holdout, holdout_loss=[loss / 2 for loss in doubled])
+        per_tree = self._leaf_log_odds()
+
+        @F.arrow_udf("array<double>")
+        def log_odds_by_round(leaves: pa.Array) -> pa.Array:
+            reached = leaves.flatten().to_numpy().reshape(-1, len(per_tree))
+            steps = np.column_stack(list(map(np.take, per_tree, reached.T)))
+            return pa.array(list(steps.cumsum(axis=1)), pa.list_(pa.float64()))
+
+        routed = self.with_leaves(holdout)
+        rounds = routed.select("label", F.posexplode(log_odds_by_round("leaves")))
+        chance_of_label = 1 / (1 + F.exp((1 - 2 * F.col("label")) * F.col("col")))
+        losses = sorted(rounds.groupBy("pos").agg(F.avg(surprise(chance_of_label))).collect())
+        return replace(self, n_holdout=n_holdout, holdout_loss=[loss for _, loss in losses])
 
     def up_to_best_round(self) -> "Member":
         """The member cut off after the earliest round with the least holdout loss."""
@@ -133,16 +191,13 @@ class Member:
         trees = self.trees
         if self.rounds_used < self.settings.n_rounds:
             trees = _first_trees(trees, self.rounds_used)
-        only_probability = {
-            trees.probabilityCol: "_classes",
-            trees.rawPredictionCol: "",
-            trees.predictionCol: "",
-        }
+        only_probability = _only_outputs(trees, probabilityCol="_classes")
         scored = trees.transform(self.layout.with_vector(rows), only_probability)
         fraud = vector_to_array(F.col("_classes"))[1]
         return scored.withColumn(output, fraud).drop("inputs", "features", "_classes")
 
     def importances(self) -> list[tuple[str, float]]:
         """Each input's share of the splits' gain, greatest first and ties by name."""
-        shares = self.trees.featureImportances.toArray().tolist()
+        input_nos = [slot.input_no for slot in self.layout.slots]
+        shares = np.bincount(input_nos, self.trees.featureImportances.toArray()).tolist()
         return sorted(zip(self.layout.names, shares, strict=True), key=lambda s: (-s[1], s[0]))

@@ -1,7 +1,11 @@
 """The numbers that a model sees, laid out the same way for training and for scoring."""
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import compress
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,43 +20,62 @@ from swipesift.sources.tables import read_table, write_table
 # The ids are too many to be categories; their group statistics speak for them.
 NOT_INPUTS = (*ROW_ID, "txkey", *IDS, "label")
 
-# MLlib takes neither null nor infinity. Null goes below all numbers, where a tree can split it off.
-_LARGEST_INPUT = 1e30
-_MISSING_INPUT = -2 * _LARGEST_INPUT
+# MLlib takes neither null nor infinity, so those go to the ends of the doubles.
+_LARGEST = f"{sys.float_info.max}D"
 
 
 def input_names(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in NOT_INPUTS]
 
 
+def _is_missing(value: str) -> str:
+    return f"({value} IS NULL OR isnan({value}))"
+
+
+class Slot(NamedTuple):
+    """One entry of the vector: SQL over the input it comes from, and its categories, if any."""
+
+    input_no: int
+    sql: str
+    n_categories: int = 0
+
+
 @dataclass(frozen=True)
 class InputLayout:
-    """The input columns in order, and a dictionary for each that holds text, such as ``stscd``."""
+    """The input columns in order, and a dictionary for each that holds text, such as ``stscd``.
+
+    ``partly_missing`` names the numbers that some of the fitted rows have and others lack.
+    """
 
     names: Sequence[str]
     n_entries: Mapping[str, int]
+    partly_missing: Sequence[str]
     max_categories: int
     dictionaries: StatsLookup | None
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        folder: str,
-        names: Sequence[str] | None = None,
-        max_categories: int = 64,
+        cls, rows: DataFrame, names: Sequence[str] | None = None, max_categories: int = 256
     ) -> "InputLayout":
-        """Learn the dictionaries from the rows and save the layout in a new folder."""
-        names = names or input_names(rows)
+        """Learn from the rows the dictionaries, and which numbers can be missing."""
+        names = list(names or input_names(rows))
         require_columns(rows, names)
         texts = [name for name, kind in rows.dtypes if kind == "string" and name in names]
-        n_entries = dict.fromkeys(texts, 0)
+        n_entries, dictionaries = dict.fromkeys(texts, 0), None
         if texts:
-            stored = write_table(build_dictionaries(rows, texts), folder, "dictionaries")
-            n_entries |= dict(stored.groupBy("key_name").count().collect())
-        record = {"names": names, "n_entries": n_entries, "max_categories": max_categories}
-        files.write_record(rows.sparkSession, f"{folder}/inputs.json", record)
-        return cls.load(rows.sparkSession, folder)
+            dictionaries = StatsLookup.compute(build_dictionaries(rows, texts))
+            n_entries |= dict(dictionaries.table.groupBy("key_name").count().collect())
+        numbers = [name for name in names if name not in texts]
+        missing = (_is_missing(f"CAST(`{name}` AS DOUBLE)") for name in numbers)
+        n_rows, *n_missing = rows.selectExpr("count(*)", *map("count_if{}".format, missing)).first()
+        partly_missing = list(compress(numbers, (0 < n < n_rows for n in n_missing)))
+        return cls(names, n_entries, partly_missing, max_categories, dictionaries)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        if self.dictionaries:
+            write_table(self.dictionaries.table, folder, "dictionaries")
+        plain = ("names", "n_entries", "partly_missing", "max_categories")
+        files.write_record(spark, f"{folder}/inputs.json", {key: vars(self)[key] for key in plain})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "InputLayout":
@@ -69,20 +92,48 @@ class InputLayout:
         cells = ", ".join(f"CAST(`{indexes.get(name, name)}` AS DOUBLE)" for name in self.names)
         return encoded.withColumn("inputs", F.expr(f"array({cells})")).drop(*indexes.values())
 
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add ``inputs``, and ``features``: the same as an MLlib vector that has no gaps.
+    def _category_slots(self, input_no: int) -> list[Slot]:
+        """The digits of a category's number, where number 0 stands for null and unseen values.
+
+        One split tells only ``max_categories`` apart. That is the base, so a longer dictionary
+        takes further digits, and no two of its entries ever look alike.
+        """
+        n_entries, base = self.n_entries[self.names[input_no]], max(self.max_categories, 2)
+        number = f"CAST(coalesce(inputs[{input_no}] + 1, 0) AS BIGINT)"
+        slots, unit = [], 1
+        while unit <= max(n_entries, 1):
+            n_digits = min(base, n_entries // unit + 1)
+            slots.append(Slot(input_no, f"DOUBLE({number} DIV {unit} % {base})", n_digits))
+            unit *= base
+        return slots
 
-        Category 0 stands for null and unseen values. A tree can tell only ``max_categories``
-        apart, so the entries of a longer dictionary share them.
+    @cached_property
+    def slots(self) -> list[Slot]:
+        """One slot per input, then the categories' further digits and a flag per missing number.
+
+        Numbers are split at their quantiles, where a rare null would vanish among its neighbours.
         """
-        bounded = f"greatest(least(x, {_LARGEST_INPUT}), -{_LARGEST_INPUT})"
-        filled, nominal = f"IF(x IS NULL OR isnan(x), {_MISSING_INPUT}, {bounded})", []
-        for name, n_entries in self.n_entries.items():
-            place, n_known = self.names.index(name), min(n_entries, self.max_categories - 1)
-            if n_known > 0:
-                filled = f"IF(place = {place}, coalesce(x % {n_known} + 1, 0), {filled})"
-                nominal.append({"idx": place, "num_vals": n_known + 1})
-        vector = array_to_vector(F.expr(f"transform(inputs, (x, place) -> {filled})"))
+        own, further = [], []
+        for input_no, name in enumerate(self.names):
+            if name in self.n_entries:
+                first, *higher = self._category_slots(input_no)
+                own, further = [*own, first], further + higher
+            else:
+                own.append(Slot(input_no, f"inputs[{input_no}]"))
+            if name in self.partly_missing:
+                further.append(Slot(input_no, f"DOUBLE{_is_missing(own[-1].sql)}", 2))
+        return own + further
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add ``inputs``, and ``features``: their ``slots`` as an MLlib vector that has no gaps."""
+        cells = f"array({', '.join(slot.sql for slot in self.slots)})"
+        finite = f"IF({_is_missing('x')}, -{_LARGEST}, greatest(least(x, {_LARGEST}), -{_LARGEST}))"
+        vector = array_to_vector(F.expr(f"transform({cells}, x -> {finite})"))
+        nominal = [
+            {"idx": place, "num_vals": slot.n_categories}
+            for place, slot in enumerate(self.slots)
+            if 2 <= slot.n_categories <= self.max_categories
+        ]
         attributes = {"nominal": nominal} if nominal else {}
-        metadata = {"ml_attr": {"num_attrs": len(self.names), "attrs": attributes}}
+        metadata = {"ml_attr": {"num_attrs": len(self.slots), "attrs": attributes}}
         return self.with_inputs(rows).select("*", vector.alias("features", metadata=metadata))

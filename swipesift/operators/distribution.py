@@ -7,7 +7,7 @@ smaller than the cells it describes, and a dominant value is a single row of it.
 from collections.abc import Mapping, Sequence
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipesift.functions.numbers import or_zero
@@ -40,24 +40,34 @@ def value_counts(
     )
 
 
+def _finite_value() -> Column:
+    return F.when(F.abs("value") < float("inf"), F.col("value"))
+
+
 def describe(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts, range and moments of each column, from stored ``value_counts``.
 
     The counts are read twice, first for the means, so that the higher moments lose no precision.
+    Infinite values are counted in ``n_infinite`` and take no part in the other figures.
     """
-    value, weight = F.col("value"), F.col("n_rows")
+    value, weight = _finite_value(), F.col("n_rows")
 
     def rows_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, weight)))
 
     n_values, varies = rows_where(value.isNotNull()), F.min(value) < F.max(value)
     mean = F.when(varies, F.sum(weight * value) / n_values).otherwise(F.min(value))
+    width = (F.max(value) - F.min(value)).alias("width")
     # One row per column, whatever the size of the table.
-    means = F.broadcast(counts.groupBy("column_no").agg(mean.alias("mean")))
-    m2, m3, m4 = (F.sum(weight * F.pow(value - F.col("mean"), k)) / n_values for k in (2, 3, 4))
+    means = F.broadcast(counts.groupBy("column_no").agg(mean.alias("mean"), width))
+    # Measured in widths, the distances of huge values can be raised to a power without overflow.
+    distance = F.try_divide(value - F.col("mean"), F.col("width"))
+    m2, m3, m4 = (F.sum(weight * F.pow(distance, k)) / n_values for k in (2, 3, 4))
+    std = F.first("width") * F.sqrt(m2 * n_values / (n_values - 1))
     tallies = {
         "n_values": n_values,
-        "n_missing": rows_where(value.isNull()),
+        "n_missing": rows_where(F.isnull("value")),
+        "n_infinite": rows_where(F.abs("value") == float("inf")),
         "n_distinct": F.count(value),
         "n_zero": rows_where(value == 0),
         "n_negative": rows_where(value < 0),
@@ -68,7 +78,7 @@ def describe(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
         "max_value": F.max(value),
         "sum_value": F.sum(weight * value),
         "mean_value": F.first("mean"),
-        "std_value": F.when(varies, F.sqrt(m2 * n_values / (n_values - 1))).when(n_values > 1, 0.0),
+        "std_value": F.when(varies, std).when(n_values > 1, 0.0),
         "skewness": F.when(varies, F.try_divide(m3, F.pow(m2, 1.5))),
         "kurtosis": F.when(varies, F.try_divide(m4, m2 * m2) - 3),
     }
@@ -80,6 +90,17 @@ def describe(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return name_columns(described, columns).fillna(0, list(tallies))
 
 
+def frequent_values(counts: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
+    """Each column's ``k`` commonest values by stored ``value_counts``, ties to the smaller."""
+    filled = counts.where(F.isnotnull("value"))
+    # One row per column, whatever the size of the table.
+    totals = F.broadcast(filled.groupBy("column_no").agg(F.sum("n_rows").alias("n_values")))
+    rank = F.row_number().over(Window.partitionBy("column_no").orderBy(F.desc("n_rows"), "value"))
+    leaders = filled.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
+    named = name_columns(leaders.join(totals, "column_no"), columns).dropna(subset="rank_no")
+    return named.selectExpr("feature", "rank_no", "value", "n_rows", "n_rows / n_values AS share")
+
+
 def _quantile(fraction: float) -> Column:
     position = (F.col("n_rows_total") - 1) * fraction
 
@@ -107,7 +128,7 @@ def histograms(
     df: DataFrame, columns: Sequence[str], n_bins: int = 50, decimals: int | None = None
 ) -> DataFrame:
     """Rows and frauds in equal-width bins, empty bins included; a constant column has one bin."""
-    cells = stack_values(df, columns, ["label"], decimals).where(F.isnotnull("value"))
+    cells = stack_values(df, columns, ["label"], decimals).where(_finite_value().isNotNull())
     extremes = cells.groupBy("column_no").agg(F.min("value"), F.max("value")).collect()
     ranges = small_table(
         df.sparkSession,

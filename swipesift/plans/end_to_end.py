@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from swipesift.features.catalogue import STANDARD, FeatureSpec
 from swipesift.features.screening import WEAK_CORRELATION
@@ -43,15 +44,19 @@ class Run:
     boosting: Boosting = STANDARD_BOOSTING
     holdout_rows: int | None = None
     n_members: int = 1
+    up_to_best_round: bool = False
+    extra_types: StructType | None = None
 
     def features(self) -> Stage:
         def build(folder: str) -> dict[str, int]:
-            return rows_per_split(build_features(self.spark, self.inputs, folder, self.spec))
+            options = {"spec": self.spec, "extra_types": self.extra_types}
+            return rows_per_split(build_features(self.spark, self.inputs, folder, **options))
 
         made_from = {
             "inputs": dict(self.inputs),
             "files": fingerprint(self.spark, list(self.inputs.values())),
             "spec": self.spec,
+            "extra_types": self.extra_types.json() if self.extra_types else None,
         }
         return run_stage(self.spark, self.work_dir, "features", made_from, build)
 
@@ -79,6 +84,7 @@ class Run:
             "settings": self.boosting,
             "holdout_rows": self.holdout_rows,
             "n_members": self.n_members,
+            "up_to_best_round": self.up_to_best_round,
         }
 
         def build(folder: str) -> dict[str, float]:

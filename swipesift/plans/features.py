@@ -3,28 +3,23 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from swipesift.features.catalogue import PROFILE_DECIMALS, STANDARD, FeatureSpec, family_members
+from swipesift.features.catalogue import STANDARD, FeatureSpec
 from swipesift.features.derive import feature_table
-from swipesift.features.families import family_correlations, family_report, family_sizes
+from swipesift.features.families import family_report
 from swipesift.features.frozen import freeze_stats, with_frozen_features
 from swipesift.features.pruning import prune_features_static
 from swipesift.features.screening import WEAK_CORRELATION, score_features, select_by_correlation
-from swipesift.operators.distribution import describe, histograms, quantiles, value_counts
 from swipesift.operators.group_stats import StatsLookup, mergeable_stats, readable_stats
-from swipesift.operators.missingness import missing_by_block
-from swipesift.operators.rank_correlation import label_agreement
-from swipesift.schema import SPLITS
-from swipesift.sources.csv_files import write_csv
-from swipesift.sources.scratch import materialize
-from swipesift.sources.splits import load_splits, split_filter, spread
+from swipesift.sources.feature_tables import read_features, write_features
+from swipesift.sources.splits import load_splits, spread
 from swipesift.sources.tables import read_table, write_table
 
 
 def read_train(spark: SparkSession, table_path: str) -> DataFrame:
     """The train split of a stored table; the other splits' files are not opened."""
-    return read_table(spark, table_path).where(F.col("split") == "train")
+    return read_features(spark, table_path, ["train"])
 
 
 def build_features(
@@ -33,13 +28,16 @@ def build_features(
     out_dir: str,
     spec: FeatureSpec = STANDARD,
     limit: int | None = None,
+    extra_types: StructType | None = None,
+    as_csv: bool = False,
 ) -> DataFrame:
     """Pool the splits at ``inputs`` and store table ``features``, divided by split.
 
-    ``limit`` takes only each split's first rows, for a trial run.
+    ``limit`` takes only each split's first rows, for a trial run. ``extra_types`` declares further
+    CSV columns, whose types would otherwise be inferred.
     """
-    features = feature_table(load_splits(spark, inputs, limit=limit), spec)
-    return write_table(features, out_dir, "features", ["split"])
+    features = feature_table(load_splits(spark, inputs, limit, extra_types), spec)
+    return write_features(features, out_dir, "features", as_csv)
 
 
 def report_families(
@@ -50,26 +48,6 @@ def report_families(
     return write_table(report.repartition("family"), out_dir, "family_reports", ["family"])
 
 
-def profile_features(
-    spark: SparkSession, features_path: str, out_dir: str, spec: FeatureSpec = STANDARD
-) -> dict[str, DataFrame]:
-    """Store the rest of the family members' profile on the train split, one table per section."""
-    train = read_train(spark, features_path)
-    members = family_members(train.columns, spec)
-    counts = materialize(value_counts(train, members, PROFILE_DECIMALS))
-    sections = {
-        "overview": family_sizes(train, spec),
-        "moments": describe(counts, members),
-        "quantiles": quantiles(counts, members),
-        "histograms": histograms(train, members, decimals=PROFILE_DECIMALS),
-        "missing_by_block": missing_by_block(train, members),
-        "label_correlation": label_agreement(counts, members),
-        "pearson": family_correlations(train, "pearson", spec),
-        "spearman": family_correlations(train, "spearman", spec),
-    }
-    return {name: write_table(section, out_dir, name) for name, section in sections.items()}
-
-
 def screen_features(
     spark: SparkSession,
     features_path: str,
@@ -83,30 +61,23 @@ def screen_features(
 
 
 def prune_by_scores(
-    spark: SparkSession, features_path: str, scores_path: str, out_dir: str
+    spark: SparkSession, features_path: str, scores_path: str, out_dir: str, as_csv: bool = False
 ) -> DataFrame:
     """Store table ``pruned``: all splits without the features that screening found weak."""
-    kept = select_by_correlation(read_table(spark, features_path), read_table(spark, scores_path))
-    return write_table(kept, out_dir, "pruned", ["split"])
+    features, scores = read_features(spark, features_path), read_table(spark, scores_path)
+    return write_features(select_by_correlation(features, scores), out_dir, "pruned", as_csv)
 
 
 def prune_by_list(
-    spark: SparkSession, features_path: str, out_dir: str, tiers: Iterable[int] = (1, 2, 3)
+    spark: SparkSession,
+    features_path: str,
+    out_dir: str,
+    tiers: Iterable[int] = (1, 2, 3),
+    as_csv: bool = False,
 ) -> DataFrame:
     """Store table ``pruned``: all splits without the features on the fixed list."""
-    kept = prune_features_static(read_table(spark, features_path), tiers)
-    return write_table(kept, out_dir, "pruned", ["split"])
-
-
-def export_splits(table: DataFrame, out_dir: str, splits: Sequence[str] = SPLITS) -> dict[str, str]:
-    """Store each split as a new ``<split>.csv`` for other tools, and return the paths.
-
-    The order of the lines takes the place of ``seq``, and the test split has no label.
-    """
-    paths = {split: f"{out_dir}/{split}.csv" for split in splits}
-    for split, path in paths.items():
-        write_csv(split_filter(table, split).orderBy("seq").drop("seq"), path)
-    return paths
+    kept = prune_features_static(read_features(spark, features_path), tiers)
+    return write_features(kept, out_dir, "pruned", as_csv)
 
 
 def store_group_stats(

@@ -15,6 +15,7 @@ from swipesift.plans.stages import run_stage
 from swipesift.plans.training import load_or_train
 from swipesift.schema import LABEL_RELEASES, ROW_ID, SCORING_SPLITS, has_label, require_columns
 from swipesift.sources.csv_files import read_requests, write_submission
+from swipesift.sources.feature_tables import read_features
 from swipesift.sources.files import fingerprint
 from swipesift.sources.scratch import materialize
 from swipesift.sources.tables import read_table, write_table
@@ -78,7 +79,7 @@ def score_requests(
     """
     requests = read_requests(spark, requests_path)
     members = load_or_train(spark, table_path, model_dir, settings)
-    table = read_table(spark, table_path)
+    table = read_features(spark, table_path, SCORING_SPLITS)
     requested = requested_rows(table, requests)
     return submit(
         vote(members, requested, [*ROW_ID, "txkey"]),
@@ -109,7 +110,7 @@ def retrain_and_score(
     """
     releases = read_table(spark, releases_path)
     require_columns(releases, LABEL_RELEASES.names, "the table of releases")
-    rows = with_verdicts(read_table(spark, table_path), releases)
+    rows = with_verdicts(read_features(spark, table_path), releases)
     rows = rows.withColumn("label", F.coalesce("verdict.label", "label")).drop("verdict")
 
     def build(folder: str) -> dict[str, int]:

@@ -32,6 +32,27 @@ class Stage:
         return f"{self.folder}/{self.name}"
 
 
+def _recipe(made_from: dict[str, Any]) -> str:
+    return json.dumps(made_from, sort_keys=True, default=asdict)
+
+
+def _attempts(work_dir: str, name: str, made_from: dict[str, Any]) -> str:
+    return f"{work_dir}/{name}/{hashlib.sha256(_recipe(made_from).encode()).hexdigest()[:16]}"
+
+
+def finished_stage(
+    spark: SparkSession, work_dir: str, name: str, made_from: dict[str, Any]
+) -> Stage | None:
+    """The stage that ``run_stage`` would reuse, if there is one."""
+    attempts = _attempts(work_dir, name, made_from)
+    for attempt in files.list_names(spark, attempts):
+        folder = f"{attempts}/{attempt}"
+        if files.exists(spark, f"{folder}/{_RECORD}"):
+            counts = files.read_record(spark, f"{folder}/{_RECORD}")["counts"]
+            return Stage(name, folder, counts, reused=True)
+    return None
+
+
 def run_stage(
     spark: SparkSession,
     work_dir: str,
@@ -45,19 +66,14 @@ def run_stage(
     and folders of earlier stages. The record is written last, and every attempt has a folder of
     its own, so a half-written output is never read and nothing has to be cleared away.
     """
-    recipe = json.dumps(made_from, sort_keys=True, default=asdict)
-    attempts = f"{work_dir}/{name}/{hashlib.sha256(recipe.encode()).hexdigest()[:16]}"
-    for attempt in files.list_names(spark, attempts):
-        folder = f"{attempts}/{attempt}"
-        if files.exists(spark, f"{folder}/{_RECORD}"):
-            log.info("stage %s is up to date in %s", name, folder)
-            counts = files.read_record(spark, f"{folder}/{_RECORD}")["counts"]
-            return Stage(name, folder, counts, reused=True)
+    if stage := finished_stage(spark, work_dir, name, made_from):
+        log.info("stage %s is up to date in %s", name, stage.folder)
+        return stage
 
-    folder = f"{attempts}/{files.unique_name()}"
+    folder = f"{_attempts(work_dir, name, made_from)}/{files.unique_name()}"
     with short_lived_scratch(spark):
         counts = build(folder)
-    record = {"stage": name, "made_from": json.loads(recipe), "counts": counts}
+    record = {"stage": name, "made_from": json.loads(_recipe(made_from)), "counts": counts}
     files.write_record(spark, f"{folder}/{_RECORD}", record)
     log.info("stage %s finished in %s: %s", name, folder, counts)
     return Stage(name, folder, counts, reused=False)

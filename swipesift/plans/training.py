@@ -1,23 +1,25 @@
 """Training on a stored feature table, judged on its tail holdout."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from swipesift.model.boosting import STANDARD_BOOSTING, Boosting, Member
+from swipesift.model.boosting import STANDARD_BOOSTING, Boosting, Member, TrainingMatrix
 from swipesift.model.ensemble import load_ensemble, publish, versions, vote
 from swipesift.model.evaluation import judge
 from swipesift.model.holdout import tail_holdout
-from swipesift.plans.stages import run_stage
-from swipesift.schema import ROW_ID
+from swipesift.plans.stages import finished_stage, run_stage
+from swipesift.schema import ROW_ID, TRAINING_SPLITS
+from swipesift.sources.feature_tables import read_features
 from swipesift.sources.files import fingerprint
-from swipesift.sources.scratch import materialize
-from swipesift.sources.tables import read_table
+from swipesift.sources.scratch import materialize, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +30,10 @@ _CONCURRENT_FITS = 6
 def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """``work`` for each item, with their Spark jobs overlapping."""
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [outcome.result() for outcome in started]
 
 
@@ -41,6 +46,14 @@ class Recipe:
     # The fold to leave out, and the number of folds.
     without_fold: tuple[int, int] | None = None
     up_to_best_round: bool = False
+    # Whether the holdout loss of every round is recorded even if no best round is looked for.
+    with_loss_curve: bool = True
+
+    @property
+    def matrix_key(self) -> tuple:
+        """Recipes that agree in this are fitted on the same ``TrainingMatrix``."""
+        inputs = tuple(self.inputs or ())
+        return inputs, self.without_fold, self.settings.max_bins, self.settings.n_tasks
 
 
 class Trainer:
@@ -54,40 +67,63 @@ class Trainer:
         self, spark: SparkSession, table_path: str, model_dir: str, holdout_rows: int | None = None
     ):
         self.spark, self.model_dir = spark, model_dir
-        self.table = read_table(spark, table_path)
+        self.table = read_features(spark, table_path, TRAINING_SPLITS)
         self.holdout = tail_holdout(self.table, holdout_rows)
         self._data = {"table": fingerprint(spark, [table_path]), "holdout_rows": holdout_rows}
 
-    def fit(self, recipe: Recipe) -> Member:
-        """The member as loaded from its saved files."""
-        holdout = self.holdout
+    def _made_from(self, recipe: Recipe) -> dict:
+        return {**self._data, "recipe": recipe}
 
+    def _matrix(self, recipe: Recipe) -> TrainingMatrix:
+        rows = self.holdout.fitted
+        if recipe.without_fold:
+            rows = self.holdout.without_fold(*recipe.without_fold)
+        return TrainingMatrix.prepare(rows, recipe.settings, recipe.inputs)
+
+    def _member(self, matrices: Mapping[tuple, TrainingMatrix], recipe: Recipe) -> Member:
         def build(folder: str) -> dict[str, int]:
-            rows = holdout.fitted
-            if recipe.without_fold:
-                rows = holdout.without_fold(*recipe.without_fold)
-            member = Member.fit(rows, folder, recipe.settings, recipe.inputs)
-            member = member.measured_on(holdout.held_out, holdout.n_held_out)
+            matrix, holdout = matrices[recipe.matrix_key], self.holdout
+            member = Member.fit_matrix(matrix, folder, recipe.settings)
+            if recipe.with_loss_curve or recipe.up_to_best_round:
+                member = member.measured_on(holdout.held_out, holdout.n_held_out)
             (member.up_to_best_round() if recipe.up_to_best_round else member).save(self.spark)
-            return {"fitted": rows.count(), "holdout": holdout.n_held_out}
+            return {"fitted": matrix.n_rows, "holdout": holdout.n_held_out}
 
-        made_from = {**self._data, "recipe": recipe}
-        stage = run_stage(self.spark, self.model_dir, "members", made_from, build)
+        stage = run_stage(self.spark, self.model_dir, "members", self._made_from(recipe), build)
         return Member.load(self.spark, stage.folder)
 
+    def fit_each(self, recipes: Sequence[Recipe]) -> list[Member]:
+        """The members as loaded from their saved files. Rows that several use are prepared once."""
+        unsaved = {
+            recipe.matrix_key: recipe
+            for recipe in recipes
+            if not finished_stage(self.spark, self.model_dir, "members", self._made_from(recipe))
+        }
+        with short_lived_scratch(self.spark):
+            prepared = concurrently(self.spark, self._matrix, unsaved.values())
+            matrices = dict(zip(unsaved, prepared, strict=True))
+            return concurrently(self.spark, partial(self._member, matrices), recipes)
+
+    def fit(self, recipe: Recipe) -> Member:
+        return self.fit_each([recipe])[0]
+
     def fit_ensemble(self, recipes: Sequence[Recipe]) -> list[Member]:
         """Fit the members and publish them as the model folder's latest version."""
-        members = concurrently(self.spark, self.fit, recipes)
+        members = self.fit_each(recipes)
         publish(self.spark, self.model_dir, members)
         return members
 
     def vote_on_holdout(self, members: Sequence[Member]) -> DataFrame:
         return vote(members, self.holdout.held_out, [*ROW_ID, "txkey", "label"])
 
-    def try_out(self, recipe: Recipe) -> tuple[Member, Row]:
-        """A member and how it does on the holdout, without publishing it."""
-        member = self.fit(recipe)
-        return member, judge(self.vote_on_holdout([member])).first()
+    def try_out(self, recipes: Sequence[Recipe]) -> list[tuple[Member, Row]]:
+        """Each member and how it does on the holdout, without a loss curve and unpublished."""
+        members = self.fit_each([replace(recipe, with_loss_curve=False) for recipe in recipes])
+
+        def judged(member: Member) -> tuple[Member, Row]:
+            return member, judge(self.vote_on_holdout([member])).first()
+
+        return concurrently(self.spark, judged, members)
 
     def report(self, members: Sequence[Member]) -> DataFrame:
         """The members' votes on the holdout, with ``n_train`` and ``holdout_f1`` on every row."""
@@ -106,13 +142,16 @@ def train_model(
     settings: Boosting = STANDARD_BOOSTING,
     holdout_rows: int | None = None,
     n_members: int = 1,
+    up_to_best_round: bool = False,
 ) -> DataFrame:
     """Fit, save and publish the fraud model, and return its predictions for the holdout.
 
-    Members differ in their seed. Each records its holdout log loss after every round.
+    Members differ in their seed. Each records its holdout log loss after every round, and with
+    ``up_to_best_round`` it predicts from the trees up to the least of those alone.
     """
     trainer = Trainer(spark, table_path, model_dir, holdout_rows)
-    recipes = [Recipe(replace(settings, seed=settings.seed + k)) for k in range(n_members)]
+    seeded = (replace(settings, seed=settings.seed + k) for k in range(n_members))
+    recipes = [Recipe(own, up_to_best_round=up_to_best_round) for own in seeded]
     return trainer.report(trainer.fit_ensemble(recipes))
 
 

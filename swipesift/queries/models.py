@@ -12,6 +12,8 @@ from swipesift.model.ensemble import vote
 from swipesift.model.evaluation import judge
 from swipesift.model.explain import explain_flags
 from swipesift.model.inputs import NOT_INPUTS, InputLayout, input_names
+from swipesift.plans.backtest import walk_forward
+from swipesift.plans.csv_stages import run_over_csv
 from swipesift.plans.end_to_end import Run
 from swipesift.plans.experiments import compare_inputs, eliminate_inputs, fold_ensemble, tune
 from swipesift.plans.scoring import requested_rows, retrain_and_score, score_requests
@@ -26,6 +28,7 @@ from swipesift.queries.workspace import (
     table_path,
 )
 from swipesift.schema import DELIVERED, ROW_ID, TRAINING_SPLITS
+from swipesift.sources.deliveries import lay_out
 from swipesift.sources.scratch import scratch_folder
 from swipesift.sources.splits import split_paths
 from swipesift.sources.tables import read_table, small_table
@@ -47,7 +50,8 @@ def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pruned row as the 144 numbers that the model takes, in a layout that is saved."""
     table = read_table(spark, pruned_path(spark, data_dir))
     known = table.where(F.col("split").isin(*TRAINING_SPLITS))
-    layout = InputLayout.fit(known, scratch_folder(spark, "inputs"), input_names(table))
+    layout = InputLayout.fit(known, input_names(table))
+    layout.save(spark, scratch_folder(spark, "inputs"))
     return layout.with_inputs(table).select(*ROW_ID, "txkey", "label", "inputs")
 
 
@@ -85,6 +89,22 @@ def run_splits_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.predictions.select("txkey", "pred")
 
 
+def run_csv_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid and test lines of the CSV delivery, scored after every stage has handed on CSV."""
+    folder = scratch_folder(spark, "csv-stages")
+    lay_out(side_table(spark, data_dir, "txn_csv_lines"), f"{folder}/delivery")
+    return run_over_csv(spark, f"{folder}/delivery", folder, up_to_best_round=True).selectExpr(
+        *("split", "file_name", "row_no", "txkey", "label"),
+        *("stscd", "prev_loctm", "mchno_conam_dev"),
+        *("n_train", "rounds_used AS best_round", "probability", "pred"),
+    )
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The F1 that models fitted at days 20, 40 and 60 reach on the period after each."""
+    return walk_forward(spark, split_paths(data_dir), cut_days=(20, 40, 60))
+
+
 def holdout_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard model's holdout log loss after each tree, to see where trees stop helping."""
     (member,) = standard_model(spark, pruned_path(spark, data_dir))
@@ -117,11 +137,10 @@ def explain_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFram
 
 def best_round_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for valid2 from only the trees up to the one that did best on the holdout."""
-    trainer = _trainer(spark, pruned_path(spark, data_dir))
-    settings = replace(LIGHT_BOOSTING, n_rounds=30)
-    members = trainer.fit_ensemble([Recipe(settings, up_to_best_round=True)])
+    table, settings = pruned_path(spark, data_dir), replace(LIGHT_BOOSTING, n_rounds=30)
+    members = _trainer(spark, table).fit_ensemble([Recipe(settings, up_to_best_round=True)])
     lengths = {"n_rounds": F.lit(settings.n_rounds), "best_round": F.lit(members[0].rounds_used)}
-    rows = _valid2(trainer.table).withColumns(lengths)
+    rows = _valid2(read_table(spark, table)).withColumns(lengths)
     return vote(members, rows, ["seq", "txkey", "label", *lengths]).drop("vote_0")
 
 

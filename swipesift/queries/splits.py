@@ -7,7 +7,6 @@ from swipesift.functions.clock import hhmmss_parts, with_time, zero_pad
 from swipesift.model.holdout import mark_sides
 from swipesift.operators.requests import STATUSES, key_semi_join
 from swipesift.operators.validation import REQUIRED, shapes
-from swipesift.plans.features import export_splits
 from swipesift.plans.ingest import encode_splits, validate_splits
 from swipesift.plans.scoring import check_requests
 from swipesift.queries.common_sql import CELLS, WITH_POOLED, each
@@ -15,12 +14,12 @@ from swipesift.queries.workspace import side_table
 from swipesift.schema import (
     CATEGORIES,
     FLAGS,
-    IDS,
     ROW_ID,
     SCORING_SPLITS,
     SPLITS,
     TRAINING_SPLITS,
 )
+from swipesift.sources.feature_tables import export_splits
 from swipesift.sources.scratch import scratch_folder
 from swipesift.sources.splits import load_splits, read_splits, split_paths
 
@@ -49,10 +48,7 @@ def splits_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPLITS_THROUGH_CSV_SQL = f"""
-SELECT * REPLACE (
-    row_number() OVER (PARTITION BY split ORDER BY seq) AS seq,
-    {each("nullif({0}, '') AS {0}", ("txkey", *IDS, "stscd"))}
-)
+SELECT * REPLACE (row_number() OVER (PARTITION BY split ORDER BY seq) AS seq)
 FROM ({POOLED_SPLITS_SQL})"""
 
 

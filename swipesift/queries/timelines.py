@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipesift.functions.clock import DAY, HOUR, with_time
 from swipesift.operators.history import past_features, trailing_features
+from swipesift.operators.known_labels import SETTLING_DAYS, known_fraud_history
 from swipesift.operators.timeline import gaps_in_time_order, place_on_timeline, unusual_amounts
 from swipesift.queries.common_sql import WITH_POOLED, WITH_TIMELINE, each, mean_sql, std_sql
+from swipesift.queries.workspace import side_table
 from swipesift.schema import IDS, ROW_ID
 from swipesift.sources.splits import read_splits
 
@@ -89,3 +91,29 @@ def _trailing_sql(key: str, name: str) -> str:
 TRAILING_WINDOW_FEATURES_SQL = _with_time_only(
     ", ".join(_trailing_sql(key, name) for key in _TRAILING_KEYS for name in _TRAILING_WINDOWS)
 )
+
+
+def known_fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frauds of each row's cardholder, card, merchant and acquirer, as known before its day."""
+    releases = side_table(spark, data_dir, "label_releases")
+    return known_fraud_history(read_splits(spark, data_dir), releases, IDS)
+
+
+_KNOWN_PER_KEY = """
+    count(known) FILTER (own.{0} IS NOT DISTINCT FROM past.{0}) AS {0}_known,
+    count(*) FILTER (known = 1 AND own.{0} IS NOT DISTINCT FROM past.{0}) AS {0}_frauds,
+    {0}_frauds / nullif({0}_known, 0) AS {0}_fraud_rate"""
+
+KNOWN_FRAUD_FEATURES_SQL = f"""{WITH_POOLED}, past AS (
+    SELECT today, txkey, {", ".join(IDS)}, coalesce(
+        (
+            SELECT arg_max(verdict.label, (release_day, release_id)) FROM label_releases verdict
+            WHERE verdict.txkey = pooled.txkey AND verdict.label IN (0, 1) AND release_day < today
+        ),
+        CASE WHEN label IN (0, 1) AND locdt < today - {SETTLING_DAYS} THEN label END
+    ) AS known
+    FROM pooled JOIN (SELECT DISTINCT locdt AS today FROM pooled) ON locdt < today
+)
+SELECT split, seq, locdt, {each(_KNOWN_PER_KEY, IDS)}
+FROM pooled own LEFT JOIN past ON today = locdt AND past.txkey != own.txkey AND known IS NOT NULL
+GROUP BY split, seq, locdt"""

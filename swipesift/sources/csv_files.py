@@ -1,23 +1,28 @@
 """CSV tables with a header: tolerant reading in file order, and writing."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from swipesift.functions.cells import CSV_DIALECT, parse_cell
+from swipesift.functions.cells import CSV_DIALECT, parse_cell, parse_decimal, parse_integer
 from swipesift.functions.numbers import or_zero
 from swipesift.operators.lookup import Lookup, attach
 from swipesift.operators.ordering import rows_before
 from swipesift.schema import require_columns
+from swipesift.sources.files import unique_name
 from swipesift.sources.scratch import materialize
-from swipesift.sources.tables import next_snapshot, read_table
+from swipesift.sources.tables import finish_snapshot, next_snapshot, read_table
 
 # Where in which file a scanned row was found.
 BLOCK = ("_file", "_block")
 BLOCK_SQL = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
 
+# An undeclared column holds numbers if no more than this share of its filled cells are none.
+BAD_CELL_SHARE = 0.1
+
 
 def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz", ".csv.bz2"))
@@ -27,8 +32,18 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def _cells(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Every cell as text, named by the header. An empty cell is null, but ``""`` is empty text."""
+    as_text = csv_reader(spark).csv(path).schema
+    # Spark takes every cell that equals its null marker for null, so the marker must never occur.
+    options = {"enforceSchema": False, "multiLine": multi_line, "nullValue": unique_name()}
+    return csv_reader(spark).csv(path, as_text, **options)
+
+
+def _file_order() -> Column:
+    """The file's path with Spark's part numbers at one width, so that 99999 precedes 100000."""
+    widened = F.regexp_replace("_file", r"/part-(\d+)", "/part-" + "0" * 10 + "$1")
+    return F.regexp_replace(widened, r"/part-0*(\d{10})", "/part-$1")
 
 
 def number_in_file_order(
@@ -43,12 +58,13 @@ def number_in_file_order(
     counted = materialize(scanned.withColumn("_counter", F.monotonically_increasing_id()))
     opens_file = F.row_number().over(Window.partitionBy("_file").orderBy("_block")) == 1
     n_headers = opens_file.cast("long") if drop_headers else F.lit(0)
+    earlier_blocks = rows_before(list(origin), [_file_order(), *BLOCK])
     blocks = (
         counted.groupBy(*BLOCK)
         .agg(F.min("_counter").alias("_first"), F.count("*").alias("_size"))
         .withColumns({"_first": F.col("_first") + n_headers, "_size": F.col("_size") - n_headers})
         .withColumns(dict(origin))
-        .withColumn("_before", or_zero(F.sum("_size").over(rows_before(list(origin), BLOCK))))
+        .withColumn("_before", or_zero(F.sum("_size").over(earlier_blocks)))
     )
     return (
         attach(counted, Lookup.compute(blocks, *BLOCK), spread_by=["_counter"])
@@ -58,28 +74,58 @@ def number_in_file_order(
     )
 
 
+def infer_types(
+    spark: SparkSession,
+    paths: Sequence[str],
+    declared: StructType | None = None,
+    multi_line: bool = False,
+    bad_cell_share: float = BAD_CELL_SHARE,
+) -> StructType:
+    """One type for every column of the CSV tables: the declared one, or else what all rows suggest.
+
+    A column is text if more than ``bad_cell_share`` of its filled cells are no numbers. Otherwise
+    it is long if it has numbers and all are integers, else double. Declared ones are not scanned.
+    """
+    known = {field.name: field for field in declared or ()}
+    n_filled, n_numbers, n_integers = tallies = Counter(), Counter(), Counter()
+    for path in paths:
+        cells = _cells(spark, path, multi_line)
+        if undeclared := [f"`{name}`" for name in cells.columns if name not in known]:
+            cell = F.nullif("cell", F.lit(""))
+            counts = map(F.count, (cell, parse_decimal(cell), parse_integer(cell)))
+            stacked = cells.unpivot([], undeclared, "name", "cell")
+            for name, *found in stacked.groupBy("name").agg(*counts).collect():
+                for tally, count in zip(tallies, found, strict=True):
+                    tally[name] += count
+        n_filled.update({name: 0 for name in cells.columns if name not in known})
+
+    def suggested(name: str) -> DataType:
+        if n_filled[name] - n_numbers[name] > bad_cell_share * n_filled[name]:
+            return StringType()
+        return LongType() if n_integers[name] == n_numbers[name] > 0 else DoubleType()
+
+    return StructType([*known.values(), *(StructField(name, suggested(name)) for name in n_filled)])
+
+
 def read_csv(
     spark: SparkSession, path: str, declared: StructType | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Read a CSV file, or a folder of alike files, with ``seq`` as each row's place in it.
 
     Columns are named by the header, in any order. A ``declared`` column gets its declared type,
-    and a cell that does not fit becomes null while its row stays. Other columns are inferred,
-    which takes a scan of its own. ``multi_line`` allows line breaks in quoted cells, at the price
-    that each file is read by one task.
+    any other that of ``infer_types``, and a cell that does not fit becomes null while its row
+    stays. ``multi_line`` allows line breaks in quoted cells, at the price that each file is read
+    by one task.
     """
-    known = {field.name: field for field in declared or ()}
-    found = csv_reader(spark).csv(path).schema
-    if not known.keys() >= set(found.names):
-        found = csv_reader(spark).csv(path, inferSchema=True, multiLine=multi_line).schema
-    fields = [known.get(field.name, field) for field in found]
-    cells = csv_reader(spark).csv(path, _as_text(found), enforceSchema=False, multiLine=multi_line)
-    typed = cells.select(
-        *(parse_cell(F.col(f"`{field.name}`"), field).alias(field.name) for field in fields),
-        *map(F.expr, BLOCK_SQL),
-    )
+    types, cells = infer_types(spark, [path], declared, multi_line), _cells(spark, path, multi_line)
+
+    def value(name: str) -> Column:
+        text, field = F.col(f"`{name}`"), types[name]
+        return text if field.dataType == StringType() else parse_cell(text, field).alias(name)
+
+    typed = cells.select(*map(value, cells.columns), *map(F.expr, BLOCK_SQL))
     numbered = number_in_file_order(typed, {"_table": F.lit(path)})
-    return numbered.selectExpr("row_no AS seq", *(f"`{name}`" for name in found.names))
+    return numbered.selectExpr("row_no AS seq", *(f"`{name}`" for name in cells.columns))
 
 
 def read_requests(spark: SparkSession, path: str, key: str = "txkey") -> DataFrame:
@@ -101,9 +147,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def write_submission(predictions: DataFrame, folder: str, single_file: bool = False) -> str:
     """Write ``txkey,pred`` with integer predictions, and return where.
 
-    As with tables, each run adds a snapshot to ``submission`` that replaces the earlier ones.
+    As with tables, each run adds a snapshot to ``submission`` that replaces the earlier ones once
+    it is whole. ``current_snapshot`` tells which that is, and ``read_table`` reads it.
     """
     path = next_snapshot(predictions.sparkSession, f"{folder}/submission") + ".csv"
     decided = predictions.select("txkey", F.col("pred").cast("long")).where(F.isnotnull("pred"))
     write_csv(decided, path, single_file)
+    finish_snapshot(decided.sparkSession, path, decided.schema)
     return path

@@ -58,7 +58,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove, when the block ends, the copies that ``materialize`` has made inside it.
+    """Remove, when the block ends, what ``materialize`` and ``checkpoint`` have made inside it.
 
     For work whose results are stored elsewhere by then, such as one batch of an endless stream.
     The block is given a ``materialize`` of its own for results that are to outlive it.
@@ -78,4 +78,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], D
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and go on from a copy with the same partitions and row order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    copy = df.checkpoint()
+    if (copies := _short_lived_copies.get()) is not None:
+        copies.append(copy._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return copy

@@ -20,7 +20,7 @@ from swipesift.schema import (
     split_schema,
 )
 from swipesift.sources import files
-from swipesift.sources.csv_files import csv_reader, is_csv, read_csv
+from swipesift.sources.csv_files import csv_reader, infer_types, is_csv, read_csv
 from swipesift.sources.tables import read_table
 
 _SCAN_BLOCK_BYTES = 128 * 1024 * 1024
@@ -82,9 +82,22 @@ def load_split(
     return head_limit(as_split(rows, split), limit)
 
 
-def load_splits(spark: SparkSession, paths: Mapping[str, str], **options) -> DataFrame:
-    """``load_split`` for each named location, pooled with all repeated rows."""
-    return union_all(load_split(spark, path, split, **options) for split, path in paths.items())
+def load_splits(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    limit: int | None = None,
+    extra_types: StructType | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """``load_split`` for each named location, pooled with all repeated rows.
+
+    Further CSV columns have their ``extra_types``, or else one inferred from all splits together.
+    """
+    declared = StructType([*DELIVERED, *(extra_types or ())])
+    types = infer_types(spark, list(filter(is_csv, paths.values())), declared, multi_line)
+    return union_all(
+        load_split(spark, path, split, limit, types, multi_line) for split, path in paths.items()
+    )
 
 
 def read_splits(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:

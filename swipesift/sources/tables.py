@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from swipesift.functions.cells import CSV_DIALECT
 from swipesift.sources import files
 
 _SNAPSHOT = "snapshot-{:06d}"
@@ -30,6 +31,22 @@ def next_snapshot(spark: SparkSession, path: str) -> str:
     return f"{path}/{_SNAPSHOT.format(max(taken, default=0) + 1)}"
 
 
+def finish_snapshot(spark: SparkSession, snapshot: str, schema: StructType) -> None:
+    """Make a snapshot whose rows are all written the content of its table."""
+    files.write_record(spark, f"{snapshot}/{_SCHEMA_FILE}", schema.jsonValue())
+
+
+def current_snapshot(spark: SparkSession, path: str) -> tuple[str, StructType | None]:
+    """The latest finished snapshot and its schema; for a path without snapshots, just the path."""
+    snapshots = [f"{path}/{name}" for name in _snapshots(spark, path)]
+    if not snapshots:
+        return path, None
+    for snapshot in reversed(snapshots):
+        if files.exists(spark, record := f"{snapshot}/{_SCHEMA_FILE}"):
+            return snapshot, StructType.fromJson(files.read_record(spark, record))
+    raise FileNotFoundError(f"{path} has no finished snapshot")
+
+
 def write_table(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -40,20 +57,18 @@ def write_table(
     spark = df.sparkSession
     snapshot = next_snapshot(spark, f"{folder}/{name}")
     df.write.partitionBy(*partition_by).parquet(snapshot)
-    files.write_record(spark, f"{snapshot}/{_SCHEMA_FILE}", df.schema.jsonValue())
+    finish_snapshot(spark, snapshot, df.schema)
     return read_with_schema(spark, snapshot, df.schema)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The content of a table that ``write_table`` made, or of any plain Parquet table."""
-    snapshots = [f"{path}/{name}" for name in _snapshots(spark, path)]
-    if not snapshots:
+    """The content of a table that a job has stored, the submission too, or of any Parquet table."""
+    snapshot, schema = current_snapshot(spark, path)
+    if schema is None:
         return spark.read.parquet(path)
-    for snapshot in reversed(snapshots):
-        if files.exists(spark, f"{snapshot}/{_SCHEMA_FILE}"):
-            schema = StructType.fromJson(files.read_record(spark, f"{snapshot}/{_SCHEMA_FILE}"))
-            return read_with_schema(spark, snapshot, schema)
-    raise FileNotFoundError(f"{path} has no finished snapshot")
+    if snapshot.endswith(".csv"):
+        return spark.read.csv(snapshot, schema, header=True, multiLine=True, **CSV_DIALECT)
+    return read_with_schema(spark, snapshot, schema)
 
 
 def read_with_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

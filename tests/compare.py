@@ -1,6 +1,7 @@
 """Holding a DataFrame against SQL, or against another DataFrame, whatever the row order."""
 
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from swipesift.queries.splits import SELECT_REQUESTED_TRANSACTIONS_SQL
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views. It must fit in memory; nothing spills."""
@@ -19,6 +22,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def requested_keys(data_dir: str) -> Counter:
+    """How often each key belongs in the folder's submission."""
+    return Counter(run_sql(SELECT_REQUESTED_TRANSACTIONS_SQL, data_dir)["txkey"].to_pylist())
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding noise cannot reorder different rows."""
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]

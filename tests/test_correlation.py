@@ -13,7 +13,7 @@ from swipesift.operators.correlation_matrix import pearson_matrix, spearman_matr
 from swipesift.operators.distribution import QUANTILES
 from swipesift.operators.rank_correlation import correlate_with_label
 from swipesift.operators.sketches import approx_distinct, approx_label_correlation, approx_quantiles
-from swipesift.plans.features import profile_features
+from swipesift.plans.report import publish_report
 from swipesift.queries import screening
 from swipesift.queries.groups import approx_distinct_counts
 from swipesift.queries.profiles import approx_feature_quantiles
@@ -162,18 +162,22 @@ def test_few_distinct_values_are_counted_exactly_even_empty_text(spark, awkward_
 def test_the_full_profile_stores_every_section_for_the_family_members(spark, table, tmp_path):
     members = {"signal": "chid_conam_dev", "gappy": "cano_conam_dev"}
     write_table(table.withColumnsRenamed(members), str(tmp_path), "features")
-    sections = profile_features(spark, f"{tmp_path}/features", str(tmp_path))
+    sections = publish_report(spark, f"{tmp_path}/features", str(tmp_path))
     sizes = {name: read_table(spark, f"{tmp_path}/{name}").count() for name in sections}
     assert sizes == {
         "overview": 1,
-        "moments": 2,
+        "numeric_profile": 2,
         "quantiles": 2,
         "histograms": 100,
+        "frequent_values": 20,
         "missing_by_block": 200,
+        "missing_flag_correlation": 0,
         "label_correlation": 2,
         "pearson": 3,
         "spearman": 3,
     }
+    assert all("family" in section.columns for section in sections.values())
+    assert "n_infinite" in sections["numeric_profile"].columns
 
 
 def test_tiers_go_by_size_and_include_their_upper_bound(spark):

@@ -4,17 +4,20 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from swipesift.plans.features import export_splits
 from swipesift.plans.ingest import audit_lines, ingest_delivery, store_splits
 from swipesift.schema import DELIVERED, SchemaError
 from swipesift.session import session_settings
 from swipesift.sources.csv_files import read_csv, read_requests, write_submission
 from swipesift.sources.deliveries import lay_out
+from swipesift.sources.feature_tables import export_splits, read_features, write_features
 from swipesift.sources.splits import check_inputs, load_split, load_splits
-from swipesift.sources.tables import read_table, small_table
+from swipesift.sources.tables import current_snapshot, read_table, small_table
 from tests.compare import assert_same_rows
 from tests.made_up import transactions
+from tests.support import stopping_at_record
 
 HEADER = ",".join(DELIVERED.names)
 LINES = "line_id long, split string, file_name string, line_text string"
@@ -40,7 +43,45 @@ def test_a_bad_cell_is_null_and_its_row_stays(spark, tmp_path):
         (2, None, " t2", 4),
         (3, None, 't,"3', None),
     ]
-    assert rows.schema.simpleString() == "struct<seq:bigint,conam:double,txkey:string,extra:int>"
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string", "bigint"]
+    assert rows.columns == ["seq", "conam", "txkey", "extra"]
+
+
+def test_a_junk_cell_does_not_turn_an_undeclared_number_into_text(spark, tmp_path):
+    lines = (f"{i},{i}.5,{i if i % 2 else 'x'}," for i in range(500))
+    rows = read_csv(spark, write(tmp_path / "a.csv", "n,conam,code,unused", *lines, "N/A,N/A,N/A,"))
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "bigint", "double", "string", "double"]
+    assert rows.where("seq > 499").orderBy("seq").collect() == [
+        (500, 499, 499.5, "499", None),
+        (501, None, None, "N/A", None),
+    ]
+
+
+def test_further_columns_have_one_type_in_all_splits_unless_it_is_declared(spark, tmp_path):
+    paths = {
+        "train": write(tmp_path / "train.csv", f"shop,zip,{HEADER}", "7,01234"),
+        "valid": write(tmp_path / "valid.csv", f"shop,zip,{HEADER}", "north,55555"),
+    }
+    rows = load_splits(spark, paths, extra_types=StructType.fromDDL("zip string"))
+    assert sorted(rows.select("shop", "zip").collect()) == [("7", "01234"), ("north", "55555")]
+
+
+def test_parts_are_ordered_by_their_number(spark, tmp_path):
+    for number in (100_000, 99_999, 7):
+        write(tmp_path / "a.csv" / f"part-{number:05d}-x-c000.csv", "n", str(number))
+    rows = read_csv(spark, f"{tmp_path}/a.csv").collect()
+    assert sorted(rows) == [(1, 7), (2, 99_999), (3, 100_000)]
+
+
+def test_a_feature_table_comes_back_from_csv_exactly(spark, tmp_path):
+    cells = [{"chid": "", "conam": 0.1 + 0.2, "label": 1}, {"stscd": "1.0", "mchno": ' a\n"b"'}]
+    numbered = [{**row, "seq": seq} for seq, row in enumerate(cells, start=1)]
+    table = transactions(spark, numbered).union(transactions(spark, numbered, "test"))
+    table = table.withColumn("mcc", F.lit(2**60 + 1))
+    write_features(table, str(tmp_path), "features", as_csv=True)
+    assert_same_rows(read_features(spark, f"{tmp_path}/features"), table, tolerance=0)
+    one_split = read_features(spark, f"{tmp_path}/features/snapshot-000001/test.csv")
+    assert_same_rows(one_split.drop("mcc"), table.where("split = 'test'").drop("mcc"), tolerance=0)
 
 
 def test_file_order_holds_across_blocks(spark, small_blocks, tmp_path):
@@ -109,6 +150,17 @@ def test_submission_has_a_header_and_integers_and_is_replaced(spark, tmp_path):
     assert sorted(read_requests(spark, path).collect()) == [("a ",), ("b",)]
 
 
+def test_a_stopped_submission_leaves_the_earlier_one_current(spark, tmp_path):
+    old, new = (small_table(spark, [(key, 1)], "txkey string, pred long") for key in ("old", "new"))
+    finished = write_submission(old, str(tmp_path))
+    with stopping_at_record("_schema.json"):
+        write_submission(new, str(tmp_path))
+    assert current_snapshot(spark, f"{tmp_path}/submission")[0] == finished
+    assert read_table(spark, f"{tmp_path}/submission").collect() == [("old", 1)]
+    write_submission(new, str(tmp_path))
+    assert read_table(spark, f"{tmp_path}/submission").collect() == [("new", 1)]
+
+
 def test_an_export_keeps_line_breaks_and_never_overwrites_a_file(spark, tmp_path):
     rows = transactions(spark, [{"mchno": 'two\nlines, "quoted"'}, {"mchno": "plain"}])
     paths = export_splits(rows, str(tmp_path), ["train"])

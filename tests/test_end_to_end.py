@@ -9,24 +9,18 @@ import pytest
 
 from swipesift.cli import main
 from swipesift.model.boosting import Boosting
+from swipesift.model.ensemble import load_ensemble
 from swipesift.plans.end_to_end import Outcome, Run
-from swipesift.plans.features import export_splits
-from swipesift.plans.training import train_model
-from swipesift.queries import models, workspace
-from swipesift.queries.splits import SELECT_REQUESTED_TRANSACTIONS_SQL
 from swipesift.schema import SchemaError
+from swipesift.sources.feature_tables import export_splits
 from swipesift.sources.splits import read_splits, split_paths
 from swipesift.sources.tables import read_table
-from tests.compare import run_sql
+from tests.compare import requested_keys
 from tests.support import stopping_at_record
 
 QUICK = Boosting(n_rounds=5, max_depth=4, min_leaf_rows=5, input_share=1.0)
 
 
-def requested_keys(data_dir: str) -> Counter:
-    return Counter(run_sql(SELECT_REQUESTED_TRANSACTIONS_SQL, data_dir)["txkey"].to_pylist())
-
-
 def submitted(folder: Path) -> list[tuple[str, str]]:
     paths = max(folder.glob("submission/*.csv")).glob("part-*")
     parts = (csv.DictReader(path.read_text().splitlines()) for path in paths)
@@ -64,52 +58,20 @@ def test_inputs_are_checked_before_any_stage_runs(spark, tiny_dir, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_the_command_line_leads_from_csv_splits_to_a_submission(spark, tiny_dir, tmp_path):
+def test_the_command_line_leads_over_csv_tables_to_a_submission(spark, tiny_dir, tmp_path):
     splits = export_splits(read_splits(spark, tiny_dir), str(tmp_path), ["train", "valid", "test"])
     out, pruned, saved = f"--out={tmp_path}", f"--table={tmp_path}/pruned", f"--models={tmp_path}/m"
     main(["features", *(f"--{split}={path}" for split, path in splits.items()), out])
-    main(["report", f"--table={tmp_path}/features", out])
-    main(["prune", f"--table={tmp_path}/features", out])
-    main(["train", pruned, saved, "--n-rounds=2", "--max-depth=2", "--n-members=2"])
+    main(["export", f"--table={tmp_path}/features", f"--out={tmp_path}/exported"])
+    main(["report", f"--table={tmp_path}/exported/train.csv", out])
+    main(["prune", f"--table={tmp_path}/exported", "--csv", out])
+    trees = "--n-rounds=2", "--max-depth=2", "--n-members=2", "--up-to-best-round"
+    main(["train", pruned, saved, *trees])
     main(["score", pruned, saved, f"--requests={tiny_dir}/requested_keys.parquet", out])
     assert len(list(tmp_path.glob("family_reports/snapshot-000001/family=*"))) == 18
+    assert len(list(tmp_path.glob("pruned/snapshot-000001/*.csv"))) == 4
+    for member in load_ensemble(spark, f"{tmp_path}/m"):
+        assert (len(member.layout.names), list(member.layout.n_entries)) == (144, ["stscd"])
+        assert member.holdout_loss[member.rounds_used - 1] == min(member.holdout_loss)
     assert Counter(key for key, _ in submitted(tmp_path)) == requested_keys(tiny_dir)
     assert {pred for _, pred in submitted(tmp_path)} <= {"0", "1"}
-
-
-@pytest.fixture(scope="module")
-def holdout(spark, small_dir) -> list:
-    """Publish a quick model where the queries look for the standard one."""
-    table = workspace.pruned_path(spark, small_dir)
-    return train_model(spark, table, workspace.standard_model_dir(table), QUICK).collect()
-
-
-def test_holdout_f1_is_that_of_the_returned_rows(holdout):
-    hits = sum(row.pred * row.label for row in holdout)
-    assert holdout[0].holdout_f1 == 2 * hits / sum(row.pred + row.label for row in holdout) > 0.4
-    assert len(holdout) == (len(holdout) + holdout[0].n_train) // 5
-    assert all(row.pred == (row.probability > 0.5) for row in holdout)
-
-
-def test_every_flagged_request_is_explained(spark, small_dir, holdout):
-    predictions = models.score_requested_keys(spark, small_dir).collect()
-    assert Counter(row.txkey for row in predictions) == requested_keys(small_dir)
-    reasons = models.explain_flagged_transactions(spark, small_dir).where("reason_no = 1")
-    flagged = Counter(row.txkey for row in predictions if row.pred)
-    assert flagged and flagged == Counter(row.txkey for row in reasons.collect())
-
-
-def test_a_later_split_is_judged_day_by_day(spark, small_dir, holdout):
-    days = models.evaluate_saved_model_by_day(spark, small_dir).toPandas()
-    labelled = read_splits(spark, small_dir, ["valid2"]).where("label IN (0, 1)")
-    total = days.sum()
-    assert total.n_rows == total.tp + total.fp + total.fn + total.tn == labelled.count()
-    assert 2 * total.tp / (2 * total.tp + total.fp + total.fn) > 0.4
-
-
-def test_curve_and_importances_cover_all_trees_and_inputs(spark, small_dir, holdout):
-    curve = models.holdout_loss_curve(spark, small_dir).collect()
-    assert [row.round_no for row in curve] == [1, 2, 3, 4, 5]
-    assert curve[-1].log_loss < curve[0].log_loss
-    ranks = [row.rank_no for row in models.feature_importance(spark, small_dir).collect()]
-    assert ranks == list(range(1, 145))

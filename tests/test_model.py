@@ -3,11 +3,13 @@
 import math
 import random
 from dataclasses import replace
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from swipesift.model.boosting import Boosting, Member
+from swipesift.model.boosting import Boosting, Member, TrainingMatrix
 from swipesift.model.ensemble import load_ensemble, versions
 from swipesift.model.evaluation import judge
 from swipesift.model.explain import explain_flags, input_pushes
@@ -17,6 +19,7 @@ from swipesift.plans.experiments import compare_inputs, eliminate_inputs, fold_e
 from swipesift.plans.scoring import retrain_and_score
 from swipesift.plans.training import Recipe, Trainer
 from swipesift.schema import SchemaError
+from swipesift.sources import files
 from swipesift.sources.tables import small_table, write_table
 from tests.support import stopping_at_record
 
@@ -122,11 +125,56 @@ def test_odd_rows_are_scored_but_a_missing_input_is_an_error(spark, member):
         member.score(rows.drop("noise"))
 
 
-def test_a_dictionary_longer_than_the_bins_still_fits(spark, tmp_path):
-    rows = spark.range(200).selectExpr("'train' AS split", "id AS seq", "string(id) AS stscd")
-    vectors = InputLayout.fit(rows, str(tmp_path), max_categories=8).with_vector(rows).collect()
-    assert {row.features[0] for row in vectors} == set(range(1, 8))
-    assert {row.inputs[0] for row in vectors} == set(range(200))
+def made_up_rows(spark, n_rows: int, value: str, fraud: str):
+    cells = "'train' AS split", "id AS seq", value, f"CAST({fraud} AS BIGINT) AS label"
+    return spark.range(n_rows).selectExpr(*cells)
+
+
+def wrongly_scored(member: Member, rows) -> int:
+    return member.score(rows).where("(probability > 0.5) != (label = 1)").count()
+
+
+def test_the_entries_of_a_dictionary_longer_than_the_bins_stay_apart(spark):
+    rows = made_up_rows(spark, 201, "string(nullif(id, 200)) AS stscd", "false")
+    vectors = InputLayout.fit(rows, max_categories=8).with_vector(rows).collect()
+    assert len({tuple(row.features) for row in vectors}) == 201
+    assert {digit for row in vectors for digit in row.features} == set(range(8))
+    assert {row.inputs[0] for row in vectors} == {None, *range(200)}
+
+
+def test_each_of_126_statuses_is_learned(spark, tmp_path):
+    rows = made_up_rows(spark, 2520, "format_string('s%03d', id % 126) AS stscd", "id % 126 = 5")
+    assert wrongly_scored(Member.fit(rows, str(tmp_path), replace(QUICK, n_rounds=1)), rows) == 0
+
+
+def test_a_rare_null_is_learned_and_credited_to_its_input(spark, tmp_path):
+    rows = made_up_rows(spark, 20_000, "IF(id % 500 > 0, id, NULL) AS amount", "id % 500 = 0")
+    fitted = Member.fit(rows, str(tmp_path), Boosting(n_rounds=1, max_depth=1))
+    assert wrongly_scored(fitted, rows) == 0
+    assert fitted.importances() == [("amount", 1.0)]
+
+
+def test_huge_inputs_are_told_apart(spark, tmp_path):
+    rows = made_up_rows(spark, 100, "pow(10, 3 * id) AS amount", "id > 70")
+    assert wrongly_scored(Member.fit(rows, str(tmp_path), replace(QUICK, n_rounds=1)), rows) == 0
+
+
+def test_the_rows_are_arranged_alike_on_any_number_of_cores(spark, monkeypatch):
+    def arrangement(cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = made_up_rows(spark, 20_000, "id AS amount", "id % 9 = 0").repartition(cores)
+        vectors = TrainingMatrix.prepare(rows, QUICK).vectors
+        return vectors.select(F.spark_partition_id(), F.hash("features")).collect()
+
+    assert arrangement(2) == arrangement(4)
+
+
+def test_a_sure_but_wrong_prediction_costs_no_more_than_the_floor(spark, tmp_path, monkeypatch):
+    rows = made_up_rows(spark, 100, "id AS amount", "id >= 50")
+    fitted = Member.fit(rows, str(tmp_path), replace(QUICK, n_rounds=1))
+    monkeypatch.setattr(Member, "_leaf_log_odds", lambda self: [np.array([-900.0, 900.0])])
+    measured = fitted.measured_on(rows.withColumn("label", F.lit(0)), 100)
+    assert measured.holdout_loss == pytest.approx([-math.log(1e-15) / 2])
 
 
 def test_a_single_row_is_enough_to_fit(spark, tmp_path):
@@ -169,11 +217,15 @@ def test_a_restarted_ensemble_fits_only_its_missing_members(spark, trainer, tmp_
     assert votes[0].holdout_f1 > 0.9
 
 
-def test_tuning_publishes_the_best_settings(spark, trainer):
+def test_tuning_publishes_the_best_of_trials_that_share_one_matrix(spark, trainer, monkeypatch):
+    monkeypatch.setattr(TrainingMatrix, "prepare", Mock(wraps=TrainingMatrix.prepare))
+    checkpoints = files.list_names(spark, spark.sparkContext.getCheckpointDir(), "rdd-*")
     trials = tune(trainer, [3, 1], [0.3, 0.1], replace(QUICK, n_rounds=1)).collect()
     assert [(row.max_depth, row.learning_rate) for row in trials if row.best] == [(3, 0.1)]
     (published,) = load_ensemble(spark, trainer.model_dir)
     assert (published.settings.max_depth, published.settings.learning_rate) == (3, 0.1)
+    assert TrainingMatrix.prepare.call_count == 1
+    assert files.list_names(spark, spark.sparkContext.getCheckpointDir(), "rdd-*") == checkpoints
 
 
 def test_useful_inputs_beat_noise(trainer):

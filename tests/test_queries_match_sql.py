@@ -47,6 +47,7 @@ def test_on_awkward_rows(spark, many_ranges, awkward_dir, query):
     features.prune_feature_tables,
     profiles.feature_family_report,
     screening.screen_features_by_correlation,
+    timelines.known_fraud_features,
 )
 def test_on_the_sample_tables(spark, tiny_dir, query):
     assert_same_rows(query(spark, tiny_dir), run_sql(SQL[query], tiny_dir))
