@@ -16,12 +16,12 @@ import pyarrow as pa
 from swipesift.llm.batches import offsets_of
 
 # Blocks are ranges of documents, the same for all lists.
-BLOCK_DOCS = 16
+BLOCK_DOCS = 8
 # A list is long if it holds one document in so many, which bounds the lists' unpacked size.
-_LONG_LIST_RARITY = 12
+_LONG_LIST_RARITY = 7
 # Term scores are rounded up to whole units. Their sums are then exact in any order, so equal
 # documents tie in whichever shards they lie.
-_UNITS = 2.0**32
+_UNITS = 2.0**36
 
 
 class PostingLists:
@@ -61,8 +61,9 @@ class PostingLists:
         sizes = self.sizes[lists]
         gathered = offsets_of(sizes)
         postings = np.repeat(self.starts[lists] - gathered[:-1], sizes) + np.arange(gathered[-1])
-        scores = np.ceil(self.impacts[postings] * np.repeat(weights, sizes))
-        return np.bincount(self.docs[postings], scores, len(self.doc_ids))
+        scores = self.impacts.take(postings)
+        scores *= np.repeat(weights, sizes)
+        return np.bincount(self.docs.take(postings), np.ceil(scores, out=scores), len(self.doc_ids))
 
     def top_k(
         self, terms: np.ndarray, weights: np.ndarray, floor: float
@@ -86,7 +87,7 @@ class PostingLists:
             pivots, bounds = pivots[hopeful], bounds[hopeful]
             chosen = np.argpartition(-bounds, min(step, len(bounds)) - 1)[:step]
             docs = pivots[chosen]
-            long_scores = np.ceil(self.unpacked[docs[:, None], rows] * long_weights).sum(axis=1)
+            long_scores = np.ceil(self.unpacked[docs].take(rows, 1) * long_weights).sum(axis=1)
             ids = np.concatenate([ids, self.doc_ids[docs]])
             scores = np.concatenate([scores, short_scores[docs] + long_scores])
             reaching = np.flatnonzero(scores >= threshold)

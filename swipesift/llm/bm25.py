@@ -114,7 +114,7 @@ class Bm25Index:
 
         Queries are rows of ``(doc_id, text)``. Each distinct term of a query that a document holds
         ``f`` times adds ``idf * f * (k1 + 1) / (f + k1 * (1 - b + b * length / mean length))``,
-        to within 2**-32, where ``idf = ln(1 + (N - n + 0.5) / (n + 0.5))`` for a term in ``n`` of
+        to within 2**-36, where ``idf = ln(1 + (N - n + 0.5) / (n + 0.5))`` for a term in ``n`` of
         ``N`` documents. Ties go to the smaller id. Documents that share no term with a query are
         not returned, so an empty query has no rows.
         """

@@ -93,7 +93,7 @@ postings AS (
         * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * length / mean_length)) AS impact
     FROM postings, corpus
 ), scores AS (
-    SELECT q.doc_id AS query_id, d.doc_id, sum(ceil(d.impact * 2 ** 32)) / 2 ** 32 AS score
+    SELECT q.doc_id AS query_id, d.doc_id, sum(ceil(d.impact * 2 ** 36)) / 2 ** 36 AS score
     FROM impacts q JOIN impacts d USING (term) WHERE q.doc_id % 50 = 0 GROUP BY ALL
 )
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INT AS rank,
