@@ -90,7 +90,7 @@ class _BlockCutter(HTMLParser):
         if element.tag in _BLOCK:
             self._end_block()
             self._open_blocks.pop()
-            if (outer.zone, element.zone) == (PAGE, CONTENT):
+            if element.zone == CONTENT != outer.heading_zone:
                 self._mark(EDGE, FURNITURE)
         self._depths[self._open.pop().tag] -= 1
         return element.tag
@@ -110,8 +110,10 @@ class _BlockCutter(HTMLParser):
         self._depths[tag] += 1
         if tag in _BLOCK:
             self._open_blocks.append(element)
-            if outer.zone == PAGE and element.zone != PAGE:
-                self._mark(FURNITURE, *([EDGE] if element.zone == CONTENT else []))
+            if element.zone == CONTENT != outer.heading_zone:
+                self._mark(FURNITURE, EDGE)
+            elif (outer.zone, element.zone) == (PAGE, FURNITURE):
+                self._mark(FURNITURE)
 
     def handle_endtag(self, tag: str) -> None:
         if self._depths[tag]:
