@@ -77,7 +77,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     """An equi-join in which null matches null and the left side's key columns are kept."""
     for key in on:
         right = right.withColumnRenamed(key, f"_right_{key}")
-    matches = " AND ".join(f"`{key}` <=> `_right_{key}`" for key in on)
+    # A plain comparison makes a narrower hash key, and is the same where the left has no nulls.
+    equals = {key: "<=>" if left.schema[key].nullable else "=" for key in on}
+    matches = " AND ".join(f"`{key}` {equals[key]} `_right_{key}`" for key in on)
     return left.join(right, F.expr(matches), how).drop(*(f"_right_{key}" for key in on))
 
 
