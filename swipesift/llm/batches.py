@@ -36,6 +36,12 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def pack(lists: pa.ListArray) -> pa.Array:
+    """Each list of integers as their little-endian bytes."""
+    items = lists.values.view(pa.binary(lists.values.type.byte_width)).cast(pa.binary())
+    return pc.binary_join(as_lists(lists.offsets, items), b"")
+
+
 def unexploded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Undo a ``posexplode_outer`` that no shuffle has followed, which spares grouping by shuffle.
 

@@ -6,13 +6,9 @@ SQL can say what a query returns, a ``*_SQL`` constant beside it does so in Duck
 """
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from swipesift.llm.bm25 import Bm25Index
 from swipesift.llm.disclosure import KINDS, sanitise
@@ -151,18 +147,13 @@ FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY
 """
 
 
-@F.arrow_udf(LongType())
-def _crc32(ids: pa.Array) -> pa.Array:
-    flat = ids.values.to_numpy().astype("<u4")
-    return pa.array([zlib.crc32(flat[a:b]) for a, b in pairwise(ids.offsets.to_numpy())], pa.int64())
-
-
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents written as token files and read back: where each starts, and its checksum."""
     docs, folder = read(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     store = TokenStore.write(docs, folder, standard_tokenizer(), Packing(end_id=1))
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return store.documents(spark).select("doc_id", "start", n_tokens, _crc32("ids").alias("ids_crc32"))
+    return store.documents(spark, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

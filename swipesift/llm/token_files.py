@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipesift.llm.batches import as_lists, offsets_of, text_slices
+from swipesift.llm.batches import as_lists, offsets_of, pack, text_slices
 from swipesift.llm.documents import keyed_texts
 from swipesift.llm.shared_files import create_file, open_file
 from swipesift.llm.tokenizer import TextEncoder, WordTokenizer
@@ -156,28 +156,32 @@ class TokenStore:
         batch = self._reader(shard, "tokens").get_batch(batch_no)
         return batch["input_ids"][row].values, batch["attention_mask"][row].values
 
-    def _shard_documents(self, shard: Shard) -> Iterator[pa.RecordBatch]:
+    def _shard_documents(self, shard: Shard, as_bytes: bool) -> Iterator[pa.RecordBatch]:
         tokens, documents = self._reader(shard, "tokens"), self._reader(shard, "documents")
         step = self.packing.batch_tokens
         for listed in map(documents.get_batch, range(documents.num_record_batches)):
             starts, bounds = listed["offset"].to_numpy(), offsets_of(listed["n_tokens"].to_numpy())
             batch_nos = range(starts[0] // step, (starts[0] + bounds[-1] - 1) // step + 1)
             flat = pa.concat_arrays([tokens.get_batch(n)["input_ids"].values for n in batch_nos])
-            ids = flat.slice(starts[0] % step, bounds[-1]).cast(pa.int32())
+            ids = as_lists(bounds, flat.slice(starts[0] % step, bounds[-1]).cast(pa.int32()))
             yield pa.record_batch(
                 {
                     "doc_id": listed["doc_id"],
                     "start": shard.first_token + starts,
-                    "ids": as_lists(bounds, ids),
+                    "ids": pack(ids) if as_bytes else ids,
                 }
             )
 
-    def documents(self, spark: SparkSession) -> DataFrame:
-        """Each document read back: ``doc_id``, ``start`` (the tokens before it) and ``ids``."""
+    def documents(self, spark: SparkSession, as_bytes: bool = False) -> DataFrame:
+        """Each document read back: ``doc_id``, ``start`` (the tokens before it) and ``ids``.
+
+        ``as_bytes`` gives the ids as little-endian 32-bit integers in one binary, not as an array.
+        """
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-                yield from self._shard_documents(self.shards[number])
+                yield from self._shard_documents(self.shards[number], as_bytes)
 
         numbers = spark.range(len(self.shards), numPartitions=max(1, len(self.shards)))
-        return numbers.mapInArrow(read, "doc_id long, start long, ids array<int>")
+        kind = "binary" if as_bytes else "array<int>"
+        return numbers.mapInArrow(read, f"doc_id long, start long, ids {kind}")
