@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,10 @@ from swipesift.session import session_settings
 from swipesift.sources.files import resolve, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Once rows are stored, the shuffle files that led to them only take up the executors' disks.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _short_lived_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+_changing_settings = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,10 +42,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{unique_name()}"
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Once rows are stored, the shuffle files that led to them only take up the executors' disks.
+
+    Threads share the session, so only one at a time changes the setting and puts it back.
+    """
+    if not _changing_settings.acquire(blocking=False):
+        yield
+        return
+    try:
+        with session_settings(spark, _RELEASE_SHUFFLES):
+            yield
+    finally:
+        _changing_settings.release()
+
+
 def _store(df: DataFrame, copies: list[str] | None) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "rows")
-    with session_settings(spark, _RELEASE_SHUFFLES):
+    with _releasing_shuffles(spark):
         df.write.parquet(path, compression="zstd")
     if copies is not None:
         copies.append(path)
