@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipesift.llm.stars import star_components
-from swipesift.operators.lookup import Lookup, attach
+from swipesift.operators.lookup import Lookup, attach, attach_unsalted
+from swipesift.session import shuffle_partitions
 from swipesift.sources.scratch import materialize
 
 # One side of a tile holds about this many bytes or this many members, whichever is less.
@@ -24,11 +25,22 @@ TILE_MEMBERS = 256
 LinkFinder = Callable[[DataFrame], DataFrame]
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """A stored copy of the rows whose ``bucket`` holds more than one ``node``."""
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    lookup = Lookup.compute(shared, "bucket")
-    return materialize(attach(members, lookup, how="left_semi", spread_by=["node"]))
+def shared_buckets(nodes: DataFrame, buckets: Column, *carried: Column | str) -> DataFrame:
+    """A stored row per ``node`` and ``bucket``, for those of its buckets that hold other nodes too."""
+    bucket = F.explode(buckets).alias("bucket")
+    # The rows are about to multiply, so each task is given fewer than a scan would.
+    dealt = nodes.repartition(shuffle_partitions(nodes.sparkSession))
+    sizes = dealt.select(bucket).groupBy("bucket").count()
+    shared = Lookup.compute(sizes.where("count > 1").select("bucket"), "bucket")
+    members = nodes.select("node", *carried, bucket)
+    return materialize(attach(members, shared, how="left_semi", spread_by=["node"]))
+
+
+def _with_own_detail(rows: DataFrame, details: Lookup) -> DataFrame:
+    """Add each node's ``detail``. The rows, a few per node, go to the much larger details."""
+    listed = F.collect_set(F.struct(*rows.drop("node").columns)).alias("listed")
+    per_node = Lookup.compute(rows.groupBy("node").agg(listed), "node")
+    return attach_unsalted(details.table, per_node, "inner").select("node", "detail", F.inline("listed"))
 
 
 def _member(group: str, detail: str) -> Column:
@@ -36,24 +48,33 @@ def _member(group: str, detail: str) -> Column:
 
 
 def _hub_tiles(spokes: DataFrame, details: Lookup) -> DataFrame:
-    pairs = materialize(spokes.select("node", "hub").distinct())
-    of_hub = details.renamed(node="hub", detail="hub_detail")
-    return attach(pairs, of_hub, details, spread_by=["node", "hub"]).select(
+    pairs = _with_own_detail(spokes.select("node", "hub").distinct(), details)
+    hubs = Lookup.compute(spokes.select("hub").distinct(), "hub")
+    described = details.table.toDF("hub", "hub_detail")
+    of_hub = Lookup.measure(attach_unsalted(described, hubs, "left_semi"), "hub")
+    return attach(pairs, of_hub, spread_by=["node"]).select(
         F.array(_member("node", "detail")).alias("left"),
         F.array(_member("hub", "hub_detail")).alias("right"),
     )
 
 
 def _open_buckets(grouped: DataFrame) -> Lookup:
-    """The buckets that hold several groups, with the largest one and their grid of tiles."""
+    """The buckets that hold several groups, with the largest one and their grid of tiles.
+
+    Near copies meet in many buckets. Of those with the very same members, one is enough.
+    """
     load = F.greatest(F.col("n_bytes") / TILE_BYTES, F.lit(1 / TILE_MEMBERS))
-    groups = grouped.groupBy("bucket", "group").agg(F.sum(load).alias("load"))
+    groups = grouped.groupBy("bucket", "group").agg(
+        F.sum(load).alias("load"), F.bit_xor(F.xxhash64("node")).alias("members")
+    )
     grids = groups.groupBy("bucket").agg(
+        F.bit_xor("members").alias("members"),
         F.max(F.struct("load", "group"))["group"].alias("main_group"),
         F.ceil(F.sum("load") - F.max("load")).alias("n_rows"),
         F.ceil(F.sum("load")).alias("n_columns"),
     )
-    return Lookup.compute(grids.where("n_rows > 0"), "bucket")
+    alike = grids.where("n_rows > 0").groupBy("members", "main_group", "n_rows", "n_columns")
+    return Lookup.compute(alike.agg(F.min("bucket").alias("bucket")).drop("members"), "bucket")
 
 
 def _remaining_tiles(grouped: DataFrame, grids: Lookup, details: Lookup) -> DataFrame:
@@ -69,7 +90,7 @@ def _remaining_tiles(grouped: DataFrame, grids: Lookup, details: Lookup) -> Data
         transform(sequence(0, n_rows - 1), i -> struct(i AS row_no, own_column AS column_no)),
         transform(IF(own_row IS NULL, array(), sequence(0, n_columns - 1)),
                   j -> struct(own_row AS row_no, j AS column_no)))""")
-    copies = attach(materialize(placed), details, spread_by=["bucket"]).select(
+    copies = _with_own_detail(placed.drop("n_bytes", "main_group"), details).select(
         "bucket", "own_row", "own_column", _member("group", "detail").alias("it"), F.inline(tiles)
     )
     tile = ["bucket", "row_no", "column_no"]

@@ -173,9 +173,7 @@ def _first_occurrences(docs: DataFrame, matching: LineMatching) -> DataFrame:
         .agg(F.min(corpus_position("line_no")).alias("node"), F.min("n_bytes").alias("n_bytes"))
     )
     buckets = (F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in matching.masks())
-    members = shared_buckets(
-        distinct.select("node", "simhash", "n_bytes", F.explode(F.array(*buckets)).alias("bucket"))
-    )
+    members = shared_buckets(distinct, F.array(*buckets), "simhash", "n_bytes")
     followers = connect_buckets(
         members, _details(docs, members), partial(_verified_links, matching=matching)
     )

@@ -198,7 +198,7 @@ def _rows_with_roots(docs: DataFrame, settings: MinHash) -> DataFrame:
         .agg(F.min(corpus_position()).alias("node"), F.count("*").alias("n_rows"))
     )
     n_bytes = (F.col("n_shingles") * 8).alias("n_bytes")
-    members = shared_buckets(firsts.select("node", n_bytes, F.explode("buckets").alias("bucket")))
+    members = shared_buckets(firsts, F.col("buckets"), n_bytes)
     roots = connect_buckets(
         members, _details(keyed, members, settings), partial(_confirmed_links, settings=settings)
     )
