@@ -13,6 +13,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def chunks(values: Column, size: int, filler: int = 0) -> Column:
+    """The numbers in one or more arrays of the same size, the last padded with ``filler``.
+
+    ``slice`` would copy the whole array for each chunk.
+    """
+
+    def cut(whole: Column) -> Column:
+        def chunk(first: Column) -> Column:
+            return F.transform(F.lit([filler] * size), lambda pad, i: F.coalesce(F.get(whole, first + i), pad))
+
+        last = F.greatest(F.size(whole) - 1, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(size)), chunk)
+
+    return let(values, cut)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each of the non-negative integers combined with all before it, as in a running sum.
 
@@ -25,13 +41,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
         return F.aggregate(part, F.array(start), extend)
 
-    def cut(whole: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(whole) + 1, F.lit(_CHUNK))
-        return F.transform(firsts, lambda first: F.slice(whole, first, _CHUNK))
+    def scan_chunks(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), combine))
+        starts = F.slice(scan(totals, F.lit(0)), 1, F.size(parts))
+        return F.zip_with(parts, starts, lambda part, start: F.slice(scan(part, start), 2, _CHUNK))
 
-    def scan_chunks(chunks: Column) -> Column:
-        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), combine))
-        starts = F.slice(scan(totals, F.lit(0)), 1, F.size(chunks))
-        return F.zip_with(chunks, starts, lambda part, start: F.slice(scan(part, start), 2, _CHUNK))
+    def scan_all(whole: Column) -> Column:
+        return F.slice(F.flatten(let(chunks(whole, _CHUNK), scan_chunks)), 1, F.size(whole))
 
-    return F.flatten(let(let(values, cut), scan_chunks))
+    return let(values, scan_all)

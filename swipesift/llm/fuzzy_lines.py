@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm.arrays import let
+from swipesift.llm.arrays import chunks, let
 from swipesift.llm.buckets import connect_buckets, shared_buckets
 from swipesift.llm.documents import (
     DOCUMENT_KEY,
@@ -27,12 +27,14 @@ from swipesift.operators.lookup import Lookup, attach_unsalted
 from swipesift.sources.scratch import materialize, short_lived_scratch
 
 _BITS = 64
-# One sum counts two bits of the terms' hashes, one in each half of a long.
-_N_SUMS = _BITS // 2
-_BOTH_HALVES = 1 | 1 << _N_SUMS
+# Ones are counted side by side in the parts of a long: those of seven terms in its nibbles, which
+# leaves the sign bit alone, then those of the whole line in its two halves.
+_NIBBLE_BITS, _NIBBLE_TERMS, _EACH_NIBBLE = 4, 7, 0x1111111111111111
+_HALF_BITS, _EACH_HALF = 32, 0x0000000100000001
 # No text that Spark can hold has 2**30 terms.
 _CARRY_BIT = 30
-_LOOK_AHEAD_TERMS = 6
+# How far a term is looked for by itself, and how far together with the term after it.
+_NEAR_TERMS, _FAR_TERMS = 3, 24
 
 
 @dataclass(frozen=True)
@@ -84,43 +86,52 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
         F.octet_length("line").alias("n_bytes"),
         F.array_distinct(F.transform("terms", lambda term: F.xxhash64(term))).alias("hashes"),
     )
-    counts = (
-        F.sum(F.shiftright("hash", bit).bitwiseAND(_BOTH_HALVES)).alias(f"ones_{bit}")
-        for bit in range(_N_SUMS)
-    )
-    # Added to a count of ones, this carries into the carry bit exactly when they are the majority.
-    headroom = ((1 << _CARRY_BIT) - 1 - F.shiftright(F.count("*"), 1)) * _BOTH_HALVES
-    counted = (
-        terms.withColumn("hash", F.explode_outer("hashes"))
-        .where(F.isnotnull("hash"))
-        .groupBy(*place, "line_hash", "n_bytes")
-        .agg(headroom.alias("headroom"), *counts)
+    by_line = [*place, "line_hash", "n_bytes", "n_terms"]
+    exploded = terms.withColumn("n_terms", F.size("hashes")).select(
+        *by_line, F.explode(F.when(F.col("n_terms") > 0, chunks(F.col("hashes"), _NIBBLE_TERMS)))
     )
 
+    def nibbles(bit: int) -> str:
+        ones = (f"(shiftright(col[{i}], {bit}) & {_EACH_NIBBLE})" for i in range(_NIBBLE_TERMS))
+        return f"{' + '.join(ones)} AS nibbles_{bit}"
+
+    def halves(bit: int) -> Column:
+        counts = F.shiftright(f"nibbles_{bit % _NIBBLE_BITS}", bit - bit % _NIBBLE_BITS)
+        return F.sum(counts.bitwiseAND(0xF * _EACH_HALF)).alias(f"halves_{bit}")
+
     def majorities(bit: int) -> Column:
-        carries = F.shiftright(F.col(f"ones_{bit}") + F.col("headroom"), _CARRY_BIT)
-        return F.shiftleft(carries.bitwiseAND(_BOTH_HALVES), bit)
+        carries = F.shiftright(F.col(f"halves_{bit}") + F.col("headroom"), _CARRY_BIT)
+        return F.shiftleft(carries.bitwiseAND(_EACH_HALF), bit)
 
-    simhash = reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(_N_SUMS)))
-    return counted.select(*place, "line_hash", "n_bytes", simhash.alias("simhash"))
+    # Added to a count of ones, this carries into the carry bit exactly when they are the majority.
+    headroom = ((1 << _CARRY_BIT) - 1 - F.shiftright("n_terms", 1)) * _EACH_HALF
+    simhash = reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(_HALF_BITS)))
+    return (
+        exploded.selectExpr(*by_line, *map(nibbles, range(_NIBBLE_BITS)))
+        .groupBy(*by_line)
+        .agg(*map(halves, range(_HALF_BITS)))
+        .withColumn("headroom", headroom)
+        .select(*place, "line_hash", "n_bytes", simhash.alias("simhash"))
+    )
 
 
 def _characters_in_common(one: Column, other: Column) -> Column:
     """The length of some common subsequence, found by matching terms greedily from the left."""
 
-    def align(others: Column) -> Column:
-        def step(state: Column, term: Column) -> Column:
-            def advanced(by: Column) -> Column:
-                matched = state["matched"] + F.when(by > 0, F.length(term) + 1).otherwise(0)
-                return F.struct((state["next"] + by).alias("next"), matched.alias("matched"))
-
-            ahead = F.slice(others, state["next"], _LOOK_AHEAD_TERMS)
-            return let(F.array_position(ahead, term).cast("int"), advanced)
+    def align(own: Column, others: Column) -> Column:
+        def step(state: Column, place: Column) -> Column:
+            ahead, matched, term = state[0], state[1], own[place]
+            outcomes = []
+            for skip in range(_FAR_TERMS):
+                found = F.get(others, ahead + skip) == term
+                if skip >= _NEAR_TERMS:
+                    found &= F.get(others, ahead + (skip + 1)) == F.get(own, place + 1)
+                outcomes.append(F.when(found, F.array(ahead + (skip + 1), matched + F.length(term) + 1)))
+            return F.coalesce(*outcomes, state)
 
-        start = F.struct(F.lit(1).alias("next"), F.lit(-1).alias("matched"))
-        return F.aggregate(F.split(one, " "), start, step)["matched"]
+        return F.aggregate(F.sequence(F.lit(0), F.size(own) - 1), F.lit([0, -1]), step)[1]
 
-    return let(F.split(other, " "), align)
+    return let(F.split(one, " "), lambda own: let(F.split(other, " "), partial(align, own)))
 
 
 def edit_similar(one: Column, other: Column, similarity: float) -> Column:
