@@ -21,7 +21,8 @@ def chunks(values: Column, size: int, filler: int = 0) -> Column:
 
     def cut(whole: Column) -> Column:
         def chunk(first: Column) -> Column:
-            return F.transform(F.lit([filler] * size), lambda pad, i: F.coalesce(F.get(whole, first + i), pad))
+            padding = F.lit([filler] * size)
+            return F.transform(padding, lambda pad, i: F.coalesce(F.get(whole, first + i), pad))
 
         last = F.greatest(F.size(whole) - 1, F.lit(0))
         return F.transform(F.sequence(F.lit(0), last, F.lit(size)), chunk)

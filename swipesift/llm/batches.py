@@ -12,19 +12,30 @@ import xxhash
 from swipesift.llm.documents import TERM_CHARACTERS
 
 _SLICE_BYTES = 4 * 1024 * 1024
-_REGROUP_ROWS = 200_000
+_SLICE_ITEMS = 1_000_000
+_REGROUP_ROWS = 20_000
+
+
+def _slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    firsts = np.flatnonzero(np.diff(offsets_of(sizes.to_numpy())[:-1] // limit, prepend=-1))
+    for first, end in pairwise([*firsts, len(batch)]):
+        yield batch.slice(first, end - first)
+        # A worker outlives its task, and Arrow would keep all memory that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``n_bytes`` of ``text``, plus at most one long text."""
+    """The same rows in batches of about ``n_bytes`` of the column, plus at most one long value."""
+    for batch in batches:
+        yield from _slices(batch, pc.binary_length(batch[column]), n_bytes)
+
+
+def list_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a bounded number of items, plus at most one long list."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        slice_no = (np.cumsum(sizes) - sizes) // n_bytes
-        firsts = np.flatnonzero(np.diff(slice_no, prepend=-1))
-        for first, end in pairwise([*firsts, len(batch)]):
-            yield batch.slice(first, end - first)
+        yield from _slices(batch, pc.list_value_length(batch[column]), _SLICE_ITEMS)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -42,15 +53,25 @@ def pack(lists: pa.ListArray) -> pa.Array:
     return pc.binary_join(as_lists(lists.offsets, items), b"")
 
 
+def places_in(values: pa.Array, table: pa.Array) -> np.ndarray:
+    """Where in the table each of the distinct values is, or -1.
+
+    The hash table is built of the values, as they are far fewer than the table's entries.
+    """
+    matching = pc.index_in(table, values.cast(table.type)).fill_null(-1).to_numpy()
+    places = np.full(len(values), -1)
+    places[matching[matching >= 0]] = np.flatnonzero(matching >= 0)
+    return places
+
+
 def unexploded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Undo a ``posexplode_outer`` that no shuffle has followed, which spares grouping by shuffle.
+    """Undo a ``posexplode`` that no shuffle has followed, which spares grouping by shuffle.
 
-    Yields batches of whole source rows with the offsets at which those begin: wherever
-    ``position`` is 0 or null.
+    Yields batches of whole source rows, with the offsets at which ``position`` starts anew.
     """
 
     def firsts(batch: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(batch["position"].fill_null(0).to_numpy() == 0)
+        return np.flatnonzero(batch["position"].to_numpy() == 0)
 
     def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
         whole = pa.concat_batches(parts)
@@ -76,22 +97,24 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def _of_pieces(cls, pieces: pa.ListArray) -> "Words":
-        filled = pc.binary_length(pieces.values).to_numpy() > 0
-        encoded = pieces.values.filter(filled).dictionary_encode()
-        offsets = offsets_of(filled)[pieces.offsets.to_numpy()]
+    def of_lists(cls, lists: pa.ListArray) -> "Words":
+        """The non-empty items of each list."""
+        items, bounds = lists.flatten(), lists.offsets.to_numpy()
+        filled = pc.binary_length(items).to_numpy() > 0
+        encoded = items.filter(filled).dictionary_encode()
+        offsets = offsets_of(filled)[bounds - bounds[0]]
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> "Words":
-        return cls._of_pieces(pc.ascii_split_whitespace(texts))
+        return cls.of_lists(pc.ascii_split_whitespace(texts))
 
     @classmethod
     def terms(cls, texts: pa.Array) -> "Words":
         """The runs of letters and digits, in lower case."""
         words = cls.between_spaces(texts)
         pieces = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), f"[^{TERM_CHARACTERS}]+")
-        return cls._of_pieces(words.spell_out(pieces))
+        return cls.of_lists(words.spell_out(pieces))
 
     @property
     def text_nos(self) -> np.ndarray:

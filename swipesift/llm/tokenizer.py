@@ -7,10 +7,9 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from swipesift.llm.batches import Words
+from swipesift.llm.batches import Words, places_in
 
 _WORDS_PER_CALL = 2_000
 _SPACED_PROBE = " one  two\tthree\n"
@@ -77,10 +76,7 @@ class TextEncoder:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
         words = Words.between_spaces(texts.cast(pa.string()))
-        # Probing the small vocabulary with the large memo spares building a hash table of the memo.
-        entries = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(words.vocabulary), -1)
-        places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
+        places = places_in(words.vocabulary, self._words)
         new = words.vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words, self._ids = (

@@ -6,48 +6,62 @@ they lie, and takes every hot key out of the shuffle that serves the rare words.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm.batches import as_lists, offsets_of, unexploded
-from swipesift.llm.documents import DOCUMENT_KEY, WORD, keyed_texts, matches
+from swipesift.functions.numbers import or_zero
+from swipesift.llm.arrays import chunks
+from swipesift.llm.batches import Words, as_lists, list_slices, offsets_of, places_in, unexploded
+from swipesift.llm.documents import DOCUMENT_KEY, keyed_texts, texts
 from swipesift.llm.tokenizer import WordTokenizer
 from swipesift.operators.lookup import Lookup, attach_unsalted, total_bytes
 from swipesift.session import broadcast_limit
 from swipesift.sources.scratch import materialize, short_lived_scratch
 from swipesift.sources.tables import small_table
 
+# Leaving the JVM costs far more per row than a join does, so a row is decoded so many ids at once.
+_IDS_PER_ROW = 16
+_NO_ID = -1
+_SIGNED_TYPES = {1: "tinyint", 2: "smallint", 4: "int"}
 
-def _positioned_words(docs: DataFrame) -> DataFrame:
-    """One row per word, and one with null ``position`` and ``word`` for a text without any."""
-    words = F.posexplode_outer(matches("text", WORD)).alias("position", "word")
-    return keyed_texts(docs).select(*DOCUMENT_KEY, words)
+
+def _words() -> Column:
+    """The text cut at every ASCII white space, which leaves empty items where it repeats."""
+    spaced = F.col("text")
+    for character in "\t\n\x0b\x0c\r":
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    return F.split(spaced, " ")
+
+
+def _narrow_ids(tokenizer: WordTokenizer) -> str:
+    """The type in which ids are shuffled: signed, as Spark has no other, but of the least width."""
+    return f"array<{_SIGNED_TYPES[tokenizer.id_type.itemsize]}>"
 
 
 def word_table(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
-    """Each distinct ``word`` with its ``count`` and its ids, ``packed`` as ``tokenizer.id_type``."""
+    """Each distinct ``word`` with its ``count`` and its ``ids``, to be read as unsigned."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = shared.value.encode_words(batch["word"])
-            as_bytes = ids.values.view(pa.binary(ids.values.type.byte_width)).cast(pa.binary())
-            yield batch.append_column("packed", pc.binary_join(as_lists(ids.offsets, as_bytes), b""))
+            signed = ids.values.to_numpy().view(f"i{ids.values.type.byte_width}")
+            yield batch.append_column("ids", as_lists(ids.offsets, signed))
 
-    counts = _positioned_words(docs).dropna(subset="word").groupBy("word").count()
-    return counts.mapInArrow(encode, "word string, count long, packed binary")
+    words = texts(docs).select(F.explode(_words()).alias("word")).where("word != ''")
+    counts = words.groupBy("word").count()
+    return counts.mapInArrow(encode, f"word string, count long, ids {_narrow_ids(tokenizer)}")
 
 
 def _least_broadcast_count(table: DataFrame) -> int:
     """The least count from which on the table's words fit the broadcast limit."""
     rank = F.floor(4 * F.log2("count")).alias("rank")
-    sizes = table.groupBy(rank).agg(F.max("count"), total_bytes(table.select("word", "packed")))
-    room = broadcast_limit(table.sparkSession) // 2
+    sizes = table.groupBy(rank).agg(F.max("count"), total_bytes(table.drop("count")))
+    room = broadcast_limit(table.sparkSession)
     for _, greatest_count, n_bytes in sorted(sizes.collect(), reverse=True):
         room -= n_bytes
         if room < 0:
@@ -55,40 +69,55 @@ def _least_broadcast_count(table: DataFrame) -> int:
     return 0
 
 
-def _rare_ids(unanswered: DataFrame, rare: DataFrame) -> DataFrame:
-    """Each document's ``fillings``: the packed ids of its rare words in the order of the text."""
-    with short_lived_scratch(rare.sparkSession) as keep:
-        answered = materialize(unanswered.join(rare, "word").drop("word"))
-        in_order = F.sort_array(F.collect_set(F.struct("position", "packed")))["packed"]
-        return keep(answered.groupBy(*DOCUMENT_KEY).agg(in_order.alias("fillings")))
-
-
-def _with_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document: the ids that are ``known``, and the byte offsets of their ``gaps``."""
-    for words, bounds in unexploded(batches):
-        packed = words["packed"].fill_null(b"")
-        reached = offsets_of(pc.binary_length(packed).to_numpy())
-        within = reached[:-1] - np.repeat(reached[bounds[:-1]], np.diff(bounds))
-        missing = np.asarray(pc.and_(words["packed"].is_null(), words["position"].is_valid()))
-        gaps = as_lists(offsets_of(missing)[bounds], within[missing].astype(np.int32))
-        keys = words.select(DOCUMENT_KEY).take(bounds[:-1])
-        known = pc.binary_join(as_lists(bounds, packed), pa.scalar(b"", packed.type))
-        yield keys.append_column("known", known).append_column("gaps", gaps)
-
-
-def _fill_gaps(docs: DataFrame, id_type: np.dtype) -> DataFrame:
-    def filled(known: bytes, gaps: list[int], fillings: list[bytes] | None) -> np.ndarray:
-        stretches = (known[first:end] for first, end in pairwise([0, *gaps, len(known)]))
-        parts = zip(stretches, [*(fillings or ()), b""], strict=True)
-        return np.frombuffer(b"".join(map(b"".join, parts)), id_type).astype(np.int32)
+def _join_frequent(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The broadcast join, made on each text's list of words so that no regrouping is needed.
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [filled(**row) for row in batch.drop_columns("doc_id").to_pylist()]
-            yield batch.select(["doc_id"]).append_column("ids", pa.array(ids, pa.list_(pa.int32())))
-
-    parts = docs.select("doc_id", "known", "gaps", "fillings")
-    return parts.mapInArrow(fill, "doc_id long, ids array<int>")
+    A row has its ``known`` ids, its ``rare`` words, and the places of their ``gaps`` in those ids.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow())
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, ids = (shared.value[name].combine_chunks() for name in ("word", "ids"))
+        for batch in list_slices(batches, "words"):
+            words = Words.of_lists(batch["words"])
+            rows = places_in(words.vocabulary, listed)[words.codes]
+            placed, missing = ids.take(pa.array(rows, mask=rows < 0)), np.flatnonzero(rows < 0)
+            reached, bounds = placed.offsets.to_numpy(), np.searchsorted(missing, words.offsets)
+            gaps = reached[missing] - np.repeat(reached[words.offsets[:-1]], np.diff(bounds))
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in DOCUMENT_KEY},
+                    "known": as_lists(reached[words.offsets], placed.values),
+                    "rare": as_lists(bounds, words.vocabulary.take(words.codes[missing])),
+                    "gaps": as_lists(bounds, gaps),
+                }
+            )
+
+    found = f"known {dict(frequent.dtypes)['ids']}, rare array<string>, gaps array<int>"
+    split = keyed_texts(docs).select(*DOCUMENT_KEY, _words().alias("words"))
+    return split.mapInArrow(join, f"doc_id long, text_hash long, {found}")
+
+
+def _join_rare(gapped: DataFrame, rare: DataFrame) -> DataFrame:
+    """The shuffle join: each document's ``fillings``, the ids of its rare words by position."""
+    wanted = gapped.select(*DOCUMENT_KEY, F.posexplode("rare").alias("position", "word"))
+    answered = materialize(wanted.join(rare, "word").drop("word"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    return answered.groupBy(*DOCUMENT_KEY).agg(in_order.alias("fillings"))
+
+
+def _with_gaps_filled(tokenizer: WordTokenizer) -> Column:
+    def unsigned(narrow: Column) -> Column:
+        return narrow.cast("int").bitwiseAND(min(np.iinfo(tokenizer.id_type).max, 2**31 - 1))
+
+    def up_to(end: Column, gap_no: Column) -> Column:
+        start = or_zero(F.get("gaps", gap_no - 1))
+        starts = F.array_repeat(start, end - start)
+        known = F.transform(starts, lambda first, i: unsigned(F.col("known")[first + i]))
+        filling = F.transform(F.get("fillings", gap_no), unsigned)
+        return F.concat(known, F.coalesce(filling, F.array()))
+
+    return F.flatten(F.transform(F.array_append("gaps", F.size("known")), up_to))
 
 
 def encode_texts(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -97,30 +126,26 @@ def encode_texts(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     The ids are the tokenizer's own, without added special tokens. A null or blank text has none.
     Rows with a null or repeated id, and repeats of whole rows, each give a row of their own.
     """
-    table = materialize(word_table(docs, tokenizer))
-    is_frequent = F.col("count") >= _least_broadcast_count(table)
-    frequent, rare = (table.where(part).drop("count") for part in (is_frequent, ~is_frequent))
-    words = _positioned_words(docs).join(F.broadcast(frequent), "word", "left")
-
-    fillings = _rare_ids(words.where(F.isnull("packed")).drop("packed"), rare)
-    gapped = words.drop("word").mapInArrow(
-        _with_gaps, "doc_id long, text_hash long, known binary, gaps array<int>"
-    )
-    joined = attach_unsalted(gapped, Lookup.measure(fillings, *DOCUMENT_KEY))
-    return _fill_gaps(joined, tokenizer.id_type)
-
-
-def _joined_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def present(column: pa.Array, bounds: np.ndarray) -> pa.ListArray:
-        return as_lists(offsets_of(np.asarray(column.is_valid()))[bounds], column.drop_null())
-
-    for tokens, bounds in unexploded(batches):
-        space = pa.scalar(" ", tokens["piece"].type)
+    with short_lived_scratch(docs.sparkSession) as keep:
+        table = materialize(word_table(docs, tokenizer))
+        is_frequent = F.col("count") >= _least_broadcast_count(table)
+        frequent, rare = (table.where(part).drop("count") for part in (is_frequent, ~is_frequent))
+        gapped = _join_frequent(docs, frequent)
+        fillings = Lookup.measure(keep(_join_rare(gapped, rare)), *DOCUMENT_KEY)
+    joined = attach_unsalted(gapped.drop("rare"), fillings)
+    return joined.select("doc_id", _with_gaps_filled(tokenizer).alias("ids"))
+
+
+def _regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, bounds in unexploded(batches):
+        ids, parts = rows["ids"].flatten().to_numpy(), rows["text"]
+        real, worded = ids != _NO_ID, pc.binary_length(parts).to_numpy() > 0
+        per_text = as_lists(offsets_of(worded)[bounds], parts.filter(worded))
         yield pa.record_batch(
             {
-                "doc_id": tokens["doc_id"].take(bounds[:-1]),
-                "ids": present(tokens["id"], bounds),
-                "text": pc.binary_join(present(tokens["piece"], bounds), space),
+                "doc_id": rows["doc_id"].take(bounds[:-1]),
+                "ids": as_lists(offsets_of(real)[bounds * _IDS_PER_ROW], ids[real]),
+                "text": pc.binary_join(per_text, pa.scalar(" ", parts.type)),
             }
         )
 
@@ -133,8 +158,14 @@ def decode_ids(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     is decoded by itself whatever its id, and none is shuffled.
     """
     if tokenizer.loaded.decoder is not None:
-        raise ValueError("this tokenizer has a decoder, which a join with its pieces cannot replace")
-    pieces = small_table(encoded.sparkSession, tokenizer.pieces(), "id int, piece string")
-    ids = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id")
-    tokens = encoded.select(F.col("doc_id").cast("long"), ids).join(F.broadcast(pieces), "id", "left")
-    return tokens.mapInArrow(_joined_pieces, "doc_id long, ids array<int>, text string")
+        raise ValueError("a join with its pieces cannot replace this tokenizer's decoder")
+    vocabulary = small_table(encoded.sparkSession, tokenizer.pieces(), "id int, piece string")
+    pieces = F.broadcast(materialize(vocabulary.coalesce(1)))
+    cut = chunks(F.coalesce("ids", F.array()).cast("array<int>"), _IDS_PER_ROW, _NO_ID)
+    rows = encoded.select(F.col("doc_id").cast("long"), F.posexplode(cut).alias("position", "ids"))
+    names = [f"piece_{place}" for place in range(_IDS_PER_ROW)]
+    for place, name in enumerate(names):
+        at_place = F.col("ids")[place] == F.col("id")
+        rows = rows.join(pieces.toDF("id", name), at_place, "left").drop("id")
+    decoded = rows.select("doc_id", "position", "ids", F.concat_ws(" ", *names).alias("text"))
+    return decoded.mapInArrow(_regroup, "doc_id long, ids array<int>, text string")
