@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from swipesift.llm.batches import as_lists, offsets_of, pack, text_slices
 from swipesift.llm.documents import keyed_texts
 from swipesift.llm.shared_files import create_file, open_file
-from swipesift.llm.tokenizer import TextEncoder, WordTokenizer
+from swipesift.llm.tokenizer import TextEncoder, WordTokenizer, once_per_worker
 from swipesift.sources import files
 
 _MANIFEST = "manifest.json"
@@ -113,8 +113,7 @@ class TokenStore:
         if files.exists(spark, f"{folder}/{_MANIFEST}"):
             raise FileExistsError(f"{folder} already holds a token store")
         location = files.qualified(spark, folder)
-        # A broadcast value lives as long as its worker, and with it the words already encoded.
-        encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer))
+        encoder = once_per_worker(spark, TextEncoder(tokenizer))
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is not None:
@@ -126,7 +125,8 @@ class TokenStore:
 
         # The last key lets the cuts fall between the repeats of one row, whose order is immaterial.
         order = F.asc_nulls_last("doc_id"), "text_hash", "origin"
-        ranges = keyed_texts(docs, F.spark_partition_id().alias("origin")).repartitionByRange(*order)
+        rows = keyed_texts(docs, F.spark_partition_id().alias("origin"))
+        ranges = rows.repartitionByRange(*order)
         in_order = ranges.sortWithinPartitions(*order).select("doc_id", "text")
         written = in_order.mapInArrow(write_range, "number long, name string, n_tokens long")
         sizes = {shard.name: shard.n_tokens for shard in sorted(written.collect())}

@@ -1,12 +1,15 @@
 """A trained BPE tokenizer, applied to single words so that repeated ones need no encoding again."""
 
 import os
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from swipesift.llm.batches import Words, places_in
@@ -84,3 +87,19 @@ class TextEncoder:
             pa.concat_arrays([self._ids, self.tokenizer.encode_words(new)]),
         )
         return words.spell_out(self._ids.take(places))
+
+
+@dataclass(frozen=True)
+class _WithItsCode:
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def once_per_worker(spark: SparkSession, value: WordTokenizer | TextEncoder) -> Broadcast:
+    """Share a value that each worker loads once and keeps from task to task.
+
+    Unlike a task's function, a broadcast would not by itself bring along the code of its class.
+    """
+    return spark.sparkContext.broadcast(_WithItsCode(value))

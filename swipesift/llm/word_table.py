@@ -17,7 +17,7 @@ from swipesift.functions.numbers import or_zero
 from swipesift.llm.arrays import chunks
 from swipesift.llm.batches import Words, as_lists, list_slices, offsets_of, places_in, unexploded
 from swipesift.llm.documents import DOCUMENT_KEY, keyed_texts, texts
-from swipesift.llm.tokenizer import WordTokenizer
+from swipesift.llm.tokenizer import WordTokenizer, once_per_worker
 from swipesift.operators.lookup import Lookup, attach_unsalted, total_bytes
 from swipesift.session import broadcast_limit
 from swipesift.sources.scratch import materialize, short_lived_scratch
@@ -44,7 +44,7 @@ def _narrow_ids(tokenizer: WordTokenizer) -> str:
 
 def word_table(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """Each distinct ``word`` with its ``count`` and its ``ids``, to be read as unsigned."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = once_per_worker(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
