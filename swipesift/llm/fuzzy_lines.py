@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm.arrays import chunks, let
+from swipesift.llm.arrays import let
 from swipesift.llm.buckets import connect_buckets, shared_buckets
 from swipesift.llm.documents import (
     DOCUMENT_KEY,
@@ -28,11 +28,10 @@ from swipesift.sources.scratch import materialize, short_lived_scratch
 
 _BITS = 64
 # Ones are counted side by side in the parts of a long: those of seven terms in its nibbles, which
-# leaves the sign bit alone, then those of the whole line in its two halves.
-_NIBBLE_BITS, _NIBBLE_TERMS, _EACH_NIBBLE = 4, 7, 0x1111111111111111
-_HALF_BITS, _EACH_HALF = 32, 0x0000000100000001
-# No text that Spark can hold has 2**30 terms.
-_CARRY_BIT = 30
+# leaves the sign bit alone, then those of the whole line in wider lanes.
+_NIBBLE_BITS, _NIBBLE_TERMS = 4, 7
+# A line of fewer bytes has under 2**15 terms, and no text that Spark can hold has 2**31.
+_LONG_LINE_BYTES, _LANE_BITS, _LONG_LANE_BITS = 60_000, 16, 32
 # How far a term is looked for by itself, and how far together with the term after it.
 _NEAR_TERMS, _FAR_TERMS = 3, 24
 
@@ -76,60 +75,76 @@ def _terms(line: Column) -> Column:
     return matches(F.lower(line), TERM)
 
 
-def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """Every line that has a term: its document's key, ``line_no``, ``line_hash`` and ``simhash``."""
-    lines = keyed_texts(docs).select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_no", "line"))
-    place = [*DOCUMENT_KEY, "line_no"]
-    terms = lines.withColumn("terms", _terms(F.col("line"))).select(
-        *place,
-        F.xxhash64("terms").alias("line_hash"),
-        F.octet_length("line").alias("n_bytes"),
-        F.array_distinct(F.transform("terms", lambda term: F.xxhash64(term))).alias("hashes"),
-    )
-    by_line = [*place, "line_hash", "n_bytes", "n_terms"]
-    exploded = terms.withColumn("n_terms", F.size("hashes")).select(
-        *by_line, F.explode(F.when(F.col("n_terms") > 0, chunks(F.col("hashes"), _NIBBLE_TERMS)))
-    )
+def _in_each_lane(value: int, lane_bits: int) -> int:
+    return sum(value << shift for shift in range(0, _BITS, lane_bits))
 
+
+def _fingerprints(lines: DataFrame, lane_bits: int) -> DataFrame:
     def nibbles(bit: int) -> str:
-        ones = (f"(shiftright(col[{i}], {bit}) & {_EACH_NIBBLE})" for i in range(_NIBBLE_TERMS))
+        mask = _in_each_lane(1, _NIBBLE_BITS)
+        ones = (f"(shiftright(hash_{i}, {bit}) & {mask})" for i in range(_NIBBLE_TERMS))
         return f"{' + '.join(ones)} AS nibbles_{bit}"
 
-    def halves(bit: int) -> Column:
+    def lanes(bit: int) -> Column:
         counts = F.shiftright(f"nibbles_{bit % _NIBBLE_BITS}", bit - bit % _NIBBLE_BITS)
-        return F.sum(counts.bitwiseAND(0xF * _EACH_HALF)).alias(f"halves_{bit}")
+        return F.sum(counts.bitwiseAND(_in_each_lane(0xF, lane_bits))).alias(f"lanes_{bit}")
 
     def majorities(bit: int) -> Column:
-        carries = F.shiftright(F.col(f"halves_{bit}") + F.col("headroom"), _CARRY_BIT)
-        return F.shiftleft(carries.bitwiseAND(_EACH_HALF), bit)
+        carries = F.shiftright(F.col(f"lanes_{bit}") + F.col("headroom"), carry_bit)
+        return F.shiftleft(carries.bitwiseAND(_in_each_lane(1, lane_bits)), bit)
 
+    carry_bit, described = lane_bits - 2, [*DOCUMENT_KEY, "line_no", "line_hash", "n_bytes"]
     # Added to a count of ones, this carries into the carry bit exactly when they are the majority.
-    headroom = ((1 << _CARRY_BIT) - 1 - F.shiftright("n_terms", 1)) * _EACH_HALF
-    simhash = reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(_HALF_BITS)))
+    headroom = ((1 << carry_bit) - 1 - F.shiftright("n_terms", 1)) * _in_each_lane(1, lane_bits)
+    simhash = reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(lane_bits)))
+    by_sevens = (f"coalesce(get(hashes, at + {i}), 0) AS hash_{i}" for i in range(_NIBBLE_TERMS))
     return (
-        exploded.selectExpr(*by_line, *map(nibbles, range(_NIBBLE_BITS)))
-        .groupBy(*by_line)
-        .agg(*map(halves, range(_HALF_BITS)))
+        lines.withColumn("all", F.transform(_terms(F.col("line")), lambda term: F.xxhash64(term)))
+        .withColumns({"line_hash": F.xxhash64("all"), "hashes": F.array_distinct("all")})
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("hashes"), F.lit(_NIBBLE_TERMS))))
+        .selectExpr(*described, "size(hashes) AS n_terms", *by_sevens)
+        .selectExpr(*described, "n_terms", *map(nibbles, range(_NIBBLE_BITS)))
+        .groupBy(*described)
+        .agg(F.max("n_terms").alias("n_terms"), *map(lanes, range(lane_bits)))
+        .where("n_terms > 0")
         .withColumn("headroom", headroom)
-        .select(*place, "line_hash", "n_bytes", simhash.alias("simhash"))
+        .select(*described, simhash.alias("simhash"))
     )
 
 
-def _characters_in_common(one: Column, other: Column) -> Column:
-    """The length of some common subsequence, found by matching terms greedily from the left."""
+def fingerprint_lines(docs: DataFrame) -> DataFrame:
+    """Each line with a term: its document's key, ``line_no``, ``line_hash`` and ``simhash``."""
+
+    def lines_of(keyed: DataFrame) -> DataFrame:
+        lines = keyed.select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_no", "line"))
+        return lines.withColumn("n_bytes", F.octet_length("line"))
+
+    keyed, is_long = keyed_texts(docs), F.col("n_bytes") >= _LONG_LINE_BYTES
+    long_lines = lines_of(keyed.where(F.octet_length("text") >= _LONG_LINE_BYTES)).where(is_long)
+    usual = _fingerprints(lines_of(keyed).where(~is_long), _LANE_BITS)
+    return usual.union(_fingerprints(long_lines, _LONG_LANE_BITS))
+
+
+def _distance_at_most(one: Column, other: Column) -> Column:
+    """The cost of an alignment that matches terms greedily from the left and replaces the rest."""
 
     def align(own: Column, others: Column) -> Column:
         def step(state: Column, place: Column) -> Column:
-            ahead, matched, term = state[0], state[1], own[place]
-            outcomes = []
+            ahead, cost, unmatched = state[0], state[1], state[2]
+            term, skipped, outcomes = own[place], F.lit(0), []
             for skip in range(_FAR_TERMS):
                 found = F.get(others, ahead + skip) == term
                 if skip >= _NEAR_TERMS:
                     found &= F.get(others, ahead + (skip + 1)) == F.get(own, place + 1)
-                outcomes.append(F.when(found, F.array(ahead + (skip + 1), matched + F.length(term) + 1)))
-            return F.coalesce(*outcomes, state)
+                saved = 2 * (F.length(term) + 1) + F.least(unmatched, skipped)
+                outcomes.append(F.when(found, F.array(ahead + (skip + 1), cost - saved, F.lit(0))))
+                if skip < _NEAR_TERMS:
+                    skipped += F.length(others[ahead + skip]) + 1
+            return F.coalesce(*outcomes, F.array(ahead, cost, unmatched + F.length(term) + 1))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(own) - 1), F.lit([0, -1]), step)[1]
+        # The start is the cost of deleting one text and inserting the other, a space after each.
+        start = F.array(F.lit(0), F.length(one) + F.length(other) + 2, F.lit(0))
+        return F.aggregate(F.sequence(F.lit(0), F.size(own) - 1), start, step)[1]
 
     return let(F.split(one, " "), lambda own: let(F.split(other, " "), partial(align, own)))
 
@@ -137,12 +152,13 @@ def _characters_in_common(one: Column, other: Column) -> Column:
 def edit_similar(one: Column, other: Column, similarity: float) -> Column:
     """Whether the Levenshtein distance is at most ``1 - similarity`` of the greater length.
 
-    The distance takes quadratic time, so it is computed only where a linear bound leaves doubt.
+    The distance takes quadratic time, so it is computed only where linear bounds leave doubt.
     """
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
-    at_most = F.length(one) + F.length(other) - 2 * _characters_in_common(one, other)
-    return (at_most <= allowed) | (F.call_function("levenshtein", one, other, allowed) >= 0)
+    within = F.call_function("levenshtein", one, other, allowed) >= 0
+    at_least = F.abs(F.length(one) - F.length(other))
+    return (at_least <= allowed) & ((_distance_at_most(one, other) <= allowed) | within)
 
 
 def _verified_links(tiles: DataFrame, matching: LineMatching) -> DataFrame:
@@ -183,12 +199,14 @@ def _first_occurrences(docs: DataFrame, matching: LineMatching) -> DataFrame:
         .groupBy("line_hash", "simhash")
         .agg(F.min(corpus_position("line_no")).alias("node"), F.min("n_bytes").alias("n_bytes"))
     )
-    buckets = (F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in matching.masks())
+    simhash = F.col("simhash")
+    buckets = (F.xxhash64(F.lit(mask), simhash.bitwiseAND(mask)) for mask in matching.masks())
     members = shared_buckets(distinct, F.array(*buckets), "simhash", "n_bytes")
     followers = connect_buckets(
         members, _details(docs, members), partial(_verified_links, matching=matching)
     )
-    leaders = attach_unsalted(distinct, Lookup.compute(followers.select("node"), "node"), "left_anti")
+    following = Lookup.compute(followers.select("node"), "node")
+    leaders = attach_unsalted(distinct, following, "left_anti")
     numbers = F.collect_list("line_no").alias("firsts")
     return leaders.select("node.*").groupBy(*DOCUMENT_KEY).agg(numbers)
 
