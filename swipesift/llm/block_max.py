@@ -101,7 +101,8 @@ class PostingLists:
 
     def search(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         cuts = queries["terms"].offsets.to_numpy()[1:-1]
-        terms, weights = (np.split(queries[c].values.to_numpy(), cuts) for c in ("terms", "weights"))
+        flat = (queries[name].values.to_numpy() for name in ("terms", "weights"))
+        terms, weights = (np.split(values, cuts) for values in flat)
         found = list(map(self.top_k, terms, weights, queries["floor_score"].to_numpy()))
         rows = np.repeat(np.arange(len(found)), [len(ids) for ids, _ in found])
         return rows, *map(np.concatenate, zip(*found, strict=True))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 # Where a block lies: anywhere, in what the markup calls the content, or in what it calls something
 # else. An edge is a block without text that marks where the content begins or ends.
 PAGE, CONTENT, FURNITURE, EDGE = "page", "content", "furniture", "edge"
-BLOCKS_TYPE = "array<struct<zone: string, text: string, n_link_chars: int, tag: string, parent: int>>"
+BLOCKS_TYPE = "array<struct<zone string, text string, n_link_chars int, tag string, parent int>>"
 
 # HTML's elements, by how they bear on the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -72,7 +72,7 @@ class _BlockCutter(HTMLParser):
         plain = " ".join(name for name in names if not _DESCRIPTIVE_NAME.search(name))
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", plain)}
         signs = (words & _FURNITURE_WORDS) | ({tag} & _NOT_PROSE)
-        if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
+        if "hidden" in attributes or re.search("display: *none", attributes.get("style") or ""):
             signs.add("hidden")
         declared = tag in _BLOCK and any(_CONTENT_NAME.fullmatch(x.lower()) for x in (tag, *names))
         if signs:

@@ -13,7 +13,7 @@ Where the markup declares the content, its edges count as good neighbours and a
 decides nothing, so lists, code and other languages stay. Python only cuts the blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -95,8 +95,14 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
 
         return F.aggregate(blocks, F.lit(0), add)
 
+    def relabelled(labels: Column, new: str, applies: Callable[[Column, Column], Column]) -> Column:
+        def choose(block: Column, label: Column) -> Column:
+            return F.when(applies(block, label), new).otherwise(label)
+
+        return F.zip_with(blocks, labels, choose)
+
     def only_declared(labels: Column) -> Column:
-        return F.zip_with(blocks, labels, lambda b, label: F.when(b["zone"] == PAGE, "B").otherwise(label))
+        return relabelled(labels, "B", lambda block, _: block["zone"] == PAGE)
 
     def with_anchor(labels: Column) -> Column:
         """On a page without a good block, the longest of the best that it has is good."""
@@ -106,7 +112,7 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
             return F.when(plain_length(block) > 0, ranked)
 
         def promoted(best: Column) -> Column:
-            return F.zip_with(blocks, labels, lambda b, x: F.when(merit(b, x) == best, "G").otherwise(x))
+            return relabelled(labels, "G", lambda block, label: merit(block, label) == best)
 
         return let(F.array_max(F.zip_with(blocks, labels, merit)), promoted)
 
@@ -117,13 +123,16 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
             return block["tag"].isin(*_PARAGRAPH_TAGS) & ~rules.is_link_list(block)
 
         def lifted(parents: Column) -> Column:
-            def lift(block: Column, label: Column) -> Column:
-                sibling = (label != "G") & is_paragraph(block) & F.array_contains(parents, block["parent"])
-                return F.when(sibling, "n").otherwise(label)
+            def is_sibling(block: Column, label: Column) -> Column:
+                related = F.array_contains(parents, block["parent"])
+                return (label != "G") & is_paragraph(block) & related
+
+            return relabelled(labels, "n", is_sibling)
 
-            return F.zip_with(blocks, labels, lift)
+        def good_parent(block: Column, label: Column) -> Column:
+            return F.when((label == "G") & is_paragraph(block), block["parent"])
 
-        good = F.zip_with(blocks, labels, lambda b, x: F.when((x == "G") & is_paragraph(b), b["parent"]))
+        good = F.zip_with(blocks, labels, good_parent)
         return let(F.array_distinct(F.array_compact(good)), lifted)
 
     # Markup is believed unless it declares a mere teaser beside far more text.

@@ -61,7 +61,7 @@ class Projection:
             raise ValueError("need an even number of directions and a confidence between 0 and 1")
 
     def project(self, vectors: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
-        """Project vectors that are no longer than ``radius`` from their place on the unit sphere."""
+        """Project vectors no longer than ``radius`` from their place on the unit sphere."""
         scaled = vectors / radius
         lift = np.sqrt(np.maximum(0, 1 - np.square(scaled).sum(axis=1)))
         shape = vectors.shape[1] + 1, self.n_directions
@@ -139,7 +139,8 @@ class _Shard:
             met = apart + np.square(near).sum(axis=1) <= reach[rows, None]
             rows, met = rows[met.any(axis=1)], met[met.any(axis=1)]
             needed = best.floors[rows] - _ROUNDING * ceilings[rows]
-            passed = met & (vectors[rows] @ full.T >= needed[:, None]) & (own_ids[rows, None] != ids)
+            met &= own_ids[rows, None] != ids
+            passed = met & (vectors[rows] @ full.T >= needed[:, None])
             askers, items = np.nonzero(passed)
             # Summed row by row, equal vectors get equal scores wherever they are stored.
             return rows[askers], ids[items], (vectors[rows[askers]] * full[items]).sum(axis=1)

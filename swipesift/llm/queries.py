@@ -159,7 +159,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of its ids and of the decoded text."""
     tokenizer = standard_tokenizer()
-    return decode_ids(encode_texts(read(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+    encoded = encode_texts(read(spark, data_dir, "documents"), tokenizer)
+    return decode_ids(encoded, tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -170,7 +171,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was kept from the model."""
     score = toxicity(standard_toxicity_model(spark, data_dir)).alias("score")
-    scored = texts(read(spark, data_dir, "documents")).select("doc_id", _held_out().alias("held_out"), score)
+    docs = texts(read(spark, data_dir, "documents"))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

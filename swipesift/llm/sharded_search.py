@@ -95,7 +95,8 @@ def search_shards(
             )
             wave = index.where(F.col("shard").between(first, end - 1))
             hits = _search_wave(wave, materialize(floored).inputFiles(), open_shard)
-            merged = best.drop("rank").union(hits).withColumn("rank", rank).where(F.col("rank") <= k)
+            ranked = best.drop("rank").union(hits).withColumn("rank", rank)
+            merged = ranked.where(F.col("rank") <= k)
             best = materialize(merged) if end < n_shards else keep(merged)
             first, end = end, end * _WAVE_GROWTH
     return best.select("query_id", "rank", "item_id", "score")

@@ -22,7 +22,8 @@ def locate(text: Column, pattern: str) -> Column:
     """The spans of the pattern's leftmost, non-overlapping matches, none of which may be empty."""
 
     def span(value: Column, end: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        start = end - F.length(value)
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
     def placed(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
@@ -46,7 +47,8 @@ def rewrite(text: Column, spans: Column) -> Column:
     def pieces(encoded: Column) -> Column:
         def up_to(covered: Column, span: Column) -> Column:
             end = F.coalesce(span["start"] * _WIDTH, F.length(encoded))
-            kept = F.substring(encoded, covered * _WIDTH + 1, F.greatest(end - covered * _WIDTH, F.lit(0)))
+            start = covered * _WIDTH
+            kept = F.substring(encoded, start + 1, F.greatest(end - start, F.lit(0)))
             decoded = F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), kept), _FIXED_WIDTH)
             return F.concat_ws("", decoded, F.when(span["end"] > covered, span["replacement"]))
 

@@ -22,11 +22,12 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
 
 def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words' n-grams in lower case, edges marked, and the word that each is of."""
+    """Hashes of the words' n-grams in lower case, edges marked, and the word that each is of."""
     lowered = pc.utf8_lower(words)
     marked = "".join(pc.binary_join_element_wise(" ", lowered.cast(pa.string()), " ", "").tolist())
     characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(words), dtype=np.int32), pc.utf8_length(lowered).to_numpy() + 2)
+    lengths = pc.utf8_length(lowered).to_numpy() + 2
+    owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     hashes, found = np.zeros(len(characters), np.uint64), []
     for size in range(1, LONGEST_GRAM + 1):
         last_characters = characters[size - 1 :]
@@ -42,7 +43,8 @@ def count_per_text(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, item and count, for numbered items that belong to entries of the vocabulary."""
     sizes = np.bincount(owners, minlength=len(words.vocabulary))
-    per_text = words.spell_out(as_lists(offsets_of(sizes), items[np.argsort(owners, kind="stable")]))
+    by_owner = items[np.argsort(owners, kind="stable")]
+    per_text = words.spell_out(as_lists(offsets_of(sizes), by_owner))
     texts = np.repeat(np.arange(len(per_text)), np.diff(per_text.offsets.to_numpy()))
     pairs, counts = np.unique(texts << 32 | per_text.values.to_numpy(), return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
@@ -58,13 +60,13 @@ class Bags:
     n_texts: int
 
     def average(self, per_gram: np.ndarray) -> np.ndarray:
-        means = (np.bincount(self.texts, self.shares * x[self.grams], self.n_texts) for x in per_gram.T)
-        return np.column_stack(list(means))
+        parts = (self.shares * column[self.grams] for column in per_gram.T)
+        return np.column_stack([np.bincount(self.texts, part, self.n_texts) for part in parts])
 
     def spread(self, per_text: np.ndarray, n_grams: int) -> np.ndarray:
         """The transpose of ``average``, which takes gradients back to the n-grams."""
-        sums = (np.bincount(self.grams, self.shares * x[self.texts], n_grams) for x in per_text.T)
-        return np.column_stack(list(sums))
+        parts = (self.shares * column[self.texts] for column in per_text.T)
+        return np.column_stack([np.bincount(self.grams, part, n_grams) for part in parts])
 
 
 @dataclass(frozen=True)

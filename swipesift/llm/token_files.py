@@ -28,6 +28,7 @@ from swipesift.llm.documents import keyed_texts
 from swipesift.llm.shared_files import create_file, open_file
 from swipesift.llm.tokenizer import TextEncoder, WordTokenizer, once_per_worker
 from swipesift.sources import files
+from swipesift.sources.files import unique_name
 
 _MANIFEST = "manifest.json"
 _DOCUMENTS = pa.schema(dict.fromkeys(["doc_id", "offset", "n_tokens"], pa.int64()))
@@ -118,7 +119,7 @@ class TokenStore:
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is not None:
                 number = TaskContext.get().partitionId()
-                name = f"shard-{number:06d}-{files.unique_name()}"
+                name = f"shard-{number:06d}-{unique_name()}"
                 rows, path = chain([first], batches), f"{location}/{name}"
                 n_tokens = _write_shard(rows, path, encoder.value, packing)
                 yield pa.record_batch({"number": [number], "name": [name], "n_tokens": [n_tokens]})

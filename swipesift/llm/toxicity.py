@@ -60,7 +60,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
-    known = materialize(verdicts.join(texts(docs).select("doc_id").distinct(), "doc_id", "left_semi"))
+    known = materialize(verdicts.join(texts(docs).select("doc_id").distinct(), "doc_id"))
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     clean, toxic = (
         known.where(F.col("toxic") == label).orderBy(draw).limit(training.max_rows_per_class)
@@ -78,7 +78,8 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbered = pa.array(hashes).dictionary_encode()
         text_nos, grams, _ = count_per_text(words, numbered.indices.to_numpy(), owners)
         n_texts = np.bincount(grams)
-        n_toxic = np.bincount(grams[batch["toxic"].to_numpy()[text_nos] == 1], minlength=len(n_texts))
+        in_toxic = batch["toxic"].to_numpy()[text_nos] == 1
+        n_toxic = np.bincount(grams[in_toxic], minlength=len(n_texts))
         yield pa.record_batch({"gram": numbered.dictionary, "n_texts": n_texts, "n_toxic": n_toxic})
 
 
