@@ -1,14 +1,15 @@
-"""Connecting the similar members of hash buckets, without listing a bucket's pairs or losing a link.
+"""Connecting the similar members of hash buckets, without listing all pairs or losing a link.
 
-First every member is compared with one hub of its bucket, which settles a group of near copies in
-linear work however large it is. What remains open are the members outside their bucket's largest
-connected group. Those are compared with the rest of the bucket in tiles of bounded size, spread
-over all tasks. The groups are exactly those that comparing all pairs of each bucket would give.
+First every member is compared with its bucket's hub: the member that meets the most others over all
+its buckets, as the original of many near copies does. That settles such a group in linear work
+however large it is. What remains open are the members outside their bucket's largest connected
+group. Those are compared with the rest of the bucket in tiles of bounded size, spread over all
+tasks. The groups are exactly those that comparing all pairs of each bucket would give.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipesift.llm.stars import star_components
@@ -26,21 +27,22 @@ LinkFinder = Callable[[DataFrame], DataFrame]
 
 
 def shared_buckets(nodes: DataFrame, buckets: Column, *carried: Column | str) -> DataFrame:
-    """A stored row per ``node`` and ``bucket``, for those of its buckets that hold other nodes too."""
+    """A stored row per ``node`` and ``bucket``, for the buckets whose ``count`` is above one."""
     bucket = F.explode(buckets).alias("bucket")
     # The rows are about to multiply, so each task is given fewer than a scan would.
     dealt = nodes.repartition(shuffle_partitions(nodes.sparkSession))
     sizes = dealt.select(bucket).groupBy("bucket").count()
-    shared = Lookup.compute(sizes.where("count > 1").select("bucket"), "bucket")
+    shared = Lookup.compute(sizes.where("count > 1"), "bucket")
     members = nodes.select("node", *carried, bucket)
-    return materialize(attach(members, shared, how="left_semi", spread_by=["node"]))
+    return materialize(attach(members, shared, how="inner", spread_by=["node"]))
 
 
 def _with_own_detail(rows: DataFrame, details: Lookup) -> DataFrame:
     """Add each node's ``detail``. The rows, a few per node, go to the much larger details."""
     listed = F.collect_set(F.struct(*rows.drop("node").columns)).alias("listed")
     per_node = Lookup.compute(rows.groupBy("node").agg(listed), "node")
-    return attach_unsalted(details.table, per_node, "inner").select("node", "detail", F.inline("listed"))
+    joined = attach_unsalted(details.table, per_node, "inner")
+    return joined.select("node", "detail", F.inline("listed"))
 
 
 def _member(group: str, detail: str) -> Column:
@@ -108,7 +110,9 @@ def connect_buckets(members: DataFrame, details: Lookup, find_links: LinkFinder)
     ``members`` comes from ``shared_buckets``. ``details`` holds the ``detail`` by which each node
     is compared, and the members' ``n_bytes`` says how large that is.
     """
-    hubs = Lookup.compute(members.groupBy("bucket").agg(F.min("node").alias("hub")), "bucket")
+    met = members.withColumn("n_met", F.sum("count").over(Window.partitionBy("node")))
+    central = F.max(F.struct("n_met", "node"))["node"].alias("hub")
+    hubs = Lookup.compute(met.groupBy("bucket").agg(central), "bucket")
     spokes = materialize(attach(members, hubs, spread_by=["node"]).where("node != hub"))
     roots = Lookup.measure(star_components(find_links(_hub_tiles(spokes, details))), "node")
 

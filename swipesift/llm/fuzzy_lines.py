@@ -32,8 +32,8 @@ _BITS = 64
 _NIBBLE_BITS, _NIBBLE_TERMS = 4, 7
 # A line of fewer bytes has under 2**15 terms, and no text that Spark can hold has 2**31.
 _LONG_LINE_BYTES, _LANE_BITS, _LONG_LANE_BITS = 60_000, 16, 32
-# How far a term is looked for by itself, and how far together with the term after it.
-_NEAR_TERMS, _FAR_TERMS = 3, 24
+# A term is matched among so many next ones, and farther on only if the one after it matches too.
+_NEAR_TERMS = 3
 
 
 @dataclass(frozen=True)
@@ -126,25 +126,38 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
 
 
 def _distance_at_most(one: Column, other: Column) -> Column:
-    """The cost of an alignment that matches terms greedily from the left and replaces the rest."""
+    """Match equal terms greedily from the left, and add up the distances of what lies between."""
+
+    def stretch(terms: Column, first: Column, end: Column) -> Column:
+        firsts = F.array_repeat(first, end - first)
+        return F.concat_ws(" ", F.transform(firsts, lambda at, i: terms[at + i]), F.lit(""))
 
     def align(own: Column, others: Column) -> Column:
+        def matched(state: Column, place: Column, partner: Column) -> Column:
+            """A state is the next place on each side, and the distance up to there."""
+            between = stretch(own, state[0], place), stretch(others, state[1], partner)
+            return F.array(place + 1, partner + 1, state[2] + F.levenshtein(*between))
+
         def step(state: Column, place: Column) -> Column:
-            ahead, cost, unmatched = state[0], state[1], state[2]
-            term, skipped, outcomes = own[place], F.lit(0), []
-            for skip in range(_FAR_TERMS):
-                found = F.get(others, ahead + skip) == term
-                if skip >= _NEAR_TERMS:
-                    found &= F.get(others, ahead + (skip + 1)) == F.get(own, place + 1)
-                saved = 2 * (F.length(term) + 1) + F.least(unmatched, skipped)
-                outcomes.append(F.when(found, F.array(ahead + (skip + 1), cost - saved, F.lit(0))))
-                if skip < _NEAR_TERMS:
-                    skipped += F.length(others[ahead + skip]) + 1
-            return F.coalesce(*outcomes, F.array(ahead, cost, unmatched + F.length(term) + 1))
-
-        # The start is the cost of deleting one text and inserting the other, a space after each.
-        start = F.array(F.lit(0), F.length(one) + F.length(other) + 2, F.lit(0))
-        return F.aggregate(F.sequence(F.lit(0), F.size(own) - 1), start, step)[1]
+            def is_match(partner: Column, shift: int = 0) -> Column:
+                return F.get(others, partner + shift) == F.get(own, place + shift)
+
+            def confirmed(partner: Column) -> Column:
+                return F.when((partner >= state[1]) & is_match(partner, 1), partner)
+
+            def resumed(partner: Column) -> Column:
+                return F.when(partner.isNull(), state).otherwise(matched(state, place, partner))
+
+            near = (F.when(is_match(state[1] + i), state[1] + i) for i in range(_NEAR_TERMS))
+            far = let(F.array_position(others, own[place]).cast("int") - 1, confirmed)
+            in_step = (state[0] == place) & is_match(state[1])
+            onward = F.array(place + 1, state[1] + 1, state[2])
+            return F.when(in_step, onward).otherwise(let(F.coalesce(*near, far), resumed))
+
+        def total(state: Column) -> Column:
+            return matched(state, F.size(own), F.size(others))[2]
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(own) - 1), F.lit([0, 0, 0]), step, total)
 
     return let(F.split(one, " "), lambda own: let(F.split(other, " "), partial(align, own)))
 
@@ -152,7 +165,7 @@ def _distance_at_most(one: Column, other: Column) -> Column:
 def edit_similar(one: Column, other: Column, similarity: float) -> Column:
     """Whether the Levenshtein distance is at most ``1 - similarity`` of the greater length.
 
-    The distance takes quadratic time, so it is computed only where linear bounds leave doubt.
+    The distance takes quadratic time, so it is computed only where cheap bounds leave doubt.
     """
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
