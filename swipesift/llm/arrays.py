@@ -13,21 +13,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def chunks(values: Column, size: int, filler: int = 0) -> Column:
-    """The numbers in one or more arrays of the same size, the last padded with ``filler``.
+def _chunks(values: Column) -> Column:
+    """The numbers in chunks, the last padded with zeros; ``slice`` would copy all for each."""
 
-    ``slice`` would copy the whole array for each chunk.
-    """
-
-    def cut(whole: Column) -> Column:
-        def chunk(first: Column) -> Column:
-            padding = F.lit([filler] * size)
-            return F.transform(padding, lambda pad, i: F.coalesce(F.get(whole, first + i), pad))
-
-        last = F.greatest(F.size(whole) - 1, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last, F.lit(size)), chunk)
+    def chunk(first: Column) -> Column:
+        padding = F.lit([0] * _CHUNK)
+        return F.transform(padding, lambda pad, i: F.coalesce(F.get(values, first + i), pad))
 
-    return let(values, cut)
+    return F.transform(F.sequence(F.lit(0), F.size(values), F.lit(_CHUNK)), chunk)
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -48,6 +41,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.zip_with(parts, starts, lambda part, start: F.slice(scan(part, start), 2, _CHUNK))
 
     def scan_all(whole: Column) -> Column:
-        return F.slice(F.flatten(let(chunks(whole, _CHUNK), scan_chunks)), 1, F.size(whole))
+        return F.slice(F.flatten(let(_chunks(whole), scan_chunks)), 1, F.size(whole))
 
     return let(values, scan_all)

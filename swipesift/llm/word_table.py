@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipesift.functions.numbers import or_zero
-from swipesift.llm.arrays import chunks
 from swipesift.llm.batches import Words, as_lists, list_slices, offsets_of, places_in, unexploded
 from swipesift.llm.documents import DOCUMENT_KEY, keyed_texts, texts
 from swipesift.llm.tokenizer import WordTokenizer, once_per_worker
@@ -31,10 +30,8 @@ _SIGNED_TYPES = {1: "tinyint", 2: "smallint", 4: "int"}
 
 def _words() -> Column:
     """The text cut at every ASCII white space, which leaves empty items where it repeats."""
-    spaced = F.col("text")
-    for character in "\t\n\x0b\x0c\r":
-        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
-    return F.split(spaced, " ")
+    # Splitting at one fixed character is several times faster than at a pattern.
+    return F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " ")
 
 
 def _narrow_ids(tokenizer: WordTokenizer) -> str:
@@ -161,11 +158,20 @@ def decode_ids(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
         raise ValueError("a join with its pieces cannot replace this tokenizer's decoder")
     vocabulary = small_table(encoded.sparkSession, tokenizer.pieces(), "id int, piece string")
     pieces = F.broadcast(materialize(vocabulary.coalesce(1)))
-    cut = chunks(F.coalesce("ids", F.array()).cast("array<int>"), _IDS_PER_ROW, _NO_ID)
-    rows = encoded.select(F.col("doc_id").cast("long"), F.posexplode(cut).alias("position", "ids"))
-    names = [f"piece_{place}" for place in range(_IDS_PER_ROW)]
-    for place, name in enumerate(names):
-        at_place = F.col("ids")[place] == F.col("id")
-        rows = rows.join(pieces.toDF("id", name), at_place, "left").drop("id")
-    decoded = rows.select("doc_id", "position", "ids", F.concat_ws(" ", *names).alias("text"))
+    whole = F.coalesce("ids", F.array()).cast("array<int>").alias("whole")
+    firsts = F.explode(F.sequence(F.lit(0), F.size("whole"), F.lit(_IDS_PER_ROW)))
+    ids, found = ([f"{name}_{place}" for place in range(_IDS_PER_ROW)] for name in ("id", "piece"))
+    rows = (
+        encoded.select(F.col("doc_id").cast("long"), whole)
+        .withColumn("position", firsts)
+        .selectExpr(
+            "doc_id",
+            "position",
+            *(f"coalesce(get(whole, position + {i}), {_NO_ID}) AS {x}" for i, x in enumerate(ids)),
+        )
+    )
+    for token_id, piece in zip(ids, found, strict=True):
+        rows = rows.join(pieces.toDF(token_id, piece), token_id, "left")
+    text = F.concat_ws(" ", *found).alias("text")
+    decoded = rows.select("doc_id", "position", F.array(*ids).alias("ids"), text)
     return decoded.mapInArrow(_regroup, "doc_id long, ids array<int>, text string")
