@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.llm.batches import Words, as_lists, offsets_of, text_slices
@@ -25,6 +25,7 @@ from swipesift.llm.subwords import (
     word_grams,
 )
 from swipesift.operators.lookup import Lookup, attach_unsalted
+from swipesift.sources.files import read_record, write_record
 from swipesift.sources.scratch import materialize, short_lived_scratch
 
 # Every character starts five n-grams, so texts are taken in smaller slices than elsewhere.
@@ -40,7 +41,7 @@ class Training:
 
     It learns from at most ``max_rows_per_class`` toxic and as many clean documents, drawn by a
     hash of their id. At most ``max_grams`` n-grams get a vector, the most telling first, and only
-    as many as occur ``max_occurrences`` times in the sample's texts. That bounds what is collected.
+    until they have ``max_occurrences`` in the sample's texts. That bounds what is collected.
     """
 
     max_rows_per_class: int = 10_000
@@ -155,6 +156,19 @@ def fit_toxicity(
     )
 
 
+def save_toxicity(spark: SparkSession, model: SubwordClassifier, path: str) -> None:
+    """Store the model as one new JSON file."""
+    arrays = model.vocabulary.hashes, model.embeddings, model.weights, model.bias
+    write_record(spark, path, [array.tolist() for array in arrays])
+
+
+def load_toxicity(spark: SparkSession, path: str) -> SubwordClassifier:
+    hashes, embeddings, weights, bias = read_record(spark, path)
+    vocabulary = GramVocabulary(np.array(hashes, np.int64))
+    vectors = np.reshape(embeddings, (len(hashes), len(weights)))
+    return SubwordClassifier(vocabulary, vectors, np.array(weights), np.array(bias))
+
+
 def toxicity(model: SubwordClassifier, text: str = "text") -> Column:
     """The probability that the named column's text is toxic.
 

@@ -10,7 +10,7 @@ import pytest
 
 from swipesift.llm import queries
 from swipesift.llm.subwords import SubwordClassifier, word_grams
-from swipesift.llm.toxicity import Training, fit_toxicity, toxicity
+from swipesift.llm.toxicity import Training, fit_toxicity, load_toxicity, save_toxicity, toxicity
 from swipesift.sources.tables import small_table
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -65,6 +65,12 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     assert documents(spark, []).select(toxicity(model)).collect() == []
 
 
+def test_a_saved_model_scores_as_before(spark, examples, model, tmp_path):
+    save_toxicity(spark, model, f"{tmp_path}/model.json")
+    loaded, seen = load_toxicity(spark, f"{tmp_path}/model.json"), pa.array(dict(examples).values())
+    np.testing.assert_array_equal(loaded.probabilities(seen), model.probabilities(seen))
+
+
 def test_odd_labels_repeats_and_partitioning_change_nothing(spark, examples, labels, model):
     docs = documents(spark, [*examples, *examples[:50], *odd_rows()]).repartition(5)
     odd = [(0, 0), (5, 1), (1, None), (2, 7), (None, 1), (777_777, 1)]
