@@ -48,11 +48,12 @@ def _changes(settling_days: int) -> Column:
     own = F.when(own_counts, F.struct(settled.alias("day"), "label"))
     states = F.array_compact(F.array_prepend(verdicts, own))
 
-    def step(state: Column, previous: Column) -> Column:
+    def step(state: Column, place: Column) -> Column:
+        previous = F.get(states, place - 1)
         day, frauds = F.greatest(state["day"], "locdt"), state["label"] - or_zero(previous["label"])
-        return F.when(state.isNotNull(), change(day, previous.isNull(), frauds, asked=False))
+        return change(day, previous.isNull(), frauds, asked=False)
 
-    steps = F.array_compact(F.zip_with(states, F.array_prepend(states, F.get(states, -1)), step))
+    steps = F.transform(states, step)
     return F.array_prepend(steps, change(F.col("locdt"), F.lit(0), F.lit(0), asked=True))
 
 

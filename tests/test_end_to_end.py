@@ -4,6 +4,7 @@ import csv
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -58,6 +59,17 @@ def test_inputs_are_checked_before_any_stage_runs(spark, tiny_dir, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_options_reach_a_whole_run_and_are_off_by_default(spark, monkeypatch):
+    runs = []
+    monkeypatch.setattr(Run, "to_submission", lambda run, *_: runs.append(run) or Mock())
+    required = ["run", "--train=train.csv", "--requests=keys.csv", "--out=work"]
+    main(required)
+    main([*required, "--up-to-best-round", "--extra-types=age long"])
+    plain, chosen = runs
+    assert (plain.boosting, plain.up_to_best_round, plain.extra_types) == (Boosting(), False, None)
+    assert (chosen.up_to_best_round, chosen.extra_types.toDDL()) == (True, "age BIGINT")
+
+
 def test_the_command_line_leads_over_csv_tables_to_a_submission(spark, tiny_dir, tmp_path):
     splits = export_splits(read_splits(spark, tiny_dir), str(tmp_path), ["train", "valid", "test"])
     out, pruned, saved = f"--out={tmp_path}", f"--table={tmp_path}/pruned", f"--models={tmp_path}/m"

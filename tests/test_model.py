@@ -65,6 +65,15 @@ def trainer(spark, table_path, tmp_path) -> Trainer:
     return Trainer(spark, table_path, str(tmp_path))
 
 
+def made_up_rows(spark, n_rows: int, value: str, fraud: str):
+    cells = "'train' AS split", "id AS seq", value, f"CAST({fraud} AS BIGINT) AS label"
+    return spark.range(n_rows).selectExpr(*cells)
+
+
+def wrongly_scored(member: Member, rows) -> int:
+    return member.score(rows).where("(probability > 0.5) != (label = 1)").count()
+
+
 def keys(rows) -> list[str]:
     return [row.txkey for row in sorted(rows.select("split", "seq", "txkey").collect())]
 
@@ -79,6 +88,12 @@ def test_the_holdout_is_the_tail_and_reaches_back_into_train(shared_trainer):
         assert keys(holdout.without_fold(fold, 3)) == others
 
 
+def test_the_usual_holdout_ends_at_100_000_rows(spark):
+    holdout = tail_holdout(made_up_rows(spark, 500_010, "0 AS amount", "false"))
+    assert (holdout.n_fitted, holdout.n_held_out) == (400_010, 100_000)
+    assert tuple(holdout.held_out.selectExpr("min(seq)", "count(*)").first()) == (400_010, 100_000)
+
+
 def test_a_holdout_that_leaves_nothing_to_fit_is_an_error(shared_trainer):
     with pytest.raises(ValueError, match="left to fit"):
         tail_holdout(shared_trainer.table.where("split = 'test'"))
@@ -125,15 +140,6 @@ def test_odd_rows_are_scored_but_a_missing_input_is_an_error(spark, member):
         member.score(rows.drop("noise"))
 
 
-def made_up_rows(spark, n_rows: int, value: str, fraud: str):
-    cells = "'train' AS split", "id AS seq", value, f"CAST({fraud} AS BIGINT) AS label"
-    return spark.range(n_rows).selectExpr(*cells)
-
-
-def wrongly_scored(member: Member, rows) -> int:
-    return member.score(rows).where("(probability > 0.5) != (label = 1)").count()
-
-
 def test_the_entries_of_a_dictionary_longer_than_the_bins_stay_apart(spark):
     rows = made_up_rows(spark, 201, "string(nullif(id, 200)) AS stscd", "false")
     vectors = InputLayout.fit(rows, max_categories=8).with_vector(rows).collect()
