@@ -12,30 +12,19 @@ import xxhash
 from swipesift.llm.documents import TERM_CHARACTERS
 
 _SLICE_BYTES = 4 * 1024 * 1024
-_SLICE_ITEMS = 1_000_000
 _REGROUP_ROWS = 20_000
 
 
-def _slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
-    firsts = np.flatnonzero(np.diff(offsets_of(sizes.to_numpy())[:-1] // limit, prepend=-1))
-    for first, end in pairwise([*firsts, len(batch)]):
-        yield batch.slice(first, end - first)
-        # A worker outlives its task, and Arrow would keep all memory that it has ever needed.
-        pa.default_memory_pool().release_unused()
-
-
 def text_slices(
-    batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES, column: str = "text"
+    batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``n_bytes`` of the column, plus at most one long value."""
-    for batch in batches:
-        yield from _slices(batch, pc.binary_length(batch[column]), n_bytes)
-
-
-def list_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a bounded number of items, plus at most one long list."""
+    """The same rows in batches of about ``n_bytes`` of ``text``, plus at most one long text."""
     for batch in batches:
-        yield from _slices(batch, pc.list_value_length(batch[column]), _SLICE_ITEMS)
+        slice_nos = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // n_bytes
+        for first, end in pairwise([*np.flatnonzero(np.diff(slice_nos, prepend=-1)), len(batch)]):
+            yield batch.slice(first, end - first)
+            # A worker outlives its task, and Arrow would keep all memory that it has ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -97,7 +86,7 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of_lists(cls, lists: pa.ListArray) -> "Words":
+    def _of_lists(cls, lists: pa.ListArray) -> "Words":
         """The non-empty items of each list."""
         items, bounds = lists.flatten(), lists.offsets.to_numpy()
         filled = pc.binary_length(items).to_numpy() > 0
@@ -107,14 +96,14 @@ class Words:
 
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> "Words":
-        return cls.of_lists(pc.ascii_split_whitespace(texts))
+        return cls._of_lists(pc.ascii_split_whitespace(texts))
 
     @classmethod
     def terms(cls, texts: pa.Array) -> "Words":
         """The runs of letters and digits, in lower case."""
         words = cls.between_spaces(texts)
         pieces = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), f"[^{TERM_CHARACTERS}]+")
-        return cls.of_lists(words.spell_out(pieces))
+        return cls._of_lists(words.spell_out(pieces))
 
     @property
     def text_nos(self) -> np.ndarray:

@@ -27,13 +27,11 @@ class WordTokenizer:
 
     @classmethod
     def from_file(cls, path: str) -> "WordTokenizer":
-        """Load a tokenizer file, with its truncation and padding turned off."""
-        loaded = Tokenizer.from_file(path)
-        loaded.no_truncation()
-        loaded.no_padding()
-        tokenizer = cls(loaded.to_str())
+        """Load a tokenizer file. Its truncation and padding are not used."""
+        with open(path, encoding="utf-8") as file:
+            tokenizer = cls(file.read())
         by_word = tokenizer.encode_words(pa.array(_SPACED_PROBE.split())).values.to_pylist()
-        if by_word != loaded.encode(_SPACED_PROBE, add_special_tokens=False).ids:
+        if by_word != tokenizer.loaded.encode(_SPACED_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
         return tokenizer
 
@@ -44,7 +42,10 @@ class WordTokenizer:
     def loaded(self) -> Tokenizer:
         # Spark gives each task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self.definition)
+        loaded = Tokenizer.from_str(self.definition)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
 
     @cached_property
     def id_type(self) -> np.dtype:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipesift.functions.numbers import or_zero
-from swipesift.llm.batches import Words, as_lists, list_slices, offsets_of, places_in, unexploded
+from swipesift.llm.batches import Words, as_lists, offsets_of, places_in, text_slices, unexploded
 from swipesift.llm.documents import DOCUMENT_KEY, keyed_texts, texts
 from swipesift.llm.tokenizer import WordTokenizer, once_per_worker
 from swipesift.operators.lookup import Lookup, attach_unsalted, total_bytes
@@ -67,16 +67,17 @@ def _least_broadcast_count(table: DataFrame) -> int:
 
 
 def _join_frequent(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The broadcast join, made on each text's list of words so that no regrouping is needed.
+    """The broadcast join, made within each text's row so that no regrouping is needed.
 
     A row has its ``known`` ids, its ``rare`` words, and the places of their ``gaps`` in those ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow())
+    columns = [column.combine_chunks() for column in frequent.toArrow().columns]
+    shared = docs.sparkSession.sparkContext.broadcast(columns)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed, ids = (shared.value[name].combine_chunks() for name in ("word", "ids"))
-        for batch in list_slices(batches, "words"):
-            words = Words.of_lists(batch["words"])
+        listed, ids = shared.value
+        for batch in text_slices(batches):
+            words = Words.between_spaces(batch["text"])
             rows = places_in(words.vocabulary, listed)[words.codes]
             placed, missing = ids.take(pa.array(rows, mask=rows < 0)), np.flatnonzero(rows < 0)
             reached, bounds = placed.offsets.to_numpy(), np.searchsorted(missing, words.offsets)
@@ -91,8 +92,7 @@ def _join_frequent(docs: DataFrame, frequent: DataFrame) -> DataFrame:
             )
 
     found = f"known {dict(frequent.dtypes)['ids']}, rare array<string>, gaps array<int>"
-    split = keyed_texts(docs).select(*DOCUMENT_KEY, _words().alias("words"))
-    return split.mapInArrow(join, f"doc_id long, text_hash long, {found}")
+    return keyed_texts(docs).mapInArrow(join, f"doc_id long, text_hash long, {found}")
 
 
 def _join_rare(gapped: DataFrame, rare: DataFrame) -> DataFrame:
