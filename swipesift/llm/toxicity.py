@@ -178,7 +178,7 @@ def toxicity(model: SubwordClassifier, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": column})], 4 * _SLICE_BYTES)
+        slices = text_slices([pa.record_batch({"text": column})], 2 * _SLICE_BYTES)
         scores = [model.probabilities(part["text"]) for part in slices]
         return pa.array(np.concatenate([np.empty(0), *scores]))
 
