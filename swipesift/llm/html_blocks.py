@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
@@ -9,7 +10,11 @@ from typing import NamedTuple
 # Where a block lies: anywhere, in what the markup calls the content, or in what it calls something
 # else. An edge is a block without text that marks where the content begins or ends.
 PAGE, CONTENT, FURNITURE, EDGE = "page", "content", "furniture", "edge"
-BLOCKS_TYPE = "array<struct<zone string, text string, n_link_chars int, tag string, parent int>>"
+# ``depth`` counts the block elements around a block, and ``shared_depth`` those that also hold the
+# block before it. ``parent_kind`` is null unless the markup says what sort of container that is.
+BLOCKS_TYPE = """array<struct<
+    zone string, text string, n_link_chars int, tag string,
+    parent int, parent_kind string, depth int, shared_depth int>>"""
 
 # HTML's elements, by how they bear on the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,6 +40,10 @@ _FURNITURE_WORDS = set(
 _CONTENT_NAME = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)|article|main")
 # Names such as "has-sidebar" describe the page around an element, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(^|[-_])(has|no|with|without|tag|category)[-_]")
+# A form, or an element with a name like "content-sidebar-wrap", may wrap the whole page. It is
+# taken for a wrapper if it holds a headline, most of the text outside links, and at least so much.
+_WRAPPED_CHARS = 200
+_NEVER_WRAPS = _NOT_PROSE - {"form"}
 
 
 class _Element(NamedTuple):
@@ -43,30 +52,40 @@ class _Element(NamedTuple):
     number: int
     # The zone that the element's headings return to, for the header of an article.
     heading_zone: str
+    kind: str | None = None
+    # For furniture that may turn out to be a wrapper: the headlines and characters before it.
+    preceded_by: tuple[int, int] | None = None
 
 
 class _BlockCutter(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, known_wrappers: Container[int] = ()) -> None:
         super().__init__()
         self.blocks: list[tuple] = []
+        self._known_wrappers = known_wrappers
+        self._headlined_chars: dict[int, int] = {}
         self._open = [_Element("", PAGE, 0, PAGE)]
         self._open_blocks = [self._open[0]] * 2
         self._depths: Counter[str] = Counter()
         self._numbers = count(1)
         self._text: list[str] = []
-        self._n_link_chars = 0
+        self._n_link_chars = self._shared_depth = self._n_headlines = self._n_plain_chars = 0
+
+    def _add(self, *block: object) -> None:
+        self.blocks.append((*block, len(self._open_blocks), self._shared_depth))
+        self._shared_depth = len(self._open_blocks)
 
     def _mark(self, *zones: str) -> None:
-        self.blocks += [(zone, "", 0, "", 0) for zone in zones]
+        for zone in zones:
+            self._add(zone, "", 0, "", 0, None)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             parent, own = self._open_blocks[-2:]
-            self.blocks.append((own.zone, text, self._n_link_chars, own.tag, parent.number))
+            self._add(own.zone, text, self._n_link_chars, own.tag, parent.number, parent.kind)
         self._text, self._n_link_chars = [], 0
 
     def _describe(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        outer = self._open[-1]
+        outer, number = self._open[-1], next(self._numbers)
         labels = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
         names = [] if tag in ("html", "body") else labels.split()
         plain = " ".join(name for name in names if not _DESCRIPTIVE_NAME.search(name))
@@ -74,6 +93,8 @@ class _BlockCutter(HTMLParser):
         signs = (words & _FURNITURE_WORDS) | ({tag} & _NOT_PROSE)
         if "hidden" in attributes or re.search("display: *none", attributes.get("style") or ""):
             signs.add("hidden")
+        if number in self._known_wrappers:
+            signs.clear()
         declared = tag in _BLOCK and any(_CONTENT_NAME.fullmatch(x.lower()) for x in (tag, *names))
         if signs:
             zone = FURNITURE
@@ -83,15 +104,23 @@ class _BlockCutter(HTMLParser):
             zone = outer.heading_zone if tag in ("h1", "h2") else outer.zone
         heading_zone = outer.heading_zone if signs <= {"header"} else FURNITURE
         heading_zone = CONTENT if CONTENT in (zone, heading_zone) else zone
-        return _Element(tag, zone, next(self._numbers), heading_zone)
+        kind = attributes.get("class") or (tag if tag == "section" else None)
+        may_wrap = signs and "hidden" not in signs and tag not in _NEVER_WRAPS
+        preceded_by = (self._n_headlines, self._n_plain_chars) if may_wrap else None
+        return _Element(tag, zone, number, heading_zone, kind, preceded_by)
 
     def _close_innermost(self) -> str:
         element, outer = self._open[-1], self._open[-2]
         if element.tag in _BLOCK:
             self._end_block()
             self._open_blocks.pop()
+            self._shared_depth = min(self._shared_depth, len(self._open_blocks))
             if element.zone == CONTENT != outer.heading_zone:
                 self._mark(EDGE, FURNITURE)
+        if element.preceded_by:
+            n_headlines, n_chars = element.preceded_by
+            if self._n_headlines > n_headlines:
+                self._headlined_chars[element.number] = self._n_plain_chars - n_chars
         self._depths[self._open.pop().tag] -= 1
         return element.tag
 
@@ -108,6 +137,7 @@ class _BlockCutter(HTMLParser):
         outer, element = self._open[-1], self._describe(tag, dict(attrs))
         self._open.append(element)
         self._depths[tag] += 1
+        self._n_headlines += tag == "h1"
         if tag in _BLOCK:
             self._open_blocks.append(element)
             if element.zone == CONTENT != outer.heading_zone:
@@ -123,6 +153,8 @@ class _BlockCutter(HTMLParser):
             self._text.append(" ")
 
     def handle_data(self, data: str) -> None:
+        if not self._depths["a"] and self._open[-1].tag not in self.CDATA_CONTENT_ELEMENTS:
+            self._n_plain_chars += len(data.strip())
         if self._open[-1].zone != FURNITURE:
             self._text.append(data)
             if self._depths["a"]:
@@ -132,19 +164,26 @@ class _BlockCutter(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class raises on kinds that it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
+    def cut(self, html: str) -> list[tuple]:
+        self.feed(html)
         # What is left at the end of a page that breaks off within a tag is markup, not text.
         if re.match("<[a-zA-Z/!?]", self.rawdata):
             self.rawdata = ""
-        super().close()
+        self.close()
         while len(self._open) > 1:
             self._close_innermost()
         self._end_block()
+        return self.blocks
+
+    def wrappers(self) -> set[int]:
+        """The elements that were taken for furniture although they wrap the page."""
+        least = max(_WRAPPED_CHARS, self._n_plain_chars / 2)
+        return {number for number, n_chars in self._headlined_chars.items() if n_chars >= least}
 
 
 def cut_blocks(html: str) -> list[tuple]:
     """The page's blocks in order, as ``BLOCKS_TYPE``. Furniture leaves a mark but not its text."""
     cutter = _BlockCutter()
-    cutter.feed(html)
-    cutter.close()
-    return cutter.blocks
+    blocks = cutter.cut(html)
+    wrappers = cutter.wrappers()
+    return _BlockCutter(wrappers).cut(html) if wrappers else blocks

@@ -10,7 +10,8 @@ In the second, each run of undecided blocks takes the label of the decided ones
 Between a good and a bad one, the good side reaches as far as the last nearly good block.
 
 Where the markup declares the content, its edges count as good neighbours and a lack of stop words
-decides nothing, so lists, code and other languages stay. Python only cuts the blocks.
+decides nothing, so lists, code and other languages stay. Elsewhere, blocks outside the element that
+holds the headline and the story are bad. Python only cuts the blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,6 +26,7 @@ from pyspark.sql.types import DataType
 from swipesift.llm.arrays import let
 from swipesift.llm.documents import TERM, matches, whole_text
 from swipesift.llm.html_blocks import BLOCKS_TYPE, CONTENT, EDGE, FURNITURE, PAGE, cut_blocks
+from swipesift.llm.page_layout import SUBHEADINGS, comment_section, story
 
 # The commonest function words of English, German, French and Spanish, one language after another.
 STOP_WORDS = tuple(
@@ -38,7 +40,7 @@ STOP_WORDS = tuple(
     al como con del el las lo los más no para pero por su sus una y""".split()
 )
 
-_PARAGRAPH_TAGS = ("p", "li", "pre", "blockquote", "h2", "h3", "h4", "h5", "h6")
+_PARAGRAPH_TAGS = ("p", "li", "pre", "blockquote", *SUBHEADINGS)
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,23 @@ class BlockRules:
         )
 
 
+def _holds(stretch: Column, place: Column) -> Column:
+    return (place >= stretch[0]) & (place < stretch[1])
+
+
+def _without_comments(blocks: Column) -> Column:
+    """The blocks with those of the comment section turned into furniture, which has no text."""
+
+    def emptied(section: Column) -> Column:
+        def choose(block: Column, place: Column) -> Column:
+            mark = block.withField("zone", F.lit(FURNITURE)).withField("text", F.lit(""))
+            return F.when(_holds(section, place), mark).otherwise(block)
+
+        return F.when(section.isNull(), blocks).otherwise(F.transform(blocks, choose))
+
+    return let(comment_section(blocks), emptied)
+
+
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
     """One label per block: as seen alone, then in the light of what else the page holds."""
 
@@ -104,6 +123,15 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
     def only_declared(labels: Column) -> Column:
         return relabelled(labels, "B", lambda block, _: block["zone"] == PAGE)
 
+    def only_story(labels: Column) -> Column:
+        def within(stretch: Column) -> Column:
+            def choose(label: Column, place: Column) -> Column:
+                return F.when(~_holds(stretch, place), "B").otherwise(label)
+
+            return F.transform(labels, choose)
+
+        return let(story(blocks, labels), within)
+
     def with_anchor(labels: Column) -> Column:
         """On a page without a good block, the longest of the best that it has is good."""
 
@@ -141,7 +169,7 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
     return let(
         F.transform(blocks, rules.label),
         lambda alone: F.when(believed, only_declared(alone)).otherwise(
-            let(with_anchor(alone), with_siblings)
+            let(let(only_story(alone), with_anchor), with_siblings)
         ),
     )
 
@@ -185,4 +213,5 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         return F.array_join(F.array_remove(kept, ""), " ")
 
     cut_up = pages.select("page_id", "url", cut(whole_text("html")).alias("blocks"))
-    return cut_up.select("page_id", "url", kept_text(F.col("blocks")).alias("text"))
+    text = let(_without_comments(F.col("blocks")), kept_text)
+    return cut_up.select("page_id", "url", text.alias("text"))

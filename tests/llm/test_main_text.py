@@ -43,6 +43,46 @@ PAGES = {
         f"<body class=has-sidebar><form>{MENU}<main><p>{MEDIUM}</main></form>",
         MEDIUM,
     ),
+    "a wrapper named like furniture": (
+        f"<form><div class=content-sidebar-wrap>{MENU}<article><h1>Title</h1><p>{LONG}</article>"
+        f"<div class=sidebar>{MEDIUM}</div></div></form>",
+        f"Title {LONG}",
+    ),
+    "a masthead is no wrapper": (
+        f"<div class=masthead><h1>Site</h1>{LONG}</div><div>{LONG} {LONG}</div>",
+        f"{LONG} {LONG}",
+    ),
+    "unmarked prose around the story": (
+        f"<div>{LONG}</div><div><div><h1>Title</h1></div><div><p>{LONG}<p>{LONG}</div></div>"
+        f"<div><div><p>{LONG}</div><div><p>{LONG}</div><div><p>{LONG}</div></div>",
+        f"Title {LONG} {LONG}",
+    ),
+    "a story in containers of one kind": (
+        f"<div><div class=part><h1>Title</h1><p>{LONG}<p>{LONG}</div>{MENU}"
+        f"<div class=part><p>{LONG}</div></div><div class=other><p>{LONG}</div>",
+        f"Title {LONG} {LONG} {LONG}",
+    ),
+    "a lead apart from the story": (
+        f"<div><h1>Title</h1><p>{LONG}</div><div><p>{LONG}<p>{LONG}</div>",
+        f"Title {LONG} {LONG} {LONG}",
+    ),
+    "comments under their heading": (
+        f"<h1>Title</h1><p>{MEDIUM}<h3>2 Kommentare</h3><p>{LONG}<h4>Reader</h4><p>{LONG}",
+        f"Title {MEDIUM}",
+    ),
+    "comments end at the next heading": (
+        f"<article><p>One.<h2>Comments (1)</h2><p>{LONG}<h2>Comments in code</h2><p>Two.</article>",
+        "One. Comments in code Two.",
+    ),
+    "comments end with their parent": (
+        f"<div><h2>Leave a reply</h2><p>{LONG}</div><div><p>{LONG} End.</div>",
+        f"{LONG} End.",
+    ),
+    "a headline alone": ("<h1>Title</h1>", "Title"),
+    "deep, long and unmarked": (
+        "<h1>Title</h1>" + f"<div>{LONG}" * 20_000,
+        " ".join(["Title", *[LONG] * 20_000]),
+    ),
     "a teaser beside the text": (f"<article><a href=x>More</a></article><div>{LONG}</div>", LONG),
     "a table layout": (f"<table><tr><td>{MENU}<td>{LONG}<tr><td class=footer>{LONG}</table>", LONG),
     "cut off within a tag": (f"<![odd]></div><article><p>{MEDIUM} <a href='http", MEDIUM),
@@ -92,10 +132,30 @@ def test_null_and_repeated_ids_pass_through_and_an_empty_table_stays_empty(spark
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
+def article_text(html: str) -> str:
+    article = re.search("(?s)<article>(.*)</article>", html)[1]
+    return " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 def test_the_query_returns_each_sample_page_s_article(spark, small_dir):
     expected = []
     for page_id, url, html in queries.read(spark, small_dir, "pages").collect():
-        article = re.search("(?s)<article>(.*)</article>", html)[1]
-        text = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+        text = article_text(html)
         expected.append((page_id, url, text, len(text)))
     assert sorted(queries.page_texts(spark, small_dir).collect()) == sorted(expected)
+
+
+def unmarked(html: str) -> str:
+    """The page without telling tags or classes, and with a made-up notice and comments."""
+    plain = re.sub(r"(</?)(?:article|nav|footer|div)[^>]*", r"\1div", html)
+    comments = f"<div><p>{LONG}</p></div><div><p>{MEDIUM}</p></div>"
+    noticed = plain.replace("<body>", f"<body><div>{LONG}</div>")
+    return noticed.replace("</body>", f"<div>{comments}</div></body>")
+
+
+def test_sample_articles_are_found_without_the_help_of_markup(spark, small_dir):
+    sample = queries.read(spark, small_dir, "pages").collect()
+    bare = pages(spark, ((page_id, url, unmarked(html)) for page_id, url, html in sample))
+    found = dict(extract_main_text(bare).select("page_id", "text").collect())
+    n_exact = sum(found[page.page_id] == article_text(page.html) for page in sample)
+    assert n_exact >= 0.9 * len(sample)
