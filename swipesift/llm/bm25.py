@@ -11,13 +11,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.llm.batches import Words, text_slices
 from swipesift.llm.block_max import PostingLists
 from swipesift.llm.documents import one_row_per_id, texts
-from swipesift.llm.sharded_search import deal_to_shards, search_shards, shard_row
+from swipesift.llm.sharded_search import (
+    deal_to_shards,
+    load_shards,
+    save_shards,
+    search_shards,
+    shard_row,
+)
 from swipesift.operators.lookup import Lookup, attach, total_bytes
 from swipesift.sources.scratch import materialize, short_lived_scratch
 
@@ -91,6 +97,16 @@ class Bm25Index:
         n_terms = shards.select(F.explode("lengths")).agg(F.sum("col")).first()[0]
         return cls(shards, n_shards, n_docs, n_terms or 0)
 
+    def save(self, path: str) -> None:
+        """Keep the index for later sessions. It replaces an earlier one only once it is whole."""
+        totals = {"n_shards": self.n_shards, "n_docs": self.n_docs, "n_terms": self.n_terms}
+        save_shards(self.shards, totals, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Bm25Index":
+        shards, totals = load_shards(spark, path)
+        return cls(shards, **totals)
+
     def _weighted(self, queries: DataFrame) -> DataFrame:
         """Each query's ``terms`` that the corpus holds, with their idf as ``weights``."""
         asked = one_row_per_id(texts(queries)).mapInArrow(_query_terms, "query_id long, term long")

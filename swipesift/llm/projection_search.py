@@ -12,18 +12,24 @@ larger inner product is a smaller distance (Neyshabur and Srebro, 2015).
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.llm.batches import offsets_of
 from swipesift.llm.documents import one_row_per_id
-from swipesift.llm.sharded_search import deal_to_shards, search_shards, shard_row
+from swipesift.llm.sharded_search import (
+    deal_to_shards,
+    load_shards,
+    save_shards,
+    search_shards,
+    shard_row,
+)
 from swipesift.sources.scratch import materialize
 
 # Far more than matrix products can be off by, as a share of the greatest possible product.
@@ -206,6 +212,16 @@ class ProjectionIndex:
             cell_bounds array<long>"""
         return cls(materialize(groups.applyInArrow(index, schema)), n_shards, settings)
 
+    def save(self, path: str) -> None:
+        """Keep the index for later sessions. It replaces an earlier one only once it is whole."""
+        description = {"n_shards": self.n_shards, "settings": asdict(self.settings)}
+        save_shards(self.shards, description, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ProjectionIndex":
+        shards, description = load_shards(spark, path)
+        return cls(shards, description["n_shards"], Projection(**description["settings"]))
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

@@ -15,14 +15,22 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipesift.llm.shared_files import open_file
+from swipesift.sources.files import read_record, write_record
 from swipesift.sources.scratch import materialize, short_lived_scratch
-from swipesift.sources.tables import small_table
+from swipesift.sources.tables import (
+    current_snapshot,
+    finish_snapshot,
+    next_snapshot,
+    read_with_schema,
+    small_table,
+)
 
 _HITS = "query_id long, item_id long, score double"
+_DESCRIPTION_FILE = "_index.json"
 _WAVE_GROWTH = 8
 _QUERIES_PER_BATCH = 512
 
@@ -47,6 +55,24 @@ def shard_row(number: int, **arrays: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": pa.array([number], pa.int32()), **lists})
 
 
+def save_shards(shards: DataFrame, description: dict, path: str) -> None:
+    """Store an index as the next snapshot of a table, with what a search must know about it."""
+    spark = shards.sparkSession
+    snapshot = next_snapshot(spark, path)
+    shards.write.parquet(snapshot, compression="zstd")
+    write_record(spark, f"{snapshot}/{_DESCRIPTION_FILE}", description)
+    finish_snapshot(spark, snapshot, shards.schema)
+
+
+def load_shards(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
+    """The shards and the description of the latest index that was saved to the end."""
+    snapshot, schema = current_snapshot(spark, path)
+    if schema is None:
+        raise FileNotFoundError(f"{path} holds no index")
+    description = read_record(spark, f"{snapshot}/{_DESCRIPTION_FILE}")
+    return read_with_schema(spark, snapshot, schema), description
+
+
 def _search_wave(
     shards: DataFrame, query_files: Sequence[str], open_shard: Callable[..., ShardSearcher]
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from swipesift.sources.tables import small_table
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.plain import terms
+from tests.support import stopping_at_record
 
 
 def embeddings(spark, rows):
@@ -151,6 +152,29 @@ def test_block_maxima_spare_most_documents_and_a_floor_spares_more():
     assert n_floored < n_pruned < n_all / 4
 
 
+def test_a_saved_vector_index_keeps_its_projection(spark, tmp_path):
+    table = embeddings(spark, enumerate(np.random.default_rng(5).normal(size=(300, 8))))
+    index = ProjectionIndex.build(table, Projection(n_directions=4, shard_components=900, seed=7))
+    index.save(str(tmp_path))
+    loaded = ProjectionIndex.load(spark, str(tmp_path))
+    assert (loaded.n_shards, loaded.settings) == (3, index.settings)
+    assert sorted(loaded.search(table, 3).collect()) == sorted(index.search(table, 3).collect())
+
+
+def test_a_saved_text_index_is_replaced_only_by_a_whole_one(spark, tmp_path):
+    texts, path = {1: "ka lo", 2: "lo lo mi", 3: "ne"}, str(tmp_path)
+    docs, empty = documents(spark, texts.items()), Bm25Index.build(documents(spark, []))
+    with pytest.raises(FileNotFoundError):
+        Bm25Index.load(spark, path)
+    Bm25Index.build(docs).save(path)
+    with stopping_at_record("_schema.json"):
+        empty.save(path)
+    hits = Bm25Index.load(spark, path).search(docs.where("doc_id = 1"), 3).collect()
+    assert np.array(sorted(hits)) == pytest.approx(np.array(bm25_by_looping(texts, 1, 3)))
+    empty.save(path)
+    assert Bm25Index.load(spark, path).shards.isEmpty()
+
+
 def test_empty_tables_find_nothing(spark):
     no_docs, no_vectors = documents(spark, []), embeddings(spark, [])
     assert Bm25Index.build(no_docs).search(no_docs, 3).collect() == []
