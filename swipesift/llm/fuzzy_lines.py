@@ -2,8 +2,9 @@
 
 Each normalised line gets a 64-bit SimHash of its distinct terms (Charikar, 2002). The bits are cut
 into blocks, and two fingerprints that differ in few bits must agree in most blocks, so lines meet
-in one bucket per choice of blocks (Manku, Jain and Das Sarma, 2007). Lines that meet are linked if
-their edit similarity is high enough, and each connected group keeps its first occurrence.
+in one bucket per choice of blocks (Manku, Jain and Das Sarma, 2007). One changed word can flip many
+bits, so lines also meet in the buckets of ``line_keys``. Lines that meet are linked if their edit
+similarity is high enough, and each connected group keeps its first occurrence.
 """
 
 from dataclasses import dataclass
@@ -21,8 +22,10 @@ from swipesift.llm.documents import (
     corpus_position,
     keyed_texts,
     matches,
+    texts,
     whole_row,
 )
+from swipesift.llm.line_keys import band_keys, deletion_keys, deletions_suffice, sketch_lines
 from swipesift.operators.lookup import Lookup, attach_unsalted
 from swipesift.sources.scratch import materialize, short_lived_scratch
 
@@ -34,23 +37,29 @@ _NIBBLE_BITS, _NIBBLE_TERMS = 4, 7
 _LONG_LINE_BYTES, _LANE_BITS, _LONG_LANE_BITS = 60_000, 16, 32
 # A term is matched among so many next ones, and farther on only if the one after it matches too.
 _NEAR_TERMS = 3
+# Lines that are more bits apart share few terms, so their distance is computed straight away.
+_ALIKE_BITS = 16
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two normalised lines are linked.
 
-    Their fingerprints must agree in all but ``sure_bits`` of ``n_blocks`` blocks, which any pair
-    within ``sure_bits`` bits does, and differ in at most ``max_bits`` bits. Their Levenshtein
-    distance must then be at most ``1 - similarity`` of the longer one's length.
+    They must meet in a bucket, and their Levenshtein distance must be at most ``1 - similarity`` of
+    the longer one's length. A ``max_bits`` below 64 also limits how far their fingerprints differ.
 
-    The default makes 20 buckets per line with keys of 32 bits. Beyond a billion distinct lines,
+    Two lines are sure to meet if their fingerprints are within ``sure_bits`` bits, and so agree in
+    all but that many of ``n_blocks`` blocks, or if they are under 20 characters and within two
+    edits. Others meet in a band of their sketches: nearly always if a few words differ, but less
+    often the more of their words are misspelt.
+
+    By default the blocks make 20 buckets with keys of 32 bits. Beyond a billion distinct lines,
     take more blocks so that unrelated lines still rarely meet: 8 make 56 keys of 40 bits.
     """
 
     similarity: float = 0.8
     sure_bits: int = 3
-    max_bits: int = 12
+    max_bits: int = _BITS
     n_blocks: int = 6
 
     def __post_init__(self) -> None:
@@ -75,6 +84,10 @@ def _terms(line: Column) -> Column:
     return matches(F.lower(line), TERM)
 
 
+def _hashes(terms: Column) -> Column:
+    return F.transform(terms, lambda term: F.xxhash64(term))
+
+
 def _in_each_lane(value: int, lane_bits: int) -> int:
     return sum(value << shift for shift in range(0, _BITS, lane_bits))
 
@@ -99,7 +112,7 @@ def _fingerprints(lines: DataFrame, lane_bits: int) -> DataFrame:
     simhash = reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(lane_bits)))
     by_sevens = (f"coalesce(get(hashes, at + {i}), 0) AS hash_{i}" for i in range(_NIBBLE_TERMS))
     return (
-        lines.withColumn("all", F.transform(_terms(F.col("line")), lambda term: F.xxhash64(term)))
+        lines.withColumn("all", _hashes(_terms(F.col("line"))))
         .withColumns({"line_hash": F.xxhash64("all"), "hashes": F.array_distinct("all")})
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("hashes"), F.lit(_NIBBLE_TERMS))))
         .selectExpr(*described, "size(hashes) AS n_terms", *by_sevens)
@@ -125,6 +138,18 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     return usual.union(_fingerprints(long_lines, _LONG_LANE_BITS))
 
 
+def _normalised_lines(docs: DataFrame) -> DataFrame:
+    lines = texts(docs).select(F.explode(_lines()).alias("line"))
+    return lines.select(_terms(F.col("line")).alias("terms")).select(
+        F.xxhash64(_hashes(F.col("terms"))).alias("line_hash"),
+        F.array_join("terms", " ").alias("line"),
+    )
+
+
+def _allowed_edits(length: Column, similarity: float) -> Column:
+    return F.floor(length * (1 - similarity) + 1e-9).cast("int")
+
+
 def _distance_at_most(one: Column, other: Column) -> Column:
     """Match equal terms greedily from the left, and add up the distances of what lies between."""
 
@@ -162,25 +187,30 @@ def _distance_at_most(one: Column, other: Column) -> Column:
     return let(F.split(one, " "), lambda own: let(F.split(other, " "), partial(align, own)))
 
 
-def edit_similar(one: Column, other: Column, similarity: float) -> Column:
+def edit_similar(
+    one: Column, other: Column, similarity: float, alike: Column | bool = True
+) -> Column:
     """Whether the Levenshtein distance is at most ``1 - similarity`` of the greater length.
 
     The distance takes quadratic time, so it is computed only where cheap bounds leave doubt.
+    ``alike`` says where matching terms is worth trying for a bound; it never changes the answer.
     """
     longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(longer, similarity)
     within = F.call_function("levenshtein", one, other, allowed) >= 0
     at_least = F.abs(F.length(one) - F.length(other))
-    return (at_least <= allowed) & ((_distance_at_most(one, other) <= allowed) | within)
+    bounded = F.lit(alike) & (_distance_at_most(one, other) <= allowed)
+    return (at_least <= allowed) & (bounded | within)
 
 
 def _verified_links(tiles: DataFrame, matching: LineMatching) -> DataFrame:
     def linked(other: Column) -> Column:
         own, others = F.col("one.detail"), other["detail"]
+        n_bits = F.bit_count(own["simhash"].bitwiseXOR(others["simhash"]))
         return (
-            (F.bit_count(own["simhash"].bitwiseXOR(others["simhash"])) <= matching.max_bits)
+            (n_bits <= matching.max_bits)
             & (other["group"] != F.col("one.group"))
-            & edit_similar(own["line"], others["line"], matching.similarity)
+            & edit_similar(own["line"], others["line"], matching.similarity, n_bits <= _ALIKE_BITS)
         )
 
     reached = F.array_distinct(F.filter("right", linked)["group"])
@@ -205,16 +235,27 @@ def _details(docs: DataFrame, members: DataFrame) -> Lookup:
     return Lookup.compute(details.distinct(), "node")
 
 
+def _bucket_keys(matching: LineMatching) -> list[Column]:
+    """A line's keys in several arrays, so that only a part of them is shuffled at a time."""
+    simhash, short = F.col("simhash"), F.col("short")
+    blocks = (F.xxhash64(F.lit(mask), simhash.bitwiseAND(mask)) for mask in matching.masks())
+    allowed = partial(_allowed_edits, similarity=matching.similarity)
+    deletions = F.when(short != "", deletion_keys(short, allowed(F.length(short))))
+    longest_match = F.floor(F.length(short) / max(matching.similarity, 1e-9) + 1e-9)
+    settled = (short != "") & deletions_suffice(longest_match, allowed(longest_match))
+    return [F.array(*blocks), deletions, *(F.when(~settled, keys) for keys in band_keys())]
+
+
 def _first_occurrences(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Each document's ``firsts``: the numbers of its lines that lead their group."""
     distinct = materialize(
         fingerprint_lines(docs)
         .groupBy("line_hash", "simhash")
         .agg(F.min(corpus_position("line_no")).alias("node"), F.min("n_bytes").alias("n_bytes"))
+        .join(sketch_lines(_normalised_lines(docs)), "line_hash")
     )
-    simhash = F.col("simhash")
-    buckets = (F.xxhash64(F.lit(mask), simhash.bitwiseAND(mask)) for mask in matching.masks())
-    members = shared_buckets(distinct, F.array(*buckets), "simhash", "n_bytes")
+    met = (shared_buckets(distinct, keys, "simhash", "n_bytes") for keys in _bucket_keys(matching))
+    members = reduce(lambda a, b: a.union(b), met)
     followers = connect_buckets(
         members, _details(docs, members), partial(_verified_links, matching=matching)
     )

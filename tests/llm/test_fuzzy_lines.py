@@ -82,6 +82,24 @@ def test_groups_are_those_of_comparing_all_pairs(spark, only_built_ins, monkeypa
     assert not runs_python(result)
 
 
+def test_the_defaults_find_what_the_edit_distance_of_all_pairs_finds(spark, only_built_ins):
+    # The lines and their corruptions are made up for the test.
+    rng, lines = random.Random(5), ["колос", "колас", "flow", "flows", "river bank", "rivar banc"]
+    for n_words in (2, 3, 5, 8, 10, 12, 15, 20, 30):
+        line = prose(rng, n_words)
+        own, at = line.split(), rng.randrange(n_words)
+        lines += [line, " ".join([*own[:at], prose(rng, 1), *own[at + 1 :]])]
+        lines += [line := prose(rng, n_words), edited(rng, line, 1 + n_words // 5)]
+        lines += [line := prose(rng, n_words), f"{prose(rng, 1 + n_words // 10)} {line}"]
+    table = small_table(spark, enumerate(lines), "no long, line string")
+    pairs = table.toDF("a", "one").crossJoin(table.toDF("b", "other"))
+    links = pairs.where("5 * levenshtein(one, other) <= greatest(length(one), length(other))")
+    firsts = set(least_reachable(range(len(lines)), links.select("a", "b").collect()).values())
+    result = drop_repeated_lines(documents(spark, enumerate(lines)))
+    assert {row.doc_id for row in result.collect() if row.text} == firsts
+    assert len(lines) / 2 <= len(firsts) < 0.6 * len(lines)
+
+
 def test_case_punctuation_and_a_typo_hide_no_repeat(spark, as_if_huge):
     rng = random.Random(4)
     passage = prose(rng, 400)
