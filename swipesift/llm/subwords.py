@@ -4,6 +4,7 @@ A text is the mean of the vectors of its words' n-grams, and a linear softmax tu
 two class probabilities. A misspelt word keeps most n-grams of the right one, and so its meaning.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +20,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 22
 # Adam's usual decay rates (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+_TRAINING_THREADS = 4
 
 
 def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +65,6 @@ class Bags:
         parts = (self.shares * column[self.grams] for column in per_gram.T)
         return np.column_stack([np.bincount(self.texts, part, self.n_texts) for part in parts])
 
-    def spread(self, per_text: np.ndarray, n_grams: int) -> np.ndarray:
-        """The transpose of ``average``, which takes gradients back to the n-grams."""
-        parts = (self.shares * column[self.texts] for column in per_text.T)
-        return np.column_stack([np.bincount(self.grams, part, n_grams) for part in parts])
-
 
 @dataclass(frozen=True)
 class GramVocabulary:
@@ -98,6 +95,41 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class Examples:
+    """The bags of a few labelled texts, end to end: text ``i`` has ``sizes[i]`` entries."""
+
+    sizes: np.ndarray
+    grams: np.ndarray
+    shares: np.ndarray
+    labels: np.ndarray
+
+    def errors(self, log_odds: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, float]:
+        """The errors in the probability of class 1, taken back to each n-gram, and their sum."""
+        grams, filled = self.grams.astype(np.intp), self.sizes > 0
+        logits = np.zeros((len(self.labels), 2))
+        starts = offsets_of(self.sizes)[:-1][filled]
+        logits[filled, 1] = np.add.reduceat(log_odds.take(grams) * self.shares, starts)
+        errors = _softmax(logits + bias)[:, 1] - self.labels
+        spread = np.repeat(errors, self.sizes) * self.shares
+        return np.bincount(grams, spread, len(log_odds)), errors.sum()
+
+
+def _logit_gradients(
+    examples: list[Examples], logits: np.ndarray, bias: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cross-entropy's gradients in the n-grams' logits and in the bias.
+
+    The errors of the two classes are opposite, so those of one are enough.
+    """
+    log_odds, per_gram, total = logits[:, 1] - logits[:, 0], np.zeros(len(logits)), 0.0
+    with ThreadPoolExecutor(_TRAINING_THREADS) as pool:
+        for spread, error in pool.map(lambda part: part.errors(log_odds, bias), examples):
+            per_gram += spread
+            total += error
+    return np.column_stack([-per_gram, per_gram]), np.array([-total, total])
+
+
 @dataclass(frozen=True)
 class SubwordClassifier:
     """One embedding per known n-gram, and the softmax layer over their mean."""
@@ -118,8 +150,7 @@ class SubwordClassifier:
         cls,
         vocabulary: GramVocabulary,
         paces: np.ndarray,
-        bags: Bags,
-        labels: np.ndarray,
+        examples: list[Examples],
         n_dimensions: int,
         n_steps: int,
         learning_rate: float,
@@ -131,13 +162,12 @@ class SubwordClassifier:
         """
         embeddings = np.zeros((len(paces), n_dimensions))
         weights = np.random.default_rng(seed).normal(size=(n_dimensions, 2))
-        bias = np.log(np.bincount(labels, minlength=2) + 1.0)
+        bias = np.log(sum((np.bincount(part.labels, minlength=2) for part in examples), np.ones(2)))
         parameters = (embeddings, paces[:, None]), (weights, 1), (bias, 1)
         moments = [np.zeros((2, *values.shape)) for values, _ in parameters]
         for step in range(1, n_steps + 1):
-            errors = _softmax(bags.average(embeddings @ weights) + bias) - np.eye(2)[labels]
-            per_gram = bags.spread(errors, len(paces))
-            gradients = per_gram @ weights.T, embeddings.T @ per_gram, errors.sum(axis=0)
+            per_gram, of_bias = _logit_gradients(examples, embeddings @ weights, bias)
+            gradients = per_gram @ weights.T, embeddings.T @ per_gram, of_bias
             for (values, pace), (mean, square), gradient in zip(
                 parameters, moments, gradients, strict=True
             ):

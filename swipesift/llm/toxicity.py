@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from swipesift.llm.batches import Words, as_lists, offsets_of, text_slices
 from swipesift.llm.documents import one_row_per_id, texts, whole_text
 from swipesift.llm.subwords import (
-    Bags,
+    Examples,
     GramVocabulary,
     SubwordClassifier,
     count_per_text,
@@ -33,6 +33,8 @@ _SLICE_BYTES = 512 * 1024
 # Chance gives about one n-gram in a billion this much evidence. Below it, the pace falls steeply.
 _CONVINCING_EVIDENCE = 20
 _PACE_STEEPNESS = 4
+# Gradients are summed over parts of so many texts, which keeps the working arrays small.
+_TEXTS_PER_PART = 128
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,12 @@ class Training:
     """How the classifier is fitted.
 
     It learns from at most ``max_rows_per_class`` toxic and as many clean documents, drawn by a
-    hash of their id. At most ``max_grams`` n-grams get a vector, the most telling first, and only
-    until they have ``max_occurrences`` in the sample's texts. That bounds what is collected.
+    hash of their id. At most ``max_grams`` n-grams get a vector, the most telling first, however
+    large the sample is. What is collected is one entry for each of them in each text that has it.
     """
 
     max_rows_per_class: int = 10_000
     max_grams: int = 20_000
-    max_occurrences: int = 1_000_000
     n_dimensions: int = 16
     n_steps: int = 300
     learning_rate: float = 2.0
@@ -105,30 +106,33 @@ def _telling_grams(sample: DataFrame, training: Training) -> tuple[GramVocabular
         .withColumn("evidence", _evidence(toxic_share))
     )
     best = leaning.orderBy(F.desc("evidence"), "gram").limit(training.max_grams).toArrow()
-    fitting = np.cumsum(best["n_texts"].to_numpy()) <= training.max_occurrences
-    chosen = best.filter(fitting).sort_by("gram")
+    chosen = best.sort_by("gram")
     paces = np.minimum(chosen["evidence"].to_numpy(), _CONVINCING_EVIDENCE) ** _PACE_STEEPNESS
     return GramVocabulary(chosen["gram"].to_numpy()), paces / paces.max(initial=1e-9)
 
 
-def _collect_bags(sample: DataFrame, vocabulary: GramVocabulary) -> tuple[Bags, np.ndarray]:
+def _collect_examples(sample: DataFrame, vocabulary: GramVocabulary) -> list[Examples]:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             bags = vocabulary.bags(batch["text"])
             bounds = offsets_of(np.bincount(bags.texts, minlength=len(batch)))
             yield (
                 batch.drop_columns("text")
-                .append_column("grams", as_lists(bounds, bags.grams.astype(np.int32)))
+                .append_column("grams", as_lists(bounds, bags.grams.astype(number)))
                 .append_column("shares", as_lists(bounds, bags.shares.astype(np.float32)))
             )
 
-    keyed = sample.select("text", "toxic", F.xxhash64("text").alias("text_hash"))
-    schema = "toxic int, text_hash long, grams array<int>, shares array<float>"
+    def examples(part: pa.Table) -> Examples:
+        grams, shares = (pc.list_flatten(part[name]).to_numpy() for name in ("grams", "shares"))
+        sizes = pc.list_value_length(part["grams"]).to_numpy()
+        return Examples(sizes, grams, shares, part["toxic"].to_numpy())
+
+    number, sql_type = (np.int16, "short") if len(vocabulary.hashes) <= 2**15 else (np.int32, "int")
+    schema = f"toxic int, grams array<{sql_type}>, shares array<float>"
     # In a fixed order, the fit is the same on any cluster.
-    rows = keyed.mapInArrow(describe, schema).toArrow().sort_by("text_hash")
-    text_nos = pc.list_parent_indices(rows["grams"]).to_numpy()
-    grams, shares = (pc.list_flatten(rows[name]).to_numpy() for name in ("grams", "shares"))
-    return Bags(text_nos, grams.astype(np.int64), shares, len(rows)), rows["toxic"].to_numpy()
+    rows = sample.orderBy(F.xxhash64("text")).mapInArrow(describe, schema).toArrow()
+    firsts = range(0, len(rows), _TEXTS_PER_PART)
+    return [examples(rows.slice(first, _TEXTS_PER_PART)) for first in firsts]
 
 
 def fit_toxicity(
@@ -143,12 +147,11 @@ def fit_toxicity(
     with short_lived_scratch(docs.sparkSession):
         sample = materialize(_sample(docs, labels, training))
         vocabulary, paces = _telling_grams(sample, training)
-        bags, classes = _collect_bags(sample, vocabulary)
+        examples = _collect_examples(sample, vocabulary)
     return SubwordClassifier.train(
         vocabulary,
         paces,
-        bags,
-        classes,
+        examples,
         training.n_dimensions,
         training.n_steps,
         training.learning_rate,

@@ -85,6 +85,18 @@ def test_the_sample_and_the_vocabulary_are_bounded(spark, examples, labels):
     assert np.exp(small.bias) == pytest.approx([21, 21])
 
 
+def test_more_labelled_texts_do_not_shrink_the_vocabulary(spark):
+    # These insults are random letters, made up for the test.
+    rng = random.Random(4)
+    insults = " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=10)) for _ in range(100))
+    grams = set(word_grams(pa.array(insults.split()))[0])
+    for n_texts in (20, 800):
+        docs = documents(spark, ((i, f"{i} {insults * (i % 2)}") for i in range(n_texts)))
+        verdicts = small_table(spark, ((i, i % 2) for i in range(n_texts)), LABELS)
+        fitted = fit_toxicity(docs, verdicts, Training(n_steps=0))
+        assert len(grams - set(fitted.vocabulary.hashes)) == 0
+
+
 def test_without_labels_every_text_is_in_doubt(spark, examples):
     blank = fit_toxicity(documents(spark, examples), small_table(spark, [], LABELS))
     assert list(blank.probabilities(pa.array(["", INSULTS[0]]))) == [0.5, 0.5]
