@@ -184,3 +184,19 @@ def test_empty_tables_find_nothing(spark):
 def test_the_text_query_returns_what_its_sql_does(spark, small_dir):
     expected = run_sql(queries.BEST_MATCHING_DOCUMENTS_SQL, small_dir)
     assert_same_rows(queries.best_matching_documents(spark, small_dir), expected)
+
+
+def test_common_lists_are_not_read_for_each_query():
+    rng = np.random.default_rng(6)
+    held = rng.random((40, 1000)) < np.repeat([0.5, 0.11, 0.01], [5, 30, 5])[:, None]
+    sizes, lengths = held.sum(axis=1), held.sum(axis=0)
+    postings = np.arange(40), sizes, held.nonzero()[1], np.ones(held.sum())
+    lists = PostingLists(np.arange(1000), lengths, *postings, k1=1.2, b=0.75, mean_length=6, k=3)
+    weights = rng.random((300, 40))
+    asked = {"terms": [np.arange(40)] * 300, "weights": list(weights), "floor_score": [0.0] * 300}
+    _, ids, scores = lists.search(pa.record_batch(asked))
+
+    exact = weights @ (held * 2.2 / (1 + 1.2 * (0.25 + 0.75 * lengths / 6)))
+    assert list(ids) == list(np.argsort(-exact, kind="stable")[:, :3].ravel())
+    assert scores == pytest.approx(-np.sort(-exact)[:, :3].ravel(), abs=1e-8)
+    assert lists.n_read == 300 * sizes[35:].sum()
