@@ -1,9 +1,11 @@
 """How much work a crowded bucket makes, with numbers for nodes and a simple rule for links."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm.buckets import TILE_MEMBERS, connect_buckets, shared_buckets
+from swipesift.llm.buckets import TILE_MEMBERS, connect_buckets, is_due, shared_buckets
 from swipesift.operators.lookup import Lookup
 from swipesift.sources.scratch import materialize
 
@@ -36,3 +38,22 @@ def test_a_link_that_the_hub_misses_is_found_in_a_tile_of_bounded_size(spark):
     roots, (_, tiles) = connect(spark, 2000, "array(0L)", "x.detail * y.detail = 1009 * 1013")
     assert roots == {1013: 1009}
     assert len(tiles) > 50 and max(map(max, tiles)) < 1.5 * TILE_MEMBERS
+
+
+def test_a_pair_is_due_once_however_many_buckets_it_shares(spark):
+    passes, n_tasks = [], []
+
+    def find_links(tiles: DataFrame) -> DataFrame:
+        pairs = tiles.withColumn("x", F.explode("left")).withColumn("y", F.explode("right"))
+        due = pairs.where(is_due(F.col("x"), F.col("y"))).selectExpr("x.group a", "y.group b")
+        passes.append([tuple(sorted(pair)) for pair in due.collect()])
+        n_tasks.append(tiles.rdd.getNumPartitions())
+        return due.limit(0)
+
+    nodes = spark.range(30).selectExpr("id AS node", "id AS detail", "8 AS n_bytes")
+    members = shared_buckets(nodes, F.expr("array(0L, 1 + node % 2, 3 + node % 3)"), "n_bytes")
+    connect_buckets(members, Lookup.compute(nodes.drop("n_bytes"), "node"), find_links)
+    with_hubs, in_tiles = passes
+    assert len(in_tiles) == len(set(in_tiles))
+    assert {*with_hubs, *in_tiles} == set(combinations(range(30), 2))
+    assert n_tasks[1] == int(spark.conf.get("spark.sql.shuffle.partitions"))
