@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from swipesift.llm import buckets, queries
+from swipesift.llm import buckets, fuzzy_lines, queries
 from swipesift.llm.fuzzy_lines import (
     LineMatching,
     drop_repeated_lines,
@@ -143,3 +143,12 @@ def test_the_query_leaves_no_line_twice_and_invents_none(spark, tiny_dir):
     kept = [tuple(terms(line)) for row in after for line in row.text.split("\n") if terms(line)]
     distinct = {tuple(terms(line)) for text in before.values() for line in text.split("\n")}
     assert 0.9 * len(distinct) < len(set(kept)) == len(kept) < len(distinct)
+
+
+def test_the_terms_of_unrelated_lines_are_not_aligned(spark, monkeypatch):
+    def refuse(one, _):
+        return F.raise_error(one).cast("int")
+
+    monkeypatch.setattr(fuzzy_lines, "_distance_at_most", refuse)
+    pair = small_table(spark, [("ka lo mi ne su ta", "ro vi ze ka pu da")], "a string, b string")
+    assert pair.select(edit_similar(F.col("a"), F.col("b"), 0.8)).first()[0] is False
