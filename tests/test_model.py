@@ -15,6 +15,7 @@ from swipesift.model.evaluation import judge
 from swipesift.model.explain import explain_flags, input_pushes
 from swipesift.model.holdout import mark_sides, tail_holdout
 from swipesift.model.inputs import InputLayout
+from swipesift.plans import training
 from swipesift.plans.experiments import compare_inputs, eliminate_inputs, fold_ensemble, tune
 from swipesift.plans.scoring import retrain_and_score
 from swipesift.plans.training import Recipe, Trainer
@@ -258,3 +259,21 @@ def test_retraining_adds_a_version_and_scores_the_undecided_rows(spark, table_pa
     assert versions(spark, folder) == [1, 2]
     (earlier,), (latest,) = load_ensemble(spark, folder, version=1), load_ensemble(spark, folder)
     assert earlier.folder != latest.folder
+
+
+def test_large_fits_hold_one_matrix_at_a_time_and_keep_their_order(spark, trainer, monkeypatch):
+    def n_matrices() -> int:
+        return len(files.list_names(spark, spark.sparkContext.getCheckpointDir(), "rdd-*"))
+
+    def counting(*arguments) -> Member:
+        held.append(n_matrices() - before)
+        return fit_matrix(*arguments)
+
+    held, before, fit_matrix = [], n_matrices(), Member.fit_matrix
+    monkeypatch.setattr(training, "_FITTED_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(Member, "fit_matrix", counting)
+    asked = [(1, ["amount"]), (1, ["noise"]), (2, ["amount"])]
+    recipes = [Recipe(replace(QUICK, n_rounds=1, max_depth=depth), names) for depth, names in asked]
+    members = trainer.fit_each(recipes)
+    assert [(member.settings.max_depth, member.layout.names) for member in members] == asked
+    assert held == [1, 1, 1]
