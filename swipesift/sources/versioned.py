@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipesift.operators.lookup import Lookup, attach, join_null_safe
+from swipesift.operators.lookup import Lookup, attach, join_null_safe, likely_matches
 from swipesift.operators.reshape import union_all
 from swipesift.schema import SchemaError
 from swipesift.session import shuffle_partitions
@@ -105,7 +105,8 @@ class VersionedTable:
         buckets = dict(zip(sizes, reached, strict=True))
         scanned = self._stacked([self._scan(part, buckets[part.n_buckets]) for part in self._parts])
         lookup = Lookup.measure(wanted.select(*self._found_by), *self._found_by)
-        narrowed = attach(scanned, lookup, how="left_semi", spread_by=self._keys)
+        likely = likely_matches(scanned, lookup)
+        narrowed = attach(likely, lookup, how="left_semi", spread_by=self._keys)
         return self._newest(narrowed, len(self._parts))
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ class VersionedTable:
         part = _Part(f"rows-{files.unique_name()}", shuffle_partitions(self._spark))
         # Unlike a repartition, a rebalance shares the bucket of a hot key among several tasks.
         bucketed = rows.withColumn(BUCKET, self._bucket(part.n_buckets)).hint("rebalance", BUCKET)
-        bucketed.write.partitionBy(BUCKET).parquet(f"{self._root}/{part.name}")
+        bucketed.write.partitionBy(BUCKET).parquet(f"{self._root}/{part.name}", compression="zstd")
         return part
 
     def _scan(self, part: _Part, buckets: Sequence[int] | None = None) -> DataFrame:

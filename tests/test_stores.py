@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from swipesift.plans.stages import run_stage
 from swipesift.plans.stores import GroupStatsStore, LabelStore, TimelineStore, TransactionStore
 from swipesift.schema import SchemaError
-from swipesift.sources import files
+from swipesift.session import BROADCAST_SETTING, session_settings
+from swipesift.sources import files, versioned
 from swipesift.sources.scratch import (
     CHECKPOINT_SETTING,
     materialize,
@@ -179,3 +180,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
 def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}))
+
+
+def test_a_large_delivery_shuffles_only_the_stored_rows_that_it_meets(spark, tmp_path, monkeypatch):
+    table, key = VersionedTable(spark, str(tmp_path), ["key"]), "md5(string(nullif(id, 995))) key"
+    table.upsert(spark.range(1000).selectExpr(key, "id"), "first")
+    monkeypatch.setattr(versioned, "attach", Mock(wraps=versioned.attach))
+    with session_settings(spark, {BROADCAST_SETTING: 1000}):
+        found = table.matching(materialize(spark.range(990, 2000).selectExpr(key)))
+    assert sorted(row.id for row in found.collect()) == list(range(990, 1000))
+    assert versioned.attach.call_args.args[0].count() == 10
