@@ -23,9 +23,10 @@ def losing_work(spark: SparkSession) -> Iterator[set[int]]:
     context, finished, killed, robbed = spark.sparkContext._jsc.sc(), Event(), set(), set()
 
     def disturb() -> None:
-        while not finished.wait(0.05):
+        # A query of a few short tasks must lose one too, so the first victim is any that runs.
+        while not finished.wait(0.05 if killed else 0.005):
             latest = context.taskScheduler().nextTaskId() - 1
-            victim = latest - latest % KILLED_TASK_STRIDE
+            victim = latest - latest % KILLED_TASK_STRIDE if killed else latest
             if victim not in killed and context.killTaskAttempt(victim, False, "lost"):
                 killed.add(victim)
             for job in set(spark.sparkContext.statusTracker().getActiveJobsIds()) - robbed:
