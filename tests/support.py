@@ -1,5 +1,6 @@
-"""Stopping a job midway."""
+"""Stopping a job midway, and counting its work."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -26,3 +27,23 @@ def stopping_at_record(path_ending: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files, "write_record", write_or_stop)
         yield
+
+
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: its Spark ``jobs``, ``shuffled_rows`` and ``shuffled_bytes``."""
+    context, group, work = spark.sparkContext, files.unique_name(), Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = tracker.getJobIdsForGroup(group)
+    work["jobs"] = len(jobs)
+    for stage_id in {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            work["shuffled_rows"] += stage.shuffleWriteRecords()
+            work["shuffled_bytes"] += stage.shuffleWriteBytes()
