@@ -69,7 +69,7 @@ def _with_ingredients(rows: DataFrame, features: Sequence[Feature], spec: Featur
     known = count_measures(spec.nullable, spec.flags) | spread_measures(spec.amount) | pace_measures
     measures = {name: measure for name, measure in known.items() if name in {"n_rows", *needed}}
     stats = StatsLookup.compute(group_stats(timed, list(wanted), measures))
-    return stats.attach_to(timed, wanted, *timelines, *nested, counts_them=True)
+    return stats.attach_to(timed, wanted, *timelines, *nested, counts_them=True, together=True)
 
 
 def derive_features(

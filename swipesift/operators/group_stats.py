@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from swipesift.functions import moments
 from swipesift.functions.numbers import or_zero
-from swipesift.operators.lookup import Lookup, attach, total_bytes
+from swipesift.operators.lookup import Lookup, attach, attach_together, total_bytes
 from swipesift.operators.reshape import stack_keys
 from swipesift.schema import FLAGS, OFTEN_MISSING
 from swipesift.sources.scratch import materialize
@@ -104,6 +104,7 @@ class StatsLookup:
         wanted: Mapping[str, Sequence[str]],
         *others: Lookup,
         counts_them: bool = False,
+        together: bool = False,
     ) -> DataFrame:
         """Add ``<key>_<statistic>`` for the statistics wanted of each key; null if it is unseen.
 
@@ -111,6 +112,7 @@ class StatsLookup:
         narrow enough for all joins to run in one piece of generated code. ``others`` are attached
         in the same go, so that two large lookups on one key share their shuffle.
         ``counts_them`` says that the table's ``n_rows`` are those of these very rows.
+        ``together`` chooses ``attach_together``.
         """
         key_types, stat_types = dict(rows.dtypes), dict(self.table.dtypes)
         lookups = list(others)
@@ -126,5 +128,5 @@ class StatsLookup:
             table, n_bytes = of_key.selectExpr(*on, *packed), self.bytes_per_key.get(key, 0)
             key_rows = of_key.selectExpr(*on, "n_rows") if counts_them else None
             lookups.append(Lookup(table, (key, *self.per), n_bytes, key_rows))
-        joined = attach(rows, *lookups)
+        joined = (attach_together if together else attach)(rows, *lookups)
         return joined.selectExpr(*(f"`{name}`" for name in rows.columns), *unpacked)

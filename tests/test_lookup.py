@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.operators.lookup import Lookup, attach
+from swipesift.operators.lookup import Lookup, attach, attach_together
 from swipesift.session import BROADCAST_SETTING, session_settings
 from tests.compare import assert_same_rows, physical_plan
+from tests.support import counting_work
 
 N_ROWS = 90_000
 
@@ -50,3 +51,14 @@ def test_size_counts_long_texts_and_arrays(spark):
     wide = spark.range(10).selectExpr("id", "struct(repeat('x', 1000)) s", "sequence(1, 500) a")
     assert Lookup.measure(wide, "id").n_bytes > 10 * (1000 + 500 * 4)
     assert Lookup.measure(wide.limit(0), "id").is_empty
+
+
+def test_several_large_lookups_share_one_even_shuffle_of_the_rows(as_if_huge, rows, table):
+    wide = rows.selectExpr("*", "IF(seq % 2 = 0, NULL, string(seq % 401)) AS other")
+    lookups = Lookup.compute(table, "key"), Lookup.compute(table.toDF("other", "more"), "other")
+    joined = attach_together(wide, *lookups)
+    assert_same_rows(joined, attach(wide, *lookups))
+    with counting_work(rows.sparkSession) as work:
+        tasks = joined.select(F.spark_partition_id(), "*").toPandas().iloc[:, 0]
+    assert N_ROWS <= work["shuffled_rows"] < 1.1 * N_ROWS
+    assert tasks.value_counts().max() < N_ROWS / 4
