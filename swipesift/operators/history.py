@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipesift.functions import moments
@@ -11,12 +11,12 @@ from swipesift.functions.numbers import or_zero, zscore
 from swipesift.operators.group_stats import GROUP, StatsLookup, group_stats
 from swipesift.operators.lookup import join_null_safe
 from swipesift.operators.ordering import RANGE, SortKeys, rows_before, shuffle_into_ranges
+from swipesift.operators.reshape import stack_keys
 from swipesift.schema import ROW_ID
 from swipesift.sources.scratch import materialize
 
 
-def _with_past(parts: DataFrame, partition: Sequence[str], order: SortKeys) -> DataFrame:
-    earlier = rows_before(partition, order)
+def _with_past(parts: DataFrame, earlier: WindowSpec) -> DataFrame:
     so_far = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = moments.sums_around(F.col("amounts"), F.col("_pivot"))
     running = {**sums, "past_rows": F.sum("n_rows")}
@@ -33,7 +33,7 @@ def summarise_past(parts: DataFrame, by: Sequence[str], order: SortKeys) -> Data
     piece = [RANGE, *by]
     is_last = F.lead(F.lit(False), 1, True).over(Window.partitionBy(*piece).orderBy(*order))
     ranged = shuffle_into_ranges(parts, by, order).withColumn("_is_last", is_last)
-    within = materialize(_with_past(ranged, piece, order))
+    within = materialize(_with_past(ranged, rows_before(piece, order)))
 
     pieces = within.where("_is_last").select(
         *piece,
@@ -42,7 +42,7 @@ def summarise_past(parts: DataFrame, by: Sequence[str], order: SortKeys) -> Data
     )
     # Only a group that crosses a cut has anything to carry over: at most one row per range.
     carried = (
-        _with_past(pieces, by, [RANGE])
+        _with_past(pieces, rows_before(by, [RANGE]))
         .where(F.isnotnull("past_rows"))
         .selectExpr(*piece, "past AS _carried", "past_rows AS _carried_rows")
     )
@@ -60,28 +60,75 @@ def _per_second(timed: DataFrame, keys: Sequence[str], **measures) -> DataFrame:
     return group_stats(dated, keys, {"n_rows": F.count("*"), **measures}, per=["t"])
 
 
+def _carried_seconds(within: DataFrame) -> DataFrame:
+    """For the group that opens each range, what earlier ranges hold of it.
+
+    A cut may divide a second, so ``opening`` is the past of the range's ``first_t``, and ``later``
+    what its other seconds inherit.
+    """
+    place = F.struct(F.struct(*GROUP).alias("group"), "t")
+    ends = F.min(place).alias("head"), F.max(place).alias("tail")
+    edges = materialize(within.groupBy(RANGE).agg(*ends))
+    amounts = moments.summarise("amount").alias("amounts")
+    tails = (
+        within.join(F.broadcast(edges), RANGE)
+        .where(place["group"] == F.col("tail.group"))
+        .groupBy(F.col(RANGE).alias("turn"), *GROUP, F.expr("t = tail.t AS closes"))
+        .agg(F.max("t").alias("t"), F.count("*").alias("n_rows"), amounts)
+    )
+    turns = f"explode(array(-1D, {RANGE} - 0.5D)) AS turn"
+    heads = edges.selectExpr(RANGE, "head.group.*", "head.t", turns)
+    parts = tails.unionByName(heads, allowMissingColumns=True)
+    pasts = _with_past(parts, rows_before(GROUP, ["t", "turn"])).where(F.isnotnull(RANGE))
+    carried = F.struct("past", "past_rows")
+    return pasts.groupBy(RANGE, *GROUP).agg(
+        F.min("t").alias("first_t"),
+        F.min_by(carried, "turn").alias("opening"),
+        F.max_by(carried, "turn").alias("later"),
+    )
+
+
 def past_features(timed: DataFrame, keys: Sequence[str], amount: str = "conam") -> DataFrame:
-    """Per key, the count and mean amount of strictly earlier rows, and a z-score by them."""
-    seconds = materialize(_per_second(timed, keys, amounts=moments.summarise(amount)))
-    pasts = summarise_past(seconds, GROUP, ["t"]).select(
-        *GROUP,
-        "t",
-        "past_rows",
-        F.col("past.mean").alias("past_mean"),
-        moments.std(F.col("past")).alias("past_std"),
+    """Per key, the count and mean amount of strictly earlier rows, and a z-score by them.
+
+    A row's amount is shuffled to its place in each key's past, and its figures are shuffled back.
+    """
+    row_no = F.monotonically_increasing_id().alias("_row")
+    rows = materialize(timed.select(row_no, *dict.fromkeys([*ROW_ID, "t", *keys, amount])))
+    stacked = stack_keys(rows.where(F.isnotnull("t")), keys)
+    entries = stacked.select("_row", *GROUP, "t", F.col(amount).cast("double").alias("amount"))
+    piece = [RANGE, *GROUP]
+    parts = shuffle_into_ranges(entries, GROUP, ["t", "_row"]).withColumns(
+        {"amounts": moments.of_value(F.col("amount")), "n_rows": F.lit(1)}
     )
-    attached = StatsLookup.compute(pasts, per=["t"]).attach_to(
-        timed, dict.fromkeys(keys, ("past_rows", "past_mean", "past_std"))
+    earlier = Window.partitionBy(*piece).orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    within = materialize(_with_past(parts, earlier).drop("amounts", "n_rows"))
+
+    openings = F.broadcast(materialize(_carried_seconds(within)))
+    carried = F.expr("IF(t = first_t, opening, later)")
+    pasts = join_null_safe(within, openings, piece, "left").withColumns(
+        {
+            "past": moments.merge(carried["past"], F.col("past")),
+            "count": or_zero(carried["past_rows"]) + or_zero("past_rows"),
+        }
+    )
+    deviation = zscore(F.col("amount"), F.col("past.mean"), moments.std(F.col("past")))
+    figures = pasts.select("_row", "key_name", "count", "past.mean", deviation.alias("dev"))
+    features = {
+        f"{key}_past_{name}": F.max(F.when(F.col("key_name") == key, F.col(name)))
+        for key in keys
+        for name in ("count", "mean", "dev")
+    }
+    features |= {f"{key}_past_count": or_zero(features[f"{key}_past_count"]) for key in keys}
+    columns = {name: F.first(name, ignorenulls=True) for name in (*ROW_ID, "t")} | features
+    return (
+        rows.select("_row", *ROW_ID, "t")
+        .unionByName(figures, allowMissingColumns=True)
+        .repartition("_row")
+        .groupBy("_row")
+        .agg(*(column.alias(name) for name, column in columns.items()))
+        .drop("_row")
     )
-    features = []
-    for key in keys:
-        mean, std = F.col(f"{key}_past_mean"), F.col(f"{key}_past_std")
-        features += [
-            or_zero(f"{key}_past_rows").alias(f"{key}_past_count"),
-            mean,
-            zscore(F.col(amount), mean, std).alias(f"{key}_past_dev"),
-        ]
-    return attached.select(*ROW_ID, "t", *features)
 
 
 def _with_trailing_sums(seconds: DataFrame, width: int, sums: Mapping[str, str]) -> DataFrame:
