@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from swipesift.functions.numbers import or_zero
 from swipesift.operators.group_stats import GROUP, StatsLookup, group_stats
 from swipesift.operators.lookup import Lookup, attach
-from swipesift.operators.ordering import running_sums
+from swipesift.operators.ordering import rows_before
 from swipesift.schema import ROW_ID, has_label
 
 # Without a verdict, a row's own label is known once this many days have passed.
@@ -81,12 +81,17 @@ def known_fraud_history(
     copies = attach(dated, redated, how="left_semi")
     daily = per_day(dated, keys).union(per_day(copies, list(own_keys)))
     totals = ("known_before", "frauds_before")
-    histories = running_sums(daily, GROUP, ["locdt"], ["known", "frauds"]).where("asked")
+    # However busy an id is, it has one row per day here.
+    earlier = rows_before(GROUP, ["locdt"])
+    before = {f"{name}_before": or_zero(F.sum(name).over(earlier)) for name in ("known", "frauds")}
+    histories = daily.withColumns(before).where("asked")
     lookup = StatsLookup.compute(histories.select(*GROUP, "locdt", *totals), per=["locdt"])
     features = []
     for key in keys:
         known, frauds = (or_zero(f"{key}_{name}") - or_zero(f"{key}_own_{name}") for name in totals)
         rate = F.try_divide(frauds, known).alias(f"{key}_fraud_rate")
         features += [known.alias(f"{key}_known"), frauds.alias(f"{key}_frauds"), rate]
-    attached = lookup.attach_to(keyed, dict.fromkeys([*keys, *own_keys], totals))
+    # The long keys are used up first, so that the later shuffles do not carry them.
+    with_own = lookup.attach_to(keyed, dict.fromkeys(own_keys, totals))
+    attached = lookup.attach_to(with_own, dict.fromkeys(keys, totals))
     return attached.select(*ROW_ID, "locdt", *features)
