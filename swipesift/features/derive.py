@@ -65,7 +65,9 @@ def _with_ingredients(rows: DataFrame, features: Sequence[Feature], spec: Featur
     timed = spread(timed)
     if needs_pace:
         # The statistics and the result both read the timeline, which is joined once for the two.
-        timed, timelines = materialize(attach(timed, *timelines)), []
+        # A cardholder's rows have many cells in common, and pack far better side by side.
+        placed = attach(timed, *timelines).sortWithinPartitions("split", spec.entity)
+        timed, timelines = materialize(placed), []
     known = count_measures(spec.nullable, spec.flags) | spread_measures(spec.amount) | pace_measures
     measures = {name: measure for name, measure in known.items() if name in {"n_rows", *needed}}
     stats = StatsLookup.compute(group_stats(timed, list(wanted), measures))
