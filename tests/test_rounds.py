@@ -65,3 +65,23 @@ def test_the_levels_of_a_small_node_cost_no_further_jobs(spark, matrix):
         return work["jobs"]
 
     assert n_jobs(12) == n_jobs(2)
+
+
+def test_the_statistics_of_a_small_key_move_as_one_code(spark):
+    stats = (f"hash(pmod(hash(id), 40), {no}) AS stat_{no}" for no in range(40))
+    noise = (f"hash(id, {no}) AS noise_{no}" for no in range(4))
+    inputs = sorted([*stats, *noise], key=lambda sql: sql[-1])
+    rows = spark.range(0, 5000, 1, 2).selectExpr(
+        "'train' AS split", "id AS seq", *inputs, "BIGINT(id % 7 = 0) AS label"
+    )
+    matrix, moved = TrainingMatrix.prepare(rows, SETTINGS), []
+    grow = rounds._grow
+
+    def weighing(blocks, *arguments):
+        moved.append(blocks.map(lambda block: block[0].nbytes).sum())
+        return grow(blocks, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rounds, "_grow", weighing)
+        Member.fit_matrix(matrix, "unsaved", replace(SETTINGS, n_rounds=1))
+    assert 0 < moved[0] <= 5000 * len(inputs) / 4
