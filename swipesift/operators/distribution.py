@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipesift.functions.numbers import or_zero
+from swipesift.operators.block_counts import count_in_ranges
 from swipesift.operators.ordering import RANGE, mark_ranges, range_per_task, rows_before
 from swipesift.operators.reshape import (
     doubles_sql,
@@ -28,7 +29,12 @@ QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 def value_counts(
     df: DataFrame, columns: Sequence[str], decimals: int | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``column_no`` and ``value``, null included: ``n_rows``, ``n_fraud`` and ``n_legit``."""
+    """Per ``column_no`` and ``value``, null included: ``n_rows``, ``n_fraud`` and ``n_legit``.
+
+    Unless they are divided ``by`` further columns, the counts are those of ``count_in_ranges``.
+    """
+    if not by:
+        return count_in_ranges(df, columns, decimals)
     tallies = [
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(label = 1) AS n_fraud"),

@@ -11,7 +11,7 @@ from swipesift.schema import require_columns
 from swipesift.sources.tables import small_table
 
 # The code generated for a wider scan grows too long for the JVM to compile, and runs far slower.
-_COLUMNS_PER_SCAN = 32
+COLUMNS_PER_SCAN = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -68,8 +68,8 @@ def value_strips(
     Each strip scans a few of the columns, so a wide table should be a stored, columnar one.
     """
     value = "value" if decimals is None else f"{rounded_sql('value', decimals)} AS value"
-    for start in range(0, len(columns), _COLUMNS_PER_SCAN):
-        cells = ", ".join(doubles_sql(df, columns[start : start + _COLUMNS_PER_SCAN], None))
+    for start in range(0, len(columns), COLUMNS_PER_SCAN):
+        cells = ", ".join(doubles_sql(df, columns[start : start + COLUMNS_PER_SCAN], None))
         stacked = df.selectExpr(*keep, f"posexplode(array({cells})) AS (column_no, value)")
         yield stacked.selectExpr(*keep, f"column_no + {start} AS column_no", value)
 
