@@ -26,15 +26,20 @@ from swipesift.schema import has_label
 from swipesift.sources.scratch import materialize
 from swipesift.sources.tables import small_table
 
+_ONE_TIE = [f"0D AS {total}" for total in ("lead", "untied", "rank_spread")]
 
-def _join_runs(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+
+def _place_runs(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     earlier = rows_before(by, [order])
+    return runs.withColumns(
+        {f"{side}_below": or_zero(F.sum(f"n_{side}").over(earlier)) for side in ("fraud", "legit")}
+    )
+
+
+def _join_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     # Doubles from here on: products of three counts outgrow 64 bits at a few million rows.
     placed = runs.withColumns(
-        {
-            "fraud_below": or_zero(F.sum("n_fraud").over(earlier)).cast("double"),
-            "legit_below": or_zero(F.sum("n_legit").over(earlier)).cast("double"),
-        }
+        {name: F.col(name).cast("double") for name in ("fraud_below", "legit_below")}
     ).selectExpr("*", "n_fraud + n_legit AS size", "fraud_below + legit_below AS below")
     return placed.groupBy(*by).agg(
         F.expr("sum(n_fraud) AS n_fraud"),
@@ -48,13 +53,15 @@ def _join_runs(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
 def rank_agreement(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_values``, ``spearman`` and ``tau_b`` per group; null where a side is constant.
 
-    The stored ``counts`` have one row per group and ``value``, with ``n_fraud`` and ``n_legit``.
+    The ``counts`` have one row per group and ``value``, with ``n_fraud`` and ``n_legit``. They
+    should be stored, unless they are placed in ranges already, as by ``count_in_ranges``.
     """
-    values = counts.where(F.isnotnull("value")).select(*by, "value", "n_fraud", "n_legit")
-    ties = shuffle_into_ranges(values, by, ["value"]).withColumns(
-        dict.fromkeys(("lead", "untied", "rank_spread"), F.lit(0.0))
-    )
-    totals = _join_runs(_join_runs(ties, [RANGE, *by], "value"), by, RANGE)
+    values, piece = counts.where(F.isnotnull("value")), [RANGE, *by]
+    if RANGE not in counts.columns:
+        narrow = values.select(*by, "value", "n_fraud", "n_legit")
+        values = _place_runs(shuffle_into_ranges(narrow, by, ["value"]), piece, "value")
+    ranges = _join_runs(values.selectExpr("*", *_ONE_TIE), piece)
+    totals = _join_runs(_place_runs(ranges, by, RANGE), by)
     n_values = F.col("n_fraud") + F.col("n_legit")
     mixed_pairs = F.col("n_fraud").cast("double") * F.col("n_legit")
     label_spread = F.try_divide(mixed_pairs, n_values)
@@ -67,7 +74,7 @@ def rank_agreement(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def label_agreement(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``rank_agreement`` of each ``feature``, from the stored ``value_counts`` of these columns."""
+    """``rank_agreement`` of each ``feature``, from the ``value_counts`` of these columns."""
     return name_columns(rank_agreement(counts, ["column_no"]), columns).fillna(0, ["n_values"])
 
 
@@ -75,7 +82,7 @@ def correlate_with_label(
     df: DataFrame, columns: Sequence[str], decimals: int | None = None
 ) -> DataFrame:
     """Each ``feature``'s rho and tau-b over the rows with a value and with label 0 or 1."""
-    return label_agreement(materialize(value_counts(df, columns, decimals)), columns)
+    return label_agreement(value_counts(df, columns, decimals), columns)
 
 
 def correlate_per_split(df: DataFrame, columns: Sequence[str], splits: Sequence[str]) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from swipesift.operators import block_counts
 from swipesift.operators.distribution import value_counts
-from swipesift.operators.rank_correlation import label_agreement
+from swipesift.operators.rank_correlation import correlate_with_label, label_agreement
 from swipesift.sources.scratch import materialize
+from tests.support import counting_work
 
 
 @pytest.mark.parametrize("decimals", [None, 2])
@@ -33,3 +34,11 @@ def test_blocks_and_ranges_change_no_count_and_no_correlation(spark, monkeypatch
 
     assert tallies(blocked) == tallies(plain)
     assert scores(blocked) == pytest.approx(scores(plain), abs=1e-12)
+
+
+def test_a_correlation_shuffles_no_row_per_value(spark):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id / 7 AS a", "BIGINT(id >= 10000) AS label")
+    with counting_work(spark) as work:
+        (found,) = correlate_with_label(rows, ["a"]).collect()
+    assert found.tau_b == pytest.approx((10_000 / 19_999) ** 0.5)
+    assert work["shuffled_rows"] < 100
