@@ -27,5 +27,5 @@ def with_frozen_features(rows: DataFrame, stats: StatsLookup, keys: Sequence[str
         n_rows, mean, std = (F.col(f"{key}_{stat}") for stat in _STATS)
         derived[f"{key}_count"] = or_zero(n_rows)
         derived[f"{key}_conam_dev"] = zscore(F.col("conam"), mean, std)
-    attached = stats.attach_to(rows, dict.fromkeys(keys, _STATS))
+    attached = stats.attach_to(rows, dict.fromkeys(keys, _STATS), together=True)
     return attached.withColumns(derived).select(*rows.columns, *frozen_feature_names(keys))

@@ -9,7 +9,7 @@ from swipesift.model.ensemble import load_ensemble, publish, vote
 from swipesift.plans.features import describe_by_history, load_frozen_stats
 from swipesift.schema import IDS, UNLABELLED_ROWS, has_label
 from swipesift.sources.files import unique_name
-from swipesift.sources.scratch import short_lived_scratch
+from swipesift.sources.scratch import materialize, short_lived_scratch
 from swipesift.sources.splits import cast_code_columns
 from swipesift.streaming.feeds import BatchTable, Feed, RunningJob
 
@@ -24,7 +24,8 @@ def prepare_serving(history: DataFrame, model_dir: str, settings: Boosting = LIG
     spark, folder = history.sparkSession, f"{model_dir}/members/{unique_name()}"
     rows = describe_by_history(history, history.where(has_label()), SERVING_KEYS, folder)
     with short_lived_scratch(spark):
-        member = Member.fit(rows, folder, settings)
+        # A fit reads its rows several times, and each read would join the statistics again.
+        member = Member.fit(materialize(rows.drop("txkey", *IDS)), folder, settings)
         member.save(spark)
     return publish(spark, model_dir, [member])
 
