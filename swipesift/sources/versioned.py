@@ -141,8 +141,14 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> _Part:
         part = _Part(f"rows-{files.unique_name()}", shuffle_partitions(self._spark))
-        # Unlike a repartition, a rebalance shares the bucket of a hot key among several tasks.
-        bucketed = rows.withColumn(BUCKET, self._bucket(part.n_buckets)).hint("rebalance", BUCKET)
+        bucketed = rows.withColumn(BUCKET, self._bucket(part.n_buckets))
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        if adaptive or self._found_by != self._keys:
+            # Unlike a repartition, a rebalance shares the bucket of a hot key among several tasks.
+            bucketed = bucketed.hint("rebalance", BUCKET)
+        else:
+            # A stateful stream ignores a rebalance, and every task would write to every bucket.
+            bucketed = bucketed.repartitionById(part.n_buckets, F.col(BUCKET))
         bucketed.write.partitionBy(BUCKET).parquet(f"{self._root}/{part.name}", compression="zstd")
         return part
 
