@@ -26,9 +26,12 @@ def losing_work(spark: SparkSession) -> Iterator[set[int]]:
         # A query of a few short tasks must lose one too, so the first victim is any that runs.
         while not finished.wait(0.05 if killed else 0.005):
             latest = context.taskScheduler().nextTaskId() - 1
-            victim = latest - latest % KILLED_TASK_STRIDE if killed else latest
-            if victim not in killed and context.killTaskAttempt(victim, False, "lost"):
-                killed.add(victim)
+            # The latest task may be an empty one that ends long before those started with it.
+            recent = range(latest, latest - context.defaultParallelism(), -1)
+            for victim in [latest - latest % KILLED_TASK_STRIDE] if killed else recent:
+                if victim not in killed and context.killTaskAttempt(victim, False, "lost"):
+                    killed.add(victim)
+                    break
             for job in set(spark.sparkContext.statusTracker().getActiveJobsIds()) - robbed:
                 if job % ROBBED_JOB_STRIDE == 0:
                     context.env().mapOutputTracker().removeOutputsOnExecutor(executor)
