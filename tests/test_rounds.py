@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
 from swipesift.model import rounds
@@ -85,3 +86,19 @@ def test_the_statistics_of_a_small_key_move_as_one_code(spark):
         patch.setattr(rounds, "_grow", weighing)
         Member.fit_matrix(matrix, "unsaved", replace(SETTINGS, n_rounds=1))
     assert 0 < moved[0] <= 5000 * len(inputs) / 4
+
+
+def test_a_fit_leaves_no_shuffle_to_the_garbage_collector(spark, matrix, monkeypatch):
+    tracker, partition_by, shuffled = spark._jsc.sc().env().mapOutputTracker(), RDD.partitionBy, []
+
+    def remembering(*arguments, **options) -> RDD:
+        shuffled.append(partition_by(*arguments, **options))
+        return shuffled[-1]
+
+    monkeypatch.setattr(RDD, "partitionBy", remembering)
+    monkeypatch.setattr(rounds, "_LEAST_SMALL_ROWS", 700)
+    monkeypatch.setattr(rounds, "_COLLECTED_HISTOGRAMS", 1)
+    before = spark._jsc.sc().newShuffleId()
+    Member.fit_matrix(matrix, "unsaved", replace(SETTINGS, n_rounds=1))
+    own_ids = range(before + 1, before + 1 + len(shuffled))
+    assert own_ids and not any(map(tracker.containsShuffle, own_ids))
