@@ -5,8 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
-from swipesift.model import rounds
+from swipesift.model import boosting, rounds
 from swipesift.model.boosting import Boosting, Member, TrainingMatrix
 from swipesift.sources import files
 from tests.support import counting_work
@@ -102,3 +103,11 @@ def test_a_fit_leaves_no_shuffle_to_the_garbage_collector(spark, matrix, monkeyp
     Member.fit_matrix(matrix, "unsaved", replace(SETTINGS, n_rounds=1))
     own_ids = range(before + 1, before + 1 + len(shuffled))
     assert own_ids and not any(map(tracker.containsShuffle, own_ids))
+
+
+def test_a_large_table_is_divided_into_bounded_tasks_that_fill_the_cores(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", 310)
+    vectors = TrainingMatrix.prepare(rows, SETTINGS).vectors
+    sizes = [size for _, size in vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 310
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0
