@@ -1,5 +1,6 @@
 """Results stay the same when running tasks and shuffle output are lost, as with an executor."""
 
+import gc
 from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,7 @@ ROBBED_JOB_STRIDE = 2
 def losing_work(spark: SparkSession) -> Iterator[set[int]]:
     """Kill some attempts and drop some jobs' shuffle output. Yields the killed attempts."""
     context, finished, killed, robbed = spark.sparkContext._jsc.sc(), Event(), set(), set()
+    watching = Event()
 
     def disturb() -> None:
         # A query of a few short tasks must lose one too, so the first victim is any that runs.
@@ -36,11 +38,15 @@ def losing_work(spark: SparkSession) -> Iterator[set[int]]:
                 if job % ROBBED_JOB_STRIDE == 0:
                     context.env().mapOutputTracker().removeOutputsOnExecutor(executor)
                     robbed.add(job)
+            watching.set()
 
     executor = context.env().executorId()
+    # Releasing earlier tests' JVM objects could hold up the thread for all of a short query.
+    gc.collect()
     with ThreadPoolExecutor(1) as pool:
         disturbing = pool.submit(disturb)
         try:
+            assert watching.wait(120)
             yield killed
         finally:
             finished.set()
