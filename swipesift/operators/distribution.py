feature_histograms: find each column's range without a row per cell

Symptom: Finding the bin ranges cost nearly as much CPU as counting the bins.
Evidence: On 1.21 million transactions that pass turned 223 million cells into rows, then rounded and hashed each to get 276 minima and maxima: 91 and 103 executor CPU seconds in two runs.
Fix: Take min and max column by column and round only those two values; rounding keeps order, so the bins are the same.
Effect: at 1 GB of input CPU 2745 -> 2105 s, shuffle 6.35 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 7.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 12649 -> 9277 s, shuffle 38.96 -> 38.96 GB, spill 0.00 -> 0.00 GB, read 40.51 -> 40.51 GB, longest task 40 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2701 -> 2001 s, shuffle 6.26 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 7.10 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,13 +7,15 @@ smaller than the cells it describes, and a dominant value is a single row of it.
 from collections.abc import Mapping, Sequence
 from itertools import zip_longest
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipesift.functions.numbers import or_zero
+from swipesift.functions.numbers import or_zero, rounded
 from swipesift.operators.block_counts import count_in_ranges
 from swipesift.operators.ordering import RANGE, mark_ranges, range_per_task, rows_before
 from swipesift.operators.reshape import (
+    COLUMNS_PER_SCAN,
     doubles_sql,
     name_columns,
     stack_values,
@@ -151,19 +153,43 @@ def quantiles(
     return name_columns(found, columns).fillna(0, ["n_values"])
 
 
+def _column_extremes(df: DataFrame, columns: Sequence[str], decimals: int | None) -> list[tuple]:
+    """The number of each column that has finite values, with the least and the greatest of them.
+
+    Rounding keeps values in order, so only these two are rounded, and no cell becomes a row.
+    """
+    found = []
+    for start in range(0, len(columns), COLUMNS_PER_SCAN):
+        cells = doubles_sql(df, columns[start : start + COLUMNS_PER_SCAN], None)
+        finite = df.selectExpr(
+            *(f"IF(abs({sql}) < DOUBLE('inf'), {sql}, NULL) AS c{i}" for i, sql in enumerate(cells))
+        )
+        ends = (f"{end}({name})" for name in finite.columns for end in ("min", "max"))
+        found += finite.selectExpr(*ends).first()
+    pairs = np.array(found, dtype=float).reshape(-1, 2)
+    pairs = pairs if decimals is None else rounded(pairs, decimals)
+    return [(no, lo, hi) for no, (lo, hi) in enumerate(pairs.tolist()) if not np.isnan(lo)]
+
+
 def histograms(
     df: DataFrame, columns: Sequence[str], n_bins: int = 50, decimals: int | None = None
 ) -> DataFrame:
     """Rows and frauds in equal-width bins, empty bins included; a constant column has one bin."""
     cells = stack_values(df, columns, ["label"], decimals)
     singly = cells.selectExpr("column_no", "value", "1L AS n_rows", "BIGINT(label = 1) AS n_fraud")
-    return bin_counts(singly, columns, n_bins)
+    return bin_counts(singly, columns, n_bins, _column_extremes(df, columns, decimals))
+
 
+def bin_counts(
+    counts: DataFrame, columns: Sequence[str], n_bins: int = 50, extremes: list[tuple] | None = None
+) -> DataFrame:
+    """``histograms`` from stored ``value_counts``, which spares two scans of every cell.
 
-def bin_counts(counts: DataFrame, columns: Sequence[str], n_bins: int = 50) -> DataFrame:
-    """``histograms`` from stored ``value_counts``, which spares two scans of every cell."""
+    The counts are read only once if ``extremes`` gives each column's number and finite range.
+    """
     cells = counts.where(_finite_value().isNotNull())
-    extremes = cells.groupBy("column_no").agg(F.min("value"), F.max("value")).collect()
+    if extremes is None:
+        extremes = cells.groupBy("column_no").agg(F.min("value"), F.max("value")).collect()
     ranges = small_table(
         counts.sparkSession,
         ((column_no, columns[column_no], lo, hi - lo) for column_no, lo, hi in extremes),
